@@ -9,6 +9,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs leave a checkpoint per step; Spark drops each once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
