@@ -9,10 +9,10 @@ A selector is a chain of descendant steps. A step combines a tag, `.class` names
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 from html import unescape
+from itertools import compress, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,16 +21,19 @@ from pyspark.sql import functions as F
 
 TEXT, LEAD, MARKUP = "text", "lead", "markup"
 
-# The HTML elements that never have content.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# The HTML elements that hold neither elements nor visible text.
+_LEAF_TAGS = frozenset("area base br col embed hr img input link meta script source style track wbr".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _TOKEN = re.compile(
-    rf"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?
-    |(script|style)(?=[\s/>])({_ATTRIBUTES})>.*?(?:</\1\s*>|\Z)
-    |(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>?)""",
+    rf"""(<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?
+    |script(?=[\s/>]){_ATTRIBUTES}>.*?(?:</script\s*>|\Z)
+    |style(?=[\s/>]){_ATTRIBUTES}>.*?(?:</style\s*>|\Z)
+    |/?[a-z]{_ATTRIBUTES}>?))""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})", re.ASCII)
+_CLASS_NAME = re.compile(r"\S+", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # In an attribute, `&copy=1` is a query parameter and not an entity.
 _ATTRIBUTE_ENTITY = re.compile(r"&#?\w+;", re.ASCII)
@@ -66,103 +69,121 @@ def selected_values(html: Column | str, layout: Column | str, selections: Mappin
     return pick(html, layout)
 
 
-class _Element:
-    __slots__ = ("tag", "attributes", "parent", "first", "last_child", "start", "content", "end", "texts", "awaited")
-
-    def __init__(self, tag: str, attributes: str, parent: "_Element | None", start: int, content: int):
-        self.tag, self.attributes, self.parent = tag, attributes, parent
-        self.start, self.content, self.end = start, content, None
-        self.texts, self.last_child, self.awaited = [], None, 0
-        if parent:
-            self.first, parent.last_child = parent.last_child is None, start
-
-
-def _elements(html: str) -> list[_Element]:
-    """The page's elements in document order. An element left open ends with its parent or the page."""
-    current = _Element("", "", None, 0, 0)
-    elements, open_tags, position = [], Counter(), 0
-    for token in _TOKEN.finditer(html):
-        start, end = token.span()
-        if position < start:
-            current.texts.append((position, start))
-        position = end
-        raw_tag, raw_attributes, tag, attributes = token.groups()
-        if raw_tag:
-            elements.append(_Element(raw_tag.lower(), raw_attributes, current, start, end))
-            elements[-1].end = end
-        elif tag and tag[0] != "/":
-            element = _Element(tag.lower(), attributes, current, start, end)
-            elements.append(element)
-            if element.tag in _VOID_TAGS or attributes[-2:] in ("/", " /", '"/', "'/"):
-                element.end = end
-            else:
-                current = element
-                open_tags[element.tag] += 1
-        elif tag:
-            closing, closed = tag[1:].lower(), None
-            while closed != closing and open_tags[closing]:
-                closed = current.tag
-                open_tags[closed] -= 1
-                current.end = end if closed == closing else start
-                current = current.parent
-    if position < len(html):
-        current.texts.append((position, len(html)))
-    return elements
-
-
-def _attribute_values(attributes: str) -> dict[str, str]:
-    values = {}
-    for name, *forms in _ATTRIBUTE.findall(attributes):
-        values.setdefault(name.lower(), _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(forms)))
-    return values
+class _Tag(NamedTuple):
+    """A token between two texts. Only start tags have `attributes` and can meet selector `steps`."""
+
+    opens: str = ""
+    closes: str = ""
+    steps: int = 0
+    attributes: dict[str, str] | None = None
+
+
+class _Page:
+    """A page as alternating texts and tags. An element goes by the number of its start tag.
+
+    `owners[i]` is the element that holds text `i` and the tag after it, or -1. `ends` has the first
+    tag that is no longer an element's content. An element left open ends with its parent or the page.
+    """
+
+    def __init__(self, tokens: list[str], tags: list[_Tag]):
+        self.tokens, self.tags, self.texts = tokens, tags, tokens[::2]
+        owners, ends, open_names, current = [-1], {}, [], -1
+        for number, (opens, closes, _, _) in enumerate(tags):
+            if opens:
+                open_names.append(opens)
+                current = number
+            elif closes in open_names:
+                closed = None
+                while closed != closes:
+                    closed, ends[current], current = open_names.pop(), number, owners[current]
+            owners.append(current)
+        self.owners, self.ends = owners, ends
+
+    def end(self, element: int) -> int:
+        return self.ends.get(element, len(self.tags) if self.tags[element].opens else element + 1)
+
+    def first_and_last_children(self) -> tuple[set[int], set[int]]:
+        children = [(self.owners[number], number) for number, tag in enumerate(self.tags) if tag.attributes is not None]
+        return set(dict(reversed(children)).values()), set(dict(children).values())
+
+    def values(self, elements: list[int], take: str) -> Iterator[str]:
+        if take == TEXT:
+            start, stop = elements[0] + 1, max(map(self.end, elements)) + 1
+            owned = map(set(elements).__contains__, self.owners[start:stop])
+            return map(unescape, filter(None, compress(self.texts[start:stop], owned)))
+        if take == LEAD:
+            return (unescape(self.texts[element + 1]) for element in elements)
+        if take == MARKUP:
+            return map(self._markup, elements)
+        found = (self.tags[element].attributes.get(take[1:].lower()) for element in elements)
+        return (value for value in found if value is not None)
+
+    def _markup(self, element: int) -> str:
+        end, name = self.end(element), self.tags[element].opens
+        has_end_tag = bool(name) and end < len(self.tags) and self.tags[end].closes == name
+        return "".join(self.tokens[2 * element + 1 : 2 * end + 1 + has_end_tag])
 
 
 class _Picker:
     """Matches several selectors in one walk. Every step of every selector is one bit of a mask."""
 
     def __init__(self, selections: Sequence[Selection]):
-        self.selections, self.steps, self.opening, self.final_bits = selections, [], 0, []
+        self.selections, self.opening, self.final_bits, steps = selections, 0, [], []
         for selector, take, _ in selections:
-            steps = selector.split()
-            if not steps or not all(map(_STEP.fullmatch, steps)):
+            if not selector.split() or not all(map(_STEP.fullmatch, selector.split())):
                 raise ValueError(f"Unsupported selector: {selector!r}")
             if take not in (TEXT, LEAD, MARKUP) and not take.startswith("@"):
                 raise ValueError(f"Cannot take {take!r} from an element")
-            self.opening |= 1 << len(self.steps)
-            self.steps += [{t if t[0] in ".#:" else t.lower() for t in _TRAIT.findall(step)} for step in steps]
-            self.final_bits.append(1 << len(self.steps) - 1)
-        self.steps_met = lru_cache(maxsize=4096)(self._steps_met)
-
-    def _steps_met(self, tag: str, attributes: str, first: bool, last: bool) -> int:
-        values = _attribute_values(attributes)
-        traits = {tag, "#" + values.get("id", ""), first and ":first-child", last and ":last-child"}
-        traits.update("." + name for name in re.split("[ \t\n\f\r]+", values.get("class", "")))
-        return sum(1 << bit for bit, step in enumerate(self.steps) if step <= traits)
+            self.opening |= 1 << len(steps)
+            steps += [{t if t[0] in ".#:" else t.lower() for t in _TRAIT.findall(step)} for step in selector.split()]
+            self.final_bits.append(1 << len(steps) - 1)
+        self.first_only = sum(1 << bit for bit, step in enumerate(steps) if ":first-child" in step)
+        self.last_only = sum(1 << bit for bit, step in enumerate(steps) if ":last-child" in step)
+        self.steps = [step - {":first-child", ":last-child"} for step in steps]
+        # The pages of a site repeat the same few tags.
+        self.tag, self.steps_met = lru_cache(4096)(self._tag), lru_cache(4096)(self._steps_met)
 
     def pick(self, html: str) -> list[list[str]]:
-        final, hits = sum(self.final_bits), []
-        for element in _elements(html):
-            parent = element.parent
-            met = self.steps_met(element.tag, element.attributes, element.first, parent.last_child == element.start)
-            met &= parent.awaited | self.opening
-            element.awaited = parent.awaited | met << 1
-            if met & final:
-                hits.append((met, element))
-        return [
-            _taken(html, [element for met, element in hits if met & bit], selection)
-            for selection, bit in zip(self.selections, self.final_bits)
-        ]
-
-
-def _taken(html: str, elements: list[_Element], selection: Selection) -> list[str]:
-    _, take, limit = selection
-    if take == MARKUP:
-        return [html[element.start : element.end] for element in elements[:limit]]
-    if take == TEXT:
-        spans = sorted(span for element in elements for span in element.texts)
-    elif take == LEAD:
-        spans = [e.texts[0] if e.texts and e.texts[0][0] == e.content else (0, 0) for e in elements]
-    else:
-        values = (_attribute_values(element.attributes).get(take[1:].lower()) for element in elements)
-        return [value for value in values if value is not None][:limit]
-    return [unescape(html[start:end]) for start, end in spans[:limit]]
+        tokens = _TOKEN.split(html)
+        page = _Page(tokens, list(map(self.tag, tokens[1::2])))
+        hits, picked = list(self._matches(page)), []
+        for (_, take, limit), bit in zip(self.selections, self.final_bits):
+            elements = [element for element, met in hits if met & bit]
+            picked.append(list(islice(page.values(elements, take), limit)) if elements else [])
+        return picked
+
+    def _matches(self, page: _Page) -> Iterator[tuple[int, int]]:
+        """Each element with the steps that it meets, given those that its ancestors have met."""
+        firsts, lasts = page.first_and_last_children() if self.first_only or self.last_only else ((), ())
+        outer, end, awaited = [], len(page.tags), self.opening
+        for element, met in [(number, tag.steps) for number, tag in enumerate(page.tags) if tag.steps]:
+            while element >= end:
+                end, awaited = outer.pop()
+            met &= awaited
+            if met & self.first_only and element not in firsts:
+                met &= ~self.first_only
+            if met & self.last_only and element not in lasts:
+                met &= ~self.last_only
+            if met:
+                yield element, met
+                if met << 1 & ~awaited:
+                    outer.append((end, awaited))
+                    end, awaited = page.end(element), awaited | met << 1
+
+    def _tag(self, token: str) -> _Tag:
+        match = _TAG.match(token)
+        if not match:
+            return _Tag()
+        name, written, attributes = match[2].lower(), match[3], {}
+        if match[1]:
+            return _Tag(closes=name)
+        for key, double_quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(written)):
+            value = double_quoted or single_quoted or bare
+            attributes[key.lower()] = _ATTRIBUTE_ENTITY.sub(lambda e: unescape(e[0]), value) if "&" in value else value
+        is_leaf = name in _LEAF_TAGS or written[-2:] in ("/", " /", '"/', "'/")
+        steps = self.steps_met(name, attributes.get("id", ""), attributes.get("class", ""))
+        return _Tag("" if is_leaf else name, "", steps, attributes)
+
+    def _steps_met(self, name: str, element_id: str, classes: str) -> int:
+        traits = {name, f"#{element_id}", *(f".{class_name}" for class_name in _CLASS_NAME.findall(classes))}
+        return sum(1 << bit for bit, step in enumerate(self.steps) if step <= traits)

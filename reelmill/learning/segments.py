@@ -22,14 +22,19 @@ def segment_movies(movies: DataFrame, segments: int, steps: int = 4, axes: int =
     The `axes` commonest genres decide the segment. Distances are exact, over all genres.
     """
     movies = materialized(movies.selectExpr("url", f"{distinct_items('genres')} AS genres")).where("size(genres) > 0")
-    leading = commonest(movies.selectExpr("explode(genres) AS genre").groupBy("genre").count(), "genre", axes)
+    sets = materialized(movies.groupBy("genres").count())
+    leading = commonest(_genre_totals(sets), "genre", axes)
     listed = f"array({', '.join(map(quoted, leading))})" if leading else EMPTY_LIST
-    movies = with_columns(movies, axes=f"array_remove(transform(genres, g -> int(array_position({listed}, g)) - 1), -1)")
-    points = materialized(movies.groupBy("axes").count())
+    sets = with_columns(sets, axes=f"array_remove(transform(genres, g -> int(array_position({listed}, g)) - 1), -1)")
     centres = np.eye(segments, len(leading))
     for _ in range(steps):
-        centres = _moved(centres, points)
-    return _with_distance(with_columns(movies, segment=_nearest(centres)))
+        centres = _moved(centres, sets)
+    assigned = materialized(sets.selectExpr("genres", "count", f"{_nearest(centres)} AS segment"))
+    return join_lookup(movies, _with_distance(assigned), ["genres"], ["url"]).select("url", "segment", "distance")
+
+
+def _genre_totals(sets: DataFrame, *by: str) -> DataFrame:
+    return sets.selectExpr("*", "explode(genres) AS genre").groupBy(*by, "genre").agg(*named(count="sum(count)"))
 
 
 def _nearest(centres: np.ndarray) -> str:
@@ -40,9 +45,9 @@ def _nearest(centres: np.ndarray) -> str:
     return f"array_min(transform({literal}, (centre, number) -> struct({gap}, number AS number))).number"
 
 
-def _moved(centres: np.ndarray, points: DataFrame) -> np.ndarray:
-    """Each centre at the mean of its points. Axis -1, the last column, counts a segment's movies."""
-    assigned = points.selectExpr(f"{_nearest(centres)} AS segment", "*")
+def _moved(centres: np.ndarray, sets: DataFrame) -> np.ndarray:
+    """Each centre at the mean of its movies. Axis -1, the last column, counts a segment's movies."""
+    assigned = sets.selectExpr(f"{_nearest(centres)} AS segment", "*")
     ones = assigned.selectExpr("segment", "explode(array_append(axes, -1)) AS axis", "count")
     sums = np.zeros((len(centres), centres.shape[1] + 1))
     for segment, axis, count in ones.groupBy("segment", "axis").sum("count").collect():
@@ -50,15 +55,14 @@ def _moved(centres: np.ndarray, points: DataFrame) -> np.ndarray:
     return np.divide(sums[:, :-1], sums[:, -1:], out=centres.copy(), where=sums[:, -1:] > 0)
 
 
-def _with_distance(movies: DataFrame) -> DataFrame:
-    """|x - m|^2 = |m|^2 + the sum of 1 - 2 m over the movie's own genres."""
-    counts = movies.selectExpr("segment", "explode(array_append(genres, '')) AS genre").groupBy("segment", "genre").count()
+def _with_distance(sets: DataFrame) -> DataFrame:
+    """|x - m|^2 = |m|^2 + the sum of 1 - 2 m over the set's own genres. Decimal sums do not depend on row order."""
+    counts = _genre_totals(with_columns(sets, genres="array_append(genres, '')"), "segment")
     means = (
         counts.selectExpr("segment", "genre", "count / max(count) OVER (PARTITION BY segment) AS mean")
         .where("genre != ''")
         .selectExpr("*", "sum(CAST(mean * mean AS DECIMAL(28, 18))) OVER (PARTITION BY segment) AS norm")
     )
-    ones = movies.selectExpr("url", "segment", "explode(genres) AS genre")
-    # Decimal sums do not depend on the order of the rows.
+    ones = join_lookup(sets.selectExpr("*", "explode(genres) AS genre"), means, ["segment", "genre"], ["genres"])
     distance = "greatest(double(max(norm)) + double(sum(CAST(1 - 2 * mean AS DECIMAL(18, 15)))), 0D)"
-    return join_lookup(ones, means, ["segment", "genre"], ["url"]).groupBy("url", "segment").agg(*named(distance=distance))
+    return ones.groupBy("genres", "segment").agg(*named(distance=distance))

@@ -1,8 +1,8 @@
 """Centrality, distances and communities in an undirected graph.
 
-Each step joins the nodes' states to cached neighbour lists and aggregates what the neighbours
-receive. The lists never move; a hub's list is spread over many tasks; messages are combined on the
-map side; and states are checkpointed, so a lost executor costs a few steps at most.
+Each step joins the nodes' states to the cached edges and aggregates what the neighbours receive.
+The edges never move; a hub's edges are spread over many tasks; messages are combined on the map
+side; and states are checkpointed, so a lost executor costs a few steps at most.
 """
 
 from collections.abc import Iterator
@@ -14,121 +14,127 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from reelmill.functions.expressions import named, quoted
-from reelmill.operators.skew import HotKeys, shuffle_partitions, with_group_totals
+from reelmill.operators.ordering import with_rank
+from reelmill.operators.skew import HotKeys, join_lookup, shuffle_partitions, with_group_totals
+from reelmill.session import temporary_settings
 from reelmill.sources.workspace import materialized
 
-_NEIGHBOURS_PER_ROW = 1024
+_FEWEST_EDGES_PER_TASK = 50_000
 _STEPS_PER_CHECKPOINT = 5
 _LEVELS_PER_UNION = 32
 
 
 @dataclass(frozen=True)
 class Graph:
-    """`degrees` has one row per `node`; `adjacency` has its `neighbours` in lists of a bounded length."""
+    """`nodes` numbers each `name` as a `node`, in code-point order.
 
-    degrees: DataFrame
-    adjacency: DataFrame
+    `edges` holds (`node`, `neighbour`) in both directions, and one loop per node. Thanks to the
+    loops, every node hears from itself, so its state needs no join to be carried to the next step.
+    """
+
+    nodes: DataFrame
+    edges: DataFrame
     hubs: HotKeys
 
-    def send(self, states: DataFrame, **message: str) -> DataFrame:
-        """One row per state and neighbour, in which `node` is the receiver.
+    def degrees(self) -> DataFrame:
+        """Each `node` with its `degree`, the number of other nodes that it is linked to."""
+        return self.edges.groupBy("node").agg(*named(degree="count(*) - 1"))
 
-        The message's expressions see the sender's `node`, `degree` and state.
-        """
-        senders = self.adjacency.join(self.hubs.replicate(states).hint("shuffle_hash"), self.hubs.join_keys)
-        return senders.select("neighbours", *named(**message)).selectExpr("explode(neighbours) AS node", *message)
+    def send(self, states: DataFrame, **message: str) -> DataFrame:
+        """One row per state and edge, in which `node` is the receiver. The message is made from both."""
+        senders = self.edges.join(self.hubs.replicate(states).hint("shuffle_hash"), self.hubs.join_keys)
+        return senders.select(*named(node="neighbour", **message))
 
 
 @contextmanager
-def cached_graph(links: DataFrame) -> Iterator[Graph]:
-    """The graph of the pairs (`node`, `neighbour`), which must hold both directions.
+def membership_graph(groups: DataFrame) -> Iterator[Graph]:
+    """The graph in which two names are linked if a row's short list of `members` holds both.
 
-    Repeated pairs count once, and a node's pair with itself only declares the node.
+    While it is open, shuffles keep the partitioning of the edges and are not planned anew after
+    every stage: all steps move the same amount of data, and the hubs are known.
     """
+    spark = groups.sparkSession
+    groups = materialized(groups.selectExpr("members", "monotonically_increasing_id() AS group"))
+    members = groups.selectExpr("group", "explode(members) AS name")
+    nodes = with_rank(members.select("name").distinct(), ["name"], "node")
+    numbered = join_lookup(members, nodes, ["name"], ["group"]).groupBy("group").agg(*named(members="collect_list(node)"))
+    links = numbered.selectExpr("members", "explode(members) AS node").selectExpr("node", "explode(members) AS neighbour")
+    links = materialized(links.distinct())
     hubs = HotKeys.of(links, ["node"])
-    keys = hubs.join_keys
-    chunk = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY neighbour) DIV {_NEIGHBOURS_PER_ROW} AS chunk"
-    chunks = materialized(
-        hubs.scatter(links.distinct(), ["neighbour"])
-        .selectExpr("*", chunk)
-        .groupBy(*keys, "chunk")
-        .agg(*named(neighbours="collect_list(nullif(neighbour, node))"))
-        .drop("chunk")
-    )
-    if hubs:
-        degrees = materialized(chunks.groupBy("node").agg(*named(degree="sum(size(neighbours))")))
-        chunks = chunks.join(hubs.replicate(degrees), keys)
-    else:
-        degrees = chunks.groupBy("node").agg(*named(degree="sum(size(neighbours))"))
-    adjacency = chunks.repartition(shuffle_partitions(links.sparkSession), *keys)
-    if not hubs:
-        adjacency = adjacency.selectExpr("*", "sum(size(neighbours)) OVER (PARTITION BY node) AS degree")
-    try:
-        yield Graph(degrees, adjacency.persist(), hubs)
-    finally:
-        adjacency.unpersist()
+    partitions = min(shuffle_partitions(spark), links.count() // _FEWEST_EDGES_PER_TASK + 2)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}):
+        edges = hubs.scatter(links, ["neighbour"]).repartition(*hubs.join_keys).sortWithinPartitions("node").persist()
+        try:
+            yield Graph(nodes, edges, hubs)
+        finally:
+            edges.unpersist()
 
 
 def page_rank(graph: Graph, steps: int, damping: float) -> DataFrame:
-    """Every `node` with its `degree` and its `score` after exactly `steps` steps from a uniform start.
+    """Every `name` with its `degree` and its `score` after exactly `steps` steps from a uniform start.
 
     Nodes without neighbours pass their score to everyone. They all have the same score, so their
     share is a single number that needs no pass over the data.
     """
-    nodes, isolated = graph.degrees.selectExpr("greatest(count(*), 1)", "count_if(degree = 0)").first()
+    degrees = materialized(graph.degrees())
+    nodes, isolated = degrees.selectExpr("greatest(count(*), 1)", "count_if(degree = 0)").first()
     floor = 1 / nodes
-    scores = graph.degrees.selectExpr("node", f"{floor!r}D AS score")
+    scores = degrees.selectExpr("*", "0D AS received")
     for step in range(1, steps + 1):
+        shares = graph.send(scores, share=f"IF(node = neighbour, 0, ({floor!r}D + {damping!r}D * received) / degree)")
+        scores = shares.groupBy("node").agg(*named(degree="count(*) - 1", received="sum(share)"))
         floor = (1 - damping + damping * isolated * floor) / nodes
-        shares = graph.send(scores, share="score / degree")
-        scores = shares.groupBy("node").agg(*named(score=f"{floor!r}D + {damping!r}D * sum(share)"))
         if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
             scores = materialized(scores)
-    return graph.degrees.join(scores, "node", "left").fillna(floor, ["score"])
+    return graph.nodes.join(scores, "node").selectExpr("name", "degree", f"{floor!r}D + {damping!r}D * received AS score")
 
 
 def distances(graph: Graph, origin: str | None = None) -> DataFrame:
-    """Every `node` with its `distance` from the origin and `via`, its least neighbour that is one step nearer.
+    """Every `name` with its `distance` from the origin and `via`, its least neighbour that is one step nearer.
 
     The origin defaults to the node with the most neighbours. Both values are null where no path leads.
     """
-    candidates = graph.degrees if origin is None else graph.degrees.where(f"node = {quoted(origin)}")
-    start = candidates.orderBy(["degree", "node"], ascending=[False, True]).limit(1)
-    frontier = behind = materialized(start.selectExpr("node", "string(NULL) AS via"))
+    if origin is None:
+        start = graph.degrees().orderBy(["degree", "node"], ascending=[False, True]).limit(1)
+    else:
+        start = graph.nodes.where(f"name = {quoted(origin)}")
+    frontier = behind = materialized(start.selectExpr("node", "node AS parent"))
     if origin is not None and frontier.isEmpty():
         raise ValueError(f"The origin is not in the graph: {origin}")
     levels = []
     for distance in count():
-        levels.append(frontier.selectExpr("node", f"{distance} AS distance", "via"))
+        levels.append(frontier.selectExpr("*", f"{distance} AS distance"))
         if frontier.isEmpty():
             break
         if len(levels) == _LEVELS_PER_UNION:
-            levels = [materialized(_union(levels).hint("rebalance"))]
+            levels = [materialized(_union(levels).repartition("node"))]
         # A neighbour of the frontier is new unless it lies in the frontier or one step behind it.
-        known = frontier.unionByName(behind).selectExpr("node", "node AS via", "true AS known")
-        offers = graph.send(frontier.select("node"), via="node", known="false").unionByName(known)
-        reached = offers.groupBy("node").agg(*named(via="min(via)", known="any(known)"))
+        offers = graph.send(frontier.select("node"), parent="node", known="node = neighbour")
+        offers = offers.unionByName(behind.selectExpr("*", "true AS known"))
+        reached = offers.groupBy("node").agg(*named(parent="min(parent)", known="any(known)"))
         behind, frontier = frontier, materialized(reached.where("NOT known").drop("known"))
-    return graph.degrees.select("node").join(_union(levels), "node", "left")
+    paths = join_lookup(_union(levels), graph.nodes.selectExpr("node AS parent", "name AS via"), ["parent"], ["node"])
+    return graph.nodes.join(paths, "node", "left").selectExpr("name", "distance", "IF(distance > 0, via, NULL) AS via")
 
 
 def communities(graph: Graph, steps: int) -> DataFrame:
-    """Every `node` with its `community`, named after its least member, and the `community_size`.
+    """Every `name` with its `community`, called after its least member, and the `community_size`.
 
     This is label propagation. A vote weighs less the more neighbours its sender has, so that a hub
     cannot pull everyone into one community. Weights are integers and ties go by hash, so the result
     does not depend on how the rows are partitioned.
     """
-    labels = graph.degrees.selectExpr("node", "node AS label")
-    voting = Graph(graph.degrees, graph.adjacency.withColumn("neighbours", *named(all="array_append(neighbours, node)")), graph.hubs)
-    for step in range(1, steps + 1):
-        votes = voting.send(labels, label="label", weight="ceil(1e6 / log2(degree + 2))")
-        tallies = votes.groupBy("node", "label").agg(*named(weight="sum(weight)"))
-        labels = tallies.groupBy("node").agg(*named(label="max(struct(weight, xxhash64(label), label)).label"))
-        if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
-            labels = materialized(labels)
-    grouped = with_group_totals(labels, ["label"], ["node"], community="min(node)", community_size="count(*)")
-    return grouped.select("node", "community", "community_size")
+    labels = materialized(graph.degrees().selectExpr("*", "node AS label"))
+    for _ in range(steps):
+        votes = graph.send(labels, label="label", weight="ceil(1e6 / log2(degree + 2))")
+        # Without hubs, all of a node's votes fit one task, and one shuffle serves both aggregates.
+        tallies = (votes if graph.hubs else votes.repartition("node")).groupBy("node", "label")
+        tallies = tallies.agg(*named(votes="count(*)", weight="sum(weight)"))
+        winner = "max(struct(weight, xxhash64(label), label)).label"
+        labels = materialized(tallies.groupBy("node").agg(*named(degree="sum(votes) - 1", label=winner)))
+    members = materialized(graph.nodes.join(labels.hint("shuffle_hash"), "node"))
+    grouped = with_group_totals(members, ["label"], ["node"], community="min(name)", community_size="count(*)")
+    return grouped.select("name", "community", "community_size")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

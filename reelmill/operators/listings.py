@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 
 from reelmill.functions.expressions import quoted, with_columns
-from reelmill.functions.text import WHITE_SPACE, matches_wholly
+from reelmill.functions.text import matches_wholly
 from reelmill.operators.grouping import greatest_per_key
 
 STORE_ROOT = "/movie_data"
 
 _FIELDS = 8
+_WHITE_SPACE_RUN = r"[\p{IsWhite_Space}\x1C-\x1F]+"
 _SIZE = f"IF({matches_wholly('get(fields, 4)', '[0-9]{1,18}')}, try_cast(get(fields, 4) AS BIGINT), NULL)"
 
 
@@ -19,7 +20,7 @@ def store_path(folder: str = "folder", file_name: str = "file_name") -> str:
 
 def parse_listings(lines: DataFrame) -> DataFrame:
     """One row per line with at least eight fields. The name is field eight, so it ends at a space."""
-    split = with_columns(lines, fields=f"regexp_extract_all(line_text, {quoted(f'[^{WHITE_SPACE}]+')}, 0)")
+    split = with_columns(lines, fields=f"array_remove(split(line_text, {quoted(_WHITE_SPACE_RUN)}), '')")
     return split.where(f"NOT startswith(line_text, 'Found') AND size(fields) >= {_FIELDS}").selectExpr(
         "line_id",
         "listing_id",

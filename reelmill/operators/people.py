@@ -44,9 +44,9 @@ def frequent_partners(movies: DataFrame, min_films: int) -> DataFrame:
     Recrawls of a film collapse to one cast before its members are paired, so the work follows the
     size of a cast and not the popularity of a film or a star.
     """
-    casts = movies.where("size(actors) > 1").select(*named(name=film_name(), members=distinct_items("actors"))).distinct()
+    billed = movies.where("size(actors) > 1").select(*named(name=film_name(), members=distinct_items("actors"))).distinct()
     return (
-        casts.where("name != ''")
+        billed.where("name != ''")
         .selectExpr("*", "posexplode_outer(members) AS (position, actor_a)")
         .selectExpr("name", "actor_a", "explode(slice(members, position + 2, size(members))) AS actor_b")
         .groupBy("actor_a", "actor_b")
@@ -55,8 +55,6 @@ def frequent_partners(movies: DataFrame, min_films: int) -> DataFrame:
     )
 
 
-def cast_links(movies: DataFrame) -> DataFrame:
-    """One row per actor (`node`) and fellow member (`neighbour`) of a distinct cast, the actor included."""
-    casts = movies.where("size(actors) > 0").select(*named(members=distinct_items("actors"))).distinct()
-    members = casts.selectExpr("members", "explode_outer(members) AS node").where("node IS NOT NULL")
-    return members.selectExpr("node", "explode_outer(members) AS neighbour")
+def casts(movies: DataFrame) -> DataFrame:
+    """The distinct sets of actors (`members`) that records list."""
+    return movies.where("size(actors) > 0").select(*named(members=distinct_items("actors"))).distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from reelmill.functions.expressions import named, with_columns
-from reelmill.functions.text import EMPTY_LIST
+from reelmill.functions.text import EMPTY_LIST, distinct_items
 from reelmill.operators.cleaning import NAMED_SOURCE
 from reelmill.operators.grouping import explode_range
 from reelmill.operators.labels import BY_FREQUENCY, label_counts
@@ -17,13 +17,16 @@ PROGRESS_STEP = 10
 TOP_GENRES = 15
 
 
-def admit(records: DataFrame, runs: DataFrame, order: str, default_target: int = DEFAULT_TARGET) -> DataFrame:
+def admit(
+    records: DataFrame, runs: DataFrame, order: str, default_target: int = DEFAULT_TARGET, hot: HotKeys | None = None
+) -> DataFrame:
     """The cleaned records that each run meets, in `order`, until it has accepted its target.
 
     Rejected records among them stay, because their genres belong to the run's vocabulary. `seq`
-    numbers the accepted ones from 1.
+    numbers the accepted ones from 1. Pass the `hot` runs where a cheaper table than `records` shows them.
     """
-    hot = HotKeys.of(records, ["run_id"])
+    if hot is None:
+        hot = HotKeys.of(records, ["run_id"])
     counted = with_running(records, hot, [order], earlier=before("sum", "int(accepted)"))
     targeted = hot.join(counted, runs.select("run_id", "target_count"), [order], "left")
     met = targeted.where(f"earlier < coalesce(target_count, {default_target:d})")
@@ -43,9 +46,16 @@ def run_sources(admitted: DataFrame) -> DataFrame:
 
 
 def genre_statistics(admitted: DataFrame) -> DataFrame:
-    """Saved `records` per run and genre, for the runs that saved any."""
-    productive = admitted.where("seq = 1").select("run_id")
-    return run_genres(admitted).join(productive, "run_id", "left_semi").select("run_id", "genre", "records")
+    """Per run that saved records: `counts`, which maps each genre it met to its saved records, largest first."""
+    # Every record also counts under the null genre, which tells whether the run saved anything.
+    genres = (
+        admitted.selectExpr("run_id", "accepted", f"explode(array_append({distinct_items('genres')}, NULL)) AS genre")
+        .groupBy("run_id", "genre")
+        .agg(*named(records="count_if(accepted)"))
+    )
+    ranked = "sort_array(collect_list(struct(-records, genre, records)) FILTER (WHERE genre IS NOT NULL))"
+    counts = f"map_from_entries(transform({ranked}, entry -> struct(entry.genre, entry.records)))"
+    return genres.groupBy("run_id").agg(*named(saved="max(records)", counts=counts)).where("saved > 0").drop("saved")
 
 
 def closing_reports(admitted: DataFrame, runs: DataFrame, default_target: int = DEFAULT_TARGET) -> DataFrame:

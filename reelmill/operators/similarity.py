@@ -1,8 +1,11 @@
 """Each movie's most similar movies, exactly, without pairing all the movies of a popular team.
 
 A movie is a set of traits, its people and its genres, and similarity is the Jaccard index of two
-sets. Candidates share a site and two people, so movies are filed in one block per pair of their
-people. A small block is compared in full. In a crowded block, with traits S:
+sets. Of twins, the movies of a site with equal traits, only the first few urls can be anyone's
+neighbour; the others just take those as theirs and stay out of the search.
+
+Candidates share a site and two people, so movies are filed in one block per pair of their people.
+A small block is compared in full. In a crowded block, with traits S:
 
 * A neighbour that shares exactly S with a movie can only make its list if it is among the block's
   few leaders, the members with the fewest traits. So every member is compared with those alone.
@@ -27,24 +30,42 @@ SMALL_BLOCK = 32
 
 # People sort before genres, so the two least traits that candidates share are people.
 _PERSON, _GENRE = "1", "2"
+_TWIN_KEY = ("source", "people", "genres")
 
 
 def nearest_movies(movies: DataFrame, count: int, small_block: int = SMALL_BLOCK) -> DataFrame:
     """Per `url` of the current movies, its `count` best `similar_url` with their `place` and `similarity`."""
     profiles = materialized(_profiles(movies))
+    # One more than there are places, because a movie is not its own neighbour.
+    contenders = count + 1
+    searched = materialized(top_per_group(profiles, _TWIN_KEY, ["url"], contenders))
+    scored = _scored(_candidates(searched, contenders, small_block), searched)
+    best = top_per_group(scored, ["url"], ["similarity DESC", "similar_url"], count)
+    return _further_twins(profiles, searched, count).unionByName(best)
+
+
+def _further_twins(profiles: DataFrame, searched: DataFrame, count: int) -> DataFrame:
+    first_urls = searched.groupBy(*_TWIN_KEY).agg(*named(urls="sort_array(collect_list(url))"))
+    twins = join_lookup(profiles, first_urls.where(f"size(urls) > {count}"), _TWIN_KEY, ["url"])
+    return (
+        twins.where("url > array_max(urls)")
+        .selectExpr("url", f"posexplode(slice(urls, 1, {count})) AS (position, similar_url)")
+        .selectExpr("url", "position + 1 AS place", "similar_url", "1D AS similarity")
+    )
+
+
+def _candidates(profiles: DataFrame, leaders: int, small_block: int) -> DataFrame:
+    """Pairs (`movie`, `other`) among which are all the best ones."""
     members = _sized(_people_pairs(profiles))
-    candidates = [_within_small_blocks(members, small_block)]
-    crowded = members.where(f"members > {small_block}")
-    while not crowded.isEmpty():
-        if len(candidates) == 1:
+    found = [_within_small_blocks(members, small_block)]
+    while not (crowded := members.where(f"members > {small_block}")).isEmpty():
+        if len(found) == 1:
             crowded = materialized(_spelled_out(crowded, profiles))
-        led = materialized(join_lookup(crowded, _block_summaries(crowded, count, small_block), ["block"], ["movie"]))
+        summaries = _block_summaries(crowded, leaders, small_block)
+        led = materialized(join_lookup(crowded, summaries, ["block"], ["movie"]))
         members = _sized(_split_by_one_trait(led))
-        candidates += [led.selectExpr("movie", "explode(leaders) AS other"), _within_small_blocks(members, small_block)]
-        crowded = members.where(f"members > {small_block}")
-    pairs = materialized(reduce(DataFrame.unionByName, candidates).where("movie != other").distinct())
-    best = top_per_group(_scored(pairs, profiles), ["url"], ["similarity DESC", "similar_url"], count)
-    return best.select("url", "place", "similar_url", "similarity")
+        found += [led.selectExpr("movie", "explode(leaders) AS other"), _within_small_blocks(members, small_block)]
+    return materialized(reduce(DataFrame.unionByName, found).where("movie != other").distinct())
 
 
 def _profiles(movies: DataFrame) -> DataFrame:
@@ -85,10 +106,9 @@ def _spelled_out(crowded: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _block_summaries(crowded: DataFrame, count: int, small_block: int) -> DataFrame:
+def _block_summaries(crowded: DataFrame, leader_count: int, small_block: int) -> DataFrame:
     """Per block that no other covers: its `leaders` and the further traits `common` to all members."""
-    # One more leader than places, because a leader is not its own neighbour.
-    leaders = top_per_group(crowded.drop("rest"), ["block"], ["width", "url"], count + 1)
+    leaders = top_per_group(crowded.drop("rest"), ["block"], ["width", "url"], leader_count)
     leaders = leaders.groupBy("block").agg(*named(leaders="collect_list(movie)"))
     holders = crowded.selectExpr("block", "explode(rest) AS trait").groupBy("block", "trait").count()
     common = (

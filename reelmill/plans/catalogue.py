@@ -14,8 +14,6 @@ from reelmill.sources.snapshots import read_catalogue, read_written_snapshots, w
 from reelmill.sources.tables import read_table, write_table
 from reelmill.sources.workspace import materialized, output_folder
 
-_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
 
 class PublicationError(RuntimeError):
     """The published copy does not hold what was written."""
@@ -104,8 +102,9 @@ def publish_catalogue(spark: SparkSession, data_dir: str, store: str | None = No
 def verify_publication(movies: DataFrame, path: str) -> DataFrame:
     """The figures of the copy that `publish_catalogue` wrote to `path`, once its counts equal those of `movies`."""
     spark = movies.sparkSession
-    copy = spark.read.json(path, schema=f"{TABLE_SCHEMAS['movies']}, site STRING", mode="FAILFAST")
-    figures = copy.groupBy("site", *named(source=source_or_unknown())).agg(
+    folder = "element_at(split(_metadata.file_path, '/'), -2)"
+    copy = spark.read.json(path, schema=TABLE_SCHEMAS["movies"], mode="FAILFAST", recursiveFileLookup=True)
+    figures = copy.groupBy(*named(site=folder, source=source_or_unknown())).agg(
         *named(
             records="count(*)",
             urls="count(DISTINCT url)",
@@ -115,8 +114,8 @@ def verify_publication(movies: DataFrame, path: str) -> DataFrame:
             summary_chars="coalesce(sum(length(summary)), 0)",
         )
     )
-    files = spark.read.format("binaryFile").schema(f"{_FILE_SCHEMA}, site STRING").load(path)
-    sizes = files.groupBy("site").agg(*named(size_bytes="sum(length)"))
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    sizes = files.groupBy(*named(site=folder)).agg(*named(size_bytes="sum(length)"))
     expected = labels.source_totals(movies).withColumnRenamed("records", "expected")
     checked = materialized(figures.join(sizes, "site").join(expected, "source", "full"))
     wrong = checked.where("NOT records <=> expected").first()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.functions.expressions import named, quoted, with_columns
 from reelmill.operators import cleaning, detail_pages, links, runs
 from reelmill.operators.fetches import USABLE
-from reelmill.operators.skew import join_lookup
+from reelmill.operators.skew import HotKeys
 from reelmill.operators.snapshots import snapshot_name
 from reelmill.schema import RECORD_FIELDS, record_schema
 from reelmill.sources.files import write_files
@@ -41,10 +41,11 @@ def crawl_to_snapshot(
     write_table(set_aside, output, "set_aside_pages")
 
     records = with_columns(judged.where("usable"), accepted="reason IS NULL").drop("usable", "reason")
-    requested = materialized(detail_pages.answers_to(links.first_sightings(listed), records))
-    admitted = materialized(runs.admit(requested, crawl_runs, "page_id", default_target))
+    requested = detail_pages.answers_to(links.first_sightings(listed), records)
+    hot = HotKeys.of(fetched, ["run_id"])
+    admitted = materialized(runs.admit(requested, crawl_runs, "page_id", default_target, hot))
     saved = admitted.where("accepted").select("run_id", "seq", "page_id", *RECORD_FIELDS)
-    write_snapshots(saved, f"{output}/snapshots", "concat('run_', run_id, '/movies_run_', run_id, '.json')", ["seq"])
+    write_snapshots(saved, f"{output}/snapshots", _in_run_folder("concat('movies_run_', run_id, '.json')"), ["seq"])
     _write_genre_statistics(runs.genre_statistics(admitted), output)
     return saved
 
@@ -58,17 +59,17 @@ def close_crawl_runs(
     report to `reports/run_N/closing_report.json`. Closing a run again replaces both, even if late
     records have changed its snapshot's name, and leaves other runs alone.
     """
-    closed, admitted = _closed_runs(spark, data_dir, default_target)
+    closed, admitted, hot = _closed_runs(spark, data_dir, default_target)
     output = output_folder(spark, output)
     reports = materialized(runs.closing_reports(admitted, closed, default_target))
 
     saved = admitted.where("accepted").select("run_id", "seq", *RECORD_FIELDS)
-    saved = join_lookup(saved, reports.select("run_id", "snapshot_name"), ["run_id"], ["seq"])
+    saved = hot.join(saved, reports.select("run_id", "snapshot_name"), ["seq"])
     writer = saved.write.partitionBy("run_id").option("partitionOverwriteMode", "dynamic")
     writer.json(f"{output}/closed_runs", mode="overwrite")
 
-    documents = reports.select(*named(path="concat('run_', run_id, '/closing_report.json')", content="to_json(struct(*))"))
-    write_files(documents, f"{output}/reports")
+    document = named(path=_in_run_folder("'closing_report.json'"), content="to_json(struct(*))")
+    write_files(reports.where("saved > 0").select(*document), f"{output}/reports")
     return reports.drop("source_records", "top_genre_shares")
 
 
@@ -76,13 +77,13 @@ def export_closed_runs(
     spark: SparkSession, data_dir: str, output: str | None = None, default_target: int = runs.DEFAULT_TARGET
 ) -> DataFrame:
     """Export each finished run as one file `snapshots/run_N/movies_{count}_items_{time}.json`, ready to publish."""
-    closed, admitted = _closed_runs(spark, data_dir, default_target)
+    closed, admitted, hot = _closed_runs(spark, data_dir, default_target)
     saved = admitted.where("accepted")
     names = saved.groupBy("run_id").agg(*named(records="count(*)")).join(closed, "run_id")
-    names = names.select("run_id", "records", *named(file=f"concat('run_', run_id, '/', {snapshot_name('records', 'closed_at')})"))
+    names = names.select("run_id", "records", *named(file=_in_run_folder(snapshot_name("records", "closed_at"))))
     names = materialized(names)
     folder = f"{output_folder(spark, output)}/snapshots"
-    written = write_snapshots(join_lookup(saved, names, ["run_id"], ["seq"]), folder, "file", ["seq"])
+    written = write_snapshots(hot.join(saved, names, ["seq"]), folder, "file", ["seq"])
     return names.withColumnRenamed("file", "path").join(written, "path").select("run_id", "path", "records", "size_bytes")
 
 
@@ -90,11 +91,12 @@ def crawl_genre_statistics(
     spark: SparkSession, data_dir: str, output: str | None = None, default_target: int = runs.DEFAULT_TARGET
 ) -> DataFrame:
     """Count each run's saved movies per genre that it met, into `statistics/run_N/genre_statistics.json`."""
-    items = cleaning.clean_items(read_table(spark, data_dir, "raw_movies"), ["title", "genres"])
-    admitted = materialized(runs.admit(items, read_table(spark, data_dir, "crawl_runs"), "item_id", default_target))
+    scraped, crawl_runs = read_table(spark, data_dir, "raw_movies"), read_table(spark, data_dir, "crawl_runs")
+    items = cleaning.clean_items(scraped, ["title", "genres"])
+    admitted = runs.admit(items, crawl_runs, "item_id", default_target, HotKeys.of(scraped, ["run_id"]))
     statistics = materialized(runs.genre_statistics(admitted))
     _write_genre_statistics(statistics, output_folder(spark, output))
-    return statistics
+    return statistics.selectExpr("run_id", "explode(counts) AS (genre, records)")
 
 
 def clean_movie_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -116,14 +118,19 @@ def read_closed_run(spark: SparkSession, output: str, run_id: int, name: str) ->
     return records.where(f"snapshot_name = {quoted(name)}").drop("snapshot_name")
 
 
-def _closed_runs(spark: SparkSession, data_dir: str, default_target: int) -> tuple[DataFrame, DataFrame]:
+def _closed_runs(spark: SparkSession, data_dir: str, default_target: int) -> tuple[DataFrame, DataFrame, HotKeys]:
+    """The closed runs, the records that they admit, and those among them that are hot."""
     closed = read_table(spark, data_dir, "crawl_runs").where("closed_at IS NOT NULL")
-    scraped = join_lookup(read_table(spark, data_dir, "raw_movies"), closed.select("run_id"), ["run_id"], ["item_id"], "left_semi")
-    return closed, materialized(runs.admit(cleaning.clean_items(scraped), closed, "item_id", default_target))
+    scraped = read_table(spark, data_dir, "raw_movies")
+    hot = HotKeys.of(scraped, ["run_id"])
+    items = hot.join(cleaning.clean_items(scraped), closed.select("run_id"), ["item_id"])
+    return closed, materialized(runs.admit(items, closed, "item_id", default_target, hot)), hot
 
 
 def _write_genre_statistics(statistics: DataFrame, output: str) -> None:
-    """One JSON object per run, from genre to count, the largest count first."""
-    entries = "transform(sort_array(collect_list(struct(-records, genre, records))), e -> struct(e.genre, e.records))"
-    path = named(path="concat('run_', run_id, '/genre_statistics.json')")
-    write_files(statistics.groupBy(*path).agg(*named(content=f"to_json(map_from_entries({entries}))")), f"{output}/statistics")
+    document = named(path=_in_run_folder("'genre_statistics.json'"), content="to_json(counts)")
+    write_files(statistics.select(*document), f"{output}/statistics")
+
+
+def _in_run_folder(file_name: str) -> str:
+    return f"concat('run_', run_id, '/', {file_name})"

@@ -27,14 +27,14 @@ def actor_influence(spark: SparkSession, data_dir: str, steps: int = 20, damping
 def actor_separation(spark: SparkSession, data_dir: str, origin: str | None = None) -> DataFrame:
     """Give every actor's degrees of separation from `origin`, by default the best-connected actor."""
     with _actor_network(spark, data_dir) as network:
-        return graph.distances(network, origin).withColumnRenamed("node", "actor")
+        return graph.distances(network, origin).withColumnRenamed("name", "actor")
 
 
 def actor_communities(spark: SparkSession, data_dir: str, steps: int = 5) -> DataFrame:
     """Divide the actors into circles that mostly work with each other."""
     with _actor_network(spark, data_dir) as network:
-        return graph.communities(network, steps).withColumnRenamed("node", "actor")
+        return graph.communities(network, steps).withColumnRenamed("name", "actor")
 
 
 def _actor_network(spark: SparkSession, data_dir: str) -> AbstractContextManager[graph.Graph]:
-    return graph.cached_graph(people.cast_links(read_catalogue(spark, data_dir)))
+    return graph.membership_graph(people.casts(read_catalogue(spark, data_dir)))

@@ -1,6 +1,7 @@
-"""The Spark session that the command line runs its jobs in."""
+"""The Spark session that the command line runs its jobs in, and settings that apply for a while."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,3 +20,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("reelmill").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings and restore the earlier ones afterwards. They affect every thread of the session."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

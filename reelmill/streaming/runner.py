@@ -1,10 +1,10 @@
 """Running a stream until its input is drained, into sinks that a repeated batch cannot harm."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.session import temporary_settings
 from reelmill.sources.keyed_table import KeyedTable
 from reelmill.sources.paths import matching
 
@@ -19,8 +19,11 @@ _STATE_DEFAULTS = {
 
 def for_each_batch(stream: DataFrame, output: str, name: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand each batch's new or changed rows to `handle`. After a stop, the last batch may come again."""
+    spark = stream.sparkSession
+    left_open = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
-    with _state_defaults(stream.sparkSession):
+    # A query copies the session's settings when it starts.
+    with temporary_settings(spark, left_open):
         query = writer.option("checkpointLocation", f"{output}/checkpoints/{name}").start()
     try:
         query.awaitTermination()
@@ -51,16 +54,3 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     if not matching(spark, table):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(table).drop("batch")
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults that the session leaves open, just while a query starts and copies its settings."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
