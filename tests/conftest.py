@@ -6,8 +6,9 @@ import pytest
 
 from reelmill.operators.skew import HOT_KEY_ROWS_SETTING
 from reelmill.schema import TABLE_SCHEMAS
+from reelmill.session import temporary_settings
 from tests.support.awkward import awkward_tables
-from tests.support.session import local_session, settings
+from tests.support.session import local_session
 from tests.support.tables import write_tables
 
 # Any key with a few rows counts as hot, and slices stay apart, as they would in a very large table.
@@ -36,7 +37,7 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def hot_keys(spark):
-    with settings(spark, HOT_KEYS):
+    with temporary_settings(spark, HOT_KEYS):
         yield
 
 

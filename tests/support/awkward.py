@@ -51,8 +51,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             dict(run_id=run, started_at=START, closed_at=None if run in (2, 6) else START, target_count=target)
             for run, target in [(1, 25), (2, 10), (2**40, None), (4, 0), (5, 3), (6, 5), (7, 5)]
         ],
-        "list_pages": _with_copies(random, [_list_page(random, page_id) for page_id in _ids(random, 60)]),
-        "detail_pages": _with_copies(random, [_detail_page(random, page_id) for page_id in _ids(random, 300)]),
+        "list_pages": _with_copies(random, [_list_page(random, page_id) for page_id in _ids(random, 150)]),
+        "detail_pages": _with_copies(random, [_detail_page(random, page_id) for page_id in _ids(random, 500)]),
         "raw_movies": _with_copies(random, [dict(_record(random), item_id=i, run_id=_run(random)) for i in _ids(random, 200)]),
         "movies": [dict(_record(random), record_id=i, snapshot_id=random.choice([-1, 1, 1, 2, 3, 2**40])) for i in _ids(random, 400)],
         "snapshot_files": files,

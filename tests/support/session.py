@@ -1,7 +1,5 @@
 """A local session for tests."""
 
-from contextlib import contextmanager
-
 from reelmill.session import build_session
 
 
@@ -19,15 +17,3 @@ def local_session(checkpoint_dir):
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
-
-
-@contextmanager
-def settings(spark, values):
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
