@@ -11,6 +11,11 @@ def quoted(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def array_of(values: Iterable[str]) -> str:
+    """A SQL literal holding a list of texts."""
+    return f"CAST(array({', '.join(map(quoted, values))}) AS ARRAY<STRING>)"
+
+
 def identifier(name: str) -> str:
     """A reference to the column `name`, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
@@ -27,6 +32,16 @@ def case_of(subject: str, outcomes: Mapping[str, str]) -> str:
     return f"CASE {subject} {branches} END"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """The expression `body`, in which `name` stands for `value`, evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def sorted_list(value: str, where: str | None = None) -> str:
+    """An aggregate: the group's non-null values in ascending order. Only for groups of a bounded size."""
+    return f"sort_array(collect_list({value}){f' FILTER (WHERE {where})' if where else ''})"
+
+
 def named(**expressions: str) -> list[Column]:
     """One aliased column per keyword, for `select` and `agg`."""
     return [F.expr(f"{expression} AS {identifier(name)}") for name, expression in expressions.items()]

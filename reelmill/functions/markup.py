@@ -10,9 +10,10 @@ A selector is a chain of descendant steps. A step combines a tag, `.class` names
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
 from functools import lru_cache
 from html import unescape
-from itertools import compress, islice
+from itertools import chain, compress, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -53,20 +54,29 @@ class Selection(NamedTuple):
     limit: int | None = None
 
 
-def selected_values(html: Column | str, layout: Column | str, selections: Mapping[str, Sequence[Selection]]) -> Column:
-    """Per page, one list of values in document order for each selection listed for its `layout`."""
-    for listed in selections.values():
-        _Picker(listed)
+def selected_values(html: str, layout: str, selections: Mapping[str, Sequence[Selection]]) -> Column:
+    """Per page, one list of values in document order for each selection listed for its `layout`.
+
+    The column is null for a layout that is not listed and for a page that cannot be read.
+    """
+    for selector, take, _ in chain(*selections.values()):
+        if not selector.split() or not all(map(_STEP.fullmatch, selector.split())):
+            raise ValueError(f"Unsupported selector: {selector!r}")
+        if take not in (TEXT, LEAD, MARKUP) and not take.startswith("@"):
+            raise ValueError(f"Cannot take {take!r} from an element")
 
     @F.arrow_udf("array<array<string>>")
     def pick(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         pickers = {name: _Picker(listed) for name, listed in selections.items()}
         for pages, layouts in batches:
-            rows = zip(pages.to_pylist(), layouts.to_pylist())
-            picked = [pickers[name].pick(page or "") if name in pickers else None for page, name in rows]
+            picked = [None] * len(pages)
+            for row, (page, name) in enumerate(zip(pages.to_pylist(), layouts.to_pylist())):
+                if name in pickers:
+                    with suppress(ValueError):
+                        picked[row] = pickers[name].pick((page or b"").decode("utf-8", "replace"))
             yield pa.array(picked, pa.list_(pa.list_(pa.string())))
 
-    return pick(html, layout)
+    return pick(F.expr(f"CAST({html} AS BINARY)"), F.expr(layout))
 
 
 class _Tag(NamedTuple):
@@ -129,11 +139,7 @@ class _Picker:
 
     def __init__(self, selections: Sequence[Selection]):
         self.selections, self.opening, self.final_bits, steps = selections, 0, [], []
-        for selector, take, _ in selections:
-            if not selector.split() or not all(map(_STEP.fullmatch, selector.split())):
-                raise ValueError(f"Unsupported selector: {selector!r}")
-            if take not in (TEXT, LEAD, MARKUP) and not take.startswith("@"):
-                raise ValueError(f"Cannot take {take!r} from an element")
+        for selector, _, _ in selections:
             self.opening |= 1 << len(steps)
             steps += [{t if t[0] in ".#:" else t.lower() for t in _TRAIT.findall(step)} for step in selector.split()]
             self.final_bits.append(1 << len(steps) - 1)

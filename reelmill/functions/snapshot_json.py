@@ -7,7 +7,7 @@ rewrites `8.50` as `8.5`. One regular expression therefore marks the values firs
 
 from collections.abc import Sequence
 
-from reelmill.functions.expressions import quoted
+from reelmill.functions.expressions import let, quoted
 from reelmill.schema import LIST_FIELDS
 
 # An unclosed string swallows the rest and a number before a colon is no value: broken JSON stays broken.
@@ -29,7 +29,7 @@ def marked_objects(body: str, fields: Sequence[str]) -> str:
     valid = """parsed.error IS NULL AND size(parsed.parts) = 2 AND get(get(parsed.parts, 1), 0).last IS NOT NULL
         AND forall(parsed.parts[0], object -> object IS NOT NULL)"""
     parsed = f"from_json({wrapped}, {quoted(schema)}, {_STRICT})"
-    return f"transform(array({parsed}), parsed -> IF({valid}, parsed.parts[0], NULL))[0]"
+    return let("parsed", parsed, f"IF({valid}, parsed.parts[0], NULL)")
 
 
 def string_value(record: str, field: str) -> str:
@@ -49,7 +49,7 @@ def field_value(record: str, field: str) -> str:
         return f"coalesce({string_value(record, field)}, IF(endswith({value}, '|'), replace({value}, '|'), NULL))"
     items = f"from_json(IF(startswith({value}, '['), {value}, NULL), 'ARRAY<STRING>')"
     only_strings = "forall(items, item -> item IS NULL OR startswith(item, '|'))"
-    return f"transform(array({items}), items -> IF({only_strings}, transform(items, item -> substring(item, 2)), NULL))[0]"
+    return let("items", items, f"IF({only_strings}, transform(items, item -> substring(item, 2)), NULL)")
 
 
 def is_mistyped(record: str, field: str) -> str:

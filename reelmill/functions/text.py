@@ -1,11 +1,11 @@
 """Stripping, capturing and list handling for scraped text."""
 
-from reelmill.functions.expressions import quoted
+from reelmill.functions.expressions import array_of, quoted
 
 # Unicode white space and the separators U+001C-U+001F. None of them lies above U+3000.
 WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 
-EMPTY_LIST = "CAST(array() AS ARRAY<STRING>)"
+EMPTY_LIST = array_of([])
 
 
 def stripped(text: str) -> str:

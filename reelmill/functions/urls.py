@@ -1,6 +1,7 @@
 """Resolution of links against the address of their page, after RFC 3986 section 5.2."""
 
-from reelmill.functions.expressions import quoted
+from reelmill.functions.expressions import let, quoted
+from reelmill.functions.text import EMPTY_LIST
 
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*+:"
 _AUTHORITY = r"//[^/?#]*+"
@@ -21,7 +22,7 @@ def resolved_url(base: str, link: str) -> str:
     return f"""CASE
         WHEN {link} = '' OR startswith({link}, '#') THEN concat({_leading(base, '[^#]*')}, {link})
         WHEN startswith({link}, '?') THEN concat({_leading(base, '[^?#]*')}, {link})
-        ELSE transform(array({joined}), address -> {_without_dot_segments('address')})[0] END"""
+        ELSE {let('address', joined, _without_dot_segments('address'))} END"""
 
 
 def _leading(text: str, pattern: str) -> str:
@@ -40,7 +41,7 @@ def _without_dot_segments(url: str) -> str:
     path = f"regexp_replace(regexp_replace({_path(url)}, {leading_dots}, ''), {trailing_dots}, '$0/')"
     kept = f"""aggregate(
         regexp_extract_all({path}, '/[^/]*|[^/]+', 0),
-        CAST(array() AS ARRAY<STRING>),
+        {EMPTY_LIST},
         (kept, segment) -> CASE segment
             WHEN '/.' THEN kept
             WHEN '/..' THEN slice(kept, 1, greatest(size(kept) - 1, 0))

@@ -7,7 +7,20 @@ from string import Template
 
 from pyspark.sql import DataFrame
 
-from reelmill.plans import catalogue, crawl, estimates, films, frontier, genres, models, pages, people, report, search, store
+from reelmill.plans import (
+    catalogue,
+    crawl,
+    estimates,
+    films,
+    frontier,
+    genres,
+    models,
+    pages,
+    people,
+    report,
+    search,
+    store,
+)
 from reelmill.streaming import catalogue as catalogue_streams
 from reelmill.streaming import crawl as crawl_streams
 

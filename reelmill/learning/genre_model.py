@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.expressions import quoted
+from reelmill.functions.expressions import array_of
 from reelmill.functions.text import distinct_items
 from reelmill.learning.terms import SUMMARY_TERMS, commonest, term_vectorizer
 
@@ -31,11 +31,13 @@ def fit_genre_model(movies: DataFrame, terms: int = 4096, genres: int = 64) -> P
         PipelineModel(features)
         .transform(examples)
         .selectExpr("features", "explode(genres) AS genre")
-        .selectExpr("features", f"array_position(array({', '.join(map(quoted, classes))}), genre) - 1D AS label")
+        .selectExpr("features", f"array_position({array_of(classes)}, genre) - 1D AS label")
         .where("label >= 0")
     )
     bayes = NaiveBayes(modelType="multinomial", smoothing=0.5).fit(labelled)
-    return PipelineModel([*features, bayes, IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=classes)])
+    return PipelineModel(
+        [*features, bayes, IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=classes)]
+    )
 
 
 def suggest_genres(model: PipelineModel | None, movies: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ import json
 import numpy as np
 from pyspark.sql import DataFrame
 
-from reelmill.functions.expressions import named, quoted, with_columns
-from reelmill.functions.text import EMPTY_LIST, distinct_items
+from reelmill.functions.expressions import array_of, named, quoted, with_columns
+from reelmill.functions.text import distinct_items
 from reelmill.learning.terms import commonest
 from reelmill.operators.skew import join_lookup
 from reelmill.sources.workspace import materialized
@@ -24,7 +24,7 @@ def segment_movies(movies: DataFrame, segments: int, steps: int = 4, axes: int =
     movies = materialized(movies.selectExpr("url", f"{distinct_items('genres')} AS genres")).where("size(genres) > 0")
     sets = materialized(movies.groupBy("genres").count())
     leading = commonest(_genre_totals(sets), "genre", axes)
-    listed = f"array({', '.join(map(quoted, leading))})" if leading else EMPTY_LIST
+    listed = array_of(leading)
     sets = with_columns(sets, axes=f"array_remove(transform(genres, g -> int(array_position({listed}, g)) - 1), -1)")
     centres = np.eye(segments, len(leading))
     for _ in range(steps):

@@ -1,14 +1,14 @@
 """Finding the genre labels that mean the same, without a dictionary.
 
 Labels that differ only in case, width, padding or symbols share a spelling key. Beyond that, a
-label is a synonym of a commoner one if it stands in for it: where two records of one film differ,
+label is a synonym of a commoner one if it stands in for it: of two versions of one film,
 one has this label and the other has that one, and the two are hardly ever listed together.
 """
 
 from pyspark.sql import DataFrame
 
 from reelmill.functions.expressions import named, quoted, with_columns
-from reelmill.functions.text import distinct_items
+from reelmill.functions.text import EMPTY_LIST, distinct_items
 from reelmill.operators.films import FILM_KEY, NAMING_FIELDS, with_film
 from reelmill.operators.genre_sets import genre_sets, pair_counts
 from reelmill.operators.grouping import greatest_per_key
@@ -26,12 +26,14 @@ def spelling_key(label: str) -> str:
     return f"coalesce(nullif(regexp_replace({folded}, {quoted(_SYMBOLS)}, ''), ''), {label})"
 
 
-def learn_synonyms(movies: DataFrame, min_films: int = 2, min_share: float = 0.6, max_together: float = 0.2) -> DataFrame:
+def learn_synonyms(
+    movies: DataFrame, min_films: int = 2, min_share: float = 0.3, max_together: float = 0.2
+) -> DataFrame:
     """One row per `genre` with its `canonical` label, its `records`, and the `evidence` for the mapping.
 
     Evidence is `canonical` (it maps to itself), `spelling` or `substitution`. A substitution needs
-    `min_films` films (`films`) that make up `min_share` (`confidence`) of those whose records
-    disagree on the label, and at most `max_together` of the label's records may list both.
+    `min_films` films (`films`) that make up `min_share` (`confidence`) of the label's films that have
+    several versions, by site or by list, and at most `max_together` of the label's records may list both.
     """
     sets = materialized(genre_sets(movies))
     labels = sets.selectExpr("explode(genres) AS genre", "movies").groupBy("genre").agg(*named(records="sum(movies)"))
@@ -55,7 +57,9 @@ def learn_synonyms(movies: DataFrame, min_films: int = 2, min_share: float = 0.6
     chosen = greatest_per_key(direct, ["key"], ["films", "-other", "target"])
 
     mapped = with_columns(labels.join(chosen, "key", "left"), target="coalesce(target, key)").join(spellings, "target")
-    evidence = "CASE WHEN target != key THEN 'substitution' WHEN genre != canonical THEN 'spelling' ELSE 'canonical' END"
+    evidence = """CASE WHEN target != key THEN 'substitution'
+        WHEN genre != canonical THEN 'spelling'
+        ELSE 'canonical' END"""
     return mapped.selectExpr("genre", "canonical", "records", f"{evidence} AS evidence", "films", "confidence")
 
 
@@ -65,13 +69,15 @@ def _by_key(rows: DataFrame) -> DataFrame:
 
 def _substitutions(movies: DataFrame) -> DataFrame:
     """The `films` in which `target` stands in for `key`. Each version of a film meets only its commonest one."""
-    films = with_film(movies.where("size(genres) > 0").select(*NAMING_FIELDS, "genres"))
-    versions = materialized(_by_key(films.groupBy(*FILM_KEY, "genres").count()))
-    compared = with_group_totals(versions, FILM_KEY, ["genres"], usual="max(struct(count, genres))")
+    films = with_film(movies.where("size(genres) > 0").select(*NAMING_FIELDS, "source", "genres"))
+    versions = materialized(_by_key(films.groupBy(*FILM_KEY, "source", "genres").count()))
+    totals = dict(usual="max(struct(count, genres))", versions="count(*)")
+    compared = with_group_totals(versions, FILM_KEY, ["genres"], **totals).where("versions > 1")
     gained, lost = "array_except(genres, usual.genres)", "array_except(usual.genres, genres)"
-    # The null target counts the films that disagree on the key at all.
+    # The null target counts all the films that have the key.
+    sides = f"stack(3, {gained}, {lost}, {lost}, {gained}, genres, {EMPTY_LIST}) AS (keys, targets)"
     swaps = (
-        compared.selectExpr(*FILM_KEY, f"stack(2, {gained}, {lost}, {lost}, {gained}) AS (keys, targets)")
+        compared.selectExpr(*FILM_KEY, sides)
         .selectExpr("*", "explode(keys) AS key")
         .selectExpr(*FILM_KEY, "key", "explode(array_append(targets, NULL)) AS target")
         .groupBy("key", "target")

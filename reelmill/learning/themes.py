@@ -1,79 +1,80 @@
 """Themes in the summaries that the genres do not name, by latent Dirichlet allocation.
 
 Left to itself, a topic model finds the genres again. Terms that are tied to a genre are therefore
-kept out of its vocabulary, as are terms that nearly every summary has, and letter pairs that only
+kept out of its vocabulary, as are terms that many summaries have, and letter pairs that only
 straddle two words.
 """
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.expressions import named, quoted, with_columns
+from reelmill.functions.expressions import array_of, named, quoted, sorted_list, with_columns
 from reelmill.functions.fields import film_name
 from reelmill.functions.text import distinct_items
 from reelmill.learning.terms import SUMMARY_TERMS, commonest, term_vectorizer
 from reelmill.operators.grouping import least_per_key
 from reelmill.operators.ordering import top_per_group
-from reelmill.operators.skew import shuffle_partitions
 from reelmill.sources.workspace import materialized
 
-SCHEMA = """theme INT, terms ARRAY<STRING>, movies BIGINT, typical_titles ARRAY<STRING>, typical_urls ARRAY<STRING>,
-    main_genre STRING, main_genre_share DOUBLE"""
-
-# A word is a pair of letters that stand together this many times as often as by chance.
-_WORD_COHESION = 2
-# A term is common if it is in more than this share of the summaries.
+_SCHEMA = """theme INT, terms ARRAY<STRING>, coherence DOUBLE, typical_titles ARRAY<STRING>, typical_urls ARRAY<STRING>,
+    movies BIGINT, main_genre STRING, main_genre_share DOUBLE"""
+
+_SHOWN_TERMS, _SHOWN_MOVIES = 10, 5
+# A word is a pair of letters that stand together at least this many times as often as by chance.
+_WORD_LIFT = 2
+# A term is tied to a genre if it makes the genre this many times as likely, and by this much more.
+_GENRE_LIFT, _GENRE_GAIN = 1.5, 0.1
+# An excess counts only if it is this many standard deviations large.
+_DEVIATIONS = 4
+# A term is too common if it is in more than this share of the summaries.
 _COMMON_SHARE = 0.2
-# A term is tied to a genre if it makes the genre this many times as likely, by this many standard deviations.
-_GENRE_LIFT, _GENRE_DEVIATIONS = 1.5, 4
 
 
-def find_themes(
-    movies: DataFrame, themes: int, vocabulary_size: int = 2048, steps: int = 10, shown_terms: int = 10, shown_movies: int = 5
-) -> DataFrame:
-    """One row per `theme`: its typical terms and movies, and how many movies it leads.
+def find_themes(movies: DataFrame, themes: int, vocabulary_size: int = 2048, steps: int = 10) -> DataFrame:
+    """One row per `theme`: its typical terms and movies, and how many `movies` it leads.
+
+    Two figures say whether to believe in a theme. `coherence` is how many times as often as by
+    chance its terms meet in a summary; near 1, the theme is noise. `main_genre_share` is the share
+    of its movies that list its commonest genre; near 1, that genre names it after all.
 
-    Movies with the same summary count once. `main_genre_share`, the share of the theme's movies that
-    list its commonest genre, shows how far the theme is still one of the genres.
+    Movies with the same summary count once. Without any usable term there are no rows.
     """
     spark = movies.sparkSession
-    described = least_per_key(movies.where("summary != ''").select("summary", "url", "title", "genres"), ["summary"], ["url"])
-    described = described.repartition(shuffle_partitions(spark), "summary")
-    documents = materialized(described.select("url", *named(title=film_name(), genres=distinct_items("genres"), terms=SUMMARY_TERMS)))
+    described = movies.where("summary != ''").select("summary", "url", "title", "genres")
+    readings = named(title=film_name(), genres=distinct_items("genres"), terms=SUMMARY_TERMS)
+    documents = materialized(least_per_key(described, ["summary"], ["url"]).select("url", *readings))
     vocabulary = theme_vocabulary(documents, vocabulary_size)
     if not vocabulary:
-        return spark.createDataFrame([], SCHEMA)
+        return spark.createDataFrame([], _SCHEMA)
 
-    vectors = materialized(term_vectorizer(vocabulary).transform(documents).drop("terms"))
-    # Each step takes a fresh batch; together they pass twice over the summaries.
+    known = f"filter(terms, term -> term IN ({', '.join(map(quoted, vocabulary))}))"
+    vectors = materialized(term_vectorizer(vocabulary).transform(with_columns(documents, terms=known)))
+    vectors = vectors.where("size(terms) > 0")
+    # Each step learns from a fresh batch; together they pass twice over the summaries.
     model = LDA(k=themes, maxIter=steps, subsamplingRate=min(1.0, 2 / steps), learningOffset=1.0, seed=0).fit(vectors)
-    topics = sorted(model.describeTopics(shown_terms).collect())
-    terms = ", ".join(f"array({', '.join(quoted(vocabulary[index]) for index in topic.termIndices)})" for topic in topics)
+    terms = _typical_terms(model.topicsMatrix().toArray(), vocabulary)
 
     mixes = model.transform(vectors).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    led = with_columns(mixes, weight="array_max(mix)", theme="int(array_position(mix, array_max(mix))) - 1")
-    led = materialized(led.select("theme", "weight", "url", "title", "genres")).where("weight > 0")
+    leading = named(theme="int(array_position(mix, array_max(mix))) - 1", weight="array_max(mix)")
+    led = materialized(mixes.select("url", "title", "genres", *leading))
     return (
-        spark.sql(f"SELECT posexplode(array({terms})) AS (theme, terms)")
-        .join(_typical_movies(led, shown_movies), "theme", "left")
+        _coherence(vectors, terms)
+        .join(_typical_movies(led), "theme", "left")
         .join(_main_genres(led), "theme", "left")
         .fillna(0, ["movies"])
-        .select("theme", "terms", "movies", "typical_titles", "typical_urls", "main_genre", "main_genre_share")
     )
 
 
 def theme_vocabulary(documents: DataFrame, size: int) -> list[str]:
-    """Of the `size` commonest words that are not in most documents, those that no genre explains."""
-    total = documents.count()
+    """Of the `size` commonest words that are not too common, those that no genre explains."""
+    total, all_pairs = documents.selectExpr("count(*)", "greatest(sum(size(terms)), 1)").first()
     pairs = documents.selectExpr("explode(terms) AS term").groupBy("term").count()
-    pairs = pairs.withColumn("all_pairs", documents.selectExpr("double(sum(size(terms)))").scalar())
-    by_chance = "sum(count) OVER (PARTITION BY left(term, 1)) / all_pairs * sum(count) OVER (PARTITION BY right(term, 1))"
-    words = with_columns(pairs, by_chance=by_chance).where(
-        f"count BETWEEN 3 AND {_COMMON_SHARE * total} AND count >= {_WORD_COHESION} * by_chance + 3 * sqrt(by_chance)"
-    )
-    candidates = commonest(words, "term", size)
+    starts, ends = (f"sum(count) OVER (PARTITION BY {side}(term, 1))" for side in ("left", "right"))
+    words = _in_excess(pairs, f"{starts} / {all_pairs} * {ends}", _WORD_LIFT)
+    candidates = commonest(words.where(f"count <= {_COMMON_SHARE * total}"), "term", size)
     if not candidates:
         return []
     # '' stands for every term and for every genre, which gives the margins of the table.
@@ -83,18 +84,43 @@ def theme_vocabulary(documents: DataFrame, size: int) -> list[str]:
         .selectExpr("term", "explode(array_append(genres, '')) AS genre")
         .groupBy("term", "genre")
         .count()
+        .selectExpr("*", "max(count) OVER (PARTITION BY term) AS with_term")
     )
-    expected = f"max(count) OVER (PARTITION BY term) / {total} * max(count) OVER (PARTITION BY genre)"
-    tied = with_columns(table, expected=expected).where(
-        f"count >= {_GENRE_LIFT} * expected AND count - expected >= {_GENRE_DEVIATIONS} * sqrt(expected + 1)"
-    )
+    tied = _in_excess(table, f"with_term / {total} * max(count) OVER (PARTITION BY genre)", _GENRE_LIFT)
+    tied = tied.where(f"count - expected >= {_GENRE_GAIN} * with_term")
     explained = {row.term for row in tied.select("term").distinct().collect()}
     return [term for term in candidates if term not in explained]
 
 
-def _typical_movies(led: DataFrame, count: int) -> DataFrame:
-    best = top_per_group(led.drop("genres"), ["theme"], ["weight DESC", "url"], count)
-    listed = best.groupBy("theme").agg(*named(best="sort_array(collect_list(struct(place, title, url)))"))
+def _in_excess(counts: DataFrame, expected: str, lift: float) -> DataFrame:
+    clear = f"count >= {lift} * expected AND count - expected >= {_DEVIATIONS} * sqrt(expected + 1)"
+    return with_columns(counts, expected=expected).where(clear)
+
+
+def _typical_terms(weights: np.ndarray, vocabulary: list[str]) -> list[list[str]]:
+    """Per theme, the terms that add most to its divergence from the average theme."""
+    shares = weights / weights.sum(axis=0)
+    scores = shares * np.log(shares / shares.mean(axis=1, keepdims=True))
+    return [[vocabulary[index] for index in np.argsort(-theme)[:_SHOWN_TERMS]] for theme in scores.T]
+
+
+def _coherence(documents: DataFrame, terms: list[list[str]]) -> DataFrame:
+    """The share of the term pairs in summaries that lie within a theme's terms, over the share expected."""
+    by_theme = f"array({', '.join(map(array_of, terms))})"
+    hits = f"transform({by_theme}, typical -> double(size(array_intersect(typical, terms))))"
+    observed = "try_divide(sum(hits * (hits - 1)), sum(known * (known - 1)))"
+    expected = f"pow(sum(hits) / sum(known), 2) * (1 - 1 / {len(terms[0])})"
+    return (
+        documents.selectExpr("double(size(terms)) AS known", f"posexplode_outer({hits}) AS (theme, hits)")
+        .groupBy("theme")
+        .agg(*named(coherence=f"try_divide({observed}, {expected})"))
+        .selectExpr("theme", f"{by_theme}[theme] AS terms", "coherence")
+    )
+
+
+def _typical_movies(led: DataFrame) -> DataFrame:
+    best = top_per_group(led.drop("genres"), ["theme"], ["weight DESC", "url"], _SHOWN_MOVIES)
+    listed = best.groupBy("theme").agg(*named(best=sorted_list("struct(place, title, url)")))
     return listed.selectExpr("theme", "best.title AS typical_titles", "best.url AS typical_urls")
 
 

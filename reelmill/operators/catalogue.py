@@ -72,7 +72,9 @@ def rating_summary(movies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def first_records(movies: DataFrame, count: int) -> DataFrame:
     """Title and rating of the first records of every snapshot, with `N/A` for what is absent."""
-    first = top_per_group(movies.select("snapshot_id", "record_id", "title", "rating"), ["snapshot_id"], ["record_id"], count)
+    first = top_per_group(
+        movies.select("snapshot_id", "record_id", "title", "rating"), ["snapshot_id"], ["record_id"], count
+    )
     return first.select("snapshot_id", "place", "title", "rating").fillna(NOT_AVAILABLE)
 
 
@@ -90,7 +92,9 @@ def best_of_genre(movies: DataFrame, genre: str, count: int) -> DataFrame:
 def best_per_genre(movies: DataFrame, count: int) -> DataFrame:
     """The best-rated current movies of every genre."""
     entries = _genre_entries(current_movies(movies, "title", "rating", "genres"), "url")
-    return top_per_group(entries, ["genre"], BY_SCORE, count).select("genre", "place", "record_id", "url", "title", "score")
+    return top_per_group(entries, ["genre"], BY_SCORE, count).select(
+        "genre", "place", "record_id", "url", "title", "score"
+    )
 
 
 def ranked_per_genre(movies: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from reelmill.functions.expressions import named, quoted, with_columns
 from reelmill.functions.fields import UNTITLED, source_or_unknown
 from reelmill.functions.text import EMPTY_LIST, stripped, stripped_items
+from reelmill.operators.grouping import without_copies
 from reelmill.schema import LIST_FIELDS, RECORD_FIELDS
 
 TITLED = f"title != {quoted(UNTITLED)}"
@@ -37,9 +38,7 @@ def clean_records(records: DataFrame) -> DataFrame:
 
 def clean_items(scraped: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """Each scraped item once, with the given fields cleaned. Works on streams too."""
-    items = scraped.select("item_id", "run_id", *fields)
-    # A stream keeps its keys as state, so they should be small; a batch is faster without an aggregate.
-    return clean_records(items.dropDuplicates(["item_id"]) if items.isStreaming else items.distinct())
+    return clean_records(without_copies(scraped.select("item_id", "run_id", *fields), ["item_id"]))
 
 
 def met_genres(items: DataFrame) -> DataFrame:

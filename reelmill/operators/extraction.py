@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmill.functions.expressions import case_of, identifier, quoted, with_columns, with_costly_column
 from reelmill.functions.markup import MARKUP, TEXT, Selection, selected_values
@@ -110,8 +109,10 @@ def extract_by_layout(pages: DataFrame, specifications: Mapping[str, Specificati
     values, finished = {}, {}
     for name, fields in specifications.items():
         for column, field in fields.items():
-            values.setdefault(column, {})[name] = field.value(f"get(_picked, {selections[name].index(field.selection)})")
+            values.setdefault(column, {})[name] = field.value(
+                f"get(_picked, {selections[name].index(field.selection)})"
+            )
             finished[column] = (stripped_items if field.is_list else stripped)(identifier(column))
-    picked = with_costly_column(pages, "_picked", selected_values("html", F.expr(layout), selections))
+    picked = with_costly_column(pages, "_picked", selected_values("html", layout, selections))
     raw = with_columns(picked, **{column: case_of(layout, by_layout) for column, by_layout in values.items()})
     return with_columns(raw, **finished).drop("_picked")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from reelmill.functions.expressions import named
+from reelmill.operators.grouping import without_copies
 
 # The statuses after which a request is tried again, and how often.
 RETRY_STATUSES = (500, 502, 503, 504, 522, 524, 408, 429)
@@ -44,7 +45,7 @@ def retry_outcomes(pages: DataFrame, retries: int = RETRIES) -> DataFrame:
 def hourly_health(pages: DataFrame) -> DataFrame:
     """Each source's successful, retryable and refused fetches per clock hour. Works on streams too."""
     hour = "CAST(to_date(fetched_at) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(fetched_at)) AS hour_start"
-    fetches = pages.selectExpr("page_id", "source", hour, "http_status").dropDuplicates(["page_id"])
+    fetches = without_copies(pages.selectExpr("page_id", "source", hour, "http_status"), ["page_id"])
     return fetches.groupBy("source", "hour_start").agg(
         *named(
             fetches="count(*)",

@@ -4,7 +4,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 
-from reelmill.functions.expressions import named, with_columns, with_costly_column
+from reelmill.functions.expressions import named, sorted_list, with_columns, with_costly_column
 from reelmill.functions.fields import film_name, numeric_rating, release_year
 from reelmill.functions.text import distinct_items
 from reelmill.operators.catalogue import current_movies
@@ -54,11 +54,13 @@ def site_agreement(movies: DataFrame) -> DataFrame:
     Each source is first reduced to one record per film, however many urls it has for it.
     """
     films = with_film(current_movies(movies, *NAMING_FIELDS, "source", "genres", "rating")).where("source IS NOT NULL")
-    films = films.select(*FILM_KEY, "source", "record_id", *named(genres=distinct_items("genres"), rating=numeric_rating()))
+    films = films.select(
+        *FILM_KEY, "source", "record_id", *named(genres=distinct_items("genres"), rating=numeric_rating())
+    )
     views = (
         greatest_per_key(films, [*FILM_KEY, "source"], ["record_id"])
         .groupBy(*FILM_KEY)
-        .agg(*named(views="sort_array(collect_list(struct(source, genres, rating)))"))
+        .agg(*named(views=sorted_list("struct(source, genres, rating)")))
     )
     pairs = views.selectExpr("views", "posexplode_outer(views) AS (position, a)").selectExpr(
         "a", "explode(slice(views, position + 2, size(views))) AS b"
@@ -84,4 +86,6 @@ def identity_groups(movies: DataFrame) -> DataFrame:
     edges = with_group_totals(aliases, FILM_KEY, ["url"], least="min(url)").selectExpr("url AS a", "least AS b")
     roots = component_roots(edges).toDF("url", "root")
     members = materialized(current.join(roots, "url", "left").selectExpr("url", "coalesce(root, url) AS group_url"))
-    return with_group_totals(members, ["group_url"], ["url"], group_size="count(*)").select("url", "group_url", "group_size")
+    return with_group_totals(
+        members, ["group_url"], ["url"], group_size="count(*)"
+    ).select("url", "group_url", "group_size")

@@ -46,7 +46,11 @@ def rating_profiles(movies: DataFrame) -> DataFrame:
         .agg(*named(movies="count(*)", rated="count(rating)"))
     )
     placed = with_running(
-        materialized(histogram), ["source", "genre"], ["rating"], lower=before("sum", "rated"), higher=after("sum", "rated")
+        materialized(histogram),
+        ["source", "genre"],
+        ["rating"],
+        lower=before("sum", "rated"),
+        higher=after("sum", "rated"),
     )
     return placed.groupBy("source", "genre").agg(
         *named(
@@ -67,7 +71,9 @@ def country_totals(movies: DataFrame) -> DataFrame:
         "country", f"{_items_and_total('genres')} AS genre", "rating", "1L AS movies"
     )
     empty_total = movies.sparkSession.sql("SELECT '' AS country, '' AS genre, double(NULL) AS rating, 0L AS movies")
-    totals = cells.unionByName(empty_total).groupBy("country", "genre").agg(*named(n="sum(movies)", avg_rating="avg(rating)"))
+    totals = cells.unionByName(empty_total).groupBy("country", "genre").agg(
+        *named(n="sum(movies)", avg_rating="avg(rating)")
+    )
     level = "IF(country = '', IF(genre = '', 'all', 'genre'), IF(genre = '', 'country', 'cell')) AS level"
     return totals.selectExpr(level, "*")
 
@@ -84,7 +90,9 @@ def monthly_drift(movies: DataFrame) -> DataFrame:
         .selectExpr("*", f"lead(month) {in_order} AS next_month")
     )
     # Each share stands once in its own month, and once as the earlier share of the next month.
-    sides = "stack(2, month, count, count / mentions, 0D, next_month, 0L, 0D, count / mentions) AS (month, n, now, earlier)"
+    sides = """stack(2,
+        month, count, count / mentions, 0D,
+        next_month, 0L, 0D, count / mentions) AS (month, n, now, earlier)"""
     paired = (
         counts.join(months, ["source", "month"])
         .selectExpr("source", "genre", sides)

@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from reelmill.functions.expressions import named
+from reelmill.functions.expressions import named, sorted_list
 from reelmill.functions.text import distinct_items
 from reelmill.operators.skew import join_lookup
 from reelmill.sources.workspace import materialized
@@ -31,7 +31,9 @@ def pair_affinities(sets: DataFrame, min_together: int) -> DataFrame:
     frequent = pair_counts(sets).where(f"n >= {min_together:d}")
     mirrored = frequent.selectExpr("stack(2, genre_a, genre_b, genre_b, genre_a) AS (genre_a, genre_b)", "n")
     # A genre's own total is the largest count in its row and in its column.
-    totalled = mirrored.selectExpr("*", "max(n) OVER (PARTITION BY genre_a) AS a", "max(n) OVER (PARTITION BY genre_b) AS b")
+    totalled = mirrored.selectExpr(
+        "*", "max(n) OVER (PARTITION BY genre_a) AS a", "max(n) OVER (PARTITION BY genre_b) AS b"
+    )
     return (
         totalled.where("genre_a != genre_b")
         .withColumn("movies", sets.selectExpr("sum(movies)").scalar())
@@ -77,7 +79,7 @@ def _extended(surviving: DataFrame) -> DataFrame:
     """Move each surviving genre into the prefix; the survivors after it are its extensions."""
     return (
         surviving.groupBy("owner", "movies", "prefix")
-        .agg(*named(survivors="sort_array(collect_list(genre))"))
+        .agg(*named(survivors=sorted_list("genre")))
         .selectExpr("*", "posexplode(slice(survivors, 1, size(survivors) - 1)) AS (position, genre)")
         .selectExpr(
             "owner",

@@ -57,12 +57,18 @@ def membership_graph(groups: DataFrame) -> Iterator[Graph]:
     groups = materialized(groups.selectExpr("members", "monotonically_increasing_id() AS group"))
     members = groups.selectExpr("group", "explode(members) AS name")
     nodes = with_rank(members.select("name").distinct(), ["name"], "node")
-    numbered = join_lookup(members, nodes, ["name"], ["group"]).groupBy("group").agg(*named(members="collect_list(node)"))
-    links = numbered.selectExpr("members", "explode(members) AS node").selectExpr("node", "explode(members) AS neighbour")
+    numbered = join_lookup(members, nodes, ["name"], ["group"]).groupBy("group").agg(
+        *named(members="collect_list(node)")
+    )
+    links = numbered.selectExpr("members", "explode(members) AS node").selectExpr(
+        "node", "explode(members) AS neighbour"
+    )
     links = materialized(links.distinct())
     hubs = HotKeys.of(links, ["node"])
     partitions = min(shuffle_partitions(spark), links.count() // _FEWEST_EDGES_PER_TASK + 2)
-    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}):
+    with temporary_settings(
+        spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
+    ):
         edges = hubs.scatter(links, ["neighbour"]).repartition(*hubs.join_keys).sortWithinPartitions("node").persist()
         try:
             yield Graph(nodes, edges, hubs)
@@ -86,7 +92,9 @@ def page_rank(graph: Graph, steps: int, damping: float) -> DataFrame:
         floor = (1 - damping + damping * isolated * floor) / nodes
         if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
             scores = materialized(scores)
-    return graph.nodes.join(scores, "node").selectExpr("name", "degree", f"{floor!r}D + {damping!r}D * received AS score")
+    return graph.nodes.join(scores, "node").selectExpr(
+        "name", "degree", f"{floor!r}D + {damping!r}D * received AS score"
+    )
 
 
 def distances(graph: Graph, origin: str | None = None) -> DataFrame:

@@ -7,9 +7,26 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.expressions import struct_of
 
+FORGET_AFTER_SETTING = "spark.reelmill.streaming.forgetAfter"
+
 _RANGE_BLOCK = 65_536
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once, where rows with equal keys are equal throughout. Works on streams too.
+
+    A stream remembers its keys for good, unless the setting names a time such as `7 days` after
+    which it may forget them. That time counts from a key's arrival, so no row is dropped as late.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+    horizon = rows.sparkSession.conf.get(FORGET_AFTER_SETTING, None)
+    if horizon is None:
+        return rows.dropDuplicates(list(keys))
+    stamped = rows.selectExpr("*", "current_timestamp() AS _arrived").withWatermark("_arrived", horizon)
+    return stamped.dropDuplicatesWithinWatermark(list(keys)).drop("_arrived")
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in `order`; null is lowest."""
     return _one_per_key(rows, keys, order, "max_by")

@@ -19,7 +19,11 @@ def versions(movies: DataFrame) -> DataFrame:
     )
     urls, order = HotKeys.of(sightings, ["url"]), ["crawl_time", "record_id"]
     compared = with_running(
-        sightings, urls, order, previous=before("max", "struct(crawl_time, record_id, tracked)"), later=after("sum", "1")
+        sightings,
+        urls,
+        order,
+        previous=before("max", "struct(crawl_time, record_id, tracked)"),
+        later=after("sum", "1"),
     )
     starts = compared.where("previous IS NULL OR previous.tracked != tracked").drop("previous")
     chained = with_running(
@@ -37,7 +41,9 @@ def versions(movies: DataFrame) -> DataFrame:
 
 def novelty(movies: DataFrame) -> DataFrame:
     """Per snapshot: how many urls are new, changed or unchanged since the last snapshot that held them."""
-    held = movies.groupBy("snapshot_id", "url").agg(*named(records="count(*)", tracked=f"max_by({_TRACKED}, record_id)"))
+    held = movies.groupBy("snapshot_id", "url").agg(
+        *named(records="count(*)", tracked=f"max_by({_TRACKED}, record_id)")
+    )
     urls = HotKeys.of(movies.select("snapshot_id", "url").distinct(), ["url"])
     compared = with_running(held, urls, ["snapshot_id"], previous=before("max", "struct(snapshot_id, tracked)"))
     state = """CASE WHEN url IS NULL THEN NULL WHEN previous IS NULL THEN 'new'
@@ -69,7 +75,9 @@ def upserts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     `action` says what became of a url since the catalogue was started, so an inserted url stays
     `inserted` when it is replaced later.
     """
-    candidates = greatest_per_key(fresh.select("url", "item_id", *FIELDS_BESIDE_URL), ["url"], ["crawl_time", "item_id"])
+    candidates = greatest_per_key(
+        fresh.select("url", "item_id", *FIELDS_BESIDE_URL), ["url"], ["crawl_time", "item_id"]
+    )
     known = stored.selectExpr("url", "action", "crawl_time AS stored_time")
     newer = candidates.join(known, "url", "left").where("stored_time IS NULL OR crawl_time > stored_time")
     action = "IF(action IN ('kept', 'updated'), 'updated', 'inserted') AS action"

@@ -4,11 +4,12 @@ Every row counts, and labels compare exactly as stored; null lists and null item
 column is `genres` unless `labels` names another.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from reelmill.functions.expressions import identifier, named, with_columns
+from reelmill.functions.expressions import identifier, named, sorted_list, with_columns
 from reelmill.functions.fields import source_or_unknown
 from reelmill.functions.text import listed_items
 from reelmill.operators.ordering import top_per_group, top_rows, with_rank
@@ -67,7 +68,12 @@ def leading_labels_by_source(records: DataFrame, count: int, labels: str = "genr
     leaders = top_per_group(counts.drop("records"), ["source"], BY_FREQUENCY, count)
     filled = source_totals(records).join(leaders, "source", "left").fillna(0, ["place", "occurrences"])
     return filled.selectExpr(
-        "source", "place", "genre", "occurrences", "records AS source_records", "100 * occurrences / records AS percentage"
+        "source",
+        "place",
+        "genre",
+        "occurrences",
+        "records AS source_records",
+        "100 * occurrences / records AS percentage",
     )
 
 
@@ -112,19 +118,21 @@ def label_matrix(records: DataFrame, labels: str = "genres") -> DataFrame:
     rows = (
         pairs.join(places.withColumnRenamed("genre", "genre_b"), "genre_b")
         .groupBy(*named(genre="genre_a"))
-        .agg(*named(own="max(IF(genre_a = genre_b, place, NULL))", cells="sort_array(collect_list(struct(place, n)))"))
+        .agg(*named(own="max(IF(genre_a = genre_b, place, NULL))", cells=sorted_list("struct(place, n)")))
         .withColumn("width", places.selectExpr("max(place)").scalar())
     )
-    padded = "(cell, i) -> array_append(array_repeat(0L, cell.place - 1 - coalesce(get(cells, i - 1).place, 0)), cell.n)"
+    # Each cell brings the zeros that lie between it and the cell before.
+    gap = "cell.place - 1 - coalesce(get(cells, i - 1).place, 0)"
+    padded = f"(cell, i) -> array_append(array_repeat(0L, {gap}), cell.n)"
     counts = f"concat(flatten(transform(cells, {padded})), array_repeat(0L, width - element_at(cells, -1).place))"
     return rows.selectExpr("genre", "own AS place", f"{counts} AS counts")
 
 
 def wide_label_matrix(records: DataFrame, labels: str = "genres", widest: int = WIDEST_MATRIX) -> DataFrame:
-    """The square with one column per label, named `{place}:{label}` since Spark ignores the case of names."""
+    """The square with one column per label, named `{place}_{label}` with `_` for every symbol."""
     matrix = materialized(label_matrix(records, labels))
     header = matrix.select("place", "genre").orderBy("place").take(widest + 1)
     if len(header) > widest:
         raise ValueError(f"More than {widest} labels do not fit into columns; use label_pairs or label_matrix")
-    cells = (f"counts[{place - 1}] AS {identifier(f'{place}:{genre}')}" for place, genre in header)
-    return matrix.selectExpr("genre", *cells)
+    cells = {re.sub(r"\W", "_", f"{place}_{genre}"): f"counts[{place - 1}]" for place, genre in header}
+    return matrix.selectExpr("genre", *(f"{cell} AS {identifier(name)}" for name, cell in cells.items()))

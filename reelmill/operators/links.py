@@ -45,10 +45,9 @@ def linked_urls(pages: DataFrame) -> DataFrame:
 def first_sightings(pages: DataFrame, sites: Sites = SITES) -> DataFrame:
     """Each run's links the first time that it sees them, from the pages of `with_links`.
 
-    A site with a link prefix remembers a link by its absolute url, any other by the link as written.
-    All sites of a run share one memory.
+    All sites of a run share one set of keys, so equal relative links can hide each other across hosts.
     """
-    seen_key = case_of("source", {name: "url" if site.link_prefix else "link" for name, site in sites.items()})
+    seen_key = case_of("source", {name: site.remembered_by for name, site in sites.items()})
     links = resolved_links(with_columns(pages, links="array_distinct(links)")).selectExpr(
         "run_id", f"{seen_key} AS seen_key", "source", "url", "page_id", "feed", "place"
     )

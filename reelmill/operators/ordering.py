@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.expressions import named, with_columns
-from reelmill.operators.skew import HotKeys
+from reelmill.operators.skew import PIECES_PER_TASK, HotKeys, shuffle_partitions
 from reelmill.sources.workspace import materialized
 
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
@@ -94,9 +94,10 @@ def with_rank(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 def _running_in_slices(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Running]
 ) -> DataFrame:
+    slices = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    sliced = rows.repartitionByRange(slices, *group, *_sort_columns(order))
     # Range bounds come from a random sample; the checkpoint makes both readers see the same slices.
-    sliced = rows.repartitionByRange(*group, *_sort_columns(order)).selectExpr("*", "spark_partition_id() AS _slice")
-    sliced = materialized(sliced)
+    sliced = materialized(sliced.selectExpr("*", "spark_partition_id() AS _slice"))
     piece = [*group, "_slice"]
     totals = sliced.groupBy(*piece).agg(*named(**{f"_{n}": f"{r.function}({r.value})" for n, r in aggregates.items()}))
     carried = {
@@ -109,11 +110,15 @@ def _running_in_slices(
     same_piece = F.expr(" AND ".join(f"{column} <=> _of_{column}" for column in piece))
     local = with_columns(sliced, **{name: _window(running, piece, order) for name, running in aggregates.items()})
     columns = {name: _COMBINED[r.function].format(name, f"_carried_{name}") for name, r in aggregates.items()}
-    return with_columns(local.join(F.broadcast(carries), same_piece, "left"), **columns).drop("_slice", *carries.columns)
+    return with_columns(
+        local.join(F.broadcast(carries), same_piece, "left"), **columns
+    ).drop("_slice", *carries.columns)
 
 
 def _window(running: Running, group: Sequence[str], order: Sequence[str]) -> str:
-    sort = ", ".join(f"{column} {'DESC' if down != running.backwards else 'ASC'}" for column, down in _directions(order))
+    sort = ", ".join(
+        f"{column} {'DESC' if down != running.backwards else 'ASC'}" for column, down in _directions(order)
+    )
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return f"{running.function}({running.value}) OVER (PARTITION BY {', '.join(group)} ORDER BY {sort} {frame})"
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from reelmill.functions.expressions import named, with_columns
+from reelmill.functions.expressions import named, sorted_list, with_columns
 from reelmill.functions.text import EMPTY_LIST, distinct_items
 from reelmill.operators.cleaning import NAMED_SOURCE
 from reelmill.operators.grouping import explode_range
@@ -53,7 +53,7 @@ def genre_statistics(admitted: DataFrame) -> DataFrame:
         .groupBy("run_id", "genre")
         .agg(*named(records="count_if(accepted)"))
     )
-    ranked = "sort_array(collect_list(struct(-records, genre, records)) FILTER (WHERE genre IS NOT NULL))"
+    ranked = sorted_list("struct(-records, genre, records)", where="genre IS NOT NULL")
     counts = f"map_from_entries(transform({ranked}, entry -> struct(entry.genre, entry.records)))"
     return genres.groupBy("run_id").agg(*named(saved="max(records)", counts=counts)).where("saved > 0").drop("saved")
 
@@ -68,7 +68,7 @@ def closing_reports(admitted: DataFrame, runs: DataFrame, default_target: int =
                 saved="sum(saved)",
                 rejected="sum(rejected)",
                 sources="count_if(saved > 0)",
-                source_records="map_from_entries(sort_array(collect_list(struct(source, saved)) FILTER (WHERE saved > 0)))",
+                source_records=sorted_list("struct(source, saved)", where="saved > 0"),
             )
         )
     )
@@ -76,7 +76,7 @@ def closing_reports(admitted: DataFrame, runs: DataFrame, default_target: int =
     leaders = (
         top_per_group(genres, ["run_id"], BY_FREQUENCY, TOP_GENRES)
         .groupBy("run_id", "genres_found")
-        .agg(*named(leaders="sort_array(collect_list(struct(place, genre, occurrences)) FILTER (WHERE occurrences > 0))"))
+        .agg(*named(leaders=sorted_list("struct(place, genre, occurrences)", where="occurrences > 0")))
     )
     joined = runs.join(totals, "run_id", "left").join(leaders, "run_id", "left")
     filled = joined.fillna(0, ["saved", "rejected", "sources", "genres_found"])
@@ -90,7 +90,7 @@ def closing_reports(admitted: DataFrame, runs: DataFrame, default_target: int =
         "sources",
         f"coalesce(leaders.genre, {EMPTY_LIST}) AS top_genres",
         f"IF(saved > 0, {snapshot_name('saved', 'closed_at')}, NULL) AS snapshot_name",
-        "source_records",
+        "map_from_entries(source_records) AS source_records",
         f"transform(leaders, top -> {share}) AS top_genre_shares",
     )
 

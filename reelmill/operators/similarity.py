@@ -19,12 +19,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from reelmill.functions.expressions import named, with_columns
+from reelmill.functions.expressions import named, sorted_list, with_columns
 from reelmill.functions.text import distinct_items, listed_items
 from reelmill.operators.catalogue import current_movies
 from reelmill.operators.ordering import top_per_group
 from reelmill.operators.skew import join_lookup, with_group_totals
-from reelmill.sources.workspace import materialized
+from reelmill.sources.workspace import materialized, written
 
 SMALL_BLOCK = 32
 
@@ -45,7 +45,7 @@ def nearest_movies(movies: DataFrame, count: int, small_block: int = SMALL_BLOCK
 
 
 def _further_twins(profiles: DataFrame, searched: DataFrame, count: int) -> DataFrame:
-    first_urls = searched.groupBy(*_TWIN_KEY).agg(*named(urls="sort_array(collect_list(url))"))
+    first_urls = searched.groupBy(*_TWIN_KEY).agg(*named(urls=sorted_list("url")))
     twins = join_lookup(profiles, first_urls.where(f"size(urls) > {count}"), _TWIN_KEY, ["url"])
     return (
         twins.where("url > array_max(urls)")
@@ -56,14 +56,14 @@ def _further_twins(profiles: DataFrame, searched: DataFrame, count: int) -> Data
 
 def _candidates(profiles: DataFrame, leaders: int, small_block: int) -> DataFrame:
     """Pairs (`movie`, `other`) among which are all the best ones."""
-    members = _sized(_people_pairs(profiles))
+    members = materialized(_shared(_people_pairs(profiles)))
     found = [_within_small_blocks(members, small_block)]
     while not (crowded := members.where(f"members > {small_block}")).isEmpty():
         if len(found) == 1:
             crowded = materialized(_spelled_out(crowded, profiles))
         summaries = _block_summaries(crowded, leaders, small_block)
         led = materialized(join_lookup(crowded, summaries, ["block"], ["movie"]))
-        members = _sized(_split_by_one_trait(led))
+        members = written(_shared(_split_by_one_trait(led)))
         found += [led.selectExpr("movie", "explode(leaders) AS other"), _within_small_blocks(members, small_block)]
     return materialized(reduce(DataFrame.unionByName, found).where("movie != other").distinct())
 
@@ -71,7 +71,9 @@ def _candidates(profiles: DataFrame, leaders: int, small_block: int) -> DataFram
 def _profiles(movies: DataFrame) -> DataFrame:
     people = distinct_items(f"concat({listed_items('actors')}, {listed_items('directors')})")
     current = current_movies(movies, "source", "actors", "directors", "genres")
-    profiles = current.select("url", "source", *named(movie="record_id", people=people, genres=distinct_items("genres")))
+    profiles = current.select(
+        "url", "source", *named(movie="record_id", people=people, genres=distinct_items("genres"))
+    )
     return profiles.where("source IS NOT NULL AND size(people) >= 2")
 
 
@@ -84,14 +86,19 @@ def _people_pairs(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _sized(members: DataFrame) -> DataFrame:
-    return materialized(with_group_totals(members, ["block"], ["movie"], members="count(*)").where("members > 1"))
+def _shared(members: DataFrame) -> DataFrame:
+    """The rows of the blocks that have several `members`."""
+    return with_group_totals(members, ["block"], ["movie"], members="count(*)").where("members > 1")
 
 
 def _within_small_blocks(members: DataFrame, small_block: int) -> DataFrame:
-    blocks = members.where(f"members <= {small_block}").groupBy("block").agg(*named(movies="sort_array(collect_list(movie))"))
+    blocks = members.where(f"members <= {small_block}").groupBy("block").agg(
+        *named(movies=sorted_list("movie"))
+    )
     distinct_blocks = blocks.select("movies").distinct()
-    return distinct_blocks.selectExpr("movies", "explode(movies) AS movie").selectExpr("movie", "explode(movies) AS other")
+    return distinct_blocks.selectExpr("movies", "explode(movies) AS movie").selectExpr(
+        "movie", "explode(movies) AS other"
+    )
 
 
 def _spelled_out(crowded: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -27,7 +27,9 @@ def vocabulary_sizes(movies: DataFrame) -> DataFrame:
     """Per source and field: the exact `mentions` and an `estimate` of the distinct non-empty values."""
     lists = ", ".join([*(f"'{field}', {field}" for field in LIST_FIELDS), "'url', array(url)"])
     return (
-        movies.selectExpr(f"{source_or_unknown()} AS source", f"stack({len(LIST_FIELDS) + 1}, {lists}) AS (field, items)")
+        movies.selectExpr(
+            f"{source_or_unknown()} AS source", f"stack({len(LIST_FIELDS) + 1}, {lists}) AS (field, items)"
+        )
         .selectExpr("source", "field", "explode_outer(array_remove(items, '')) AS value")
         .groupBy("source", "field")
         .agg(*named(mentions="count(value)", estimate=f"hll_sketch_estimate({_sketch('value')})"))
@@ -57,7 +59,11 @@ def growth(sketches: DataFrame) -> DataFrame:
     """Distinct urls per month and to date, from `monthly_url_sketches` alone."""
     to_date = "hll_union_agg(sketch) OVER (PARTITION BY source ORDER BY month ROWS UNBOUNDED PRECEDING)"
     return with_columns(sketches, to_date=to_date).selectExpr(
-        "source", "month", "records", "hll_sketch_estimate(sketch) AS month_urls", "hll_sketch_estimate(to_date) AS total_urls"
+        "source",
+        "month",
+        "records",
+        "hll_sketch_estimate(sketch) AS month_urls",
+        "hll_sketch_estimate(to_date) AS total_urls",
     )
 
 

@@ -1,6 +1,7 @@
 """Finding the keys that hold too many rows for one task, and joining on them with a salt."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 
 # How many rows of a key that is just hot the sample should catch.
 _SAMPLED_ROWS = 500
+# Pieces land in tasks by hash, so several small ones per task balance better than one large one.
+PIECES_PER_TASK = 4
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -22,11 +25,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot values of some key columns. They steer the plan and never the result."""
+    """How many `salts` each hot value of some key columns needs, by its hash. This steers plans, never results."""
 
     keys: Sequence[str]
-    hashes: Sequence[int]
-    salts: int
+    salts: Mapping[int, int]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -40,10 +42,14 @@ class HotKeys:
         fraction, partitions = min(1.0, _SAMPLED_ROWS / hot_rows), shuffle_partitions(spark)
         sampled = rows.selectExpr(f"xxhash64({', '.join(keys)}) AS key").sample(fraction=fraction, seed=0)
         hot = sampled.groupBy("key").count().where(f"count > {hot_rows * fraction}")
-        return cls(keys, [row.key for row in hot.orderBy(F.desc("count")).take(partitions)], partitions)
+        salts = {
+            key: PIECES_PER_TASK * min(partitions, 2 ** int(count / fraction / hot_rows).bit_length())
+            for key, count in hot.orderBy(F.desc("count")).take(partitions)
+        }
+        return cls(keys, salts)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.salts)
 
     @property
     def join_keys(self) -> list[str]:
@@ -51,24 +57,28 @@ class HotKeys:
         return [*self.keys, "_salt"] if self else list(self.keys)
 
     def scatter(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Deal the rows of hot keys over the salts, by columns that vary within a key."""
+        """Deal the rows of hot keys over their salts, by columns that vary within a key."""
         if not self:
             return rows
-        return rows.selectExpr("*", f"IF({self._is_hot}, pmod(hash({', '.join(by)}), {self.salts}), 0) AS _salt")
+        return rows.selectExpr("*", f"pmod(hash({', '.join(by)}), {self._salt_count()}) AS _salt")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Repeat the rows of hot keys under every salt."""
+        """Repeat the rows of hot keys under each of their salts."""
         if not self:
             return rows
-        return rows.selectExpr("*", f"explode(sequence(0, IF({self._is_hot}, {self.salts - 1}, 0))) AS _salt")
+        return rows.selectExpr("*", f"explode(sequence(0, {self._salt_count()} - 1)) AS _salt")
 
     def join(self, rows: DataFrame, lookup: DataFrame, scatter_by: Sequence[str], how: str = "inner") -> DataFrame:
         """Join the rows to a table with few rows per key. `how` is `inner` or one of the left joins."""
         return self.scatter(rows, scatter_by).join(self.replicate(lookup), self.join_keys, how).drop("_salt")
 
-    @property
-    def _is_hot(self) -> str:
-        return f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{value}L' for value in self.hashes)})"
+    def _salt_count(self) -> str:
+        """Salt counts are rounded to powers of two, so this takes a few set lookups however many keys are hot."""
+        key, hashes = f"xxhash64({', '.join(self.keys)})", defaultdict(list)
+        for value, count in self.salts.items():
+            hashes[count].append(f"{value}L")
+        branches = " ".join(f"WHEN {key} IN ({', '.join(values)}) THEN {count}" for count, values in hashes.items())
+        return f"CASE {branches} ELSE 1 END"
 
 
 def join_lookup(
@@ -87,4 +97,6 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], scatter_by: Sequence
     hot = HotKeys.of(rows, keys)
     if hot:
         return hot.join(rows, rows.groupBy(*keys).agg(*named(**aggregates)), scatter_by)
-    return with_columns(rows, **{name: f"{total} OVER (PARTITION BY {', '.join(keys)})" for name, total in aggregates.items()})
+    return with_columns(
+        rows, **{name: f"{total} OVER (PARTITION BY {', '.join(keys)})" for name, total in aggregates.items()}
+    )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.expressions import named, quoted, with_columns, with_costly_column
+from reelmill.functions.expressions import array_of, named, quoted, sorted_list, with_columns, with_costly_column
 from reelmill.functions.fields import clock_text, numeric_rating
 from reelmill.functions.snapshot_json import field_value, is_mistyped, marked_objects, string_value
 from reelmill.functions.text import first_capture, listed_items
@@ -65,7 +65,9 @@ def choose_entry(files: DataFrame, entry: int) -> DataFrame:
     """Per folder: its number of `entries` and the `file_id` of the chosen one, null if there is no such entry."""
     snapshots = only_snapshots(files).select(*FILE_KEY, *VERSION_ORDER)
     listed = with_position(latest_versions(snapshots), HotKeys.of(snapshots, ["folder"]), ["file_name"], "entry")
-    return listed.groupBy("folder").agg(*named(entries="count(*)", file_id=f"max(IF(entry = {entry:d}, file_id, NULL))"))
+    return listed.groupBy("folder").agg(
+        *named(entries="count(*)", file_id=f"max(IF(entry = {entry:d}, file_id, NULL))")
+    )
 
 
 def parse_bodies(files: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
@@ -92,7 +94,6 @@ def snapshot_records(parsed: DataFrame) -> DataFrame:
 
 def validate(snapshots: DataFrame) -> DataFrame:
     """Compare every file with the record schema and with the count in its name, and give a verdict."""
-    known_keys = f"array({', '.join(map(quoted, RECORD_FIELDS))})"
     as_maps = "from_json(IF(objects IS NULL, NULL, body), 'ARRAY<MAP<STRING, STRING>>')"
 
     def count(objects: str, condition: str) -> str:
@@ -105,7 +106,7 @@ def validate(snapshots: DataFrame) -> DataFrame:
             named_count=f"CAST({first_capture('file_name', _COUNT_IN_NAME)} AS BIGINT)",
             records="CAST(array_size(objects) AS BIGINT)",
             untitled=count("objects", f"coalesce({string_value('object', 'title')}, '') = ''"),
-            unknown_keys=count(as_maps, f"size(array_except(map_keys(object), {known_keys})) > 0"),
+            unknown_keys=count(as_maps, f"size(array_except(map_keys(object), {array_of(RECORD_FIELDS)})) > 0"),
             mistyped=count("objects", " OR ".join(is_mistyped("object", field) for field in RECORD_FIELDS)),
         ),
     )
@@ -152,14 +153,16 @@ def genre_reports(files: DataFrame, combinations: int = 20) -> DataFrame:
     records = files.where("problem IS NULL").selectExpr(
         "file_id", *FILE_KEY, "CAST(size(lists) AS BIGINT) AS movies_count", "posexplode_outer(lists) AS (seq, genres)"
     )
-    mentions = records.selectExpr("*", f"posexplode_outer(array_prepend(genres, {combination_of('genres')})) AS (at, name)")
+    mentions = records.selectExpr(
+        "*", f"posexplode_outer(array_prepend(genres, {combination_of('genres')})) AS (at, name)"
+    )
     counts = mentions.groupBy(*file, "name", *named(is_genre="at > 0")).agg(
         *named(n="count(*)", first_seq="min(seq)")
     )
     gathered = counts.groupBy(*file).agg(
         *named(
-            genres="sort_array(collect_list(struct(name, n)) FILTER (WHERE is_genre))",
-            mixes="sort_array(collect_list(struct(-n, first_seq, name, n)) FILTER (WHERE NOT is_genre AND name IS NOT NULL))",
+            genres=sorted_list("struct(name, n)", where="is_genre"),
+            mixes=sorted_list("struct(-n, first_seq, name, n)", where="NOT is_genre AND name IS NOT NULL"),
         )
     )
     return gathered.selectExpr(
@@ -179,6 +182,6 @@ def fetch_totals(copies: DataFrame) -> DataFrame:
             fetched="count(size_bytes)",
             failed="count_if(size_bytes IS NULL)",
             size_bytes="coalesce(sum(size_bytes), 0)",
-            failed_names="sort_array(collect_list(file_name) FILTER (WHERE size_bytes IS NULL))",
+            failed_names=sorted_list("file_name", where="size_bytes IS NULL"),
         )
     )

@@ -77,9 +77,14 @@ def catalogue_upsert(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def snapshot_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the catalogue as one JSON array `snapshots/movies_snapshot_N.json` per snapshot, and load it back."""
+    """Export the catalogue as one JSON array `snapshots/movies_snapshot_N.json` per snapshot, and load it back.
+
+    The result holds all files of that folder, so also the snapshots that only an earlier export had.
+    """
     folder = f"{output_folder(spark, output)}/snapshots"
-    write_snapshots(read_catalogue(spark, data_dir), folder, "concat('movies_snapshot_', snapshot_id, '.json')", ["record_id"])
+    write_snapshots(
+        read_catalogue(spark, data_dir), folder, "concat('movies_snapshot_', snapshot_id, '.json')", ["record_id"]
+    )
     snapshot_id = "bigint(regexp_extract(file_name, '-?[0-9]+', 0)) AS snapshot_id"
     return read_written_snapshots(spark, folder).selectExpr(snapshot_id, "seq", *RECORD_FIELDS)
 
@@ -120,10 +125,14 @@ def verify_publication(movies: DataFrame, path: str) -> DataFrame:
     checked = materialized(figures.join(sizes, "site").join(expected, "source", "full"))
     wrong = checked.where("NOT records <=> expected").first()
     if wrong:
-        raise PublicationError(f"{path} holds {wrong.records or 0} records of {wrong.source}, not {wrong.expected or 0}")
+        raise PublicationError(
+            f"{path} holds {wrong.records or 0} records of {wrong.source}, not {wrong.expected or 0}"
+        )
     return checked.drop("site", "expected")
 
 
 def stored_catalogue(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `catalogue_upsert` keeps in its output folder."""
-    return KeyedTable(spark, f"{output}/catalogue", f"url STRING, action STRING, {record_schema(FIELDS_BESIDE_URL)}", ["url"])
+    return KeyedTable(
+        spark, f"{output}/catalogue", f"url STRING, action STRING, {record_schema(FIELDS_BESIDE_URL)}", ["url"]
+    )

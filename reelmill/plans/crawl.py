@@ -84,7 +84,9 @@ def export_closed_runs(
     names = materialized(names)
     folder = f"{output_folder(spark, output)}/snapshots"
     written = write_snapshots(hot.join(saved, names, ["seq"]), folder, "file", ["seq"])
-    return names.withColumnRenamed("file", "path").join(written, "path").select("run_id", "path", "records", "size_bytes")
+    return names.withColumnRenamed("file", "path").join(written, "path").select(
+        "run_id", "path", "records", "size_bytes"
+    )
 
 
 def crawl_genre_statistics(
@@ -100,10 +102,11 @@ def crawl_genre_statistics(
 
 
 def clean_movie_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean the scraped records into the tables `cleaned_movies/status=accepted` and `status=rejected`."""
+    """Clean the scraped records into the tables `accepted_movies` and, if they have no title, `rejected_movies`."""
     items = cleaning.clean_items(read_table(spark, data_dir, "raw_movies"))
-    sorted_out = with_columns(items, status="IF(accepted, 'accepted', 'rejected')")
-    return write_table(sorted_out, output_folder(spark, output), "cleaned_movies", partition_by=["status"]).drop("status")
+    output = output_folder(spark, output)
+    accepted = write_table(items.where("accepted"), output, "accepted_movies")
+    return accepted.unionByName(write_table(items.where("NOT accepted"), output, "rejected_movies"))
 
 
 def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ from reelmill.sources.workspace import output_folder
 
 def merge_films_across_sites(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Combine the sites' partial records of each film into one full record, in the table `merged_films`."""
-    return write_table(films.merged_films(read_catalogue(spark, data_dir)), output_folder(spark, output), "merged_films")
+    return write_table(
+        films.merged_films(read_catalogue(spark, data_dir)), output_folder(spark, output), "merged_films"
+    )
 
 
 def cross_site_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

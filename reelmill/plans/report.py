@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.functions.expressions import named, quoted
+from reelmill.functions.expressions import named, quoted, sorted_list
 from reelmill.operators import labels
 from reelmill.operators.catalogue import best_of_genre
 from reelmill.plans.search import SCIENCE_FICTION
@@ -33,7 +33,9 @@ def genre_analysis_report(
         _section("genres_found", distribution, n="count(*)"),
         _section("genre_stats", distribution, place="place", name="genre", n="occurrences", value="percentage"),
         _section("genre_combinations", combinations, place="place", name="combination", n="records"),
-        _section("top_movies", best_of_genre(movies, genre, REPORTED_MOVIES), place="place", name="title", value="score"),
+        _section(
+            "top_movies", best_of_genre(movies, genre, REPORTED_MOVIES), place="place", name="title", value="score"
+        ),
     ]
     report = materialized(reduce(DataFrame.unionByName, sections))
     folder, name = posixpath.split(report_path or f"{output_folder(spark, None)}/genre_analysis_report.json")
@@ -45,13 +47,19 @@ def _section(
     section: str, rows: DataFrame, place: str = "1", name: str = "NULL", n: str = "NULL", value: str = "NULL"
 ) -> DataFrame:
     return rows.select(
-        *named(section=quoted(section), place=f"bigint({place})", name=f"string({name})", n=f"bigint({n})", value=f"double({value})")
+        *named(
+            section=quoted(section),
+            place=f"bigint({place})",
+            name=f"string({name})",
+            n=f"bigint({n})",
+            value=f"double({value})",
+        )
     )
 
 
 def _document(report: DataFrame) -> DataFrame:
     def counts(section: str) -> str:
-        entries = f"sort_array(collect_list(struct(place, name, n)) FILTER (WHERE section = '{section}'))"
+        entries = sorted_list("struct(place, name, n)", where=f"section = '{section}'")
         return f"map_from_entries(transform({entries}, entry -> struct(entry.name, entry.n)))"
 
     parts = report.select(

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from reelmill.functions.fields import MINUTES
 from reelmill.operators.extraction import Specification, all_texts, captured, first_text
@@ -11,11 +12,16 @@ LEADING_ACTORS = 10
 
 @dataclass(frozen=True)
 class Site:
-    """One site's layout. Links are those of each selector in turn that start with `link_prefix`."""
+    """One site's layout.
+
+    Its links are those of each selector in turn that start with `link_prefix`. A run remembers them
+    by their absolute `url`, or by the `link` as written.
+    """
 
     link_selectors: Sequence[str]
     fields: Specification
     link_prefix: str = ""
+    remembered_by: Literal["url", "link"] = "url"
 
 
 Sites = Mapping[str, Site]
@@ -43,6 +49,7 @@ SITES: Sites = {
     ),
     "site_b": Site(
         link_selectors=(".movie_list li a", ".pic a"),
+        remembered_by="link",
         fields={
             "title": first_text("h1"),
             "genres": all_texts(".type_a a"),
@@ -69,6 +76,7 @@ SITES: Sites = {
     ),
     "site_d": Site(
         link_selectors=(".pic-list li a",),
+        remembered_by="link",
         fields={
             "title": first_text("h1"),
             "genres": all_texts(".type a"),

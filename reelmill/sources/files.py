@@ -123,7 +123,9 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     require_input(spark, root)
     store = _Store(qualified(spark, root))
     schema = "path STRING, is_file BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
-    arrow_schema = pa.schema({"path": "string", "is_file": "bool", "size_bytes": "int64", "modified_at": "timestamp[us]"})
+    arrow_schema = pa.schema(
+        {"path": "string", "is_file": "bool", "size_bytes": "int64", "modified_at": "timestamp[us]"}
+    )
 
     def opened(entries: DataFrame, recursive: bool) -> DataFrame:
         def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

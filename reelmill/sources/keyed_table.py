@@ -47,7 +47,9 @@ class KeyedTable:
         earlier = self._live_versions(version)
         compact = len(earlier) >= self.compact_after
         if compact:
-            both = self.read(version).selectExpr("*", "0 AS version").unionByName(changes.selectExpr("*", "1 AS version"))
+            both = self.read(version).selectExpr("*", "0 AS version").unionByName(
+                changes.selectExpr("*", "1 AS version")
+            )
             changes = greatest_per_key(both, self.keys, ["version"]).drop("version")
         writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(version, _FULL if compact or not earlier else _CHANGES), mode="overwrite")

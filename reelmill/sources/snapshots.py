@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ class SnapshotFolder:
 
     def __init__(self, spark: SparkSession, location: str):
         self._root = location
-        own_name = quoted(posixpath.basename(qualified(spark, location)))
+        own_name = quoted(unquote(posixpath.basename(qualified(spark, location))))
         self._files = with_columns(
             list_files(spark, location),
             file_id="xxhash64(path)",
@@ -76,7 +77,9 @@ def read_catalogue(spark: SparkSession, location: str) -> DataFrame:
     require_input(spark, location)
     if location.endswith(".jsonl"):
         return spark.read.json(location, schema=TABLE_SCHEMAS["movies"], mode="FAILFAST")
-    file = materialized(parse_bodies(spark.read.text(location, wholetext=True).selectExpr("0L AS file_id", "value AS body")))
+    file = materialized(
+        parse_bodies(spark.read.text(location, wholetext=True).selectExpr("0L AS file_id", "value AS body"))
+    )
     if file.where("problem IS NULL").isEmpty():
         raise ValueError(f"Not a JSON array of records: {location}")
     return snapshot_records(file).selectExpr("seq AS record_id", "file_id AS snapshot_id", *RECORD_FIELDS)
@@ -88,7 +91,9 @@ def write_snapshots(records: DataFrame, folder: str, path: str, order: Sequence[
     Every record has a line of its own, so that `read_written_snapshots` can split a large file.
     """
     record = f"to_json({struct_of(RECORD_FIELDS)}, map('ignoreNullFields', 'true'))"
-    return write_documents(records.selectExpr(f"{path} AS path", *order, *RECORD_FIELDS), folder, order, record, JSON_ARRAY)
+    return write_documents(
+        records.selectExpr(f"{path} AS path", *order, *RECORD_FIELDS), folder, order, record, JSON_ARRAY
+    )
 
 
 def read_written_snapshots(spark: SparkSession, folder: str) -> DataFrame:

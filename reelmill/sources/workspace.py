@@ -31,3 +31,15 @@ def materialized(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, in a way that outlives any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """Like `materialized`, but through a Parquet table, whose real size Spark then plans with.
+
+    A checkpoint inherits its plan's size estimate, and a join multiplies estimates. In a loop that
+    joins a table with itself, they would soon have millions of digits.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/reelmill-steps/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

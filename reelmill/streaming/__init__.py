@@ -2,5 +2,5 @@
 
 Each reads its input tables as streams of files, works through all that has arrived, and returns
 what it has stored by then. Run it again with the same `output` and it goes on where it ended or was
-stopped. None uses a watermark, because a row counts however late it comes.
+stopped. A row counts however late it comes.
 """

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.functions.expressions import quoted
 from reelmill.operators import cleaning, detail_pages, fetches, labels, links, runs
+from reelmill.operators.grouping import without_copies
 from reelmill.operators.skew import join_lookup
 from reelmill.schema import RECORD_FIELDS
 from reelmill.sources.keyed_table import KeyedTable
@@ -11,6 +12,7 @@ from reelmill.sources.tables import read_table, stream_table, write_table
 from reelmill.sources.workspace import materialized, output_folder
 from reelmill.streaming.runner import append_to_table, for_each_batch, merge_into_table, read_batches, write_batch
 
+_ADDRESS = ("run_id", "url")
 _PROGRESS_SCHEMA = "run_id BIGINT, saved BIGINT, target INT, target_reached BOOLEAN"
 # A sighting is a link on the list page `page_id`, or a fetch if that is null.
 _SIGHTING_SCHEMA = "run_id BIGINT, url STRING, at TIMESTAMP_NTZ, page_id BIGINT"
@@ -20,13 +22,16 @@ _MATCH_SCHEMA = "page_id BIGINT, url STRING, listed_at TIMESTAMP_NTZ, fetched_at
 def stream_new_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append each run's new detail addresses to the table `frontier`, once, as list pages arrive."""
     linked = links.linked_urls(links.with_links(stream_table(spark, data_dir, "list_pages")))
-    return append_to_table(linked.select("run_id", "url").dropDuplicates(), output_folder(spark, output), "frontier")
+    new = without_copies(linked.select(*_ADDRESS), _ADDRESS)
+    return append_to_table(new, output_folder(spark, output), "frontier")
 
 
 def stream_source_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the counts of accepted and rejected records per source in the table `source_counts`."""
     items = cleaning.clean_items(stream_table(spark, data_dir, "raw_movies"), ["title", "source"])
-    return merge_into_table(cleaning.acceptance_by_source(items), output_folder(spark, output), "source_counts", ["source"])
+    return merge_into_table(
+        cleaning.acceptance_by_source(items), output_folder(spark, output), "source_counts", ["source"]
+    )
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -44,7 +49,9 @@ def stream_crawl_progress(
 
     def report(changed: DataFrame, batch: int) -> None:
         changed = materialized(changed)
-        growth = changed.join(counted.read(before=batch).toDF("run_id", "previous"), "run_id", "left").fillna(0, ["previous"])
+        growth = changed.join(
+            counted.read(before=batch).toDF("run_id", "previous"), "run_id", "left"
+        ).fillna(0, ["previous"])
         events = runs.progress_events(growth, read_table(spark, data_dir, "crawl_runs"), default_target)
         write_batch(events, f"{output}/progress", batch)
         counted.commit(changed, batch)
@@ -58,12 +65,15 @@ def stream_finalize_snapshot(spark: SparkSession, data_dir: str, output: str | N
     """Parse detail pages into the table `records` as they arrive, then write `genre_statistics` from it."""
     output = output_folder(spark, output)
     titled = detail_pages.page_records(stream_table(spark, data_dir, "detail_pages")).where(cleaning.TITLED)
-    stored = append_to_table(titled.select("page_id", "run_id", *RECORD_FIELDS).dropDuplicates(["page_id"]), output, "records")
+    records = without_copies(titled.select("page_id", "run_id", *RECORD_FIELDS), ["page_id"])
+    stored = append_to_table(records, output, "records")
     statistics = labels.label_counts(stored, by=["source"], order="page_id")
     return write_table(statistics.select("source", "genre", "occurrences", "records"), output, "genre_statistics")
 
 
-def stream_link_fetch_match(spark: SparkSession, data_dir: str, output: str | None = None, minutes: int = 60) -> DataFrame:
+def stream_link_fetch_match(
+    spark: SparkSession, data_dir: str, output: str | None = None, minutes: int = 60
+) -> DataFrame:
     """Match discovered links with their fetches in the table `link_matches`; null if not fetched in time.
 
     An outer join of two streams needs a watermark and would lose late rows. Instead, both streams
@@ -91,10 +101,10 @@ def stream_link_fetch_match(spark: SparkSession, data_dir: str, output: str | No
 
 def _rematched(logged: DataFrame, arrived: DataFrame, earliest: str, latest: str, minutes: int) -> DataFrame:
     """The matches of all links that sightings between `earliest` and `latest` can have changed."""
-    address, patience = ["run_id", "url"], f"INTERVAL {minutes:d} MINUTES"
+    patience = f"INTERVAL {minutes:d} MINUTES"
     start, end = f"TIMESTAMP_NTZ {quoted(earliest)}", f"TIMESTAMP_NTZ {quoted(latest)}"
     nearby = logged.where(f"at BETWEEN {start} - {patience} AND {end} + {patience}")
-    touched = join_lookup(nearby, arrived.select(*address).distinct(), address, ["at", "page_id"], "left_semi")
+    touched = join_lookup(nearby, arrived.select(*_ADDRESS).distinct(), _ADDRESS, ["at", "page_id"], "left_semi")
     touched = materialized(touched.distinct())
     listed = touched.where(f"page_id IS NOT NULL AND at <= {end}").withColumnRenamed("at", "listed_at")
     fetched = touched.where("page_id IS NULL").withColumnRenamed("at", "fetched_at")

@@ -11,12 +11,18 @@ GENRES = ["科幻", "剧情", "喜剧", "动作", "drama", "Drama", "a+b", "a",
 PEOPLE = [f"p{number}" for number in range(14)] + ["it's", "ﬀ", "😀", " p1", "", None]
 TITLES = ["甲", "乙", "丙", "2019年《甲》高清", "《》", "《乙", "》《丙》《丁》", "Alpha", "　甲\x1f", "未知电影", " ", "", None]
 RATINGS = ["8.5", "8.50", "9", "7.0", "0", "10", "007", "8.5\n", " 8", "8.", "NaN", "3D", "1e1", "８", "", None]
-TIMES = ["2024-03-10 02:30:00", "2024-03-10 02:30:00", "2024-05-01 00:00:00", "2024-06-30 23:59:59", "2025-01-02 03:04:05"]
-BAD_TIMES = ["2024-02-30 00:00:00", "2024-13-01 00:00:00", "0000-01-01 00:00:00", "2024-05-01 24:00:00", "x2024-05", "", None]
+TIMES = [
+    "2024-03-10 02:30:00", "2024-03-10 02:30:00", "2024-05-01 00:00:00", "2024-06-30 23:59:59", "2025-01-02 03:04:05"
+]
+BAD_TIMES = [
+    "2024-02-30 00:00:00", "2024-13-01 00:00:00", "0000-01-01 00:00:00", "2024-05-01 24:00:00", "x2024-05", "", None
+]
 FIELD_VALUES = {
     "title": TITLES,
     "english_title": ["alpha / Beta", "BETA/Gamma", "gamma/ 乙", "É", "é", " / ", "", None],
-    "release_date": ["2019-05-01上映", "2019年5月1日", "2020-02-29", "2019-02-29", "0000-01-01", "2019-1-123", "待定", "", None],
+    "release_date": [
+        "2019-05-01上映", "2019年5月1日", "2020-02-29", "2019-02-29", "0000-01-01", "2019-1-123", "待定", "", None
+    ],
     "year": ["2019", "2020年", "120215", "２０１９", "不详", "", None, None],
     "rating": RATINGS,
     "summary": ['say "hi"\\ ${x}', "两行\n文字\r ", "😀😀😀", "四个汉字", "​ a\x00b\xa0", "", None],
@@ -25,7 +31,15 @@ FIELD_VALUES = {
     "crawl_time": TIMES * 3 + BAD_TIMES,
 }
 HREFS = [
-    *("/films/1", "/films/2", "/films/../films/1", "/films/3?a=1&amp;b=2", " /films/4", "/FILMS/5", "/html/gndy/dyzz/1.html"),
+    *(
+        "/films/1",
+        "/films/2",
+        "/films/../films/1",
+        "/films/3?a=1&amp;b=2",
+        " /films/4",
+        "/FILMS/5",
+        "/html/gndy/dyzz/1.html",
+    ),
     *("../m/1", "./m/./2/", "m/3/..", "?page=2", "#top", "//other.example/x/../y", "http://s.example/films/1"),
     *("javascript:void(0)", "../../../up", "/a//b/?q=/../#/./", ""),
 ]
@@ -53,8 +67,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "list_pages": _with_copies(random, [_list_page(random, page_id) for page_id in _ids(random, 150)]),
         "detail_pages": _with_copies(random, [_detail_page(random, page_id) for page_id in _ids(random, 500)]),
-        "raw_movies": _with_copies(random, [dict(_record(random), item_id=i, run_id=_run(random)) for i in _ids(random, 200)]),
-        "movies": [dict(_record(random), record_id=i, snapshot_id=random.choice([-1, 1, 1, 2, 3, 2**40])) for i in _ids(random, 400)],
+        "raw_movies": _with_copies(
+            random, [dict(_record(random), item_id=i, run_id=_run(random)) for i in _ids(random, 200)]
+        ),
+        "movies": [
+            dict(_record(random), record_id=i, snapshot_id=random.choice([-1, 1, 1, 2, 3, 2**40]))
+            for i in _ids(random, 400)
+        ],
         "snapshot_files": files,
         "listing_lines": [_listing_line(random, line_id, files) for line_id in _ids(random, 80)],
         "pages": [dict(page_id=page_id, html=_article(random)) for page_id in _ids(random, 20)],
@@ -70,7 +89,9 @@ def _run(random):
 
 
 def _time(random):
-    return START + timedelta(minutes=random.choice([0, 30, 60, 61, 90, 150, 60 * 24 * 40]), microseconds=random.choice([0, 999999]))
+    return START + timedelta(
+        minutes=random.choice([0, 30, 60, 61, 90, 150, 60 * 24 * 40]), microseconds=random.choice([0, 999999])
+    )
 
 
 def _with_copies(random, rows):
@@ -79,7 +100,9 @@ def _with_copies(random, rows):
 
 
 def _items(random, values, most):
-    return None if random.random() < 0.1 else random.choices(values, range(len(values) + 3, 3, -1), k=random.randint(0, most))
+    return None if random.random() < 0.1 else random.choices(
+        values, range(len(values) + 3, 3, -1), k=random.randint(0, most)
+    )
 
 
 def _record(random):
@@ -108,18 +131,25 @@ def _fetch(random, page_id, html):
 def _list_page(random, page_id):
     def links():
         forms = ['<a href="{}">x</a>', "<A data-href='/no' title='a>b' HREF='{}'>x</A>", '<a name="{}">x</a>']
-        return "".join(random.choices(forms, [4, 2, 1])[0].format(href) for href in random.choices(HREFS, k=random.randint(0, 5)))
+        return "".join(
+            random.choices(forms, [4, 2, 1])[0].format(href) for href in random.choices(HREFS, k=random.randint(0, 5))
+        )
 
     html = f"""{DECOYS}<div class="movie-item-ad">{links()}</div><div class="x channel-detail">{links()}
         <div class='movie-item'><div>new</div>{links()}</div></div>
-        <div class=co_content8><ul class="movie_list pic-list"><li><div class="pic">{links()}<img></div>{links()}</li></ul>{links()}</div>"""
+        <div class=co_content8><ul class="movie_list pic-list">
+        <li><div class="pic">{links()}<img></div>{links()}</li></ul>{links()}</div>"""
     url = random.choice(["http://s.example/list/1/?o=0", "http://s.example", "https://t.example/a/b.html#end"])
-    return dict(_fetch(random, page_id, html), feed=random.choice(["f0", "f1", "other"]), page_no=random.randint(0, 4), url=url)
+    return dict(
+        _fetch(random, page_id, html), feed=random.choice(["f0", "f1", "other"]), page_no=random.randint(0, 4), url=url
+    )
 
 
 def _detail_page(random, page_id):
     def text():
-        return random.choice(["甲", "乙 &amp; 丙", "&nbsp;丁&#x3000;", "<b>in</b>after", "a<!-- c -->b", "x<br>y", " ", "未知电影", ""])
+        return random.choice(
+            ["甲", "乙 &amp; 丙", "&nbsp;丁&#x3000;", "<b>in</b>after", "a<!-- c -->b", "x<br>y", " ", "未知电影", ""]
+        )
 
     def names(most):
         return " / ".join(f'<a class="celebrity-name">{text()}</a>' for _ in range(random.randint(0, most)))
@@ -134,16 +164,25 @@ def _detail_page(random, page_id):
     html = f"""<!DOCTYPE html>{DECOYS}<div class="info-bar">x</div>{maybe(f'<H1>{text()}</H1>')}
         <div class="clear movie-brief-container"><h1>{text()}</h1><div class="ename">{text()}</div>
         <ul><li>{names(3)}</li>{facts}{maybe(f'<li>{text()}</li>')}</ul></div>
-        <div class="index-left point"><span class="star-num">{text()}</span></div><p class="dra description des">{text()}</p>
-        <div>{maybe(f'<div class="celebrity-group director">{names(2)}</div>')}<div class="celebrity-group actor">{names(13)}</div></div>
+        <div class="index-left point"><span class="star-num">{text()}</span></div>
+        <p class="dra description des">{text()}</p>
+        <div>{maybe(f'<div class="celebrity-group director">{names(2)}</div>')}
+        <div class="celebrity-group actor">{names(13)}</div></div>
         <div class="type type_a">{names(3)}</div><i class='pubdate time'>{text()}</i><ul class="info">{facts}</ul>
-        <div id="{random.choice(['Zoom', 'Zoom', 'zoom'])}"><div>x</div><p>{''.join(map(maybe, lines))}</p></div>◎年　　代 outside<br>"""
-    address = "http://s.example/" + random.choice(["films/1", "films/1", "films/2", "html/gndy/dyzz/1.html", "up", "m/1", "never"])
-    return dict(_fetch(random, page_id, html), request_url=address, url=random.choice([address, "http://s.example/promoted"]))
+        <div id="{random.choice(['Zoom', 'Zoom', 'zoom'])}"><div>x</div>
+        <p>{''.join(map(maybe, lines))}</p></div>◎年　　代 outside<br>"""
+    address = "http://s.example/" + random.choice(
+        ["films/1", "films/1", "films/2", "html/gndy/dyzz/1.html", "up", "m/1", "never"]
+    )
+    return dict(
+        _fetch(random, page_id, html), request_url=address, url=random.choice([address, "http://s.example/promoted"])
+    )
 
 
 def _article(random):
-    paragraphs = "".join(random.choice(["<p>one<!-- c --> two</p>", "<P> &lt;b&gt; <b>x", "<p><b>bold<br>"]) for _ in range(13))
+    paragraphs = "".join(
+        random.choice(["<p>one<!-- c --> two</p>", "<P> &lt;b&gt; <b>x", "<p><b>bold<br>"]) for _ in range(13)
+    )
     start = random.choice(['<html lang=" en">', "<HTML LANG=''>", "<html xml:lang='de'>", ""])
     heading = random.choice(["<h1>T&amp;t</h1>", "<h1><b>x</b></h1><h1>y</h1>", ""])
     menu = "<nav><a>A</a><a> </a><div><a>A<i>x</i></a></div></nav><a>no</a>"
@@ -152,19 +191,50 @@ def _article(random):
 
 def _snapshot_files(random):
     def body():
-        records = [{key: value for key, value in _record(random).items() if random.random() < 0.9} for _ in range(random.choice([0, 2, 2, 40]))]
+        records = [
+            {key: value for key, value in _record(random).items() if random.random() < 0.9}
+            for _ in range(random.choice([0, 2, 2, 40]))
+        ]
         for record in records[: random.randint(0, 12)]:
             key = random.choice(["title", "rating", "genres", "url", "actors", "Title", "|title", "last"])
-            record[key] = random.choice([7, -0.5, True, "true", "[]", '["x"]', "|", [1], ["x", ["y"]], {"a": "b"}, [], "@"])
-        text = json.dumps(records, ensure_ascii=random.random() < 0.5, indent=random.choice([None, 2])).replace('"@"', "8.50")
-        broken = [text[:-1], text + "]", text + " x", text + ",[{}]", "[{},]", "[null]", '["todo", 7]', "{}", "[{'a': 1}]", "", None]
+            record[key] = random.choice(
+                [7, -0.5, True, "true", "[]", '["x"]', "|", [1], ["x", ["y"]], {"a": "b"}, [], "@"]
+            )
+        text = json.dumps(
+            records, ensure_ascii=random.random() < 0.5, indent=random.choice([None, 2])
+        ).replace('"@"', "8.50")
+        broken = [
+            text[:-1],
+            text + "]",
+            text + " x",
+            text + ",[{}]",
+            "[{},]",
+            "[null]",
+            '["todo", 7]',
+            "{}",
+            "[{'a': 1}]",
+            "",
+            None,
+        ]
         return random.choice([text] * 16 + ['[{"title": "a"}, {"title": "b"}]'] + broken)
 
     folders = ["one", "one", "one", "two", "Two", "a/b", "..", "", "_x y:z", "长" * 100]
-    names = ["movies_2_items_1.json", "movies_02_items_2 副本.json", "movies_.json", "movies_/../x.json", "movies_3_items_3.json"]
+    names = [
+        "movies_2_items_1.json",
+        "movies_02_items_2 副本.json",
+        "movies_.json",
+        "movies_/../x.json",
+        "movies_3_items_3.json",
+    ]
     names += [f"movies_{'9' * 19}_items_.json", "genre_statistics.json", "movies_1.JSON", "movies_1.json.gz"]
     return [
-        dict(file_id=file_id, folder=random.choice(folders), file_name=random.choice(names), modified_at=_time(random), body=body())
+        dict(
+            file_id=file_id,
+            folder=random.choice(folders),
+            file_name=random.choice(names),
+            modified_at=_time(random),
+            body=body(),
+        )
         for file_id in _ids(random, 120)
     ]
 
@@ -173,5 +243,15 @@ def _listing_line(random, line_id, files):
     file = random.choice(files)
     size = random.choice([len((file["body"] or "").encode())] * 4 + [1, "1K", "9" * 19])
     line = f"-rw-r--r--   3 crawler films {size} 2024-01-01 10:00 /movie_data/{file['folder']}/{file['file_name']}"
-    others = [f" {line}\r".replace("   ", "\t"), f"d{line[1:]}", f"Found {line}", line.replace(" 3 ", "　3\x1c"), line[:30], "", None]
-    return dict(line_id=line_id, listing_id=line_id % 3, listed_at=_time(random), line_text=random.choice([line] * 6 + others))
+    others = [
+        f" {line}\r".replace("   ", "\t"),
+        f"d{line[1:]}",
+        f"Found {line}",
+        line.replace(" 3 ", "　3\x1c"),
+        line[:30],
+        "",
+        None,
+    ]
+    return dict(
+        line_id=line_id, listing_id=line_id % 3, listed_at=_time(random), line_text=random.choice([line] * 6 + others)
+    )

@@ -21,7 +21,9 @@ def source_of(movie):
 
 def current(folder):
     """The current movies by url."""
-    movies = sorted(table_rows(folder, "movies"), key=lambda m: (m["crawl_time"] is not None, m["crawl_time"], m["record_id"]))
+    movies = sorted(
+        table_rows(folder, "movies"), key=lambda m: (m["crawl_time"] is not None, m["crawl_time"], m["record_id"])
+    )
     return {movie["url"]: movie for movie in movies if movie["url"] is not None}
 
 
@@ -38,7 +40,9 @@ def actor_influence(folder):
     scores = {actor: 1 / len(graph) for actor in graph}
     for _ in range(20):
         spread = sum(scores[actor] / len(graph) for actor in graph if not graph[actor])
-        scores = {a: 0.15 / len(graph) + 0.85 * (sum(scores[b] / len(graph[b]) for b in graph[a]) + spread) for a in graph}
+        scores = {
+            a: 0.15 / len(graph) + 0.85 * (sum(scores[b] / len(graph[b]) for b in graph[a]) + spread) for a in graph
+        }
     return [dict(actor=actor, neighbours=len(graph[actor]), score=scores[actor]) for actor in graph]
 
 

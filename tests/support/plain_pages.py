@@ -25,14 +25,18 @@ class Node:
 
     def fits(self, step):
         name, _, position = step.partition(":")
-        names = [self.tag, f"#{self.attributes.get('id')}", *(f".{c}" for c in self.attributes.get("class", "").split())]
+        names = [
+            self.tag, f"#{self.attributes.get('id')}", *(f".{c}" for c in self.attributes.get("class", "").split())
+        ]
         return name in names and (not position or self.parent.children[position == "last-child" and -1] is self)
 
     def ancestors(self):
         return [self.parent, *self.parent.ancestors()] if self.parent else []
 
     def matches(self, steps):
-        return self.fits(steps[-1]) and (len(steps) == 1 or any(above.matches(steps[:-1]) for above in self.ancestors()))
+        return self.fits(steps[-1]) and (
+            len(steps) == 1 or any(above.matches(steps[:-1]) for above in self.ancestors())
+        )
 
 
 class Page(HTMLParser):
@@ -159,7 +163,11 @@ def distinct_pages(folder, table):
 
 
 def usable(folder, table):
-    return [page for page in distinct_pages(folder, table) if page["http_status"] in range(200, 300) and page["html"] is not None]
+    return [
+        page
+        for page in distinct_pages(folder, table)
+        if page["http_status"] in range(200, 300) and page["html"] is not None
+    ]
 
 
 def links(folder):
@@ -174,7 +182,12 @@ def records(folder):
     for page in usable(folder, "detail_pages"):
         if page["source"] in LINK_RULES:
             fields = site_fields(page["source"], page["html"])
-            yield {**dict.fromkeys(RECORD_FIELDS), **page, **fields, "crawl_time": f"{page['fetched_at']:%Y-%m-%d %H:%M:%S}"}
+            yield {
+                **dict.fromkeys(RECORD_FIELDS),
+                **page,
+                **fields,
+                "crawl_time": f"{page['fetched_at']:%Y-%m-%d %H:%M:%S}",
+            }
 
 
 def extract_list_links(folder):
@@ -193,7 +206,11 @@ def unseen_links(folder):
     known, pages = {movie["url"] for movie in table_rows(folder, "movies")}, defaultdict(dict)
     for link in links(folder):
         pages[link["url"]][link["page_id"]] = link["fetched_at"]
-    return [dict(url=url, pages=len(seen), first_seen_at=min(seen.values())) for url, seen in pages.items() if url not in known]
+    return [
+        dict(url=url, pages=len(seen), first_seen_at=min(seen.values()))
+        for url, seen in pages.items()
+        if url not in known
+    ]
 
 
 def feed_yield(folder):
@@ -221,7 +238,10 @@ def resume_stopped_crawl(folder):
     due = {(link["run_id"], "detail", link["url"]) for link in links(folder)}
     for feed in table_rows(folder, "feeds"):
         for page in range(feed["first_page"], feed["last_page"] + 1):
-            due |= {(run, "list", feed["url_template"].format(page=page, offset=(page - 1) * feed["stride"])) for run in stopped}
+            due |= {
+                (run, "list", feed["url_template"].format(page=page, offset=(page - 1) * feed["stride"]))
+                for run in stopped
+            }
     due -= {(page["run_id"], "list", page["url"]) for page in usable(folder, "list_pages")}
     due -= {(page["run_id"], "detail", page["request_url"]) for page in usable(folder, "detail_pages")}
     return [dict(run_id=run, kind=kind, url=url) for run, kind, url in due if run in stopped]
@@ -276,7 +296,9 @@ def quarantine_detail_pages(folder):
             "unknown_source": page["source"] not in LINK_RULES,
             "untitled": site_fields(page["source"], page["html"] or "")["title"] == UNTITLED,
         }
-        result += [pick(page, "page_id", "run_id", "source", "url", reason=reason) for reason in faults if faults[reason]][:1]
+        result += [
+            pick(page, "page_id", "run_id", "source", "url", reason=reason) for reason in faults if faults[reason]
+        ][:1]
     return result
 
 
@@ -312,7 +334,11 @@ def reparse_page_archive(folder):
 
 def crawl_to_snapshot(folder):
     waiting = {(link["run_id"], link["source"], link["url"]) for link in first_sight_links(folder)}
-    targets = {run["run_id"]: run["target_count"] for run in table_rows(folder, "crawl_runs") if run["target_count"] is not None}
+    targets = {
+        run["run_id"]: run["target_count"]
+        for run in table_rows(folder, "crawl_runs")
+        if run["target_count"] is not None
+    }
     saved, result = Counter(), []
     for record in records(folder):
         run, request = record["run_id"], (record["run_id"], record["source"], record["request_url"])
@@ -333,7 +359,10 @@ def stream_finalize_snapshot(folder):
         for genre in record["genres"] or []:
             if record["title"] != UNTITLED:
                 pages[record["source"], genre].append(record["page_id"])
-    return [dict(source=source, genre=genre, occurrences=len(ids), records=len(set(ids))) for (source, genre), ids in pages.items()]
+    return [
+        dict(source=source, genre=genre, occurrences=len(ids), records=len(set(ids)))
+        for (source, genre), ids in pages.items()
+    ]
 
 
 def stream_link_fetch_match(folder):
@@ -342,6 +371,10 @@ def stream_link_fetch_match(folder):
         fetches[page["run_id"], page["request_url"]].append(page["fetched_at"])
     for link in links(folder):
         listed = link["fetched_at"]
-        in_time = [time for time in fetches[link["run_id"], link["url"]] if listed <= time <= listed + timedelta(hours=1)]
-        result[link["page_id"], link["url"]] = pick(link, "page_id", "url", listed_at=listed, fetched_at=min(in_time, default=None))
+        in_time = [
+            time for time in fetches[link["run_id"], link["url"]] if listed <= time <= listed + timedelta(hours=1)
+        ]
+        result[link["page_id"], link["url"]] = pick(
+            link, "page_id", "url", listed_at=listed, fetched_at=min(in_time, default=None)
+        )
     return list(result.values())

@@ -34,7 +34,9 @@ def typed(record, field):
 def snapshots(folder):
     """The snapshot files from oldest to newest, each with its `objects`."""
     files = sorted(table_rows(folder, "snapshot_files"), key=lambda file: (file["modified_at"], file["file_id"]))
-    return [dict(f, objects=objects_of(f["body"])) for f in files if re.fullmatch(r"(?s)movies_.*\.json", f["file_name"])]
+    return [
+        dict(f, objects=objects_of(f["body"])) for f in files if re.fullmatch(r"(?s)movies_.*\.json", f["file_name"])
+    ]
 
 
 def load_snapshot_records(folder):
@@ -129,7 +131,10 @@ def fetch_snapshot_preview(folder):
             max_rating=max(ratings, default=None),
             min_rating=min(ratings, default=None),
         )
-        rows = [dict(whole, place=i, title=shown(r, "title"), rating=shown(r, "rating")) for i, r in enumerate(objects[:5], 1)]
+        rows = [
+            dict(whole, place=i, title=shown(r, "title"), rating=shown(r, "rating"))
+            for i, r in enumerate(objects[:5], 1)
+        ]
         result += rows or [dict(whole, place=0, title=None, rating=None)]
     return result
 

@@ -10,6 +10,9 @@ def local_session(checkpoint_dir):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(checkpoint_dir),
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny stages, for which quick starts matter more than peak speed.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows up any job that lets the zone touch a time.
             "spark.sql.session.timeZone": "America/New_York",

@@ -30,7 +30,9 @@ def test_exported_snapshots_are_plain_json_arrays(spark, awkward_dir, tmp_path):
     catalogue.snapshot_round_trip(spark, awkward_dir, str(tmp_path))
     expected = defaultdict(list)
     for movie in sorted(table_rows(awkward_dir, "movies"), key=lambda movie: movie["record_id"]):
-        expected[f"snapshots/movies_snapshot_{movie['snapshot_id']}.json"].append(without_nulls({f: movie[f] for f in RECORD_FIELDS}))
+        expected[f"snapshots/movies_snapshot_{movie['snapshot_id']}.json"].append(
+            without_nulls({f: movie[f] for f in RECORD_FIELDS})
+        )
     assert {path: json.loads(content) for path, content in files_below(tmp_path).items()} == expected
     assert all("😀".encode() in content for content in files_below(tmp_path).values())
 

@@ -15,7 +15,9 @@ def shared_session(spark, monkeypatch):
 
 
 def test_parameters_become_options(tmp_path):
-    movies = [dict(record_id=number, rating=str(number), genres=["odd" if number % 2 else "even"]) for number in range(9)]
+    movies = [
+        dict(record_id=number, rating=str(number), genres=["odd" if number % 2 else "even"]) for number in range(9)
+    ]
     options = ["--genre", "odd", "--count", "3", "--save-result", str(tmp_path / "result")]
     assert cli.main(["best_movies_of_genre", write_tables(tmp_path, movies=movies), *options]) == 0
     assert pq.read_table(tmp_path / "result")["record_id"].to_pylist() == [7, 5, 3]
@@ -25,7 +27,9 @@ def test_a_specification_comes_from_a_file(tmp_path, capsys):
     data_dir = write_tables(tmp_path, pages=[dict(page_id=1, html="<b class=price>now 12 coins</b>")])
     specification = tmp_path / "shop.json"
     specification.write_text(json.dumps({"price": {"selector": ".price", "pattern": r"(\d+)"}}))
-    assert cli.main(["extract_fields_by_spec", data_dir, "--specification", str(specification), "--required", "price"]) == 0
+    assert cli.main(
+        ["extract_fields_by_spec", data_dir, "--specification", str(specification), "--required", "price"]
+    ) == 0
     assert "|      1|   12|    true|" in capsys.readouterr().out
 
 

@@ -33,19 +33,27 @@ def test_a_repeated_crawl_leaves_each_record_once(spark, awkward_dir, tmp_path):
         assert Counter(counts) == Counter(genre for record in records for genre in set(record.get("genres", [])))
         assert list(counts.values()) == sorted(counts.values(), reverse=True)
     assert "甲".encode() in b"".join(snapshots.values())
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/set_aside_pages"), plain_pages.quarantine_detail_pages(awkward_dir))
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/set_aside_pages"), plain_pages.quarantine_detail_pages(awkward_dir)
+    )
 
 
 def test_closing_again_after_late_records_replaces_only_that_run(spark, tmp_path):
     output = str(tmp_path / "output")
     runs = [dict(run_id=run, closed_at=CLOSED_AT) for run in (1, 2, 3)]
-    first = write_tables(tmp_path / "first", crawl_runs=runs, raw_movies=[item(1, 1), item(2, 2), item(3, 3, title=" ")])
-    again = write_tables(tmp_path / "again", crawl_runs=runs[:1], raw_movies=[item(1, 1), item(4, 1, genres=[], source="")])
+    first = write_tables(
+        tmp_path / "first", crawl_runs=runs, raw_movies=[item(1, 1), item(2, 2), item(3, 3, title=" ")]
+    )
+    again = write_tables(
+        tmp_path / "again", crawl_runs=runs[:1], raw_movies=[item(1, 1), item(4, 1, genres=[], source="")]
+    )
     crawl.close_crawl_runs(spark, first, output)
     crawl.close_crawl_runs(spark, again, output)
 
     stored = spark.read.json(f"{output}/closed_runs").groupBy("run_id", "snapshot_name").count()
-    assert sorted(stored.collect()) == [(1, "movies_2_items_20240310_023005.json", 2), (2, "movies_1_items_20240310_023005.json", 1)]
+    assert sorted(stored.collect()) == [
+        (1, "movies_2_items_20240310_023005.json", 2), (2, "movies_1_items_20240310_023005.json", 1)
+    ]
     assert crawl.read_closed_run(spark, output, 1, "movies_2_items_20240310_023005.json").count() == 2
     reports = files_below(f"{output}/reports")
     assert sorted(reports) == ["run_1/closing_report.json", "run_2/closing_report.json"]
@@ -55,7 +63,13 @@ def test_closing_again_after_late_records_replaces_only_that_run(spark, tmp_path
 
 
 def test_statistics_name_rejected_genres_and_may_be_empty(spark, tmp_path):
-    scraped = [item(1, 1, "", ["传记"]), item(2, 1, genres=["剧情", "剧情"]), item(3, 1, genres=["晚"]), item(4, 2, genres=[]), item(5, 3, "")]
+    scraped = [
+        item(1, 1, "", ["传记"]),
+        item(2, 1, genres=["剧情", "剧情"]),
+        item(3, 1, genres=["晚"]),
+        item(4, 2, genres=[]),
+        item(5, 3, ""),
+    ]
     data_dir = write_tables(tmp_path / "tables", crawl_runs=[], raw_movies=scraped)
     crawl.crawl_genre_statistics(spark, data_dir, str(tmp_path), default_target=1)
     assert files_below(tmp_path / "statistics") == {
@@ -68,7 +82,9 @@ def test_exported_runs_are_valid_snapshots_under_their_closing_names(spark, awkw
     exported = crawl.export_closed_runs(spark, awkward_dir, str(tmp_path)).collect()
     closed = crawl.close_crawl_runs(spark, awkward_dir).where("saved > 0").collect()
     assert {(e.path, e.records) for e in exported} == {(f"run_{c.run_id}/{c.snapshot_name}", c.saved) for c in closed}
-    assert {e.path: e.size_bytes for e in exported} == {p: len(body) for p, body in files_below(tmp_path / "snapshots").items()}
+    assert {e.path: e.size_bytes for e in exported} == {
+        p: len(body) for p, body in files_below(tmp_path / "snapshots").items()
+    }
     checked = store.validate_snapshot_files(spark, f"{tmp_path}/snapshots", from_folder=True)
     assert [row.verdict for row in checked.collect()] == ["ok"] * len(closed)
 
@@ -77,7 +93,7 @@ def test_cleaning_sorts_records_into_two_tables_and_is_idempotent(spark, awkward
     cleaned = crawl.clean_movie_records(spark, awkward_dir, str(tmp_path))
     assert_same_rows(clean_records(cleaned), rows_of(cleaned))
     for status, accepted in (("accepted", True), ("rejected", False)):
-        assert set(pq.read_table(tmp_path / "cleaned_movies" / f"status={status}")["accepted"].to_pylist()) == {accepted}
+        assert set(pq.read_table(tmp_path / f"{status}_movies")["accepted"].to_pylist()) == {accepted}
 
 
 def test_quarantined_pages_keep_their_html(spark, awkward_dir, tmp_path):
@@ -90,8 +106,12 @@ def test_quarantined_pages_keep_their_html(spark, awkward_dir, tmp_path):
 
 def test_a_run_that_caught_up_has_no_pending_requests_left(spark, tmp_path):
     feed = dict(feed="f", source="site_d", url_template="http://s.example/{page}", first_page=1, last_page=1, stride=1)
-    data_dir = write_tables(tmp_path / "tables", feeds=[feed], crawl_runs=[dict(run_id=1)], list_pages=[], detail_pages=[])
-    assert frontier.resume_stopped_crawl(spark, data_dir, str(tmp_path)).collect() == [(1, "list", "http://s.example/1")]
+    data_dir = write_tables(
+        tmp_path / "tables", feeds=[feed], crawl_runs=[dict(run_id=1)], list_pages=[], detail_pages=[]
+    )
+    assert frontier.resume_stopped_crawl(spark, data_dir, str(tmp_path)).collect() == [
+        (1, "list", "http://s.example/1")
+    ]
     write_tables(data_dir, list_pages=[dict(page_id=1, run_id=1, url="http://s.example/1", http_status=200, html="")])
     frontier.resume_stopped_crawl(spark, data_dir, str(tmp_path))
     assert pq.read_table(tmp_path / "pending_requests").num_rows == 0

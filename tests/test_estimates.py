@@ -16,7 +16,9 @@ def is_close(estimate, values):
 
 def assert_frequent_actors(spark, data_dir, one_in):
     counts = Counter(actor for movie in table_rows(data_dir, "movies") for actor in items(movie["actors"]))
-    reported, threshold = dict(estimates.approx_frequent_actors(spark, data_dir, one_in).collect()), counts.total() / one_in
+    reported, threshold = dict(
+        estimates.approx_frequent_actors(spark, data_dir, one_in).collect()
+    ), counts.total() / one_in
     assert {actor for actor in counts if counts[actor] >= threshold} <= reported.keys()
     assert all(counts[actor] >= threshold / 2 >= abs(counts[actor] - estimate) for actor, estimate in reported.items())
     return reported
@@ -29,7 +31,9 @@ def test_vocabulary_sizes(spark, data_dir):
             values[source_of(movie), field] += filter(None, listed or [])
     rows = estimates.approx_vocabulary_sizes(spark, data_dir).collect()
     assert {(row.source, row.field): row.mentions for row in rows} == {key: len(found) for key, found in values.items()}
-    assert all(is_close(row.estimate, values[row.source, row.field]) and (row.mentions or not row.estimate) for row in rows)
+    assert all(
+        is_close(row.estimate, values[row.source, row.field]) and (row.mentions or not row.estimate) for row in rows
+    )
 
 
 def test_rating_quantiles(spark, data_dir):
@@ -67,7 +71,9 @@ def test_catalogue_growth(spark, data_dir):
     rows = estimates.approx_catalogue_growth(spark, data_dir).collect()
     assert {(row.source, row.month): row.records for row in rows} == {key: len(found) for key, found in urls.items()}
     for row in rows:
-        to_date = [url for source, month in urls if source == row.source and month <= row.month for url in urls[source, month]]
+        to_date = [
+            url for source, month in urls if source == row.source and month <= row.month for url in urls[source, month]
+        ]
         assert is_close(row.month_urls, urls[row.source, row.month]) and is_close(row.total_urls, to_date)
 
 

@@ -3,17 +3,29 @@
 import pytest
 
 from reelmill.operators.detail_pages import page_records
-from reelmill.operators.extraction import Field, all_texts, captured, extract_by_layout, first_text, raw_block
+from reelmill.operators.extraction import (
+    Field,
+    all_texts,
+    captured,
+    extract_by_layout,
+    extract_fields,
+    first_text,
+    raw_block,
+)
 from reelmill.schema import TABLE_SCHEMAS
 from reelmill.sites import Site
 
 CASES = {
-    "text nodes of nested matches stay in document order": (all_texts("i"), "<i>1<i>2</i>3<b>no</b></i>", ["1", "2", "3"]),
+    "text nodes of nested matches stay in document order": (
+        all_texts("i"), "<i>1<i>2</i>3<b>no</b></i>", ["1", "2", "3"]
+    ),
     "a comment ends a text node": (all_texts("p"), "<p>a<!-- <p>no -->b</p>", ["a", "b"]),
     "a script holds no elements": (first_text("h1"), "<script>'<h1>no</h1>'</SCRIPT ><h1>yes</h1>", "yes"),
     "a script is a child": (all_texts("li:first-child"), "<ul><script></script><li>no</li></ul>", []),
     "a comment is no child": (all_texts("li:last-child"), "<ul><li>a</li><li>b</li><!-- c --> d</ul>", ["b"]),
-    "class names are whole words": (all_texts(".a"), "<p class='a-b'>no</p><p class='b\na'>yes</p><p data-class=a>no", ["yes"]),
+    "class names are whole words": (
+        all_texts(".a"), "<p class='a-b'>no</p><p class='b\na'>yes</p><p data-class=a>no", ["yes"]
+    ),
     "a step can combine traits": (all_texts("P.a.b#c"), "<p class='a b'>no</p><p id=c class='b a'>yes</p>", ["yes"]),
     "an element is not its own ancestor": (all_texts("div div"), "<div>no<div>yes</div></div><div>no</div>", ["yes"]),
     "a stray end tag is ignored": (all_texts("div a"), "<div></span></br><a>yes</a></div><a>no</a>", ["yes"]),
@@ -27,6 +39,7 @@ CASES = {
     "an unquoted value may end in a slash": (all_texts("a b"), "<a href=/x/><b>yes</b></a>", ["yes"]),
     "a miss is null": (captured("p", r"(\d+)", suffix=" min"), "<p>none</p>", None),
     "an empty capture is not a miss": (captured("p", "x(.*)y", split="/"), "<p>xy</p>", []),
+    "an absurd entity costs only its own page": (first_text("p"), f"<p>&#{'9' * 5000};</p>", ""),
     "depth is no limit": (first_text(".top a"), "<div class=top>" + "<div>" * 20_000 + "</i>" * 50 + "<a>deep", "deep"),
 }
 
@@ -49,6 +62,11 @@ def test_an_unsupported_field_is_refused_before_any_page_is_read(spark, field):
         extract_by_layout(spark.sql("SELECT '' AS html"), {"any": {"column": field}}, "'any'")
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    page = spark.sql("SELECT concat('<p>a', string(X'FF')) AS html")
+    assert extract_fields(page, {"text": first_text("p")}).select("text").first().text == "a\ufffd"
+
+
 def test_a_new_site_needs_only_a_specification(spark):
     page = dict(page_id=1, source="new", http_status=200, html="<h2> Name </h2><em>a</em><em>b</em>")
     sites = {"new": Site([], {"title": first_text("h2"), "genres": all_texts("em")})}

@@ -43,7 +43,9 @@ RFC_EXAMPLES = {
 @pytest.fixture
 def evaluate(spark):
     def results_by_text(expression, texts):
-        return dict(spark.createDataFrame([(text,) for text in texts], "text STRING").selectExpr("text", expression).collect())
+        return dict(
+            spark.createDataFrame([(text,) for text in texts], "text STRING").selectExpr("text", expression).collect()
+        )
 
     return results_by_text
 
@@ -86,17 +88,24 @@ def test_every_short_link_resolves_like_the_step_by_step_version(evaluate, base)
 
 
 def test_damaged_json_is_read_exactly_as_a_strict_parser_reads_it(evaluate):
-    whole = r'[{"title": "a\"\\é", "rating": -8.50e1, "genres": ["x", null], "other": {"k": [1, true]}}, {"rating": "7"}]'
-    random, bodies = Random(0), {whole, "[]", " [ ] ", '[{"title": "a", "title": "b"}]', '[{"rating": NaN}]', "[[]]", "[{1: 2}]"}
+    whole = r'[{"title": "a\"\\é", "rating": -8.50e1, "genres": ["x", null], '
+    whole += '"other": {"k": [1, true]}}, {"rating": "7"}]'
+    random, bodies = Random(0), {
+        whole, "[]", " [ ] ", '[{"title": "a", "title": "b"}]', '[{"rating": NaN}]', "[[]]", "[{1: 2}]"
+    }
     for _ in range(4000):
         body = whole
         for _ in range(random.randint(1, 2)):
             at = random.randrange(len(body) + 1)
-            body = body[:at] + random.choice(["", *'[]{},:"\\|01.e- \n']) + body[at + random.choice([0, 1, 1, 5, 200]) :]
+            body = body[:at] + random.choice(["", *'[]{},:"\\|01.e- \n']) + body[
+                at + random.choice([0, 1, 1, 5, 200]) :
+            ]
         bodies.add(body)
     names = ["title", "rating", "genres"]
     record = ", ".join(field_value("object", name) for name in names)
-    for body, records in evaluate(f"transform({marked_objects('text', names)}, object -> struct({record}))", bodies).items():
+    for body, records in evaluate(
+        f"transform({marked_objects('text', names)}, object -> struct({record}))", bodies
+    ).items():
         objects = objects_of(body)
         assert records == (objects and [tuple(typed(found, name) for name in names) for found in objects]), body
 

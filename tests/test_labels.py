@@ -33,7 +33,9 @@ def movies(spark, snapshot):
 
 def test_occurrences_count_repeats_and_records_do_not(movies):
     distribution = labels.label_distribution(movies.withColumnRenamed("genres", "tags"), labels="tags")
-    assert sorted(distribution.collect()) == [("剧情", 4, 3, 400 / 6, 1), ("喜剧", 2, 2, 200 / 6, 2), ("科幻", 2, 2, 200 / 6, 3)]
+    assert sorted(distribution.collect()) == [
+        ("剧情", 4, 3, 400 / 6, 1), ("喜剧", 2, 2, 200 / 6, 2), ("科幻", 2, 2, 200 / 6, 3)
+    ]
 
 
 def test_combinations_ignore_order_and_keep_repeats(movies):
@@ -42,7 +44,7 @@ def test_combinations_ignore_order_and_keep_repeats(movies):
 
 def test_a_repeated_label_adds_two_to_the_diagonal(spark, snapshot):
     matrix = genre_matrix_wide(spark, snapshot)
-    assert matrix.columns == ["genre", "1:剧情", "2:喜剧", "3:科幻"]
+    assert matrix.columns == ["genre", "1_剧情", "2_喜剧", "3_科幻"]
     assert sorted(matrix.collect()) == [("剧情", 2, 2, 2), ("喜剧", 2, 0, 0), ("科幻", 2, 0, 0)]
 
 

@@ -21,19 +21,27 @@ def is_held_out(movie):
 
 
 def distances_from_mean(genre_sets):
-    mean = {genre: count / len(genre_sets) for genre, count in Counter(g for genres in genre_sets for g in genres).items()}
+    mean = {
+        genre: count / len(genre_sets) for genre, count in Counter(g for genres in genre_sets for g in genres).items()
+    }
     return [sum(((genre in genres) - share) ** 2 for genre, share in mean.items()) for genres in genre_sets]
 
 
 def test_suggested_genres_beat_the_commonest_genre(spark, data_dir, tmp_path):
     movies = {url: movie for url, movie in current(data_dir).items() if movie["summary"]}
-    training = [items(movie["genres"]) for movie in movies.values() if not is_held_out(movie) and items(movie["genres"])]
+    training = [
+        items(movie["genres"]) for movie in movies.values() if not is_held_out(movie) and items(movie["genres"])
+    ]
     known = Counter(genre for genres in training for genre in genres)
     rows = models.predict_movie_genres(spark, data_dir, str(tmp_path)).collect()
     assert sorted((row.url, row.held_out) for row in rows) == sorted((url, is_held_out(m)) for url, m in movies.items())
     assert all(row.predicted_genre in known and 0 <= row.confidence <= 1 for row in rows)
     if len(training) >= 500:
-        judged = [(row.predicted_genre, genres) for row in rows if row.held_out and (genres := items(movies[row.url]["genres"]))]
+        judged = [
+            (row.predicted_genre, genres)
+            for row in rows
+            if row.held_out and (genres := items(movies[row.url]["genres"]))
+        ]
         baseline = fmean(known.most_common(1)[0][0] in genres for _, genres in judged)
         assert fmean(predicted in genres for predicted, genres in judged) >= baseline + 0.15
         later = spark.createDataFrame([(movies[rows[0].url]["summary"],)], "summary STRING")
@@ -42,18 +50,25 @@ def test_suggested_genres_beat_the_commonest_genre(spark, data_dir, tmp_path):
 
 def test_estimated_ratings_beat_the_mean(spark, data_dir, tmp_path):
     rows = models.predict_movie_ratings(spark, data_dir, str(tmp_path)).collect()
-    assert sorted(row[:3] for row in rows) == sorted((url, is_held_out(m), rating_of(m)) for url, m in current(data_dir).items())
+    assert sorted(row[:3] for row in rows) == sorted(
+        (url, is_held_out(m), rating_of(m)) for url, m in current(data_dir).items()
+    )
     training = sorted(row.actual for row in rows if not row.held_out and row.actual is not None)
     assert all(training[0] <= row.predicted <= training[-1] for row in rows)
     if len(training) >= 500:
         judged, mean = [row for row in rows if row.held_out and row.actual is not None], fmean(training)
-        assert sum(abs(row.actual - row.predicted) for row in judged) <= 0.95 * sum(abs(row.actual - mean) for row in judged)
+        assert sum(abs(row.actual - row.predicted) for row in judged) <= 0.95 * sum(
+            abs(row.actual - mean) for row in judged
+        )
         blank = spark.createDataFrame([dict(record_id=1)], TABLE_SCHEMAS["movies"])
-        assert estimate_ratings(PipelineModel.load(f"{tmp_path}/rating_model"), blank).first().predicted == pytest.approx(mean, abs=1)
+        assert estimate_ratings(
+            PipelineModel.load(f"{tmp_path}/rating_model"), blank
+        ).first().predicted == pytest.approx(mean, abs=1)
 
 
 @pytest.mark.parametrize(
-    ("job", "hidden"), [(models.predict_movie_genres, dict(genres=["other"])), (models.predict_movie_ratings, dict(rating="1"))]
+    ("job", "hidden"),
+    [(models.predict_movie_genres, dict(genres=["other"])), (models.predict_movie_ratings, dict(rating="1"))],
 )
 def test_held_out_answers_never_inform_a_model(spark, awkward_dir, tmp_path, job, hidden):
     altered = [{**movie, **hidden} if is_held_out(movie) else movie for movie in table_rows(awkward_dir, "movies")]
@@ -63,7 +78,9 @@ def test_held_out_answers_never_inform_a_model(spark, awkward_dir, tmp_path, job
 
 @pytest.mark.parametrize(("record_id", "genre", "rating"), [(5, None, None), (6, "a", 7.0)])
 def test_models_cope_with_no_or_one_training_movie(spark, tmp_path, record_id, genre, rating):
-    data_dir = write_tables(tmp_path, movies=[dict(record_id=record_id, url="u", summary="!", genres=["a"], rating="7")])
+    data_dir = write_tables(
+        tmp_path, movies=[dict(record_id=record_id, url="u", summary="!", genres=["a"], rating="7")]
+    )
     assert models.predict_movie_genres(spark, data_dir).first().predicted_genre == genre
     assert models.predict_movie_ratings(spark, data_dir).first().predicted == rating
 
@@ -77,7 +94,9 @@ def test_segments_are_tight_and_their_distances_exact(spark, data_dir):
     assert segments.keys() <= set(range(8))
     assert len({(genres[row.url], row.segment) for row in rows}) == len(set(genres.values()))
     for members in segments.values():
-        assert [row.distance for row in members] == pytest.approx(distances_from_mean([genres[r.url] for r in members]), abs=1e-9)
+        assert [row.distance for row in members] == pytest.approx(
+            distances_from_mean([genres[r.url] for r in members]), abs=1e-9
+        )
     assert sum(row.distance for row in rows) <= 0.85 * sum(distances_from_mean(genres.values()))
 
 
@@ -117,11 +136,14 @@ def test_themes_recover_planted_topics_and_leave_out_genre_words(spark, tmp_path
     for number in range(900):
         genre = random.choice("ab")
         summary = random.sample(topics[number % 3], 8) + random.sample(genre_words[genre], 14)
-        movies.append(dict(record_id=number, url=str(number), genres=[genre], summary="".join(random.sample(summary, 22))))
+        movies.append(
+            dict(record_id=number, url=str(number), genres=[genre], summary="".join(random.sample(summary, 22)))
+        )
     themes = models.summary_themes(spark, write_tables(tmp_path, movies=movies), themes=3).collect()
     found = {int(theme.typical_urls[0]) % 3: theme for theme in themes}
     assert len(found) == 3
     assert all(set(theme.terms) <= set(topics[topic]) and theme.movies == 300 for topic, theme in found.items())
+    assert all(theme.coherence > 2 and theme.main_genre_share < 0.6 for theme in themes)
 
 
 def test_themes_share_out_the_summaries(spark, data_dir):

@@ -16,7 +16,9 @@ from tests.support.tables import write_tables
 
 def catalogue_of(folder, movies):
     defaults = dict(source="site_a", year="2020")
-    return write_tables(folder, movies=[{"record_id": i, "url": f"u{i}", **defaults, **m} for i, m in enumerate(movies)])
+    return write_tables(
+        folder, movies=[{"record_id": i, "url": f"u{i}", **defaults, **m} for i, m in enumerate(movies)]
+    )
 
 
 def modularity(network, community):
@@ -38,7 +40,9 @@ def test_separation_follows_a_long_chain_from_a_chosen_origin(spark, tmp_path):
 
 def test_film_identity_follows_a_chain_of_any_length(spark, tmp_path):
     urls = Random(0).sample(range(1000), 300)
-    data_dir = catalogue_of(tmp_path, [dict(url=f"u{url}", title=f"t{i}", english_title=f"T{i + 1}") for i, url in enumerate(urls)])
+    data_dir = catalogue_of(
+        tmp_path, [dict(url=f"u{url}", title=f"t{i}", english_title=f"T{i + 1}") for i, url in enumerate(urls)]
+    )
     groups = films.film_identity_groups(spark, data_dir)
     assert groups.select("group_url", "group_size").distinct().collect() == [(min(f"u{url}" for url in urls), 300)]
 
@@ -49,7 +53,10 @@ def test_communities_are_well_formed_and_modular(spark, data_dir):
     for row in rows:
         members[row.community].append(row.actor)
     assert sorted(row.actor for row in rows) == sorted(network)
-    assert all((row.community, row.community_size) == (min(members[row.community]), len(members[row.community])) for row in rows)
+    assert all(
+        (row.community, row.community_size) == (min(members[row.community]), len(members[row.community]))
+        for row in rows
+    )
     assert all(row.community_size == 1 for row in rows if not network[row.actor])
     if len(network) >= 500:
         assert modularity(network, {row.actor: row.community for row in rows}) >= 0.4
@@ -57,7 +64,9 @@ def test_communities_are_well_formed_and_modular(spark, data_dir):
 
 def test_a_star_in_every_cast_does_not_merge_the_circles(spark, tmp_path, request):
     random = Random(0)
-    casts = [dict(actors=["star", *(f"{i % 12}-{member}" for member in random.sample(range(9), 4))]) for i in range(240)]
+    casts = [
+        dict(actors=["star", *(f"{i % 12}-{member}" for member in random.sample(range(9), 4))]) for i in range(240)
+    ]
     data_dir = catalogue_of(tmp_path, casts)
     rows = sorted(people.actor_communities(spark, data_dir).collect())
     assert {row.community for row in rows} == {f"{circle}-0" for circle in range(12)}
@@ -74,7 +83,9 @@ def test_similar_movies_are_exact_in_crowded_blocks(spark, tmp_path, small_block
 
     copies = [dict(actors=ensemble, genres=["g0"])] * 60
     variations = [dict(actors=ensemble, directors=some("d", 30, 2), genres=some("g", 3, 2)) for _ in range(60)]
-    star_pair = [dict(actors=["s1", "s2", *some("a", 12, 3), *some("z", 3, 1)], genres=some("g", 5, 3)) for _ in range(200)]
+    star_pair = [
+        dict(actors=["s1", "s2", *some("a", 12, 3), *some("z", 3, 1)], genres=some("g", 5, 3)) for _ in range(200)
+    ]
     data_dir = catalogue_of(tmp_path, [*copies, *variations, *star_pair, dict(actors=ensemble, source="site_b")])
     assert_expected(nearest_movies(read_catalogue(spark, data_dir), 5, small_block), "similar_movies", data_dir)
 
@@ -83,3 +94,13 @@ def test_frequent_sets_take_their_three_parameters(spark, awkward_dir):
     parameters = dict(max_size=5, min_movies=1, one_in=100)
     expected = plain_catalogue.frequent_genre_sets(awkward_dir, **parameters)
     assert_same_rows(genres.frequent_genre_sets(spark, awkward_dir, **parameters), expected)
+
+
+def test_similar_movies_get_through_many_levels_of_nested_casts(spark, tmp_path):
+    nested = [
+        dict(actors=[f"e{i:02}" for i in range(size)], directors=[f"d{size}-{n}"])
+        for size in range(2, 15)
+        for n in range(3)
+    ]
+    data_dir = catalogue_of(tmp_path, nested)
+    assert_expected(nearest_movies(read_catalogue(spark, data_dir), 5, small_block=2), "similar_movies", data_dir)

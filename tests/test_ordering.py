@@ -12,7 +12,11 @@ from tests.support.compare import assert_same_rows
 
 RANDOM = Random(0)
 ROWS = [
-    dict(id=number, key=RANDOM.choice(["hot"] * 5 + [None, None, f"k{number % 40}"]), value=RANDOM.choice([None, 1, 2, 7]))
+    dict(
+        id=number,
+        key=RANDOM.choice(["hot"] * 5 + [None, None, f"k{number % 40}"]),
+        value=RANDOM.choice([None, 1, 2, 7]),
+    )
     for number in range(300)
 ]
 
@@ -70,13 +74,16 @@ def test_greatest_row_is_the_top_row(rows):
 def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark):
     rows = spark.range(600_000).selectExpr("id", "IF(id % 3 = 0, -1, id DIV 10) AS key")
     hot = HotKeys.of(rows, ["key"])
-    assert len(hot.hashes) == 1
+    (salts,) = hot.salts.values()
+    assert salts >= 8
     largest = hot.scatter(rows, ["id"]).groupBy(*hot.join_keys).count().selectExpr("max(count)").first()[0]
-    assert largest < 1.1 * 200_000 / hot.salts
+    assert largest < 1.1 * 200_000 / salts
     assert not HotKeys.of(rows.where("key >= 0"), ["key"])
 
 
 def test_ranges_span_blocks_and_may_be_empty(spark):
     bounds = spark.sql("VALUES (-5, 200000), (3, 2), (2147483647, 2147483647) AS bounds(first, last)")
-    summary = explode_range(bounds, "n", "first", "last").selectExpr("count(*)", "count(DISTINCT n)", "min(n)", "max(n)")
+    summary = explode_range(bounds, "n", "first", "last").selectExpr(
+        "count(*)", "count(DISTINCT n)", "min(n)", "max(n)"
+    )
     assert tuple(summary.first()) == (200_007, 200_007, -5, 2**31 - 1)

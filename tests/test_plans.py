@@ -20,7 +20,9 @@ def operators(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
-@pytest.mark.parametrize("name", ["parse_site_a_pages", "selector_drift", "first_sight_links", "unseen_links", "extract_list_links"])
+@pytest.mark.parametrize(
+    "name", ["parse_site_a_pages", "selector_drift", "first_sight_links", "unseen_links", "extract_list_links"]
+)
 def test_pages_are_parsed_once_and_failed_fetches_are_not_read(plan_of, name):
     plan = plan_of(name)
     assert operators(plan, "ArrowEvalPython") == 1

@@ -11,7 +11,9 @@ from tests.support.tables import files_below
 
 # From oldest to newest.
 FILES = {
-    "east/movies_2_items_a.json": '[\r\n {"title": "甲", "genres": ["b", "a"], "rating": 8},\r\n {"genres": ["a"]}]'.encode(),
+    "east/movies_2_items_a.json": (
+        '[\r\n {"title": "甲", "genres": ["b", "a"], "rating": 8},\r\n {"genres": ["a"]}]'.encode()
+    ),
     "east/movies_1_items_b 副本.json": b'[{"title": "B", "rating": "7.5"}]',
     "east/genre_statistics.json": b"{}",
     "west/movies_0_items_a.json": b"[]",
@@ -46,7 +48,9 @@ def test_the_listing_shows_empty_files_too(spark, folder):
 
 
 def test_files_directly_in_the_folder_go_by_its_name(spark, folder):
-    assert {row.folder for row in store.list_snapshot_store(spark, f"{folder}/east/", from_folder=True).collect()} == {"east"}
+    assert {
+        row.folder for row in store.list_snapshot_store(spark, f"{folder}/east/", from_folder=True).collect()
+    } == {"east"}
 
 
 def test_publishing_replaces_the_earlier_copy_and_never_falls_back(spark, folder, tmp_path):
@@ -72,7 +76,9 @@ def test_fetching_completes_a_half_filled_target(spark, folder, tmp_path):
     (tmp_path / "west" / "movies_0_items_a.json").write_text("[")
     totals = store.fetch_all_snapshots(spark, folder, str(tmp_path), from_folder=True)
     east_bytes = sum(len(content) for name, content in FILES.items() if name.startswith("east/"))
-    assert sorted(totals.collect()) == [("east", 3, 3, 0, east_bytes, []), ("west", 3, 2, 1, 2, ["movies_1_items_c.json"])]
+    assert sorted(totals.collect()) == [
+        ("east", 3, 3, 0, east_bytes, []), ("west", 3, 2, 1, 2, ["movies_1_items_c.json"])
+    ]
     assert files_below(tmp_path) == only(*FILES.keys() - {"west/movies_1_items_c.json"})
 
 

@@ -5,9 +5,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelmill.jobs import JOBS
+from reelmill.operators.grouping import FORGET_AFTER_SETTING
 from reelmill.session import temporary_settings
 from reelmill.sources.tables import BATCH_BYTES_SETTING
 from reelmill.streaming.catalogue import read_arrived_records, stream_genre_cooccurrence, stream_snapshot_arrivals
+from reelmill.streaming.crawl import stream_new_links
 from tests.support import plain_snapshots
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows
@@ -59,3 +61,21 @@ def test_arrived_snapshots_hold_the_records_of_their_latest_valid_version(spark,
     assert_same_rows(read_arrived_records(spark, str(tmp_path)).drop("folder", "file_name"), expected)
     invalid = {file["file_id"] for file in plain_snapshots.snapshots(awkward_dir) if file["objects"] is None}
     assert {row.file_id for row in spark.read.parquet(f"{tmp_path}/invalid_arrivals").collect()} == invalid
+
+
+@pytest.mark.parametrize("name", ["stream_new_links", "stream_fetch_health"])
+def test_a_bounded_memory_still_knows_recent_copies_and_takes_late_rows(spark, tmp_path, name):
+    tables = awkward_tables(seed=3)
+    with temporary_settings(spark, {FORGET_AFTER_SETTING: "1 hour"}):
+        for half in range(2):
+            data_dir = write_tables(tmp_path / "tables", **{table: rows[half::2] for table, rows in tables.items()})
+            result = JOBS[name](spark, data_dir, str(tmp_path))
+    assert_expected(result, name, data_dir)
+
+
+def test_a_forgotten_address_is_emitted_again(spark, tmp_path):
+    with temporary_settings(spark, {FORGET_AFTER_SETTING: "1 millisecond"}):
+        for link in ("x:first", "x:second", "x:first"):
+            page = dict(run_id=1, source="site_b", url="x:", http_status=200, html=f"<p class=pic><a href={link}>")
+            frontier = stream_new_links(spark, write_tables(tmp_path, list_pages=[page]), str(tmp_path))
+    assert sorted(row.url for row in frontier.collect()) == ["x:first", "x:first", "x:second"]
