@@ -17,17 +17,18 @@ _SINGLE = f"array_compact(array('source:' || {source_or_unknown()}, 'film:' || {
 
 
 def fit_rating_model(
-    movies: DataFrame, features: int = 2**17, shrinkage: float = 4.0, max_steps: int = 15
+    movies: DataFrame, max_features: int = 2**19, shrinkage: float = 4.0, max_steps: int = 10
 ) -> PipelineModel | None:
     """Learn from the movies that have an `actual` rating; None if there are none.
 
-    Traits are hashed into `features` weights. Each weight is pulled towards 0 as if `shrinkage`
-    more movies with its trait had been rated as expected.
+    Traits are hashed into a few weights per movie, and `max_features` at most. Each weight is pulled
+    towards 0 as if `shrinkage` more movies with its trait had been rated as expected.
     """
     examples = movies.where("actual < double('Infinity')")
     count, lowest, highest = examples.selectExpr("count(*)", "min(actual)", "max(actual)").first()
     if not count:
         return None
+    features = min(max_features, 2 ** (4 * count).bit_length())
     stages = [
         SQLTransformer(statement=f"SELECT *, concat({_LISTED}, {_SINGLE}) AS traits FROM __THIS__"),
         HashingTF(inputCol="traits", outputCol="features", numFeatures=features, binary=True),

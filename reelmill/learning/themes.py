@@ -17,12 +17,14 @@ from reelmill.functions.text import distinct_items
 from reelmill.learning.terms import SUMMARY_TERMS, commonest, term_vectorizer
 from reelmill.operators.grouping import least_per_key
 from reelmill.operators.ordering import top_per_group
+from reelmill.sources.tables import empty_table
 from reelmill.sources.workspace import materialized
 
 _SCHEMA = """theme INT, terms ARRAY<STRING>, coherence DOUBLE, typical_titles ARRAY<STRING>, typical_urls ARRAY<STRING>,
     movies BIGINT, main_genre STRING, main_genre_share DOUBLE"""
 
 _SHOWN_TERMS, _SHOWN_MOVIES = 10, 5
+_SMALLEST_BATCH = 500
 # A word is a pair of letters that stand together at least this many times as often as by chance.
 _WORD_LIFT = 2
 # A term is tied to a genre if it makes the genre this many times as likely, and by this much more.
@@ -42,19 +44,19 @@ def find_themes(movies: DataFrame, themes: int, vocabulary_size: int = 2048, ste
 
     Movies with the same summary count once. Without any usable term there are no rows.
     """
-    spark = movies.sparkSession
     described = movies.where("summary != ''").select("summary", "url", "title", "genres")
     readings = named(title=film_name(), genres=distinct_items("genres"), terms=SUMMARY_TERMS)
     documents = materialized(least_per_key(described, ["summary"], ["url"]).select("url", *readings))
     vocabulary = theme_vocabulary(documents, vocabulary_size)
     if not vocabulary:
-        return spark.createDataFrame([], _SCHEMA)
+        return empty_table(movies.sparkSession, _SCHEMA)
 
     known = f"filter(terms, term -> term IN ({', '.join(map(quoted, vocabulary))}))"
     vectors = materialized(term_vectorizer(vocabulary).transform(with_columns(documents, terms=known)))
     vectors = vectors.where("size(terms) > 0")
-    # Each step learns from a fresh batch; together they pass twice over the summaries.
-    model = LDA(k=themes, maxIter=steps, subsamplingRate=min(1.0, 2 / steps), learningOffset=1.0, seed=0).fit(vectors)
+    # Each step learns from a fresh batch; together they make at least one pass over the summaries.
+    batch_share = min(1.0, max(1 / steps, _SMALLEST_BATCH / vectors.count()))
+    model = LDA(k=themes, maxIter=steps, subsamplingRate=batch_share, learningOffset=1.0, seed=0).fit(vectors)
     terms = _typical_terms(model.topicsMatrix().toArray(), vocabulary)
 
     mixes = model.transform(vectors).withColumn("mix", vector_to_array(F.col("topicDistribution")))
@@ -105,15 +107,18 @@ def _typical_terms(weights: np.ndarray, vocabulary: list[str]) -> list[list[str]
 
 
 def _coherence(documents: DataFrame, terms: list[list[str]]) -> DataFrame:
-    """The share of the term pairs in summaries that lie within a theme's terms, over the share expected."""
+    """How often two of a theme's terms meet, over how often they would in summaries of random terms."""
+    mentions, meetings = documents.selectExpr("sum(size(terms))", "sum(size(terms) * (size(terms) - 1D))").first()
     by_theme = f"array({', '.join(map(array_of, terms))})"
-    hits = f"transform({by_theme}, typical -> double(size(array_intersect(typical, terms))))"
-    observed = "try_divide(sum(hits * (hits - 1)), sum(known * (known - 1)))"
-    expected = f"pow(sum(hits) / sum(known), 2) * (1 - 1 / {len(terms[0])})"
+    by_chance = f"(pow(sum(mentions), 2) - sum(pow(mentions, 2))) * {meetings / mentions**2!r}D"
     return (
-        documents.selectExpr("double(size(terms)) AS known", f"posexplode_outer({hits}) AS (theme, hits)")
+        documents.selectExpr("terms", f"posexplode({by_theme}) AS (theme, typical)")
+        .selectExpr("theme", "array_intersect(terms, typical) AS found")
+        .selectExpr("theme", "size(found) - 1 AS others", "explode(found) AS term")
+        .groupBy("theme", "term")
+        .agg(*named(mentions="count(*)", meetings="sum(others)"))
         .groupBy("theme")
-        .agg(*named(coherence=f"try_divide({observed}, {expected})"))
+        .agg(*named(coherence=f"try_divide(sum(meetings), {by_chance})"))
         .selectExpr("theme", f"{by_theme}[theme] AS terms", "coherence")
     )
 

@@ -86,6 +86,5 @@ def identity_groups(movies: DataFrame) -> DataFrame:
     edges = with_group_totals(aliases, FILM_KEY, ["url"], least="min(url)").selectExpr("url AS a", "least AS b")
     roots = component_roots(edges).toDF("url", "root")
     members = materialized(current.join(roots, "url", "left").selectExpr("url", "coalesce(root, url) AS group_url"))
-    return with_group_totals(
-        members, ["group_url"], ["url"], group_size="count(*)"
-    ).select("url", "group_url", "group_size")
+    sized = with_group_totals(members, ["group_url"], ["url"], group_size="count(*)")
+    return sized.select("url", "group_url", "group_size")

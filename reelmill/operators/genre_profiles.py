@@ -67,12 +67,13 @@ def rating_profiles(movies: DataFrame) -> DataFrame:
 def country_totals(movies: DataFrame) -> DataFrame:
     """Current movies by country and genre, with subtotals ('' for all) in which a movie counts once."""
     rated = with_columns(current_movies(movies, "countries", "genres", "rating"), rating=numeric_rating())
-    cells = rated.selectExpr(f"{_items_and_total('countries')} AS country", "genres", "rating").selectExpr(
-        "country", f"{_items_and_total('genres')} AS genre", "rating", "1L AS movies"
-    )
     empty_total = movies.sparkSession.sql("SELECT '' AS country, '' AS genre, double(NULL) AS rating, 0L AS movies")
-    totals = cells.unionByName(empty_total).groupBy("country", "genre").agg(
-        *named(n="sum(movies)", avg_rating="avg(rating)")
+    totals = (
+        rated.selectExpr(f"{_items_and_total('countries')} AS country", "genres", "rating")
+        .selectExpr("country", f"{_items_and_total('genres')} AS genre", "rating", "1L AS movies")
+        .unionByName(empty_total)
+        .groupBy("country", "genre")
+        .agg(*named(n="sum(movies)", avg_rating="avg(rating)"))
     )
     level = "IF(country = '', IF(genre = '', 'all', 'genre'), IF(genre = '', 'country', 'cell')) AS level"
     return totals.selectExpr(level, "*")

@@ -22,6 +22,8 @@ from reelmill.sources.workspace import materialized
 _FEWEST_EDGES_PER_TASK = 50_000
 _STEPS_PER_CHECKPOINT = 5
 _LEVELS_PER_UNION = 32
+# Up to this many times the mean degree, a node has a full vote.
+_ORDINARY_DEGREES = 3
 
 
 @dataclass(frozen=True)
@@ -128,13 +130,14 @@ def distances(graph: Graph, origin: str | None = None) -> DataFrame:
 def communities(graph: Graph, steps: int) -> DataFrame:
     """Every `name` with its `community`, called after its least member, and the `community_size`.
 
-    This is label propagation. A vote weighs less the more neighbours its sender has, so that a hub
-    cannot pull everyone into one community. Weights are integers and ties go by hash, so the result
-    does not depend on how the rows are partitioned.
+    This is label propagation. Votes weigh the same, except that a node with many times the mean degree
+    has its vote thinned out, so that a star cannot pull everyone into one community. Weights are
+    integers and ties go by hash, so the result does not depend on how the rows are partitioned.
     """
     labels = materialized(graph.degrees().selectExpr("*", "node AS label"))
+    (ordinary,) = labels.selectExpr(f"{_ORDINARY_DEGREES} * coalesce(sum(degree + 1) DIV count(*), 1)").first()
     for _ in range(steps):
-        votes = graph.send(labels, label="label", weight="ceil(1e6 / log2(degree + 2))")
+        votes = graph.send(labels, label="label", weight=f"1000 * {ordinary} DIV greatest(degree, {ordinary})")
         # Without hubs, all of a node's votes fit one task, and one shuffle serves both aggregates.
         tallies = (votes if graph.hubs else votes.repartition("node")).groupBy("node", "label")
         tallies = tallies.agg(*named(votes="count(*)", weight="sum(weight)"))

@@ -1,5 +1,7 @@
 """How the catalogue changes from crawl to crawl. One url may hold a large share of all rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from reelmill.functions.expressions import named, with_columns
@@ -17,7 +19,12 @@ def versions(movies: DataFrame) -> DataFrame:
     sightings = movies.where("url IS NOT NULL AND crawl_time IS NOT NULL").selectExpr(
         "url", "crawl_time", "record_id", f"{_TRACKED} AS tracked"
     )
-    urls, order = HotKeys.of(sightings, ["url"]), ["crawl_time", "record_id"]
+    return HotKeys.of(sightings, ["url"]).apply_apart(sightings, _versions)
+
+
+def _versions(sightings: DataFrame, urls: HotKeys) -> DataFrame:
+    """Keep the sightings that differ from the one before; each lasts until the next that is kept."""
+    order = ["crawl_time", "record_id"]
     compared = with_running(
         sightings,
         urls,
@@ -45,7 +52,8 @@ def novelty(movies: DataFrame) -> DataFrame:
         *named(records="count(*)", tracked=f"max_by({_TRACKED}, record_id)")
     )
     urls = HotKeys.of(movies.select("snapshot_id", "url").distinct(), ["url"])
-    compared = with_running(held, urls, ["snapshot_id"], previous=before("max", "struct(snapshot_id, tracked)"))
+    previous = before("max", "struct(snapshot_id, tracked)")
+    compared = urls.apply_apart(held, partial(with_running, order=["snapshot_id"], previous=previous))
     state = """CASE WHEN url IS NULL THEN NULL WHEN previous IS NULL THEN 'new'
         WHEN previous.tracked = tracked THEN 'unchanged' ELSE 'changed' END"""
     return (

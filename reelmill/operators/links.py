@@ -129,4 +129,4 @@ def _seeds_of(runs: DataFrame, feeds: DataFrame) -> DataFrame:
     """Every run owes every seed. The runs are dealt into lots, and each lot gets a copy of the seeds."""
     lots = shuffle_partitions(runs.sparkSession)
     seeds = seed_requests(feeds).selectExpr("url", f"explode(sequence(0, {lots - 1})) AS lot")
-    return runs.selectExpr("run_id", f"pmod(hash(run_id), {lots}) AS lot").join(seeds, "lot")
+    return runs.selectExpr("run_id", f"pmod(hash(run_id), {lots}) AS lot").repartition(lots, "lot").join(seeds, "lot")

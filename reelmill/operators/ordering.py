@@ -110,9 +110,8 @@ def _running_in_slices(
     same_piece = F.expr(" AND ".join(f"{column} <=> _of_{column}" for column in piece))
     local = with_columns(sliced, **{name: _window(running, piece, order) for name, running in aggregates.items()})
     columns = {name: _COMBINED[r.function].format(name, f"_carried_{name}") for name, r in aggregates.items()}
-    return with_columns(
-        local.join(F.broadcast(carries), same_piece, "left"), **columns
-    ).drop("_slice", *carries.columns)
+    with_carries = local.join(F.broadcast(carries), same_piece, "left")
+    return with_columns(with_carries, **columns).drop("_slice", *carries.columns)
 
 
 def _window(running: Running, group: Sequence[str], order: Sequence[str]) -> str:

@@ -44,11 +44,10 @@ def frequent_partners(movies: DataFrame, min_films: int) -> DataFrame:
     Recrawls of a film collapse to one cast before its members are paired, so the work follows the
     size of a cast and not the popularity of a film or a star.
     """
-    billed = movies.where("size(actors) > 1").select(
-        *named(name=film_name(), members=distinct_items("actors"))
-    ).distinct()
+    billed = movies.where("size(actors) > 1").select(*named(name=film_name(), members=distinct_items("actors")))
     return (
-        billed.where("name != ''")
+        billed.distinct()
+        .where("name != ''")
         .selectExpr("*", "posexplode_outer(members) AS (position, actor_a)")
         .selectExpr("name", "actor_a", "explode(slice(members, position + 2, size(members))) AS actor_b")
         .groupBy("actor_a", "actor_b")

@@ -92,12 +92,14 @@ def _shared(members: DataFrame) -> DataFrame:
 
 
 def _within_small_blocks(members: DataFrame, small_block: int) -> DataFrame:
-    blocks = members.where(f"members <= {small_block}").groupBy("block").agg(
-        *named(movies=sorted_list("movie"))
-    )
-    distinct_blocks = blocks.select("movies").distinct()
-    return distinct_blocks.selectExpr("movies", "explode(movies) AS movie").selectExpr(
-        "movie", "explode(movies) AS other"
+    return (
+        members.where(f"members <= {small_block}")
+        .groupBy("block")
+        .agg(*named(movies=sorted_list("movie")))
+        .select("movies")
+        .distinct()
+        .selectExpr("movies", "explode(movies) AS movie")
+        .selectExpr("movie", "explode(movies) AS other")
     )
 
 

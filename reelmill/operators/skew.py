@@ -1,7 +1,7 @@
 """Finding the keys that hold too many rows for one task, and joining on them with a salt."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +72,13 @@ class HotKeys:
         """Join the rows to a table with few rows per key. `how` is `inner` or one of the left joins."""
         return self.scatter(rows, scatter_by).join(self.replicate(lookup), self.join_keys, how).drop("_salt")
 
+    def apply_apart(self, rows: DataFrame, transform: Callable[[DataFrame, "HotKeys"], DataFrame]) -> DataFrame:
+        """Transform the hot keys and the others separately, so that only the hot ones pay for being split."""
+        if not self:
+            return transform(rows, self)
+        ordinary = transform(rows.where(f"{self._salt_count()} = 1"), HotKeys(self.keys, {}))
+        return ordinary.unionByName(transform(rows.where(f"{self._salt_count()} > 1"), self))
+
     def _salt_count(self) -> str:
         """Salt counts are rounded to powers of two, so this takes a few set lookups however many keys are hot."""
         key, hashes = f"xxhash64({', '.join(self.keys)})", defaultdict(list)

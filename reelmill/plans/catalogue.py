@@ -7,7 +7,7 @@ from reelmill.functions.fields import source_or_unknown
 from reelmill.operators import catalogue, history, labels
 from reelmill.operators.cleaning import clean_records
 from reelmill.schema import FIELDS_BESIDE_URL, RECORD_FIELDS, TABLE_SCHEMAS, record_schema
-from reelmill.sources.files import safe_name
+from reelmill.sources.files import PARTITION_NAME, safe_name
 from reelmill.sources.keyed_table import KeyedTable
 from reelmill.sources.paths import require_store
 from reelmill.sources.snapshots import read_catalogue, read_written_snapshots, write_snapshots
@@ -72,7 +72,8 @@ def catalogue_upsert(spark: SparkSession, data_dir: str, output: str | None = No
         start = catalogue.current_movies(read_table(spark, data_dir, "movies"), *FIELDS_BESIDE_URL)
         table.commit(start.selectExpr("url", "'kept' AS action", *FIELDS_BESIDE_URL), 0)
     write_table(fresh.where("reason IS NOT NULL").distinct(), output, "set_aside_records")
-    table.commit(history.upserts(table.read(), fresh.where("reason IS NULL")), table.next_version())
+    admissible = fresh.where("reason IS NULL")
+    table.commit(history.upserts(table.read(keys_of=admissible), admissible), table.next_version())
     return table.read()
 
 
@@ -98,9 +99,10 @@ def publish_catalogue(spark: SparkSession, data_dir: str, store: str | None = No
     movies = read_catalogue(spark, data_dir)
     store = output_folder(spark, store)
     require_store(spark, store)
-    # The folder name is a column of its own, so that a null source and '' stay as they are in the records.
     path = f"{store}/published_movies"
-    with_columns(movies, site=safe_name(source_or_unknown())).write.partitionBy("site").json(path, mode="overwrite")
+    # The folder name is a column of its own, so that a null source and '' stay as they are in the records.
+    filed = with_columns(movies, site=safe_name(source_or_unknown(), PARTITION_NAME))
+    filed.write.partitionBy("site").json(path, mode="overwrite")
     return verify_publication(movies, path)
 
 

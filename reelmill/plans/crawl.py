@@ -79,14 +79,12 @@ def export_closed_runs(
     """Export each finished run as one file `snapshots/run_N/movies_{count}_items_{time}.json`, ready to publish."""
     closed, admitted, hot = _closed_runs(spark, data_dir, default_target)
     saved = admitted.where("accepted")
-    names = saved.groupBy("run_id").agg(*named(records="count(*)")).join(closed, "run_id")
-    names = names.select("run_id", "records", *named(file=_in_run_folder(snapshot_name("records", "closed_at"))))
-    names = materialized(names)
+    counts = saved.groupBy("run_id").agg(*named(records="count(*)")).join(closed, "run_id")
+    path = _in_run_folder(snapshot_name("records", "closed_at"))
+    files = materialized(counts.selectExpr("run_id", f"{path} AS path", "records"))
     folder = f"{output_folder(spark, output)}/snapshots"
-    written = write_snapshots(hot.join(saved, names, ["seq"]), folder, "file", ["seq"])
-    return names.withColumnRenamed("file", "path").join(written, "path").select(
-        "run_id", "path", "records", "size_bytes"
-    )
+    sizes = write_snapshots(hot.join(saved, files, ["seq"]), folder, "path", ["seq"])
+    return files.join(sizes, "path").select(*files.columns, "size_bytes")
 
 
 def crawl_genre_statistics(

@@ -28,7 +28,10 @@ from reelmill.operators.skew import shuffle_partitions
 from reelmill.sources.paths import qualified, require_input, require_store
 from reelmill.sources.workspace import materialized
 
-_PLAIN_NAME = r"(?!\.\.?\z|%)[^/\\\x00-\x1F]+"
+# The names that may stay as they are: of a file or folder, and in one of Spark's partition folders.
+PARTITION_NAME = r"[\w.-]{1,100}"
+FILE_NAME = r"(?!\.\.?\z|%)[^/\\\x00-\x1F]+"
+
 _LONGEST_NAME = 255
 _STAGING_PREFIX = "_staging-"
 _COPY_BYTES = 8 * 1024**2
@@ -45,13 +48,13 @@ class Framing(NamedTuple):
 JSON_ARRAY = Framing(b"[\n", b",\n", b"\n]\n")
 
 
-def safe_name(name: str) -> str:
+def safe_name(name: str, ordinary: str = FILE_NAME) -> str:
     """SQL for a file or folder name made from data.
 
     Ordinary names stay as they are. One that could leave its folder, or that a file system would
     refuse, is escaped and kept apart from all others by a hash.
     """
-    plain = f"{matches_wholly(name, _PLAIN_NAME)} AND octet_length({name}) <= {_LONGEST_NAME}"
+    plain = f"{matches_wholly(name, ordinary)} AND octet_length({name}) <= {_LONGEST_NAME}"
     return f"IF({plain}, {name}, concat('%', left(url_encode({name}), 100), '-', left(sha2({name}, 256), 32)))"
 
 
@@ -112,6 +115,8 @@ def write_documents(rows: DataFrame, root: str, order: Sequence[str], text: str,
             return pa.table({"path": [path], "size_bytes": [size]})
 
         parts = pieces.mapInArrow(write_slice, "path STRING, slice INT, staged STRING, size_bytes BIGINT")
+        # These few rows stand for many bytes; a fixed count keeps Spark from merging them into one task.
+        parts = parts.repartition(shuffle_partitions(rows.sparkSession), "path")
         return materialized(parts.groupBy("path").applyInArrow(finish, "path STRING, size_bytes BIGINT"))
 
 

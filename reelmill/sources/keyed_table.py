@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.operators.grouping import greatest_per_key
+from reelmill.operators.ordering import top_per_group
 from reelmill.sources.paths import matching
+from reelmill.sources.tables import empty_table
 
 _FULL, _CHANGES = "full", "changes"
 
@@ -31,29 +32,33 @@ class KeyedTable:
         """The number after the highest complete version; 0 for a table that does not exist yet."""
         return max((version + 1 for version, _ in self._live_versions(None)), default=0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows, optionally as they were before a version."""
+    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The table's rows, optionally as they were `before` a version, or only for the keys of some rows.
+
+        Where Spark finds those keys small enough to broadcast, the rest of the table is not shuffled.
+        """
         live = self._live_versions(before)
         if not live:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(f"{self.schema}, version BIGINT, holds STRING").option("basePath", self.path)
         rows = reader.parquet(*(self._folder(*entry) for entry in live)).drop("holds")
-        if len(live) > 1:
-            rows = greatest_per_key(rows, self.keys, ["version"])
-        return rows.drop("version")
+        if keys_of is not None:
+            rows = rows.join(keys_of.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        return self._latest(rows) if len(live) > 1 else rows.drop("version")
 
     def commit(self, changes: DataFrame, version: int) -> None:
         """Store `changes`, at most one row per key. Committing the newest version again replaces it."""
         earlier = self._live_versions(version)
         compact = len(earlier) >= self.compact_after
         if compact:
-            both = self.read(version).selectExpr("*", "0 AS version").unionByName(
-                changes.selectExpr("*", "1 AS version")
-            )
-            changes = greatest_per_key(both, self.keys, ["version"]).drop("version")
+            stored = self.read(version).selectExpr("*", "0 AS version")
+            changes = self._latest(stored.unionByName(changes.selectExpr("*", "1 AS version")))
         writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(version, _FULL if compact or not earlier else _CHANGES), mode="overwrite")
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, self.keys, ["version DESC"], 1).drop("version", "place")
+
     def _folder(self, version: int, holds: str) -> str:
         return f"{self.path}/version={version}/holds={holds}"
 

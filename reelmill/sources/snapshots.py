@@ -7,8 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.expressions import quoted, struct_of, with_columns
-from reelmill.operators.ordering import with_position
+from reelmill.functions.expressions import named, quoted, struct_of, with_columns
 from reelmill.operators.snapshots import parse_bodies, snapshot_records
 from reelmill.schema import RECORD_FIELDS, TABLE_SCHEMAS, record_schema
 from reelmill.sources.files import JSON_ARRAY, list_files, read_files, write_documents
@@ -98,12 +97,15 @@ def write_snapshots(records: DataFrame, folder: str, path: str, order: Sequence[
 
 def read_written_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The records of files made by `write_snapshots`, with `file_name` and their position `seq` from 1."""
-    lines = spark.read.text(folder).selectExpr(
-        "_metadata.file_name",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line",
-        "value",
+    text = spark.read.text(folder).where("startswith(value, '{')")
+    line = "monotonically_increasing_id() AS line"
+    lines = materialized(text.selectExpr("_metadata.file_name", "_metadata.file_block_start AS split", line, "value"))
+    # The lines of a split have consecutive ids, so one offset per split turns them into positions.
+    offsets = (
+        lines.groupBy("file_name", "split")
+        .agg(*named(lines="count(*)", last_line="max(line)"))
+        .selectExpr("*", "sum(lines) OVER (PARTITION BY file_name ORDER BY split) - last_line AS offset")
     )
-    numbered = with_position(lines.where("startswith(value, '{')"), ["file_name"], ["split", "line"], "seq")
     record = f"from_json(trim(TRAILING ',' FROM value), {quoted(record_schema())}, map('mode', 'FAILFAST'))"
-    return numbered.selectExpr("file_name", "seq", f"inline(array({record}))")
+    placed = lines.join(offsets, ["file_name", "split"])
+    return placed.selectExpr("file_name", "line + offset AS seq", f"inline(array({record}))")

@@ -41,6 +41,11 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, in a form that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input that has fewer splits than the cluster has cores, ahead of costly row work.
 

@@ -97,6 +97,6 @@ def _newer_than_stored(
     arrived: DataFrame, table: KeyedTable, order: Sequence[str], batch: int, recall: Sequence[str] = ()
 ) -> DataFrame:
     """Per key, the batch's last row in `order` if it beats the table's, whose `recall` columns come as `stored`."""
-    stored = table.read(before=batch).selectExpr(*table.keys, f"{struct_of([*order, *recall])} AS stored")
+    stored = table.read(batch, keys_of=arrived).selectExpr(*table.keys, f"{struct_of([*order, *recall])} AS stored")
     both = greatest_per_key(arrived, table.keys, order).join(stored, list(table.keys), "left")
     return both.where(f"stored IS NULL OR {struct_of(order)} > {struct_of(f'stored.{column}' for column in order)}")

@@ -49,9 +49,8 @@ def stream_crawl_progress(
 
     def report(changed: DataFrame, batch: int) -> None:
         changed = materialized(changed)
-        growth = changed.join(
-            counted.read(before=batch).toDF("run_id", "previous"), "run_id", "left"
-        ).fillna(0, ["previous"])
+        previous = counted.read(batch, keys_of=changed).toDF("run_id", "previous")
+        growth = changed.join(previous, "run_id", "left").fillna(0, ["previous"])
         events = runs.progress_events(growth, read_table(spark, data_dir, "crawl_runs"), default_target)
         write_batch(events, f"{output}/progress", batch)
         counted.commit(changed, batch)

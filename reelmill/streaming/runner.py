@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.session import temporary_settings
 from reelmill.sources.keyed_table import KeyedTable
 from reelmill.sources.paths import matching
+from reelmill.sources.tables import empty_table
 
 # State grows with the keys seen, so it belongs on disk and is checkpointed as changes.
 _STATE_DEFAULTS = {
@@ -52,5 +53,5 @@ def write_batch(rows: DataFrame, table: str, batch: int) -> None:
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All that `write_batch` has written to the table."""
     if not matching(spark, table):
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(table).drop("batch")

@@ -200,9 +200,8 @@ def _snapshot_files(random):
             record[key] = random.choice(
                 [7, -0.5, True, "true", "[]", '["x"]', "|", [1], ["x", ["y"]], {"a": "b"}, [], "@"]
             )
-        text = json.dumps(
-            records, ensure_ascii=random.random() < 0.5, indent=random.choice([None, 2])
-        ).replace('"@"', "8.50")
+        text = json.dumps(records, ensure_ascii=random.random() < 0.5, indent=random.choice([None, 2]))
+        text = text.replace('"@"', "8.50")
         broken = [
             text[:-1],
             text + "]",

@@ -296,9 +296,8 @@ def quarantine_detail_pages(folder):
             "unknown_source": page["source"] not in LINK_RULES,
             "untitled": site_fields(page["source"], page["html"] or "")["title"] == UNTITLED,
         }
-        result += [
-            pick(page, "page_id", "run_id", "source", "url", reason=reason) for reason in faults if faults[reason]
-        ][:1]
+        if reason := next(filter(faults.get, faults), None):
+            result.append(pick(page, "page_id", "run_id", "source", "url", reason=reason))
     return result
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from reelmill.plans import catalogue, search
 from reelmill.schema import RECORD_FIELDS
+from reelmill.session import temporary_settings
 from reelmill.sources.snapshots import read_catalogue
 from tests.support.compare import assert_same_rows
 from tests.support.expected import assert_expected
@@ -37,6 +38,13 @@ def test_exported_snapshots_are_plain_json_arrays(spark, awkward_dir, tmp_path):
     assert all("😀".encode() in content for content in files_below(tmp_path).values())
 
 
+def test_a_file_that_is_read_in_many_splits_keeps_its_order(spark, awkward_dir):
+    with temporary_settings(
+        spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
+    ):
+        assert_expected(catalogue.snapshot_round_trip(spark, awkward_dir), "snapshot_round_trip", awkward_dir)
+
+
 def test_publishing_twice_leaves_one_exact_copy(spark, data_dir, tmp_path):
     catalogue.publish_catalogue(spark, data_dir, str(tmp_path))
     figures = catalogue.publish_catalogue(spark, data_dir, str(tmp_path))

@@ -27,9 +27,8 @@ def test_a_specification_comes_from_a_file(tmp_path, capsys):
     data_dir = write_tables(tmp_path, pages=[dict(page_id=1, html="<b class=price>now 12 coins</b>")])
     specification = tmp_path / "shop.json"
     specification.write_text(json.dumps({"price": {"selector": ".price", "pattern": r"(\d+)"}}))
-    assert cli.main(
-        ["extract_fields_by_spec", data_dir, "--specification", str(specification), "--required", "price"]
-    ) == 0
+    options = ["--specification", str(specification), "--required", "price"]
+    assert cli.main(["extract_fields_by_spec", data_dir, *options]) == 0
     assert "|      1|   12|    true|" in capsys.readouterr().out
 
 

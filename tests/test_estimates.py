@@ -16,9 +16,8 @@ def is_close(estimate, values):
 
 def assert_frequent_actors(spark, data_dir, one_in):
     counts = Counter(actor for movie in table_rows(data_dir, "movies") for actor in items(movie["actors"]))
-    reported, threshold = dict(
-        estimates.approx_frequent_actors(spark, data_dir, one_in).collect()
-    ), counts.total() / one_in
+    reported = dict(estimates.approx_frequent_actors(spark, data_dir, one_in).collect())
+    threshold = counts.total() / one_in
     assert {actor for actor in counts if counts[actor] >= threshold} <= reported.keys()
     assert all(counts[actor] >= threshold / 2 >= abs(counts[actor] - estimate) for actor, estimate in reported.items())
     return reported

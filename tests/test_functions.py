@@ -103,9 +103,8 @@ def test_damaged_json_is_read_exactly_as_a_strict_parser_reads_it(evaluate):
         bodies.add(body)
     names = ["title", "rating", "genres"]
     record = ", ".join(field_value("object", name) for name in names)
-    for body, records in evaluate(
-        f"transform({marked_objects('text', names)}, object -> struct({record}))", bodies
-    ).items():
+    read = evaluate(f"transform({marked_objects('text', names)}, object -> struct({record}))", bodies)
+    for body, records in read.items():
         objects = objects_of(body)
         assert records == (objects and [tuple(typed(found, name) for name in names) for found in objects]), body
 

@@ -61,9 +61,8 @@ def test_estimated_ratings_beat_the_mean(spark, data_dir, tmp_path):
             abs(row.actual - mean) for row in judged
         )
         blank = spark.createDataFrame([dict(record_id=1)], TABLE_SCHEMAS["movies"])
-        assert estimate_ratings(
-            PipelineModel.load(f"{tmp_path}/rating_model"), blank
-        ).first().predicted == pytest.approx(mean, abs=1)
+        saved = PipelineModel.load(f"{tmp_path}/rating_model")
+        assert estimate_ratings(saved, blank).first().predicted == pytest.approx(mean, abs=1)
 
 
 @pytest.mark.parametrize(

@@ -48,9 +48,8 @@ def test_the_listing_shows_empty_files_too(spark, folder):
 
 
 def test_files_directly_in_the_folder_go_by_its_name(spark, folder):
-    assert {
-        row.folder for row in store.list_snapshot_store(spark, f"{folder}/east/", from_folder=True).collect()
-    } == {"east"}
+    listing = store.list_snapshot_store(spark, f"{folder}/east/", from_folder=True)
+    assert {row.folder for row in listing.collect()} == {"east"}
 
 
 def test_publishing_replaces_the_earlier_copy_and_never_falls_back(spark, folder, tmp_path):
