@@ -17,7 +17,7 @@ def array_of(values: Iterable[str]) -> str:
 
 
 def identifier(name: str) -> str:
-    """A reference to the column `name`, whatever characters it holds."""
+    """The column `name` in SQL, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -1,4 +1,4 @@
-"""Typed readings of a record's free-text fields. Whatever does not fit is null, never an error."""
+"""Typed readings of a record's free-text fields. Whatever does not fit is null."""
 
 from reelmill.functions.expressions import quoted
 from reelmill.functions.text import first_capture, matches_wholly
@@ -25,9 +25,10 @@ def numeric_rating(rating: str = "rating") -> str:
     return f"IF({matches_wholly(rating, _RATING)}, try_cast({rating} AS DOUBLE), NULL)"
 
 
-def rating_score(rating: str = "rating") -> str:
-    """The value that records are ranked by: the numeric rating, or 0 without one."""
-    return f"coalesce({numeric_rating(rating)}, 0D)"
+def rating_score(rating: str = "rating", strict: bool = False) -> str:
+    """The value that records are ranked by: the numeric rating. Without one it is 0 or, if `strict`, an error."""
+    otherwise = f"raise_error(concat('Not a numeric rating: ', coalesce({rating}, 'null')))" if strict else "0D"
+    return f"coalesce({numeric_rating(rating)}, {otherwise})"
 
 
 def release_year(year: str = "year", release_date: str = "release_date") -> str:

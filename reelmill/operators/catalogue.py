@@ -78,10 +78,11 @@ def first_records(movies: DataFrame, count: int) -> DataFrame:
     return first.select("snapshot_id", "place", "title", "rating").fillna(NOT_AVAILABLE)
 
 
-def listing_genre(movies: DataFrame, genre: str) -> DataFrame:
+def listing_genre(movies: DataFrame, genre: str, strict: bool = False) -> DataFrame:
     """The records that list exactly this genre, with their `score`."""
     matching = movies.where(f"array_contains(genres, {quoted(genre)})")
-    return matching.selectExpr("record_id", "title", "rating", "year", "genres", f"{fields.rating_score()} AS score")
+    score = f"{fields.rating_score(strict=strict)} AS score"
+    return matching.selectExpr("record_id", "title", "rating", "year", "genres", score)
 
 
 def best_of_genre(movies: DataFrame, genre: str, count: int) -> DataFrame:

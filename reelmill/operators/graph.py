@@ -28,20 +28,17 @@ _ORDINARY_DEGREES = 3
 
 @dataclass(frozen=True)
 class Graph:
-    """`nodes` numbers each `name` as a `node`, in code-point order.
+    """`nodes` numbers each `name` as a `node`, in code-point order, and `degrees` counts its neighbours.
 
     `edges` holds (`node`, `neighbour`) in both directions, and one loop per node. Thanks to the
     loops, every node hears from itself, so its state needs no join to be carried to the next step.
     """
 
     nodes: DataFrame
+    degrees: DataFrame
     edges: DataFrame
     hubs: HotKeys
 
-    def degrees(self) -> DataFrame:
-        """Each `node` with its `degree`, the number of other nodes that it is linked to."""
-        return self.edges.groupBy("node").agg(*named(degree="count(*) - 1"))
-
     def send(self, states: DataFrame, **message: str) -> DataFrame:
         """One row per state and edge, in which `node` is the receiver. The message is made from both."""
         senders = self.edges.join(self.hubs.replicate(states).hint("shuffle_hash"), self.hubs.join_keys)
@@ -56,38 +53,48 @@ def membership_graph(groups: DataFrame) -> Iterator[Graph]:
     every stage: all steps move the same amount of data, and the hubs are known.
     """
     spark = groups.sparkSession
-    groups = materialized(groups.selectExpr("members", "monotonically_increasing_id() AS group"))
-    members = groups.selectExpr("group", "explode(members) AS name")
-    nodes = with_rank(members.select("name").distinct(), ["name"], "node")
-    numbered = join_lookup(members, nodes, ["name"], ["group"]).groupBy("group").agg(
-        *named(members="collect_list(node)")
-    )
-    links = numbered.selectExpr("members", "explode(members) AS node").selectExpr(
-        "node", "explode(members) AS neighbour"
-    )
-    links = materialized(links.distinct())
-    hubs = HotKeys.of(links, ["node"])
-    partitions = min(shuffle_partitions(spark), links.count() // _FEWEST_EDGES_PER_TASK + 2)
-    with temporary_settings(
-        spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
-    ):
+    nodes, links = _numbered_links(groups)
+    degrees = materialized(links.groupBy("node").agg(*named(degree="count(*) - 1")))
+    hubs = HotKeys.among(degrees, ["node"], "degree")
+    (tasks,) = degrees.selectExpr(f"coalesce(sum(degree), 0) DIV {_FEWEST_EDGES_PER_TASK} + 2").first()
+    fixed_plans = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(min(tasks, shuffle_partitions(spark))),
+    }
+    with temporary_settings(spark, fixed_plans):
         edges = hubs.scatter(links, ["neighbour"]).repartition(*hubs.join_keys).sortWithinPartitions("node").persist()
         try:
-            yield Graph(nodes, edges, hubs)
+            yield Graph(nodes, degrees, edges, hubs)
         finally:
             edges.unpersist()
 
 
+def _numbered_links(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes, and the distinct links between them. Names become numbers before they are paired."""
+    groups = materialized(groups.selectExpr("members", "monotonically_increasing_id() AS group"))
+    members = groups.selectExpr("group", "explode(members) AS name")
+    counted = with_rank(members.groupBy("name").count(), ["name"], "node")
+    nodes = counted.drop("count")
+    links = (
+        HotKeys.among(counted, ["name"], "count")
+        .join(members, nodes, ["group"])
+        .groupBy("group")
+        .agg(*named(members="collect_list(node)"))
+        .selectExpr("members", "explode(members) AS node")
+        .selectExpr("node", "explode(members) AS neighbour")
+    )
+    return nodes, materialized(links.distinct())
+
+
 def page_rank(graph: Graph, steps: int, damping: float) -> DataFrame:
     """Every `name` with its `degree` and its `score` after exactly `steps` steps from a uniform start.
 
     Nodes without neighbours pass their score to everyone. They all have the same score, so their
     share is a single number that needs no pass over the data.
     """
-    degrees = materialized(graph.degrees())
-    nodes, isolated = degrees.selectExpr("greatest(count(*), 1)", "count_if(degree = 0)").first()
+    nodes, isolated = graph.degrees.selectExpr("greatest(count(*), 1)", "count_if(degree = 0)").first()
     floor = 1 / nodes
-    scores = degrees.selectExpr("*", "0D AS received")
+    scores = graph.degrees.selectExpr("*", "0D AS received")
     for step in range(1, steps + 1):
         shares = graph.send(scores, share=f"IF(node = neighbour, 0, ({floor!r}D + {damping!r}D * received) / degree)")
         scores = shares.groupBy("node").agg(*named(degree="count(*) - 1", received="sum(share)"))
@@ -105,7 +112,7 @@ def distances(graph: Graph, origin: str | None = None) -> DataFrame:
     The origin defaults to the node with the most neighbours. Both values are null where no path leads.
     """
     if origin is None:
-        start = graph.degrees().orderBy(["degree", "node"], ascending=[False, True]).limit(1)
+        start = graph.degrees.orderBy(["degree", "node"], ascending=[False, True]).limit(1)
     else:
         start = graph.nodes.where(f"name = {quoted(origin)}")
     frontier = behind = materialized(start.selectExpr("node", "node AS parent"))
@@ -134,7 +141,7 @@ def communities(graph: Graph, steps: int) -> DataFrame:
     has its vote thinned out, so that a star cannot pull everyone into one community. Weights are
     integers and ties go by hash, so the result does not depend on how the rows are partitioned.
     """
-    labels = materialized(graph.degrees().selectExpr("*", "node AS label"))
+    labels = graph.degrees.selectExpr("*", "node AS label")
     (ordinary,) = labels.selectExpr(f"{_ORDINARY_DEGREES} * coalesce(sum(degree + 1) DIV count(*), 1)").first()
     for _ in range(steps):
         votes = graph.send(labels, label="label", weight=f"1000 * {ordinary} DIV greatest(degree, {ordinary})")

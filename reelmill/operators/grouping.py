@@ -1,7 +1,9 @@
 """Per-group choices that are made on the map side first, so that a huge group costs no more than others."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     if not rows.isStreaming:
         return rows.distinct()
+    rows = _thinned_out(rows, list(keys))
     horizon = rows.sparkSession.conf.get(FORGET_AFTER_SETTING, None)
     if horizon is None:
         return rows.dropDuplicates(list(keys))
@@ -27,6 +30,18 @@ def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stamped.dropDuplicatesWithinWatermark(list(keys)).drop("_arrived")
 
 
+def _thinned_out(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the copies within each Arrow batch. A stream's own deduplication sends them all to one task."""
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in `order`; null is lowest."""
     return _one_per_key(rows, keys, order, "max_by")

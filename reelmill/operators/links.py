@@ -9,7 +9,7 @@ from reelmill.functions.urls import resolved_url
 from reelmill.operators.fetches import usable_pages
 from reelmill.operators.grouping import explode_range, least_per_key
 from reelmill.operators.ordering import after, with_running
-from reelmill.operators.skew import shuffle_partitions
+from reelmill.operators.skew import join_lookup, shuffle_partitions
 from reelmill.sites import SITES, Sites
 from reelmill.sources.workspace import materialized
 
@@ -89,22 +89,20 @@ def feed_yields(feeds: DataFrame, pages: DataFrame) -> DataFrame:
     return joined.selectExpr("feed", "greatest(1L + last_page - first_page, 0) AS seeds", *counts)
 
 
-def pending_requests(runs: DataFrame, feeds: DataFrame, list_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
+def pending_requests(
+    runs: DataFrame, feeds: DataFrame, list_pages: DataFrame, detail_pages: DataFrame, sites: Sites = SITES
+) -> DataFrame:
     """The seeds (`kind` list) and links (`kind` detail) for which the given runs have no usable page."""
     runs = runs.select("run_id")
-    list_pages = usable_pages(list_pages)
-
-    def of_runs(requests: DataFrame) -> DataFrame:
-        return requests.join(runs, "run_id", "left_semi")
-
+    list_pages = join_lookup(usable_pages(list_pages), runs, ["run_id"], ["page_id"], "left_semi")
     def requests(rows: DataFrame, kind: str, url: str, answered: bool) -> DataFrame:
         return rows.selectExpr("run_id", f"'{kind}' AS kind", f"{url} AS url", f"{answered} AS answered")
 
     ledger = (
         requests(_seeds_of(runs, feeds), "list", "url", answered=False)
-        .unionByName(requests(of_runs(list_pages), "list", "url", answered=True))
-        .unionByName(requests(linked_urls(with_links(of_runs(list_pages))), "detail", "url", answered=False))
-        .unionByName(requests(of_runs(usable_pages(detail_pages)), "detail", "request_url", answered=True))
+        .unionByName(requests(list_pages, "list", "url", answered=True))
+        .unionByName(requests(linked_urls(with_links(list_pages, sites)), "detail", "url", answered=False))
+        .unionByName(requests(usable_pages(detail_pages), "detail", "request_url", answered=True))
     )
     settled = ledger.groupBy("run_id", "kind", "url").agg(*named(answered="any(answered)"))
     return settled.where("NOT answered").drop("answered")

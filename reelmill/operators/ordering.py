@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.expressions import named, with_columns
+from reelmill.functions.expressions import named, struct_of, with_columns
 from reelmill.operators.skew import PIECES_PER_TASK, HotKeys, shuffle_partitions
 from reelmill.sources.workspace import materialized
 
@@ -46,16 +46,25 @@ def after(function: str, value: str) -> Running:
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """The first `count` rows of every group, with their `place` from 1.
 
-    Spark plans the filter on the row number as a limit that each map task applies before the shuffle.
+    For counts up to 1000, Spark plans this as a limit that each map task applies before the shuffle.
     """
     place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}) AS place"
     return rows.selectExpr("*", place).where(f"place <= {count:d}")
 
 
 def top_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """The first `count` rows, with their `place` from 1."""
-    first = rows.orderBy(*_sort_columns(order)).limit(count)
-    return first.selectExpr("*", f"row_number() OVER (ORDER BY {', '.join(order)}) AS place")
+    """The first `count` rows, with their `place` from 1. Each task passes on only that many."""
+    # Row `a` precedes row `b` if this is less than its mirror image; descending terms swap sides.
+    ahead = struct_of(f"{'b' if down else 'a'}.{column}" for column, down in _directions(order))
+    behind = struct_of(f"{'a' if down else 'b'}.{column}" for column, down in _directions(order))
+    in_order = f"array_sort(listed, (a, b) -> int({ahead} > {behind}) - int({ahead} < {behind}))"
+    return (
+        rows.orderBy(*_sort_columns(order))
+        .limit(count)
+        .selectExpr("collect_list(struct(*)) AS listed")
+        .selectExpr(f"posexplode({in_order}) AS (position, row)")
+        .selectExpr("row.*", "position + 1 AS place")
+    )
 
 
 def with_running(

@@ -26,20 +26,24 @@ from reelmill.operators.ordering import top_per_group
 from reelmill.operators.skew import join_lookup, with_group_totals
 from reelmill.sources.workspace import materialized, written
 
+# A block of up to this many members is small. Splitting also ends once this few pairs are left in all.
 SMALL_BLOCK = 32
+LAST_PAIRS = 500_000
 
 # People sort before genres, so the two least traits that candidates share are people.
 _PERSON, _GENRE = "1", "2"
 _TWIN_KEY = ("source", "people", "genres")
 
 
-def nearest_movies(movies: DataFrame, count: int, small_block: int = SMALL_BLOCK) -> DataFrame:
+def nearest_movies(
+    movies: DataFrame, count: int, small_block: int = SMALL_BLOCK, last_pairs: int = LAST_PAIRS
+) -> DataFrame:
     """Per `url` of the current movies, its `count` best `similar_url` with their `place` and `similarity`."""
     profiles = materialized(_profiles(movies))
     # One more than there are places, because a movie is not its own neighbour.
     contenders = count + 1
     searched = materialized(top_per_group(profiles, _TWIN_KEY, ["url"], contenders))
-    scored = _scored(_candidates(searched, contenders, small_block), searched)
+    scored = _scored(_candidates(searched, contenders, small_block, last_pairs), searched)
     best = top_per_group(scored, ["url"], ["similarity DESC", "similar_url"], count)
     return _further_twins(profiles, searched, count).unionByName(best)
 
@@ -54,20 +58,25 @@ def _further_twins(profiles: DataFrame, searched: DataFrame, count: int) -> Data
     )
 
 
-def _candidates(profiles: DataFrame, leaders: int, small_block: int) -> DataFrame:
+def _candidates(profiles: DataFrame, leaders: int, small_block: int, last_pairs: int) -> DataFrame:
     """Pairs (`movie`, `other`) among which are all the best ones."""
-    members = materialized(_shared(_people_pairs(profiles)))
-    found = [_within_small_blocks(members, small_block)]
-    while not (crowded := members.where(f"members > {small_block}")).isEmpty():
-        if len(found) == 1:
+    members, found = materialized(_shared(_people_pairs(profiles))), []
+    while _pair_count(crowded := members.where(f"members > {small_block}")) > last_pairs:
+        if not found:
             crowded = materialized(_spelled_out(crowded, profiles))
         summaries = _block_summaries(crowded, leaders, small_block)
         led = materialized(join_lookup(crowded, summaries, ["block"], ["movie"]))
+        found.append(led.selectExpr("movie", "explode(leaders) AS other"))
+        found.append(_within_blocks(members.where(f"members <= {small_block}")))
         members = written(_shared(_split_by_one_trait(led)))
-        found += [led.selectExpr("movie", "explode(leaders) AS other"), _within_small_blocks(members, small_block)]
+    found.append(_within_blocks(members))
     return materialized(reduce(DataFrame.unionByName, found).where("movie != other").distinct())
 
 
+def _pair_count(members: DataFrame) -> float:
+    return members.selectExpr("coalesce(sum(double(members)), 0)").first()[0]
+
+
 def _profiles(movies: DataFrame) -> DataFrame:
     people = distinct_items(f"concat({listed_items('actors')}, {listed_items('directors')})")
     current = current_movies(movies, "source", "actors", "directors", "genres")
@@ -91,10 +100,10 @@ def _shared(members: DataFrame) -> DataFrame:
     return with_group_totals(members, ["block"], ["movie"], members="count(*)").where("members > 1")
 
 
-def _within_small_blocks(members: DataFrame, small_block: int) -> DataFrame:
+def _within_blocks(members: DataFrame) -> DataFrame:
+    """The pairs within blocks whose size the caller has bounded. Blocks with the same members count once."""
     return (
-        members.where(f"members <= {small_block}")
-        .groupBy("block")
+        members.groupBy("block")
         .agg(*named(movies=sorted_list("movie")))
         .select("movies")
         .distinct()

@@ -32,19 +32,23 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Look for hot keys in a sample of the rows.
+        """Look for hot keys in a sample of the rows."""
+        fraction = min(1.0, _SAMPLED_ROWS / _hot_key_rows(rows.sparkSession))
+        sampled = rows.select(*keys).sample(fraction=fraction, seed=0)
+        return cls.among(sampled.groupBy(*keys).count(), keys, f"count / {fraction!r}D")
+
+    @classmethod
+    def among(cls, totals: DataFrame, keys: Sequence[str], rows: str) -> "HotKeys":
+        """The hot keys of a table with one row per key, in which the expression `rows` is the key's size.
 
         At most one key per shuffle partition is fetched: any further key holds less than the share
         of an average task.
         """
-        spark = rows.sparkSession
-        hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        fraction, partitions = min(1.0, _SAMPLED_ROWS / hot_rows), shuffle_partitions(spark)
-        sampled = rows.selectExpr(f"xxhash64({', '.join(keys)}) AS key").sample(fraction=fraction, seed=0)
-        hot = sampled.groupBy("key").count().where(f"count > {hot_rows * fraction}")
+        hot_rows, partitions = _hot_key_rows(totals.sparkSession), shuffle_partitions(totals.sparkSession)
+        sizes = totals.selectExpr(_hashed(keys), f"{rows} AS size").where(f"size > {hot_rows}")
         salts = {
-            key: PIECES_PER_TASK * min(partitions, 2 ** int(count / fraction / hot_rows).bit_length())
-            for key, count in hot.orderBy(F.desc("count")).take(partitions)
+            key: PIECES_PER_TASK * min(partitions, 2 ** int(size / hot_rows).bit_length())
+            for key, size in sizes.orderBy(F.desc("size")).take(partitions)
         }
         return cls(keys, salts)
 
@@ -81,7 +85,7 @@ class HotKeys:
 
     def _salt_count(self) -> str:
         """Salt counts are rounded to powers of two, so this takes a few set lookups however many keys are hot."""
-        key, hashes = f"xxhash64({', '.join(self.keys)})", defaultdict(list)
+        key, hashes = _hashed(self.keys), defaultdict(list)
         for value, count in self.salts.items():
             hashes[count].append(f"{value}L")
         branches = " ".join(f"WHEN {key} IN ({', '.join(values)}) THEN {count}" for count, values in hashes.items())
@@ -107,3 +111,11 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], scatter_by: Sequence
     return with_columns(
         rows, **{name: f"{total} OVER (PARTITION BY {', '.join(keys)})" for name, total in aggregates.items()}
     )
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def _hashed(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"

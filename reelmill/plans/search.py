@@ -16,9 +16,15 @@ _INDEX_SCHEMA = "genre STRING, place BIGINT, record_id BIGINT, title STRING, sco
 _SHELVES = 32
 
 
-def find_movies_by_genre(spark: SparkSession, data_dir: str, genre: str = SCIENCE_FICTION) -> DataFrame:
-    """List all records of one genre with their place by rating."""
-    ranked = with_rank(catalogue.listing_genre(read_catalogue(spark, data_dir), genre), catalogue.BY_SCORE, "place")
+def find_movies_by_genre(
+    spark: SparkSession, data_dir: str, genre: str = SCIENCE_FICTION, strict: bool = False
+) -> DataFrame:
+    """List all records of one genre with their place by rating.
+
+    With `strict`, a record of the genre without a numeric rating fails the job.
+    """
+    matching = catalogue.listing_genre(read_catalogue(spark, data_dir), genre, strict)
+    ranked = with_rank(matching, catalogue.BY_SCORE, "place")
     return ranked.select("record_id", "place", "title", "rating", "year", "genres", "score")
 
 

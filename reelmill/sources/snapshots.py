@@ -17,6 +17,7 @@ from reelmill.sources.workspace import materialized
 
 # Up to this many chosen ids (8 bytes each) are broadcast, so that no body has to be shuffled.
 _BROADCAST_IDS = 2_000_000
+_STRETCH_LINES = 8192
 _ENTRY_COLUMNS = ("file_id", "folder", "file_name", "modified_at")
 
 
@@ -100,12 +101,13 @@ def read_written_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     text = spark.read.text(folder).where("startswith(value, '{')")
     line = "monotonically_increasing_id() AS line"
     lines = materialized(text.selectExpr("_metadata.file_name", "_metadata.file_block_start AS split", line, "value"))
-    # The lines of a split have consecutive ids, so one offset per split turns them into positions.
+    # The lines of a split have consecutive ids, so one offset per stretch of them gives their positions.
+    lines, stretch = with_columns(lines, stretch=f"line DIV {_STRETCH_LINES}"), ["file_name", "split", "stretch"]
     offsets = (
-        lines.groupBy("file_name", "split")
+        lines.groupBy(*stretch)
         .agg(*named(lines="count(*)", last_line="max(line)"))
-        .selectExpr("*", "sum(lines) OVER (PARTITION BY file_name ORDER BY split) - last_line AS offset")
+        .selectExpr("*", "sum(lines) OVER (PARTITION BY file_name ORDER BY split, stretch) - last_line AS offset")
     )
     record = f"from_json(trim(TRAILING ',' FROM value), {quoted(record_schema())}, map('mode', 'FAILFAST'))"
-    placed = lines.join(offsets, ["file_name", "split"])
+    placed = lines.join(offsets, stretch)
     return placed.selectExpr("file_name", "line + offset AS seq", f"inline(array({record}))")

@@ -3,10 +3,12 @@
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 
 from reelmill.operators import catalogue, labels
 from reelmill.plans.genres import genre_matrix_wide
 from reelmill.plans.report import genre_analysis_report
+from reelmill.plans.search import find_movies_by_genre
 from reelmill.sources.snapshots import read_catalogue
 
 RECORDS = [
@@ -57,6 +59,19 @@ def test_ratings_skip_what_is_empty_or_absent(movies):
     assert catalogue.rating_summary(movies).collect() == [(6, 4, 0, 8.25, 9.0, 7.0)]
 
 
+def test_a_missing_rating_ranks_last_unless_the_search_is_strict(spark, snapshot):
+    assert dict(find_movies_by_genre(spark, snapshot).select("place", "title").collect()) == {1: "T6", 2: "T3"}
+    assert find_movies_by_genre(spark, snapshot, "喜剧", strict=True).count() == 2
+    with pytest.raises(PySparkException, match="Not a numeric rating"):
+        find_movies_by_genre(spark, snapshot, strict=True)
+
+
+def test_json_lines_are_a_catalogue_too(spark, movies, tmp_path):
+    path = str(tmp_path / "movies.jsonl")
+    movies.write.json(path)
+    assert sorted(read_catalogue(spark, path).collect()) == sorted(movies.collect())
+
+
 def test_the_report_is_one_readable_document(spark, snapshot, tmp_path):
     path = tmp_path / "new" / "report.json"
     rows = genre_analysis_report(spark, snapshot, genre="喜剧", report_path=str(path))

@@ -74,8 +74,8 @@ def test_a_star_in_every_cast_does_not_merge_the_circles(spark, tmp_path, reques
     assert sorted(people.actor_communities(spark, data_dir).collect()) == rows
 
 
-@pytest.mark.parametrize("small_block", [8, 32])
-def test_similar_movies_are_exact_in_crowded_blocks(spark, tmp_path, small_block):
+@pytest.mark.parametrize(("small_block", "last_pairs"), [(8, 0), (32, 0), (8, 5000)])
+def test_similar_movies_are_exact_in_crowded_blocks(spark, tmp_path, small_block, last_pairs):
     random, ensemble = Random(0), [f"e{i}" for i in range(10)]
 
     def some(prefix, choices, most):
@@ -87,7 +87,13 @@ def test_similar_movies_are_exact_in_crowded_blocks(spark, tmp_path, small_block
         dict(actors=["s1", "s2", *some("a", 12, 3), *some("z", 3, 1)], genres=some("g", 5, 3)) for _ in range(200)
     ]
     data_dir = catalogue_of(tmp_path, [*copies, *variations, *star_pair, dict(actors=ensemble, source="site_b")])
-    assert_expected(nearest_movies(read_catalogue(spark, data_dir), 5, small_block), "similar_movies", data_dir)
+    nearest = nearest_movies(read_catalogue(spark, data_dir), 5, small_block, last_pairs)
+    assert_expected(nearest, "similar_movies", data_dir)
+
+
+def test_crowded_blocks_are_exact_on_awkward_rows_with_hot_keys(spark, awkward_dir, hot_keys):
+    nearest = nearest_movies(read_catalogue(spark, awkward_dir), 5, small_block=4, last_pairs=0)
+    assert_expected(nearest, "similar_movies", awkward_dir)
 
 
 def test_frequent_sets_take_their_three_parameters(spark, awkward_dir):
@@ -103,4 +109,5 @@ def test_similar_movies_get_through_many_levels_of_nested_casts(spark, tmp_path)
         for n in range(3)
     ]
     data_dir = catalogue_of(tmp_path, nested)
-    assert_expected(nearest_movies(read_catalogue(spark, data_dir), 5, small_block=2), "similar_movies", data_dir)
+    nearest = nearest_movies(read_catalogue(spark, data_dir), 5, small_block=2, last_pairs=0)
+    assert_expected(nearest, "similar_movies", data_dir)
