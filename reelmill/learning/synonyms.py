@@ -1,8 +1,8 @@
 """Finding the genre labels that mean the same, without a dictionary.
 
 Labels that differ only in case, width, padding or symbols share a spelling key. Beyond that, a
-label is a synonym of a commoner one if it stands in for it: of two versions of one film,
-one has this label and the other has that one, and the two are hardly ever listed together.
+label is a synonym of a commoner one if it stands in for it: of two versions of one film, one has this
+label and the other has that one, and the two are hardly ever listed together.
 """
 
 from pyspark.sql import DataFrame

@@ -5,23 +5,20 @@ The edges never move; a hub's edges are spread over many tasks; messages are com
 side; and states are checkpointed, so a lost executor costs a few steps at most.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 
 from reelmill.functions.expressions import named, quoted
 from reelmill.operators.ordering import with_rank
-from reelmill.operators.skew import HotKeys, join_lookup, shuffle_partitions, with_group_totals
-from reelmill.session import temporary_settings
+from reelmill.operators.skew import HotKeys, join_lookup, with_group_totals
+from reelmill.session import PARTITIONS_SETTING, shuffle_partitions, temporary_settings
 from reelmill.sources.workspace import materialized
 
 _FEWEST_EDGES_PER_TASK = 50_000
 _STEPS_PER_CHECKPOINT = 5
-_LEVELS_PER_UNION = 32
 # Up to this many times the mean degree, a node has a full vote.
 _ORDINARY_DEGREES = 3
 
@@ -59,7 +56,7 @@ def membership_graph(groups: DataFrame) -> Iterator[Graph]:
     (tasks,) = degrees.selectExpr(f"coalesce(sum(degree), 0) DIV {_FEWEST_EDGES_PER_TASK} + 2").first()
     fixed_plans = {
         "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(min(tasks, shuffle_partitions(spark))),
+        PARTITIONS_SETTING: str(min(tasks, shuffle_partitions(spark))),
     }
     with temporary_settings(spark, fixed_plans):
         edges = hubs.scatter(links, ["neighbour"]).repartition(*hubs.join_keys).sortWithinPartitions("node").persist()
@@ -89,21 +86,23 @@ def _numbered_links(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
 def page_rank(graph: Graph, steps: int, damping: float) -> DataFrame:
     """Every `name` with its `degree` and its `score` after exactly `steps` steps from a uniform start.
 
-    Nodes without neighbours pass their score to everyone. They all have the same score, so their
-    share is a single number that needs no pass over the data.
+    Nodes without neighbours pass their score to everyone. They all have the same score, the `floor`
+    that every node gets, so their share is a single number that needs no pass over the data.
     """
     nodes, isolated = graph.degrees.selectExpr("greatest(count(*), 1)", "count_if(degree = 0)").first()
     floor = 1 / nodes
-    scores = graph.degrees.selectExpr("*", "0D AS received")
-    for step in range(1, steps + 1):
-        shares = graph.send(scores, share=f"IF(node = neighbour, 0, ({floor!r}D + {damping!r}D * received) / degree)")
-        scores = shares.groupBy("node").agg(*named(degree="count(*) - 1", received="sum(share)"))
+
+    def score() -> str:
+        return f"({floor!r}D + {damping!r}D * received)"
+
+    def pass_on(scores: DataFrame) -> DataFrame:
+        nonlocal floor
+        shares = graph.send(scores, share=f"IF(node = neighbour, 0, {score()} / degree)")
         floor = (1 - damping + damping * isolated * floor) / nodes
-        if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
-            scores = materialized(scores)
-    return graph.nodes.join(scores, "node").selectExpr(
-        "name", "degree", f"{floor!r}D + {damping!r}D * received AS score"
-    )
+        return shares.groupBy("node").agg(*named(degree="count(*) - 1", received="sum(share)"))
+
+    scores = _repeated(pass_on, graph.degrees.selectExpr("*", "0D AS received"), steps)
+    return graph.nodes.join(scores, "node").selectExpr("name", "degree", f"{score()} AS score")
 
 
 def distances(graph: Graph, origin: str | None = None) -> DataFrame:
@@ -115,22 +114,30 @@ def distances(graph: Graph, origin: str | None = None) -> DataFrame:
         start = graph.degrees.orderBy(["degree", "node"], ascending=[False, True]).limit(1)
     else:
         start = graph.nodes.where(f"name = {quoted(origin)}")
-    frontier = behind = materialized(start.selectExpr("node", "node AS parent"))
-    if origin is not None and frontier.isEmpty():
+    reached = materialized(start.selectExpr("node", "0 AS distance", "node AS parent", "true AS fresh"))
+    if origin is not None and reached.isEmpty():
         raise ValueError(f"The origin is not in the graph: {origin}")
-    levels = []
-    for distance in count():
-        levels.append(frontier.selectExpr("*", f"{distance} AS distance"))
-        if frontier.isEmpty():
-            break
-        if len(levels) == _LEVELS_PER_UNION:
-            levels = [materialized(_union(levels).repartition("node"))]
-        # A neighbour of the frontier is new unless it lies in the frontier or one step behind it.
-        offers = graph.send(frontier.select("node"), parent="node", known="node = neighbour")
-        offers = offers.unionByName(behind.selectExpr("*", "true AS known"))
-        reached = offers.groupBy("node").agg(*named(parent="min(parent)", known="any(known)"))
-        behind, frontier = frontier, materialized(reached.where("NOT known").drop("known"))
-    paths = join_lookup(_union(levels), graph.nodes.selectExpr("node AS parent", "name AS via"), ["parent"], ["node"])
+
+    def widen(reached: DataFrame) -> DataFrame:
+        """Freshly reached nodes make offers to their neighbours; a node that was reached before keeps its own."""
+        offers = graph.send(
+            reached,
+            own="node = neighbour",
+            fresh="fresh",
+            distance="distance",
+            parent="IF(node = neighbour, parent, node)",
+        )
+        return offers.where("own OR fresh").groupBy("node").agg(
+            *named(
+                distance="min(IF(own, distance, distance + 1))",
+                parent="coalesce(min(IF(own, parent, NULL)), min(parent))",
+                fresh="NOT any(own)",
+            )
+        )
+
+    while not reached.where("fresh").isEmpty():
+        reached = _repeated(widen, reached, _STEPS_PER_CHECKPOINT)
+    paths = join_lookup(reached, graph.nodes.selectExpr("node AS parent", "name AS via"), ["parent"], ["node"])
     return graph.nodes.join(paths, "node", "left").selectExpr("name", "distance", "IF(distance > 0, via, NULL) AS via")
 
 
@@ -141,19 +148,25 @@ def communities(graph: Graph, steps: int) -> DataFrame:
     has its vote thinned out, so that a star cannot pull everyone into one community. Weights are
     integers and ties go by hash, so the result does not depend on how the rows are partitioned.
     """
-    labels = graph.degrees.selectExpr("*", "node AS label")
-    (ordinary,) = labels.selectExpr(f"{_ORDINARY_DEGREES} * coalesce(sum(degree + 1) DIV count(*), 1)").first()
-    for _ in range(steps):
-        votes = graph.send(labels, label="label", weight=f"1000 * {ordinary} DIV greatest(degree, {ordinary})")
+    (ordinary,) = graph.degrees.selectExpr(f"{_ORDINARY_DEGREES} * coalesce(sum(degree + 1) DIV count(*), 1)").first()
+
+    def vote(labels: DataFrame) -> DataFrame:
+        votes = graph.send(labels, label="label", weight=f"1000L * {ordinary} DIV greatest(degree, {ordinary})")
         # Without hubs, all of a node's votes fit one task, and one shuffle serves both aggregates.
         tallies = (votes if graph.hubs else votes.repartition("node")).groupBy("node", "label")
         tallies = tallies.agg(*named(votes="count(*)", weight="sum(weight)"))
         winner = "max(struct(weight, xxhash64(label), label)).label"
-        labels = materialized(tallies.groupBy("node").agg(*named(degree="sum(votes) - 1", label=winner)))
+        return tallies.groupBy("node").agg(*named(degree="sum(votes) - 1", label=winner))
+
+    labels = _repeated(vote, graph.degrees.selectExpr("*", "node AS label"), steps)
     members = materialized(graph.nodes.join(labels.hint("shuffle_hash"), "node"))
     grouped = with_group_totals(members, ["label"], ["node"], community="min(name)", community_size="count(*)")
     return grouped.select("name", "community", "community_size")
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def _repeated(step: Callable[[DataFrame], DataFrame], states: DataFrame, times: int) -> DataFrame:
+    for done in range(1, times + 1):
+        states = step(states)
+        if done % _STEPS_PER_CHECKPOINT == 0 or done == times:
+            states = materialized(states)
+    return states

@@ -9,7 +9,8 @@ from reelmill.functions.urls import resolved_url
 from reelmill.operators.fetches import usable_pages
 from reelmill.operators.grouping import explode_range, least_per_key
 from reelmill.operators.ordering import after, with_running
-from reelmill.operators.skew import join_lookup, shuffle_partitions
+from reelmill.operators.skew import join_lookup
+from reelmill.session import shuffle_partitions
 from reelmill.sites import SITES, Sites
 from reelmill.sources.workspace import materialized
 
@@ -126,5 +127,6 @@ def first_fetches(links: DataFrame, fetches: DataFrame, minutes: int) -> DataFra
 def _seeds_of(runs: DataFrame, feeds: DataFrame) -> DataFrame:
     """Every run owes every seed. The runs are dealt into lots, and each lot gets a copy of the seeds."""
     lots = shuffle_partitions(runs.sparkSession)
-    seeds = seed_requests(feeds).selectExpr("url", f"explode(sequence(0, {lots - 1})) AS lot")
-    return runs.selectExpr("run_id", f"pmod(hash(run_id), {lots}) AS lot").repartition(lots, "lot").join(seeds, "lot")
+    seeds = seed_requests(feeds).selectExpr("url", f"explode(sequence(0L, {lots - 1})) AS lot")
+    dealt = runs.selectExpr("run_id", f"pmod(xxhash64(run_id), {lots}) AS lot").repartition(lots, "lot")
+    return dealt.join(seeds.hint("merge"), "lot")

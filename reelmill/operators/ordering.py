@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.expressions import named, struct_of, with_columns
-from reelmill.operators.skew import PIECES_PER_TASK, HotKeys, shuffle_partitions
+from reelmill.operators.skew import PIECES_PER_TASK, HotKeys
+from reelmill.session import shuffle_partitions
 from reelmill.sources.workspace import materialized
 
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.

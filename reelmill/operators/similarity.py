@@ -115,7 +115,7 @@ def _within_blocks(members: DataFrame) -> DataFrame:
 def _spelled_out(crowded: DataFrame, profiles: DataFrame) -> DataFrame:
     """Name crowded blocks by their site and traits, and give each member the `rest` of its traits."""
     traits = f"concat(transform(people, p -> '{_PERSON}' || p), transform(genres, g -> '{_GENRE}' || g))"
-    return with_columns(crowded.join(profiles, "movie"), traits=traits).selectExpr(
+    return with_columns(crowded.join(profiles.hint("merge"), "movie"), traits=traits).selectExpr(
         "array(source, traits[first], traits[second]) AS block",
         "movie",
         "url",
@@ -150,7 +150,8 @@ def _split_by_one_trait(led: DataFrame) -> DataFrame:
 
 def _scored(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     others = profiles.selectExpr("movie AS other", "struct(url, source, people, genres) AS its")
-    both = join_lookup(pairs, others, ["other"], ["movie"]).join(profiles, "movie")
+    # Spark's size estimate does not count exploded rows, and could make it broadcast the pairs.
+    both = join_lookup(pairs, others.hint("merge"), ["other"], ["movie"]).join(profiles.hint("merge"), "movie")
     overlaps = with_columns(
         both,
         shared_people="size(array_intersect(people, its.people))",

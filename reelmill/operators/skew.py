@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.expressions import named, with_columns
+from reelmill.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.reelmill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -18,11 +19,6 @@ _SAMPLED_ROWS = 500
 PIECES_PER_TASK = 4
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle feeds."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """How many `salts` each hot value of some key columns needs, by its hash. This steers plans, never results."""
@@ -103,11 +99,11 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], scatter_by: Sequence
     """Add aggregates over each row's whole group; keys must not be null.
 
     A window does this with one shuffle. Where a key is hot, its group is aggregated on the map side
-    and the result joined back with a salt.
+    and the result joined back with a salt. It has a row for every group, so it is never broadcast.
     """
     hot = HotKeys.of(rows, keys)
     if hot:
-        return hot.join(rows, rows.groupBy(*keys).agg(*named(**aggregates)), scatter_by)
+        return hot.join(rows, rows.groupBy(*keys).agg(*named(**aggregates)).hint("merge"), scatter_by)
     return with_columns(
         rows, **{name: f"{total} OVER (PARTITION BY {', '.join(keys)})" for name, total in aggregates.items()}
     )

@@ -13,18 +13,16 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType
 
 from reelmill.functions.expressions import quoted
 from reelmill.functions.text import matches_wholly
-from reelmill.operators.skew import shuffle_partitions
+from reelmill.session import shuffle_partitions
 from reelmill.sources.paths import qualified, require_input, require_store
 from reelmill.sources.workspace import materialized
 
@@ -35,17 +33,7 @@ FILE_NAME = r"(?!\.\.?\z|%)[^/\\\x00-\x1F]+"
 _LONGEST_NAME = 255
 _STAGING_PREFIX = "_staging-"
 _COPY_BYTES = 8 * 1024**2
-
-
-class Framing(NamedTuple):
-    """What stands before, between and after the pieces of a document."""
-
-    opening: bytes
-    separator: bytes
-    closing: bytes
-
-
-JSON_ARRAY = Framing(b"[\n", b",\n", b"\n]\n")
+_OPENING, _SEPARATOR, _CLOSING = b"[\n", b",\n", b"\n]\n"
 
 
 def safe_name(name: str, ordinary: str = FILE_NAME) -> str:
@@ -70,27 +58,27 @@ def write_files(files: DataFrame, root: str, keep_going: bool = False) -> DataFr
     null for a null content and, with `keep_going`, for a file that the store refused.
     """
     kept = files.drop("content")
-    kept_names = kept.columns
+    kept_names, tolerated = kept.columns, [OSError] if keep_going else []
     with _staged(files.sparkSession, root) as store:
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sizes = [None] * batch.num_rows
                 for index, (path, content) in enumerate(zip(batch["path"].to_pylist(), batch["content"])):
-                    with suppress(OSError) if keep_going else suppress():
+                    with suppress(*tolerated):
                         if content.is_valid:
                             sizes[index] = store.publish(store.stage([content.as_buffer()]), path)
                 yield batch.select(kept_names).append_column("size_bytes", pa.array(sizes, pa.int64()))
 
-        return materialized(files.mapInArrow(write, kept.schema.add("size_bytes", LongType())))
+        return materialized(files.mapInArrow(write, f"{kept.schema.toDDL()}, size_bytes BIGINT"))
 
 
-def write_documents(rows: DataFrame, root: str, order: Sequence[str], text: str, framing: Framing) -> DataFrame:
-    """Write one file per `path`, made of the expression `text` of its rows in `order`.
+def write_json_arrays(rows: DataFrame, root: str, order: Sequence[str], text: str) -> DataFrame:
+    """Write one JSON array per `path`. The expression `text` gives each row's item, on a line of its own.
 
-    The rows are sorted and encoded in even slices, however they are spread over the files. A file
-    that spans slices is put together from their bytes, so it is never held in memory. Returns
-    `path` and `size_bytes`.
+    The rows are sorted by `order` and encoded in even slices, however they are spread over the
+    files. A file that spans slices is put together from their bytes, so it is never held in memory.
+    Returns `path` and `size_bytes`.
     """
     pieces = rows.repartitionByRange("path", *order).sortWithinPartitions("path", *order)
     pieces = pieces.selectExpr("path", f"CAST({text} AS BINARY) AS text")
@@ -98,9 +86,10 @@ def write_documents(rows: DataFrame, root: str, order: Sequence[str], text: str,
 
         def write_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = [
-                {"path": path, "staged": store.stage(_framed(([run] for _, run in runs), framing))}
-                for path, runs in groupby(_joined_runs(batches, framing.separator), itemgetter(0))
+                {"path": path, "staged": store.stage(_as_array([run] for _, run in runs))}
+                for path, runs in groupby(_joined_runs(batches), itemgetter(0))
             ]
+            # Only a slice's first and last file can go on in another slice.
             for whole in parts[1:-1]:
                 whole["size_bytes"] = store.publish(whole.pop("staged"), whole["path"])
             slice_number = TaskContext.get().partitionId()
@@ -111,7 +100,7 @@ def write_documents(rows: DataFrame, root: str, order: Sequence[str], text: str,
             path, size = parts["path"][0].as_py(), parts["size_bytes"][0].as_py()
             if size is None:
                 staged = parts.sort_by("slice")["staged"].to_pylist()
-                size = store.publish(store.stage(_framed((store.unframed(s, framing) for s in staged), framing)), path)
+                size = store.publish(store.stage(_as_array(map(store.array_items, staged))), path)
             return pa.table({"path": [path], "size_bytes": [size]})
 
         parts = pieces.mapInArrow(write_slice, "path STRING, slice INT, staged STRING, size_bytes BIGINT")
@@ -158,7 +147,7 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
                 yield batch.take([index]).append_column("content", pa.array([store.text(path)], pa.string()))
 
     spread = files.repartition(shuffle_partitions(spark), "path")
-    return spread.mapInArrow(read, files.select("*").schema.add("content", StringType()))
+    return spread.mapInArrow(read, f"{files.schema.toDDL()}, content STRING")
 
 
 @dataclass
@@ -181,6 +170,7 @@ class _Store:
         return posixpath.join(self._located[1], path)
 
     def stage(self, chunks: Iterable[bytes]) -> str:
+        """Write a new file into the staging folder and return its path."""
         staged = self.absolute(f"{self.staging}/{uuid.uuid4().hex}")
         with self.files.open_output_stream(staged, compression=None) as stream:
             for chunk in chunks:
@@ -188,15 +178,17 @@ class _Store:
         return staged
 
     def publish(self, staged: str, path: str) -> int | None:
+        """Give a staged file its name, and return the size that the store then reports."""
         target = self.absolute(path)
         self.files.create_dir(posixpath.dirname(target))
         self.files.move(staged, target)
         return self.files.get_file_info(target).size
 
-    def unframed(self, staged: str, framing: Framing) -> Iterator[bytes]:
+    def array_items(self, staged: str) -> Iterator[bytes]:
+        """The bytes between the brackets of a staged array."""
         with self.files.open_input_file(staged) as source:
-            end = source.size() - len(framing.closing)
-            for offset in range(len(framing.opening), end, _COPY_BYTES):
+            end = source.size() - len(_CLOSING)
+            for offset in range(len(_OPENING), end, _COPY_BYTES):
                 yield source.read_at(min(_COPY_BYTES, end - offset), offset)
 
     def text(self, path: str) -> str | None:
@@ -232,17 +224,17 @@ def _staged(spark: SparkSession, root: str) -> Iterator[_Store]:
         store.files.delete_dir(staging)
 
 
-def _joined_runs(batches: Iterator[pa.RecordBatch], separator: bytes) -> Iterator[tuple[str, pa.Buffer]]:
+def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     """Per batch, each path with the texts of its consecutive rows joined."""
     for batch in batches:
         runs, texts = pc.run_end_encode(batch["path"]), batch["text"]
         grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], texts)
-        for path, joined in zip(runs.values.to_pylist(), pc.binary_join(grouped, pa.scalar(separator, texts.type))):
+        for path, joined in zip(runs.values.to_pylist(), pc.binary_join(grouped, pa.scalar(_SEPARATOR, texts.type))):
             yield path, joined.as_buffer()
 
 
-def _framed(pieces: Iterable[Iterable[bytes]], framing: Framing) -> Iterator[bytes]:
+def _as_array(pieces: Iterable[Iterable[bytes]]) -> Iterator[bytes]:
     for index, piece in enumerate(pieces):
-        yield framing.separator if index else framing.opening
+        yield _SEPARATOR if index else _OPENING
         yield from piece
-    yield framing.closing
+    yield _CLOSING

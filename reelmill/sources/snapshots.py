@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.expressions import named, quoted, struct_of, with_columns
 from reelmill.operators.snapshots import parse_bodies, snapshot_records
 from reelmill.schema import RECORD_FIELDS, TABLE_SCHEMAS, record_schema
-from reelmill.sources.files import JSON_ARRAY, list_files, read_files, write_documents
+from reelmill.sources.files import list_files, read_files, write_json_arrays
 from reelmill.sources.paths import qualified, require_input
 from reelmill.sources.tables import read_table
 from reelmill.sources.workspace import materialized
@@ -91,9 +91,7 @@ def write_snapshots(records: DataFrame, folder: str, path: str, order: Sequence[
     Every record has a line of its own, so that `read_written_snapshots` can split a large file.
     """
     record = f"to_json({struct_of(RECORD_FIELDS)}, map('ignoreNullFields', 'true'))"
-    return write_documents(
-        records.selectExpr(f"{path} AS path", *order, *RECORD_FIELDS), folder, order, record, JSON_ARRAY
-    )
+    return write_json_arrays(records.selectExpr(f"{path} AS path", *order, *RECORD_FIELDS), folder, order, record)
 
 
 def read_written_snapshots(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.session import temporary_settings
+from reelmill.session import PARTITIONS_SETTING, shuffle_partitions, temporary_settings
 from reelmill.sources.keyed_table import KeyedTable
 from reelmill.sources.paths import matching
 from reelmill.sources.tables import empty_table
@@ -24,7 +24,7 @@ def for_each_batch(stream: DataFrame, output: str, name: str, handle: Callable[[
     left_open = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
     # A query copies the session's settings when it starts.
-    with temporary_settings(spark, left_open):
+    with temporary_settings(spark, {**left_open, PARTITIONS_SETTING: str(shuffle_partitions(spark))}):
         query = writer.option("checkpointLocation", f"{output}/checkpoints/{name}").start()
     try:
         query.awaitTermination()

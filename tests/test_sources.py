@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from reelmill.functions.expressions import named
-from reelmill.sources.files import JSON_ARRAY, safe_path, write_documents, write_files
+from reelmill.session import PARTITIONS_SETTING, shuffle_partitions, temporary_settings
+from reelmill.sources.files import safe_path, write_files, write_json_arrays
 from reelmill.sources.keyed_table import KeyedTable
 from reelmill.sources.workspace import output_folder, shared_folder
 from tests.support.tables import files_below
@@ -33,7 +34,7 @@ def test_a_refused_file_fails_the_write_unless_told_to_go_on(spark, tmp_path):
 
 def test_a_document_that_spans_slices_is_whole_and_in_order(spark, hot_keys, tmp_path):
     rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 'f25', 'f' || id % 50) AS path")
-    sizes = dict(write_documents(rows, str(tmp_path), ["id"], "string(id)", JSON_ARRAY).collect())
+    sizes = dict(write_json_arrays(rows, str(tmp_path), ["id"], "string(id)").collect())
     expected = {}
     for number in range(3000):
         expected.setdefault(f"f{number % 50 if number % 3 else 25}", []).append(number)
@@ -65,6 +66,13 @@ def test_outputs_default_to_the_shared_folder(spark):
     assert output_folder(spark, None) != output_folder(spark, None)
 
 
+def test_a_local_session_without_a_partition_count_uses_its_cores(spark):
+    with temporary_settings(spark, {PARTITIONS_SETTING: "200"}):
+        assert shuffle_partitions(spark) == 200
+        spark.conf.unset(PARTITIONS_SETTING)
+        assert shuffle_partitions(spark) == spark.sparkContext.defaultParallelism
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

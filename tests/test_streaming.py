@@ -79,3 +79,10 @@ def test_a_forgotten_address_is_emitted_again(spark, tmp_path):
             page = dict(run_id=1, source="site_b", url="x:", http_status=200, html=f"<p class=pic><a href={link}>")
             frontier = stream_new_links(spark, write_tables(tmp_path, list_pages=[page]), str(tmp_path))
     assert sorted(row.url for row in frontier.collect()) == ["x:first", "x:first", "x:second"]
+
+
+@pytest.mark.parametrize("name", ["stream_source_counts", "actor_communities"])
+def test_a_job_leaves_the_settings_of_its_session_as_they_were(spark, empty_dir, name):
+    earlier = spark.conf.getAll
+    JOBS[name](spark, empty_dir)
+    assert spark.conf.getAll == earlier
