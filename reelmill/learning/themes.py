@@ -54,8 +54,9 @@ def find_themes(movies: DataFrame, themes: int, vocabulary_size: int = 2048, ste
     known = f"filter(terms, term -> term IN ({', '.join(map(quoted, vocabulary))}))"
     vectors = materialized(term_vectorizer(vocabulary).transform(with_columns(documents, terms=known)))
     vectors = vectors.where("size(terms) > 0")
+    total = vectors.count()
     # Each step learns from a fresh batch; together they make at least one pass over the summaries.
-    batch_share = min(1.0, max(1 / steps, _SMALLEST_BATCH / vectors.count()))
+    batch_share = min(1.0, max(1 / steps, _SMALLEST_BATCH / total))
     model = LDA(k=themes, maxIter=steps, subsamplingRate=batch_share, learningOffset=1.0, seed=0).fit(vectors)
     terms = _typical_terms(model.topicsMatrix().toArray(), vocabulary)
 
@@ -63,7 +64,7 @@ def find_themes(movies: DataFrame, themes: int, vocabulary_size: int = 2048, ste
     leading = named(theme="int(array_position(mix, array_max(mix))) - 1", weight="array_max(mix)")
     led = materialized(mixes.select("url", "title", "genres", *leading))
     return (
-        _coherence(vectors, terms)
+        _coherence(vectors, total, terms)
         .join(_typical_movies(led), "theme", "left")
         .join(_main_genres(led), "theme", "left")
         .fillna(0, ["movies"])
@@ -106,11 +107,10 @@ def _typical_terms(weights: np.ndarray, vocabulary: list[str]) -> list[list[str]
     return [[vocabulary[index] for index in np.argsort(-theme)[:_SHOWN_TERMS]] for theme in scores.T]
 
 
-def _coherence(documents: DataFrame, terms: list[list[str]]) -> DataFrame:
-    """How often two of a theme's terms meet, over how often they would in summaries of random terms."""
-    mentions, meetings = documents.selectExpr("sum(size(terms))", "sum(size(terms) * (size(terms) - 1D))").first()
+def _coherence(documents: DataFrame, total: int, terms: list[list[str]]) -> DataFrame:
+    """How often two of a theme's terms meet in the `total` documents, over how often independent terms would."""
     by_theme = f"array({', '.join(map(array_of, terms))})"
-    by_chance = f"(pow(sum(mentions), 2) - sum(pow(mentions, 2))) * {meetings / mentions**2!r}D"
+    by_chance = f"(pow(sum(mentions), 2) - sum(pow(mentions, 2))) / {total}"
     return (
         documents.selectExpr("terms", f"posexplode({by_theme}) AS (theme, typical)")
         .selectExpr("theme", "array_intersect(terms, typical) AS found")

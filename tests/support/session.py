@@ -13,6 +13,9 @@ def local_session(checkpoint_dir):
             # The tests run thousands of tiny stages, for which quick starts matter more than peak speed.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows up any job that lets the zone touch a time.
             "spark.sql.session.timeZone": "America/New_York",
