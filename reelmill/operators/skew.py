@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.expressions import named, with_columns
+from reelmill.functions.expressions import identifier, named, with_columns
 from reelmill.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.reelmill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
+BROADCAST_BYTES_SETTING = "spark.reelmill.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 1024**2
 
 # How many rows of a key that is just hot the sample should catch.
 _SAMPLED_ROWS = 500
@@ -95,6 +97,19 @@ def join_lookup(
     return HotKeys.of(rows, keys).join(rows, lookup, scatter_by, how)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether a table of numbers and texts is small enough to be sent to every executor."""
+    texts = [f"coalesce(octet_length({identifier(name)}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 2)}L", *texts])
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The table, marked for a broadcast join if it was measured to be small. Otherwise its join shuffles."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], scatter_by: Sequence[str], **aggregates: str) -> DataFrame:
     """Add aggregates over each row's whole group; keys must not be null.
 

@@ -59,7 +59,7 @@ def write_files(files: DataFrame, root: str, keep_going: bool = False) -> DataFr
     """
     kept = files.drop("content")
     kept_names, tolerated = kept.columns, [OSError] if keep_going else []
-    with _staged(files.sparkSession, root) as store:
+    with staged_store(files.sparkSession, root) as store:
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -82,7 +82,7 @@ def write_json_arrays(rows: DataFrame, root: str, order: Sequence[str], text: st
     """
     pieces = rows.repartitionByRange("path", *order).sortWithinPartitions("path", *order)
     pieces = pieces.selectExpr("path", f"CAST({text} AS BINARY) AS text")
-    with _staged(rows.sparkSession, root) as store:
+    with staged_store(rows.sparkSession, root) as store:
 
         def write_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = [
@@ -115,7 +115,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     The subfolders are listed in parallel.
     """
     require_input(spark, root)
-    store = _Store(qualified(spark, root))
+    store = Store(qualified(spark, root))
     schema = "path STRING, is_file BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
     arrow_schema = pa.schema(
         {"path": "string", "is_file": "bool", "size_bytes": "int64", "modified_at": "timestamp[us]"}
@@ -139,7 +139,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 def read_files(files: DataFrame, root: str) -> DataFrame:
     """Add the `content` of each row's relative `path`; null if it cannot be read as UTF-8 text."""
     spark = files.sparkSession
-    store = _Store(qualified(spark, root))
+    store = Store(qualified(spark, root))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +151,7 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
 
 
 @dataclass
-class _Store:
+class Store:
     """A folder as the tasks see it."""
 
     uri: str
@@ -212,10 +212,10 @@ class _Store:
 
 
 @contextmanager
-def _staged(spark: SparkSession, root: str) -> Iterator[_Store]:
+def staged_store(spark: SparkSession, root: str) -> Iterator[Store]:
     """The store at `root` with a new staging folder, which is removed again afterwards."""
     require_store(spark, root)
-    store = _Store(qualified(spark, root), f"{_STAGING_PREFIX}{uuid.uuid4().hex}")
+    store = Store(qualified(spark, root), f"{_STAGING_PREFIX}{uuid.uuid4().hex}")
     staging = store.absolute(store.staging)
     store.files.create_dir(staging)
     try:

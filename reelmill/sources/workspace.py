@@ -5,9 +5,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.session import is_local
+from reelmill.session import is_local, temporary_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,9 +40,11 @@ def written(rows: DataFrame) -> DataFrame:
     """Like `materialized`, but through a Parquet table, whose real size Spark then plans with.
 
     A checkpoint inherits its plan's size estimate, and a join multiplies estimates. In a loop that
-    joins a table with itself, they would soon have millions of digits.
+    joins a table with itself, they would soon have millions of digits. Spark frees the shuffle files
+    that led to the table as soon as it is written.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/reelmill-steps/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    with temporary_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
