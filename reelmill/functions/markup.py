@@ -8,9 +8,10 @@ A selector is a chain of descendant steps. A step combines a tag, `.class` names
 `:first-child` and `:last-child`.
 """
 
+import logging
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import suppress
 from functools import lru_cache
 from html import unescape
 from itertools import chain, compress, islice
@@ -25,6 +26,17 @@ TEXT, LEAD, MARKUP = "text", "lead", "markup"
 # The HTML elements that hold neither elements nor visible text.
 _LEAF_TAGS = frozenset("area base br col embed hr img input link meta script source style track wbr".split())
 
+# The elements that need no end tag: the open ones that they end, and those that keep an outer one open.
+_IMPLIED_ENDS = {
+    "li": (["li"], ["ul", "ol", "menu"]),
+    "p": (["p"], ["button", "caption", "object", "td", "th", "template"]),
+    "dt": (["dt", "dd"], ["dl"]),
+    "dd": (["dt", "dd"], ["dl"]),
+    "td": (["td", "th"], ["table"]),
+    "th": (["td", "th"], ["table"]),
+    "tr": (["tr"], ["table"]),
+}
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _TOKEN = re.compile(
     rf"""(<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?
@@ -38,6 +50,7 @@ _CLASS_NAME = re.compile(r"\S+", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # In an attribute, `&copy=1` is a query parameter and not an entity.
 _ATTRIBUTE_ENTITY = re.compile(r"&#?\w+;", re.ASCII)
+_LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 _STEP = re.compile(r"(?:[a-zA-Z][\w-]*)?(?:[.#][\w-]+|:first-child|:last-child)*")
 _TRAIT = re.compile(r"[.#:]?[\w-]+")
 
@@ -57,7 +70,7 @@ class Selection(NamedTuple):
 def selected_values(html: str, layout: str, selections: Mapping[str, Sequence[Selection]]) -> Column:
     """Per page, one list of values in document order for each selection listed for its `layout`.
 
-    The column is null for a layout that is not listed and for a page that cannot be read.
+    The column is null for a layout that is not listed and for a page on which the parser fails, which is logged.
     """
     for selector, take, _ in chain(*selections.values()):
         if not selector.split() or not all(map(_STEP.fullmatch, selector.split())):
@@ -72,13 +85,22 @@ def selected_values(html: str, layout: str, selections: Mapping[str, Sequence[Se
             picked = [None] * len(pages)
             for row, (page, name) in enumerate(zip(pages.to_pylist(), layouts.to_pylist())):
                 if name in pickers:
-                    with suppress(ValueError):
+                    try:
                         picked[row] = pickers[name].pick((page or b"").decode("utf-8", "replace"))
+                    except Exception:
+                        logging.getLogger(__name__).exception("A page of the layout %r cannot be parsed", name)
             yield pa.array(picked, pa.list_(pa.list_(pa.string())))
 
     return pick(F.expr(f"CAST({html} AS BINARY)"), F.expr(layout))
 
 
+def _decoded(text: str) -> str:
+    """The text with its entities decoded. Eight digits tell whether a number is a character, however many it has."""
+    if "&" not in text:
+        return text
+    return unescape(_LONG_NUMBER.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", text))
+
+
 class _Tag(NamedTuple):
     """A token between two texts. Only start tags have `attributes` and can meet selector `steps`."""
 
@@ -91,38 +113,45 @@ class _Tag(NamedTuple):
 class _Page:
     """A page as alternating texts and tags. An element goes by the number of its start tag.
 
-    `owners[i]` is the element that holds text `i` and the tag after it, or -1. `ends` has the first
-    tag that is no longer an element's content. An element left open ends with its parent or the page.
+    `owners[i]` is the element that holds text `i`, and `parents[i]` that of tag `i`, or -1. `ends` has the first
+    tag that is no longer an element's content. An element left open ends with its parent or the page,
+    or, if it needs no end tag, with the next of its kind.
     """
 
     def __init__(self, tokens: list[str], tags: list[_Tag]):
         self.tokens, self.tags, self.texts = tokens, tags, tokens[::2]
-        owners, ends, open_names, current = [-1], {}, [], -1
+        owners, parents, ends, current = [-1], [], {}, -1
+        # The open elements of each name, innermost last, above a -1.
+        unclosed = defaultdict(lambda: [-1])
         for number, (opens, closes, _, _) in enumerate(tags):
+            ending = unclosed[closes][-1]
+            if opens in _IMPLIED_ENDS:
+                ended, shields = _IMPLIED_ENDS[opens]
+                ending = max(unclosed[ended[0]][-1], unclosed[ended[-1]][-1])
+                if ending >= 0 and any(unclosed[name][-1] > ending for name in shields):
+                    ending = -1
+            while current >= ending >= 0:
+                ends[unclosed[tags[current].opens].pop()], current = number, parents[current]
+            parents.append(current)
             if opens:
-                open_names.append(opens)
-                current = number
-            elif closes in open_names:
-                closed = None
-                while closed != closes:
-                    closed, ends[current], current = open_names.pop(), number, owners[current]
+                unclosed[opens].append(current := number)
             owners.append(current)
-        self.owners, self.ends = owners, ends
+        self.owners, self.parents, self.ends = owners, parents, ends
 
     def end(self, element: int) -> int:
         return self.ends.get(element, len(self.tags) if self.tags[element].opens else element + 1)
 
     def first_and_last_children(self) -> tuple[set[int], set[int]]:
-        children = [(self.owners[number], number) for number, tag in enumerate(self.tags) if tag.attributes is not None]
+        children = [(self.parents[at], at) for at, tag in enumerate(self.tags) if tag.attributes is not None]
         return set(dict(reversed(children)).values()), set(dict(children).values())
 
     def values(self, elements: list[int], take: str) -> Iterator[str]:
         if take == TEXT:
             start, stop = elements[0] + 1, max(map(self.end, elements)) + 1
             owned = map(set(elements).__contains__, self.owners[start:stop])
-            return map(unescape, filter(None, compress(self.texts[start:stop], owned)))
+            return map(_decoded, filter(None, compress(self.texts[start:stop], owned)))
         if take == LEAD:
-            return (unescape(self.texts[element + 1]) for element in elements)
+            return (_decoded(self.texts[element + 1]) for element in elements)
         if take == MARKUP:
             return map(self._markup, elements)
         found = (self.tags[element].attributes.get(take[1:].lower()) for element in elements)
@@ -185,7 +214,7 @@ class _Picker:
             return _Tag(closes=name)
         for key, double_quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(written)):
             value = double_quoted or single_quoted or bare
-            attributes[key.lower()] = _ATTRIBUTE_ENTITY.sub(lambda e: unescape(e[0]), value) if "&" in value else value
+            attributes[key.lower()] = _ATTRIBUTE_ENTITY.sub(lambda e: _decoded(e[0]), value) if "&" in value else value
         is_leaf = name in _LEAF_TAGS or written[-2:] in ("/", " /", '"/', "'/")
         steps = self.steps_met(name, attributes.get("id", ""), attributes.get("class", ""))
         return _Tag("" if is_leaf else name, "", steps, attributes)

@@ -20,13 +20,14 @@ _WATCHED_FIELDS = {"title": TITLED, "genres": "size(genres) > 0", "summary": "su
 
 
 def with_record(pages: DataFrame, fields: Sequence[str] = PAGE_FIELDS, sites: Sites = SITES) -> DataFrame:
-    """Add the cleaned record fields and `crawl_time`. Works on streams too.
+    """Add the cleaned record fields, `crawl_time`, and whether the page was `parsed`. Works on streams too.
 
     Fields that a page's site lacks are null, as are those of unusable pages and unknown sites. A
     missing title becomes the placeholder.
     """
     specifications = {name: {f: site.fields[f] for f in fields if f in site.fields} for name, site in sites.items()}
-    extracted = extract_by_layout(with_columns(pages, _layout=f"IF({USABLE}, source, NULL)"), specifications, "_layout")
+    laid_out = with_columns(pages, _layout=f"IF({USABLE}, source, NULL)")
+    extracted = extract_by_layout(laid_out, specifications, "_layout", parsed="parsed")
     lacking = {f: f"CAST(NULL AS {field_type(f)})" for f in fields if not any(f in s for s in specifications.values())}
     completed = with_columns(extracted, **lacking, crawl_time=clock_text("fetched_at"))
     return with_columns(completed, title=title_or_placeholder("title")).drop("_layout")
@@ -34,7 +35,7 @@ def with_record(pages: DataFrame, fields: Sequence[str] = PAGE_FIELDS, sites: Si
 
 def page_records(pages: DataFrame, fields: Sequence[str] = PAGE_FIELDS, sites: Sites = SITES) -> DataFrame:
     """One record per usable page of a known site, without `html`. Copies of a page stay copies."""
-    return with_record(usable_pages(pages).where(_known_source(sites)), fields, sites).drop("html")
+    return with_record(usable_pages(pages).where(_known_source(sites)), fields, sites).drop("html", "parsed")
 
 
 def with_reason(records: DataFrame, sites: Sites = SITES) -> DataFrame:
@@ -43,6 +44,7 @@ def with_reason(records: DataFrame, sites: Sites = SITES) -> DataFrame:
         WHEN NOT {SUCCEEDED} THEN 'http_error'
         WHEN html IS NULL OR html = '' THEN 'empty_body'
         WHEN NOT {_known_source(sites)} THEN 'unknown_source'
+        WHEN NOT parsed THEN 'parse_error'
         WHEN title = {quoted(UNTITLED)} THEN 'untitled' END"""
     return with_columns(records, reason=reason)
 

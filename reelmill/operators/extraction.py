@@ -97,10 +97,12 @@ def extract_fields(pages: DataFrame, specification: Specification) -> DataFrame:
     return extract_by_layout(pages, {"": specification}, layout="''")
 
 
-def extract_by_layout(pages: DataFrame, specifications: Mapping[str, Specification], layout: str) -> DataFrame:
+def extract_by_layout(
+    pages: DataFrame, specifications: Mapping[str, Specification], layout: str, parsed: str | None = None
+) -> DataFrame:
     """Read each page by the specification that the expression `layout` names, all in one pass.
 
-    A field that a page's specification lacks is null.
+    A field that a page's specification lacks is null. If named, the column `parsed` tells whether a page was read.
     """
     selections = {
         name: list(dict.fromkeys(field.selection for field in fields.values()))
@@ -115,4 +117,6 @@ def extract_by_layout(pages: DataFrame, specifications: Mapping[str, Specificati
             finished[column] = (stripped_items if field.is_list else stripped)(identifier(column))
     picked = with_costly_column(pages, "_picked", selected_values("html", layout, selections))
     raw = with_columns(picked, **{column: case_of(layout, by_layout) for column, by_layout in values.items()})
+    if parsed:
+        finished[parsed] = "_picked IS NOT NULL"
     return with_columns(raw, **finished).drop("_picked")

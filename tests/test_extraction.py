@@ -2,7 +2,8 @@
 
 import pytest
 
-from reelmill.operators.detail_pages import page_records
+from reelmill.functions import markup
+from reelmill.operators.detail_pages import page_records, with_reason, with_record
 from reelmill.operators.extraction import (
     Field,
     all_texts,
@@ -39,7 +40,11 @@ CASES = {
     "an unquoted value may end in a slash": (all_texts("a b"), "<a href=/x/><b>yes</b></a>", ["yes"]),
     "a miss is null": (captured("p", r"(\d+)", suffix=" min"), "<p>none</p>", None),
     "an empty capture is not a miss": (captured("p", "x(.*)y", split="/"), "<p>xy</p>", []),
-    "an absurd entity costs only its own page": (first_text("p"), f"<p>&#{'9' * 5000};</p>", ""),
+    "an absurd entity is one bad character": (first_text("p"), f"<p>a&#{'9' * 5000};b&#{'0' * 5000}99;", "a\ufffdbc"),
+    "an item ends at the next": (all_texts("li:first-child a"), "<ul><li><a>1</a><b><li><a>no</a></ul>", ["1"]),
+    "an inner list ends no outer item": (all_texts("li li"), "<li>no<ul><li>a<li>b</ul><li>no", ["a", "b"]),
+    "a paragraph ends at the next": (raw_block("p"), "<div><p>one<p>two</p></div>", "<p>one"),
+    "stray end tags take linear time": (first_text("a"), "<b>" * 200_000 + "</i><li>" * 200_000 + "<a>deep", "deep"),
     "depth is no limit": (first_text(".top a"), "<div class=top>" + "<div>" * 20_000 + "</i>" * 50 + "<a>deep", "deep"),
 }
 
@@ -72,3 +77,10 @@ def test_a_new_site_needs_only_a_specification(spark):
     sites = {"new": Site([], {"title": first_text("h2"), "genres": all_texts("em")})}
     record = page_records(spark.createDataFrame([page], TABLE_SCHEMAS["detail_pages"]), sites=sites).first()
     assert (record.title, record.genres, record.actors, record.rating) == ("Name", ["a", "b"], None, None)
+
+
+def test_a_page_that_breaks_the_parser_is_set_aside_with_that_reason(spark, monkeypatch):
+    monkeypatch.setattr(markup, "_decoded", lambda text: str(int(text)))
+    pages = [dict(source="site_b", http_status=200, html=f"<h1>{title}</h1>") for title in ("1984", "no number")]
+    judged = with_reason(with_record(spark.createDataFrame(pages, TABLE_SCHEMAS["detail_pages"]), ["title"]))
+    assert [row.reason for row in judged.collect()] == [None, "parse_error"]
