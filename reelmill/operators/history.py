@@ -4,14 +4,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from reelmill.functions.expressions import named, with_columns
+from reelmill.functions.expressions import named, quoted, with_columns
+from reelmill.functions.fields import crawl_timestamp
 from reelmill.operators.grouping import greatest_per_key
-from reelmill.operators.ordering import after, before, with_running
+from reelmill.operators.ordering import after, before, with_rank, with_running
 from reelmill.operators.skew import HotKeys
 from reelmill.schema import FIELDS_BESIDE_URL
 
 # The fields whose change makes a new version of a movie.
 _TRACKED = "struct(title, rating, genres)"
+_DAY_SECONDS = 86_400
 
 
 def versions(movies: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def novelty(movies: DataFrame) -> DataFrame:
     held = movies.groupBy("snapshot_id", "url").agg(
         *named(records="count(*)", tracked=f"max_by({_TRACKED}, record_id)")
     )
-    urls = HotKeys.of(movies.select("snapshot_id", "url").distinct(), ["url"])
+    urls = HotKeys.of(movies, ["url"])
     previous = before("max", "struct(snapshot_id, tracked)")
     compared = urls.apply_apart(held, partial(with_running, order=["snapshot_id"], previous=previous))
     state = """CASE WHEN url IS NULL THEN NULL WHEN previous IS NULL THEN 'new'
@@ -72,6 +74,37 @@ def novelty(movies: DataFrame) -> DataFrame:
     )
 
 
+def overdue_urls(movies: DataFrame, as_of: str, grace_days: int) -> DataFrame:
+    """Per url: when it was `last_crawled`, its `changes`, and its `overdue_seconds` at the time `as_of`.
+
+    A url is expected to change again after the time that it has been watched plus the grace, divided by its
+    number of versions. Records without a valid crawl time are no sightings.
+    """
+    located = movies.where("url IS NOT NULL")
+    sightings = located.select("url", "record_id", *named(at=crawl_timestamp(), tracked=_TRACKED))
+    previous = before("max", "struct(at, record_id, tracked)")
+    compared = HotKeys.of(sightings, ["url"]).apply_apart(
+        sightings, partial(with_running, order=["at", "record_id"], previous=previous)
+    )
+    urls = compared.groupBy("url").agg(
+        *named(
+            last_crawled="max(at)",
+            watched="bigint(max(at) - min(at))",
+            changes="count_if(previous.at IS NOT NULL AND previous.tracked != tracked)",
+        )
+    )
+    waited = f"bigint(TIMESTAMP_NTZ {quoted(as_of)} - last_crawled)"
+    interval = f"(watched + {grace_days * _DAY_SECONDS:d}L) DIV (changes + 1)"
+    return urls.selectExpr("url", "last_crawled", "changes", f"{waited} - {interval} AS overdue_seconds")
+
+
+def in_runs(due: DataFrame, run_size: int) -> DataFrame:
+    """Deal urls into runs, numbered from 1 as `run_no`: first those never sighted, then the most overdue."""
+    sighted = with_columns(due, sighted="overdue_seconds IS NOT NULL")
+    ranked = with_rank(sighted, ["sighted", "overdue_seconds DESC", "url"], "place")
+    return ranked.selectExpr(*due.columns, f"(place - 1) DIV {run_size:d} + 1 AS run_no")
+
+
 def with_refusal(cleaned: DataFrame) -> DataFrame:
     """Add the `reason` why a cleaned record cannot enter the catalogue, null if it can."""
     return with_columns(cleaned, reason="CASE WHEN NOT accepted THEN 'untitled' WHEN url = '' THEN 'no_url' END")

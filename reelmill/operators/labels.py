@@ -16,7 +16,6 @@ from reelmill.operators.ordering import top_per_group, top_rows, with_rank
 from reelmill.sources.workspace import materialized
 
 BY_FREQUENCY = ("occurrences DESC", "first_record", "first_position")
-WIDEST_MATRIX = 2000
 
 
 def combination_of(labels: str) -> str:
@@ -128,11 +127,9 @@ def label_matrix(records: DataFrame, labels: str = "genres") -> DataFrame:
     return rows.selectExpr("genre", "own AS place", f"{counts} AS counts")
 
 
-def wide_label_matrix(records: DataFrame, labels: str = "genres", widest: int = WIDEST_MATRIX) -> DataFrame:
+def wide_label_matrix(records: DataFrame, labels: str = "genres") -> DataFrame:
     """The square with one column per label, named `{place}_{label}` with `_` for every symbol."""
     matrix = materialized(label_matrix(records, labels))
-    header = matrix.select("place", "genre").orderBy("place").take(widest + 1)
-    if len(header) > widest:
-        raise ValueError(f"More than {widest} labels do not fit into columns; use label_pairs or label_matrix")
+    header = matrix.select("place", "genre").orderBy("place").collect()
     cells = {re.sub(r"\W", "_", f"{place}_{genre}"): f"counts[{place - 1}]" for place, genre in header}
     return matrix.selectExpr("genre", *(f"{cell} AS {identifier(name)}" for name, cell in cells.items()))

@@ -9,7 +9,7 @@ from reelmill.functions.urls import resolved_url
 from reelmill.operators.fetches import usable_pages
 from reelmill.operators.grouping import explode_range, least_per_key
 from reelmill.operators.ordering import after, with_running
-from reelmill.operators.skew import join_lookup
+from reelmill.operators.skew import fits_broadcast, join_measured
 from reelmill.session import shuffle_partitions
 from reelmill.sites import SITES, Sites
 from reelmill.sources.workspace import materialized
@@ -94,8 +94,12 @@ def pending_requests(
     runs: DataFrame, feeds: DataFrame, list_pages: DataFrame, detail_pages: DataFrame, sites: Sites = SITES
 ) -> DataFrame:
     """The seeds (`kind` list) and links (`kind` detail) for which the given runs have no usable page."""
-    runs = runs.select("run_id")
-    list_pages = join_lookup(usable_pages(list_pages), runs, ["run_id"], ["page_id"], "left_semi")
+    runs = materialized(runs.select("run_id"))
+    list_pages, detail_pages = (
+        join_measured(usable_pages(pages), runs, ["run_id"], ["page_id"], "left_semi")
+        for pages in (list_pages, detail_pages)
+    )
+
     def requests(rows: DataFrame, kind: str, url: str, answered: bool) -> DataFrame:
         return rows.selectExpr("run_id", f"'{kind}' AS kind", f"{url} AS url", f"{answered} AS answered")
 
@@ -103,7 +107,7 @@ def pending_requests(
         requests(_seeds_of(runs, feeds), "list", "url", answered=False)
         .unionByName(requests(list_pages, "list", "url", answered=True))
         .unionByName(requests(linked_urls(with_links(list_pages, sites)), "detail", "url", answered=False))
-        .unionByName(requests(usable_pages(detail_pages), "detail", "request_url", answered=True))
+        .unionByName(requests(detail_pages, "detail", "request_url", answered=True))
     )
     settled = ledger.groupBy("run_id", "kind", "url").agg(*named(answered="any(answered)"))
     return settled.where("NOT answered").drop("answered")
@@ -125,8 +129,10 @@ def first_fetches(links: DataFrame, fetches: DataFrame, minutes: int) -> DataFra
 
 
 def _seeds_of(runs: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Every run owes every seed. The runs are dealt into lots, and each lot gets a copy of the seeds."""
-    lots = shuffle_partitions(runs.sparkSession)
-    seeds = seed_requests(feeds).selectExpr("url", f"explode(sequence(0L, {lots - 1})) AS lot")
-    dealt = runs.selectExpr("run_id", f"pmod(xxhash64(run_id), {lots}) AS lot").repartition(lots, "lot")
-    return dealt.join(seeds.hint("merge"), "lot")
+    """Every run owes every seed. Few seeds are broadcast; of many, each lot of runs gets its own copy."""
+    seeds = seed_requests(feeds).select("url")
+    few = fits_broadcast(seeds)
+    lots = 1 if few else shuffle_partitions(runs.sparkSession)
+    copies = seeds.selectExpr("url", f"explode(sequence(0L, {lots - 1})) AS lot")
+    dealt = runs.selectExpr("run_id", f"pmod(xxhash64(run_id), {lots}) AS lot")
+    return dealt.join(copies.hint("broadcast" if few else "merge"), "lot")

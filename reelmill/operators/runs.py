@@ -1,6 +1,7 @@
 """What a crawl run saves before it reaches its target, and the statistics with which it closes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmill.functions.expressions import named, sorted_list, with_columns
 from reelmill.functions.text import EMPTY_LIST, distinct_items
@@ -8,8 +9,9 @@ from reelmill.operators.cleaning import NAMED_SOURCE
 from reelmill.operators.grouping import explode_range
 from reelmill.operators.labels import BY_FREQUENCY, label_counts
 from reelmill.operators.ordering import before, top_per_group, with_running
-from reelmill.operators.skew import HotKeys
+from reelmill.operators.skew import HotKeys, fits_broadcast, join_measured
 from reelmill.operators.snapshots import snapshot_name
+from reelmill.sources.workspace import written
 
 # How many records a run saves by default, how often it reports, and how many genres it names.
 DEFAULT_TARGET = 2000
@@ -17,20 +19,35 @@ PROGRESS_STEP = 10
 TOP_GENRES = 15
 
 
-def admit(
-    records: DataFrame, runs: DataFrame, order: str, default_target: int = DEFAULT_TARGET, hot: HotKeys | None = None
+def admissions(
+    candidates: DataFrame, runs: DataFrame, order: str, default_target: int, hot: HotKeys, how: str = "left"
 ) -> DataFrame:
-    """The cleaned records that each run meets, in `order`, until it has accepted its target.
+    """Which records each run meets, in `order`, until it has accepted its target: `run_id`, the order and `seq`.
 
-    Rejected records among them stay, because their genres belong to the run's vocabulary. `seq`
-    numbers the accepted ones from 1. Pass the `hot` runs where a cheaper table than `records` shows them.
+    Rejected records among them stay, because their genres belong to the run's vocabulary. `seq` numbers the
+    accepted ones from 1. Only the ids and the verdict are sorted, and only the `hot` runs in slices. An inner
+    join (`how`) leaves out the runs that `runs` lacks.
     """
-    if hot is None:
-        hot = HotKeys.of(records, ["run_id"])
-    counted = with_running(records, hot, [order], earlier=before("sum", "int(accepted)"))
-    targeted = hot.join(counted, runs.select("run_id", "target_count"), [order], "left")
-    met = targeted.where(f"earlier < coalesce(target_count, {default_target:d})")
-    return with_columns(met, seq="IF(accepted, earlier + 1, NULL)").drop("earlier", "target_count")
+    verdicts = candidates.select("run_id", order, "accepted")
+
+    def counted(rows: DataFrame, split: HotKeys) -> DataFrame:
+        # An ordinary run is brought into one task once, for dropping copies and for counting.
+        once = (rows if split else rows.repartition("run_id")).distinct()
+        numbered = with_running(once, split, [order], earlier=before("sum", "int(accepted)"))
+        return split.join(numbered, runs.select("run_id", "target_count"), [order], how)
+
+    met = hot.apply_apart(verdicts, counted).where(f"earlier < coalesce(target_count, {default_target:d})")
+    return met.selectExpr("run_id", order, "IF(accepted, earlier + 1, NULL) AS seq")
+
+
+def admitted_records(records: DataFrame, admitted: DataFrame, order: str) -> DataFrame:
+    """The whole record for each row of `admissions`, once. Records past their run's cut-off are never shuffled."""
+    admitted, key = written(admitted), ["run_id", order]
+    if fits_broadcast(admitted):
+        return records.join(F.broadcast(admitted), key).distinct()
+    cut_offs = written(admitted.groupBy("run_id").agg(*named(cut_off=f"max({order})")))
+    survivors = join_measured(records, cut_offs, ["run_id"], [order]).where(f"{order} <= cut_off")
+    return survivors.drop("cut_off").join(admitted, key).distinct()
 
 
 def run_genres(admitted: DataFrame) -> DataFrame:

@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame
 from reelmill.functions.expressions import named, with_columns
 from reelmill.functions.fields import crawl_month, numeric_rating, source_or_unknown
 from reelmill.functions.text import distinct_items
+from reelmill.operators.skew import join_measured
 from reelmill.schema import LIST_FIELDS
 from reelmill.sources.workspace import materialized
 
+SKETCH_KEY = ("source", "month", "snapshot_id")
+SKETCH_SCHEMA = """source STRING, month STRING, snapshot_id BIGINT, records BIGINT, first_record BIGINT,
+    last_record BIGINT, sketch BINARY"""
+
 # 2^14 registers give a standard error of 0.8% in 16 KB.
 _HLL_BITS = 14
 # Quantiles are off by at most one in this many ranks.
@@ -47,12 +52,38 @@ def rating_quantiles(movies: DataFrame) -> DataFrame:
     )
 
 
-def monthly_url_sketches(movies: DataFrame) -> DataFrame:
-    """Per source and crawl month: its `records` and a HyperLogLog `sketch` of their urls."""
-    dated = movies.where("url IS NOT NULL").select("url", *named(source=source_or_unknown(), month=crawl_month()))
-    # The sketch would pass over an empty text, but not over its hash.
-    months = dated.groupBy("source", "month").agg(*named(records="count(*)", sketch=_sketch("xxhash64(url)")))
-    return months.where("month IS NOT NULL")
+def extended_url_sketches(movies: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each source, crawl month and snapshot of the movies: its `stored` summary, extended by them.
+
+    A summary has the number of `records`, the range of their ids, and a HyperLogLog `sketch` of their urls. Ids
+    follow the order of loading, so records within a stored range have been counted already.
+    """
+    placed = named(source=source_or_unknown(), month=crawl_month(), snapshot_id="coalesce(snapshot_id, 0)")
+    dated = movies.select("url", "record_id", *placed).where("url IS NOT NULL AND month IS NOT NULL")
+    ranges = stored.select(*SKETCH_KEY, "first_record", "last_record")
+    arrived = join_measured(dated, ranges, SKETCH_KEY, ["record_id"], "left").groupBy(*SKETCH_KEY)
+    arrived = arrived.agg(
+        *named(
+            total="count(*)",
+            known="count_if(record_id BETWEEN first_record AND last_record)",
+            lowest="min(record_id)",
+            highest="max(record_id)",
+            # The sketch would pass over an empty text, but not over its hash.
+            urls=_sketch("xxhash64(url)"),
+        )
+    )
+    return arrived.join(stored, list(SKETCH_KEY), "left").selectExpr(
+        *SKETCH_KEY,
+        "total - known + greatest(known, records) AS records",
+        "least(lowest, first_record) AS first_record",
+        "greatest(highest, last_record) AS last_record",
+        "coalesce(hll_union(urls, sketch), urls) AS sketch",
+    )
+
+
+def monthly_url_sketches(summaries: DataFrame) -> DataFrame:
+    """The `records` and the `sketch` of each source and month, from those of its snapshots."""
+    return summaries.groupBy("source", "month").agg(*named(records="sum(records)", sketch="hll_union_agg(sketch)"))
 
 
 def growth(sketches: DataFrame) -> DataFrame:

@@ -98,9 +98,13 @@ def join_lookup(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether a table of numbers and texts is small enough to be sent to every executor."""
-    texts = [f"coalesce(octet_length({identifier(name)}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 2)}L", *texts])
+    """Measure whether a table is small enough to be sent to every executor. It should be cheap to read twice."""
+    sizes = [
+        f"coalesce(octet_length(string({identifier(name)})), 0)"
+        for name, kind in rows.dtypes
+        if kind.startswith(("string", "binary", "array", "map", "struct"))
+    ]
+    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 2)}L", *sizes])
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
@@ -110,6 +114,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def join_measured(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], scatter_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like `join_lookup`, but the rows stay where they are if the lookup table is measured to be small."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_lookup(rows, lookup, keys, scatter_by, how)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], scatter_by: Sequence[str], **aggregates: str) -> DataFrame:
     """Add aggregates over each row's whole group; keys must not be null.
 

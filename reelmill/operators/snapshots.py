@@ -22,6 +22,7 @@ from reelmill.schema import RECORD_FIELDS
 FILE_KEY = ("folder", "file_name")
 VERSION_ORDER = ("modified_at", "file_id")
 NOT_AVAILABLE = "N/A"
+IS_SNAPSHOT = "(startswith(file_name, 'movies_') AND endswith(file_name, '.json'))"
 
 _COUNT_IN_NAME = r"\Amovies_([0-9]{1,18})_items_"
 
@@ -33,7 +34,7 @@ def snapshot_name(records: str, closed_at: str) -> str:
 
 def only_snapshots(files: DataFrame) -> DataFrame:
     """Leave out statistics, logs and temporary files."""
-    return files.where("startswith(file_name, 'movies_') AND endswith(file_name, '.json')")
+    return files.where(IS_SNAPSHOT)
 
 
 def latest_versions(files: DataFrame) -> DataFrame:
@@ -119,23 +120,40 @@ def validate(snapshots: DataFrame) -> DataFrame:
     return with_columns(counted, verdict=verdict).drop("problem")
 
 
+def overview(snapshots: DataFrame, count: int = 5) -> DataFrame:
+    """Per file: its `records`, its rating figures, and the first records' `titles` and `ratings`; null if invalid."""
+
+    def first(field: str) -> str:
+        shown = f"coalesce({field_value('object', field)}, {quoted(NOT_AVAILABLE)})"
+        return f"transform(slice(objects, 1, {count:d}), object -> {shown})"
+
+    ratings = f"transform(transform(objects, o -> {field_value('o', 'rating')}), text -> {numeric_rating('text')})"
+    files = with_columns(parse_bodies(snapshots, ["title", "rating"]), numbers=f"array_compact({ratings})")
+    figures = named(
+        records="CAST(array_size(objects) AS BIGINT)",
+        avg_rating="try_divide(aggregate(numbers, 0D, (total, rating) -> total + rating), size(numbers))",
+        max_rating="array_max(numbers)",
+        min_rating="array_min(numbers)",
+        titles=first("title"),
+        ratings=first("rating"),
+    )
+    return files.select("folder", "file_id", *figures)
+
+
 def preview(snapshots: DataFrame, count: int = 5) -> DataFrame:
     """The first records of each file beside the whole file's rating figures; place 0 if it has none."""
-    ratings = f"transform(transform(objects, o -> {field_value('o', 'rating')}), text -> {numeric_rating('text')})"
-    files = with_columns(parse_bodies(snapshots, ["title", "rating"]), ratings=f"array_compact({ratings})")
-    figures = {
-        "records": "CAST(array_size(objects) AS BIGINT)",
-        "avg_rating": "try_divide(aggregate(ratings, 0D, (total, rating) -> total + rating), size(ratings))",
-        "max_rating": "array_max(ratings)",
-        "min_rating": "array_min(ratings)",
-    }
-    files = files.select("folder", "file_id", *named(shown=f"slice(objects, 1, {count:d})", **figures))
-    shown = files.selectExpr("*", "posexplode_outer(shown) AS (position, object)")
-    texts = (
-        f"IF(position IS NULL, NULL, coalesce({field_value('object', field)}, {quoted(NOT_AVAILABLE)})) AS {field}"
-        for field in ("title", "rating")
+    shown = overview(snapshots, count).selectExpr("*", "posexplode_outer(titles) AS (position, title)")
+    return shown.selectExpr(
+        "folder",
+        "coalesce(position + 1, 0) AS place",
+        "file_id",
+        "title",
+        "ratings[position] AS rating",
+        "records",
+        "avg_rating",
+        "max_rating",
+        "min_rating",
     )
-    return shown.selectExpr("folder", "coalesce(position + 1, 0) AS place", "file_id", *texts, *figures)
 
 
 def genre_lists(snapshots: DataFrame) -> DataFrame:
@@ -175,13 +193,13 @@ def genre_reports(files: DataFrame, combinations: int = 20) -> DataFrame:
 
 
 def fetch_totals(copies: DataFrame) -> DataFrame:
-    """Per folder: how many copies have a `size_bytes`, and the names of those that have none."""
+    """Per folder: how many copies succeeded and their size, and the names of those that failed."""
     return copies.groupBy("folder").agg(
         *named(
             files="count(*)",
-            fetched="count(size_bytes)",
-            failed="count_if(size_bytes IS NULL)",
-            size_bytes="coalesce(sum(size_bytes), 0)",
-            failed_names=sorted_list("file_name", where="size_bytes IS NULL"),
+            fetched="count_if(action != 'failed')",
+            failed="count_if(action = 'failed')",
+            size_bytes="sum(IF(action = 'failed', 0, size_bytes))",
+            failed_names=sorted_list("file_name", where="action = 'failed'"),
         )
     )

@@ -7,10 +7,11 @@ from reelmill.functions.fields import source_or_unknown
 from reelmill.operators import catalogue, history, labels
 from reelmill.operators.cleaning import clean_records
 from reelmill.schema import FIELDS_BESIDE_URL, RECORD_FIELDS, TABLE_SCHEMAS, record_schema
+from reelmill.sources.catalogues import read_catalogue
 from reelmill.sources.files import PARTITION_NAME, safe_name
 from reelmill.sources.keyed_table import KeyedTable
-from reelmill.sources.paths import require_store
-from reelmill.sources.snapshots import read_catalogue, read_written_snapshots, write_snapshots
+from reelmill.sources.paths import matching, require_store
+from reelmill.sources.snapshots import read_written_snapshots, write_snapshots
 from reelmill.sources.tables import read_table, write_table
 from reelmill.sources.workspace import materialized, output_folder
 
@@ -78,16 +79,16 @@ def catalogue_upsert(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def snapshot_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the catalogue as one JSON array `snapshots/movies_snapshot_N.json` per snapshot, and load it back.
+    """Export the catalogue as one JSON array `movies_snapshot_N.json` per snapshot, and load it back.
 
-    The result holds all files of that folder, so also the snapshots that only an earlier export had.
+    Every export gets the next of the folders `snapshots/export_000001`, `snapshots/export_000002` and so on.
     """
-    folder = f"{output_folder(spark, output)}/snapshots"
-    write_snapshots(
-        read_catalogue(spark, data_dir), folder, "concat('movies_snapshot_', snapshot_id, '.json')", ["record_id"]
-    )
-    snapshot_id = "bigint(regexp_extract(file_name, '-?[0-9]+', 0)) AS snapshot_id"
-    return read_written_snapshots(spark, folder).selectExpr(snapshot_id, "seq", *RECORD_FIELDS)
+    exports = f"{output_folder(spark, output)}/snapshots/export_"
+    last = max((int(path.rpartition("_")[2]) for path in matching(spark, exports + "[0-9]" * 6)), default=0)
+    folder, name = f"{exports}{last + 1:06d}", "concat('movies_snapshot_', snapshot_id, '.json')"
+    slices = write_snapshots(read_catalogue(spark, data_dir), folder, name, ["record_id"])
+    snapshot_id = "bigint(regexp_extract(path, '-?[0-9]+', 0)) AS snapshot_id"
+    return read_written_snapshots(slices, folder).selectExpr(snapshot_id, "seq", *RECORD_FIELDS)
 
 
 def publish_catalogue(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

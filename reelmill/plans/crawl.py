@@ -5,13 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.functions.expressions import named, quoted, with_columns
 from reelmill.operators import cleaning, detail_pages, links, runs
 from reelmill.operators.fetches import USABLE
-from reelmill.operators.skew import HotKeys
+from reelmill.operators.listings import STORE_ROOT
+from reelmill.operators.skew import HotKeys, join_measured
 from reelmill.operators.snapshots import snapshot_name
+from reelmill.plans.catalogue import PublicationError
 from reelmill.schema import RECORD_FIELDS, record_schema
-from reelmill.sources.files import write_files
-from reelmill.sources.snapshots import write_snapshots
+from reelmill.sources.files import array_sizes, mirror_files, write_files
+from reelmill.sources.paths import require_store
+from reelmill.sources.snapshots import mark_current, read_written_snapshots, write_snapshots
 from reelmill.sources.tables import on_all_cores, read_table, write_table
-from reelmill.sources.workspace import materialized, output_folder
+from reelmill.sources.workspace import materialized, output_folder, written
 
 
 def crawl_to_snapshot(
@@ -30,26 +33,63 @@ def crawl_to_snapshot(
     replaces them. Pages that give no record go to the table `set_aside_pages`, with the reason.
     """
     crawl_runs = read_table(spark, runs_path or data_dir, "crawl_runs")
-    listed = links.with_links(on_all_cores(read_table(spark, list_pages_path or data_dir, "list_pages")))
-    fetched = on_all_cores(read_table(spark, detail_pages_path or data_dir, "detail_pages"))
+    listed = read_table(spark, list_pages_path or data_dir, "list_pages")
+    fetched = read_table(spark, detail_pages_path or data_dir, "detail_pages")
     output = output_folder(spark, output)
-
-    # Pages are parsed where they are read, so only their records are ever shuffled.
-    judged = with_columns(detail_pages.with_reason(detail_pages.with_record(fetched)), usable=USABLE)
-    judged = materialized(judged.select("page_id", "run_id", "request_url", *RECORD_FIELDS, "usable", "reason"))
-    set_aside = judged.where("reason IS NOT NULL").select("page_id", "run_id", "source", "url", "reason").distinct()
-    write_table(set_aside, output, "set_aside_pages")
-
-    records = with_columns(judged.where("usable"), accepted="reason IS NULL").drop("usable", "reason")
-    requested = detail_pages.answers_to(links.first_sightings(listed), records)
-    hot = HotKeys.of(fetched, ["run_id"])
-    admitted = materialized(runs.admit(requested, crawl_runs, "page_id", default_target, hot))
+    admitted = _crawled(crawl_runs, listed, fetched, output, default_target, "left")
     saved = admitted.where("accepted").select("run_id", "seq", "page_id", *RECORD_FIELDS)
     write_snapshots(saved, f"{output}/snapshots", _in_run_folder("concat('movies_run_', run_id, '.json')"), ["seq"])
     _write_genre_statistics(runs.genre_statistics(admitted), output)
     return saved
 
 
+def crawl_to_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    store: str | None = None,
+    default_target: int = runs.DEFAULT_TARGET,
+    runs_path: str | None = None,
+    list_pages_path: str | None = None,
+    detail_pages_path: str | None = None,
+) -> DataFrame:
+    """Close each finished page crawl under its snapshot name, publish it, fetch it back and report on that copy.
+
+    A snapshot goes to `snapshots/run_N/movies_{count}_items_{time}.json`, from there to `movie_data/run_N` below
+    the store's root, and back to `fetched/run_N`. In all three it replaces the run's earlier one, whatever its name.
+    The job fails if a copy has the wrong size or number of records. Reports go to `reports/run_N`.
+    """
+    closed = read_table(spark, runs_path or data_dir, "crawl_runs").where("closed_at IS NOT NULL")
+    listed = read_table(spark, list_pages_path or data_dir, "list_pages")
+    fetched = read_table(spark, detail_pages_path or data_dir, "detail_pages")
+    output, store = output_folder(spark, output), output_folder(spark, store)
+    require_store(spark, store)
+
+    admitted = _crawled(closed, listed, fetched, output, default_target, "inner")
+    files, slices = _export(admitted, closed, f"{output}/snapshots")
+    _pass_on(files, f"{output}/snapshots", store + STORE_ROOT)
+    _pass_on(files, store + STORE_ROOT, f"{output}/fetched")
+    returned = read_written_snapshots(slices, f"{output}/fetched")
+    returned = with_columns(returned, run_id="bigint(regexp_extract(path, '-?[0-9]+', 0))", accepted="true")
+    returned = written(returned.select("run_id", "seq", "accepted", "source", "genres"))
+    _require_equal(files.join(returned.groupBy("run_id").count(), "run_id", "left"), "count", "records", "records")
+
+    met = returned.union(admitted.where("NOT accepted").select(*returned.columns))
+    reports = _write_closing_reports(runs.closing_reports(met, closed, default_target), output)
+    return reports.selectExpr(
+        "run_id",
+        "saved",
+        "rejected",
+        "close_reason",
+        "genres_found",
+        "snapshot_name",
+        "coalesce(map_keys(source_records), array()) AS sources",
+        "coalesce(map_values(source_records), array()) AS source_records",
+        "top_genres",
+        "coalesce(top_genre_shares.occurrences, array()) AS top_counts",
+    )
+
+
 def close_crawl_runs(
     spark: SparkSession, data_dir: str, output: str | None = None, default_target: int = runs.DEFAULT_TARGET
 ) -> DataFrame:
@@ -59,52 +99,43 @@ def close_crawl_runs(
     report to `reports/run_N/closing_report.json`. Closing a run again replaces both, even if late
     records have changed its snapshot's name, and leaves other runs alone.
     """
-    closed, admitted, hot = _closed_runs(spark, data_dir, default_target)
+    closed, admitted = _closed_runs(spark, data_dir, default_target)
     output = output_folder(spark, output)
-    reports = materialized(runs.closing_reports(admitted, closed, default_target))
-
+    reports = _write_closing_reports(runs.closing_reports(admitted, closed, default_target), output)
     saved = admitted.where("accepted").select("run_id", "seq", *RECORD_FIELDS)
-    saved = hot.join(saved, reports.select("run_id", "snapshot_name"), ["seq"])
+    saved = join_measured(saved, reports.select("run_id", "snapshot_name"), ["run_id"], ["seq"])
     writer = saved.write.partitionBy("run_id").option("partitionOverwriteMode", "dynamic")
     writer.json(f"{output}/closed_runs", mode="overwrite")
-
-    document = named(path=_in_run_folder("'closing_report.json'"), content="to_json(struct(*))")
-    write_files(reports.where("saved > 0").select(*document), f"{output}/reports")
     return reports.drop("source_records", "top_genre_shares")
 
 
 def export_closed_runs(
     spark: SparkSession, data_dir: str, output: str | None = None, default_target: int = runs.DEFAULT_TARGET
 ) -> DataFrame:
-    """Export each finished run as one file `snapshots/run_N/movies_{count}_items_{time}.json`, ready to publish."""
-    closed, admitted, hot = _closed_runs(spark, data_dir, default_target)
-    saved = admitted.where("accepted")
-    counts = saved.groupBy("run_id").agg(*named(records="count(*)")).join(closed, "run_id")
-    path = _in_run_folder(snapshot_name("records", "closed_at"))
-    files = materialized(counts.selectExpr("run_id", f"{path} AS path", "records"))
-    folder = f"{output_folder(spark, output)}/snapshots"
-    sizes = write_snapshots(hot.join(saved, files, ["seq"]), folder, "path", ["seq"])
-    return files.join(sizes, "path").select(*files.columns, "size_bytes")
+    """Export each finished run as one file `snapshots/run_N/movies_{count}_items_{time}.json`, ready to publish.
+
+    If late records change the name, the new file replaces the run's earlier export; see `mark_current`.
+    """
+    closed, admitted = _closed_runs(spark, data_dir, default_target)
+    files, _ = _export(admitted, closed, f"{output_folder(spark, output)}/snapshots")
+    return files
 
 
 def crawl_genre_statistics(
     spark: SparkSession, data_dir: str, output: str | None = None, default_target: int = runs.DEFAULT_TARGET
 ) -> DataFrame:
     """Count each run's saved movies per genre that it met, into `statistics/run_N/genre_statistics.json`."""
-    scraped, crawl_runs = read_table(spark, data_dir, "raw_movies"), read_table(spark, data_dir, "crawl_runs")
-    items = cleaning.clean_items(scraped, ["title", "genres"])
-    admitted = runs.admit(items, crawl_runs, "item_id", default_target, HotKeys.of(scraped, ["run_id"]))
+    scraped = read_table(spark, data_dir, "raw_movies").select("item_id", "run_id", "title", "genres")
+    admitted = _admitted_items(scraped, read_table(spark, data_dir, "crawl_runs"), default_target, "left")
     statistics = materialized(runs.genre_statistics(admitted))
     _write_genre_statistics(statistics, output_folder(spark, output))
     return statistics.selectExpr("run_id", "explode(counts) AS (genre, records)")
 
 
 def clean_movie_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean the scraped records into the tables `accepted_movies` and, if they have no title, `rejected_movies`."""
+    """Clean the scraped records into the tables `cleaned_movies/accepted=true` and, if untitled, `accepted=false`."""
     items = cleaning.clean_items(read_table(spark, data_dir, "raw_movies"))
-    output = output_folder(spark, output)
-    accepted = write_table(items.where("accepted"), output, "accepted_movies")
-    return accepted.unionByName(write_table(items.where("NOT accepted"), output, "rejected_movies"))
+    return write_table(items, output_folder(spark, output), "cleaned_movies", partition_by=["accepted"])
 
 
 def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,13 +150,66 @@ def read_closed_run(spark: SparkSession, output: str, run_id: int, name: str) ->
     return records.where(f"snapshot_name = {quoted(name)}").drop("snapshot_name")
 
 
-def _closed_runs(spark: SparkSession, data_dir: str, default_target: int) -> tuple[DataFrame, DataFrame, HotKeys]:
-    """The closed runs, the records that they admit, and those among them that are hot."""
+def _crawled(
+    crawl_runs: DataFrame, listed: DataFrame, fetched: DataFrame, output: str, default_target: int, how: str
+) -> DataFrame:
+    """The records that the runs admit from their pages. Writes `set_aside_pages` on the way."""
+    # Pages are parsed where they are read. Which ones count is then decided on their ids alone.
+    judged = with_columns(detail_pages.with_reason(detail_pages.with_record(on_all_cores(fetched))), usable=USABLE)
+    judged = written(judged.select("page_id", "run_id", "request_url", *RECORD_FIELDS, "usable", "reason"))
+    set_aside = judged.where("reason IS NOT NULL").select("page_id", "run_id", "source", "url", "reason").distinct()
+    write_table(set_aside, output, "set_aside_pages")
+
+    records = with_columns(judged.where("usable"), accepted="reason IS NULL").drop("usable", "reason")
+    requests = links.first_sightings(links.with_links(on_all_cores(listed)))
+    verdicts = records.select("run_id", "source", "request_url", "page_id", "accepted")
+    answers = detail_pages.answers_to(requests, verdicts)
+    if hot := HotKeys.of(fetched, ["run_id"]):
+        answers = written(answers)
+    admitted = runs.admissions(answers, crawl_runs, "page_id", default_target, hot, how)
+    return written(runs.admitted_records(records.drop("request_url"), admitted, "page_id"))
+
+
+def _closed_runs(spark: SparkSession, data_dir: str, default_target: int) -> tuple[DataFrame, DataFrame]:
+    """The closed runs, and the scraped records that they admit."""
     closed = read_table(spark, data_dir, "crawl_runs").where("closed_at IS NOT NULL")
-    scraped = read_table(spark, data_dir, "raw_movies")
+    return closed, written(_admitted_items(read_table(spark, data_dir, "raw_movies"), closed, default_target, "inner"))
+
+
+def _admitted_items(scraped: DataFrame, crawl_runs: DataFrame, default_target: int, how: str) -> DataFrame:
     hot = HotKeys.of(scraped, ["run_id"])
-    items = hot.join(cleaning.clean_items(scraped), closed.select("run_id"), ["item_id"])
-    return closed, materialized(runs.admit(items, closed, "item_id", default_target, hot)), hot
+    admitted = runs.admissions(cleaning.clean_records(scraped), crawl_runs, "item_id", default_target, hot, how)
+    return cleaning.clean_records(runs.admitted_records(scraped, admitted, "item_id"))
+
+
+def _export(admitted: DataFrame, closed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write each run's snapshot under its closing name. Returns the files, and their slices."""
+    saved, path = admitted.where("accepted"), _in_run_folder(snapshot_name("records", "closed_at"))
+    counts = saved.groupBy("run_id").agg(*named(records="count(*)")).join(closed, "run_id")
+    files = materialized(counts.selectExpr("run_id", f"{path} AS path", "records"))
+    slices = write_snapshots(join_measured(saved, files, ["run_id"], ["seq"]), folder, "path", ["seq"])
+    mark_current(files, folder)
+    return files.join(array_sizes(slices), "path").select(*files.columns, "size_bytes"), slices
+
+
+def _pass_on(files: DataFrame, origin: str, target: str) -> None:
+    """Copy the exported snapshots to another folder, and make them current there once all have the right size."""
+    copies = mirror_files(files.selectExpr("path", "path AS origin", "size_bytes AS expected"), target, origin)
+    _require_equal(copies, "IF(action = 'failed', NULL, size_bytes)", "expected", f"bytes in {target}")
+    mark_current(copies, target)
+
+
+def _require_equal(files: DataFrame, found: str, expected: str, unit: str) -> None:
+    compared = files.select("path", *named(found=found, wanted=expected))
+    if wrong := compared.where("NOT found <=> wanted").first():
+        raise PublicationError(f"{wrong.path} has {wrong.found or 0} {unit}, not {wrong.wanted}")
+
+
+def _write_closing_reports(reports: DataFrame, output: str) -> DataFrame:
+    reports = materialized(reports)
+    document = named(path=_in_run_folder("'closing_report.json'"), content="to_json(struct(*))")
+    write_files(reports.where("saved > 0").select(*document), f"{output}/reports")
+    return reports
 
 
 def _write_genre_statistics(statistics: DataFrame, output: str) -> None:

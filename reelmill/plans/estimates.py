@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.operators import sketches
+from reelmill.sources.catalogues import read_catalogue
 from reelmill.sources.keyed_table import KeyedTable
-from reelmill.sources.snapshots import read_catalogue
+from reelmill.sources.tables import write_table
 from reelmill.sources.workspace import output_folder
 
 
@@ -26,10 +27,10 @@ def approx_frequent_actors(spark: SparkSession, data_dir: str, one_in: int = 100
 def approx_catalogue_growth(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track each source's distinct movies per month and to date, from the stored table `url_sketches`.
 
-    The input's months replace their stored sketches and all other months stay, so a later run needs
-    only the records of the months since.
+    It is the union of `snapshot_sketches`, which every run extends. So a later run needs only the new records,
+    of whatever month, and records that it is given again change nothing.
     """
-    schema = "source STRING, month STRING, records BIGINT, sketch BINARY"
-    table = KeyedTable(spark, f"{output_folder(spark, output)}/url_sketches", schema, ["source", "month"])
-    table.commit(sketches.monthly_url_sketches(read_catalogue(spark, data_dir)), table.next_version())
-    return sketches.growth(table.read())
+    output = output_folder(spark, output)
+    table = KeyedTable(spark, f"{output}/snapshot_sketches", sketches.SKETCH_SCHEMA, sketches.SKETCH_KEY)
+    table.commit(sketches.extended_url_sketches(read_catalogue(spark, data_dir), table.read()), table.next_version())
+    return sketches.growth(write_table(sketches.monthly_url_sketches(table.read()), output, "url_sketches"))

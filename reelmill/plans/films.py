@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.operators import films
 from reelmill.operators.similarity import nearest_movies
-from reelmill.sources.snapshots import read_catalogue
+from reelmill.sources.catalogues import read_catalogue
 from reelmill.sources.tables import write_table
 from reelmill.sources.workspace import output_folder
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.operators import fetches, links
-from reelmill.sources.tables import on_all_cores, read_table, write_table
-from reelmill.sources.workspace import output_folder
+from reelmill.operators import fetches, history, links
+from reelmill.operators.runs import DEFAULT_TARGET
+from reelmill.sources.catalogues import read_catalogue
+from reelmill.sources.tables import on_all_cores, read_table, replace_rows, write_table
+from reelmill.sources.workspace import output_folder, written
 
 
 def seed_frontier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -42,15 +44,35 @@ def fetch_retry_outcomes(spark: SparkSession, data_dir: str, retries: int = fetc
 def resume_stopped_crawl(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the requests that each unfinished run still has to make.
 
-    They replace the table `pending_requests`, so a run that has caught up or closed leaves none behind.
+    In the table `pending_requests` they replace those of every run in the input, so a run that has caught up
+    or closed leaves none behind. The requests of other runs stay.
     """
+    crawl_runs = read_table(spark, data_dir, "crawl_runs")
     pending = links.pending_requests(
-        read_table(spark, data_dir, "crawl_runs").where("closed_at IS NULL"),
+        crawl_runs.where("closed_at IS NULL"),
         read_table(spark, data_dir, "feeds"),
         read_table(spark, data_dir, "list_pages"),
         read_table(spark, data_dir, "detail_pages"),
     )
-    return write_table(pending, output_folder(spark, output), "pending_requests")
+    return replace_rows(pending, output_folder(spark, output), "pending_requests", crawl_runs.select("run_id"))
+
+
+def plan_recrawl(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: str = "2026-01-01 00:00:00",
+    grace_days: int = 30,
+    run_size: int = DEFAULT_TARGET,
+) -> DataFrame:
+    """Find the addresses that are due again, judged by how often each has changed, and fill runs with them.
+
+    The due ones replace the table `recrawl_requests`, which is sorted by `run_no` so that a run reads only its part.
+    """
+    waiting = written(history.overdue_urls(read_catalogue(spark, data_dir), as_of, grace_days))
+    due = history.in_runs(waiting.where("coalesce(overdue_seconds, 0) >= 0"), run_size)
+    requests = write_table(due, output_folder(spark, output), "recrawl_requests")
+    return requests.unionByName(waiting.where("overdue_seconds < 0"), allowMissingColumns=True)
 
 
 def _linking_pages(spark: SparkSession, data_dir: str) -> DataFrame:

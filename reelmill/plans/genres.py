@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.operators import genre_profiles, genre_sets, labels
 from reelmill.operators.catalogue import current_movies
 from reelmill.operators.ordering import top_rows
-from reelmill.sources.snapshots import read_catalogue
+from reelmill.sources.catalogues import read_catalogue
 
 
 def genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +45,9 @@ def genre_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.label_matrix(read_catalogue(spark, data_dir))
 
 
-def genre_matrix_wide(spark: SparkSession, data_dir: str, widest: int = labels.WIDEST_MATRIX) -> DataFrame:
+def genre_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the co-occurrence matrix with one column per genre, for spreadsheets and heat maps."""
-    return labels.wide_label_matrix(read_catalogue(spark, data_dir), widest=widest)
+    return labels.wide_label_matrix(read_catalogue(spark, data_dir))
 
 
 def genre_pair_affinity(spark: SparkSession, data_dir: str, min_together: int = 5) -> DataFrame:

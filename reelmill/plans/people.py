@@ -5,7 +5,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.operators import graph, people
-from reelmill.sources.snapshots import read_catalogue
+from reelmill.sources.catalogues import read_catalogue
 
 
 def people_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

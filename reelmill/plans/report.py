@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.functions.expressions import named, quoted, sorted_list
 from reelmill.operators import labels
 from reelmill.operators.catalogue import best_of_genre
+from reelmill.operators.ordering import with_rank
 from reelmill.plans.search import SCIENCE_FICTION
+from reelmill.sources.catalogues import read_catalogue
 from reelmill.sources.files import write_files
-from reelmill.sources.snapshots import read_catalogue
 from reelmill.sources.workspace import materialized, output_folder
 
+REPORT_NAME = "genre_analysis_report.json"
 REPORTED_COMBINATIONS = 20
 REPORTED_MOVIES = 5
 
@@ -26,29 +28,36 @@ def genre_analysis_report(
     catalogue raises `FileNotFoundError` before anything is written.
     """
     movies = read_catalogue(spark, data_dir)
-    distribution = labels.label_distribution(movies)
+    return export_analysis(movies, genre, report_path or f"{output_folder(spark, None)}/{REPORT_NAME}")
+
+
+def export_analysis(movies: DataFrame, genre: str, report_path: str) -> DataFrame:
+    """Analyse any catalogue as `genre_analysis_report` does, write the document and return the rows."""
+    # A count reads only the footers of a Parquet table.
+    total = f"{movies.count()}L"
+    counts = with_rank(labels.label_counts(movies), labels.BY_FREQUENCY, "place")
     combinations = labels.top_combinations(movies, REPORTED_COMBINATIONS)
+    best = best_of_genre(movies, genre, REPORTED_MOVIES)
     sections = [
-        _section("movies_count", movies, n="count(*)"),
-        _section("genres_found", distribution, n="count(*)"),
-        _section("genre_stats", distribution, place="place", name="genre", n="occurrences", value="percentage"),
-        _section("genre_combinations", combinations, place="place", name="combination", n="records"),
-        _section(
-            "top_movies", best_of_genre(movies, genre, REPORTED_MOVIES), place="place", name="title", value="score"
-        ),
+        section("movies_count", movies.sparkSession.sql("SELECT 1"), n=total),
+        section("genres_found", counts, n="count(*)"),
+        section("genre_stats", counts, "place", name="genre", n="occurrences", value=f"100 * occurrences / {total}"),
+        section("genre_combinations", combinations, "place", name="combination", n="records"),
+        section("top_movies", best, "place", name="title", value="score"),
     ]
     report = materialized(reduce(DataFrame.unionByName, sections))
-    folder, name = posixpath.split(report_path or f"{output_folder(spark, None)}/genre_analysis_report.json")
+    folder, name = posixpath.split(report_path)
     write_files(_document(report).selectExpr(f"{quoted(name)} AS path", "content"), folder or ".")
     return report
 
 
-def _section(
-    section: str, rows: DataFrame, place: str = "1", name: str = "NULL", n: str = "NULL", value: str = "NULL"
+def section(
+    title: str, rows: DataFrame, place: str = "1", name: str = "NULL", n: str = "NULL", value: str = "NULL"
 ) -> DataFrame:
+    """The rows in the columns of a report. The other arguments are expressions over them."""
     return rows.select(
         *named(
-            section=quoted(section),
+            section=quoted(title),
             place=f"bigint({place})",
             name=f"string({name})",
             n=f"bigint({n})",
@@ -58,8 +67,8 @@ def _section(
 
 
 def _document(report: DataFrame) -> DataFrame:
-    def counts(section: str) -> str:
-        entries = sorted_list("struct(place, name, n)", where=f"section = '{section}'")
+    def counts(title: str) -> str:
+        entries = sorted_list("struct(place, name, n)", where=f"section = '{title}'")
         return f"map_from_entries(transform({entries}, entry -> struct(entry.name, entry.n)))"
 
     parts = report.select(

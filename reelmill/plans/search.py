@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.functions.expressions import quoted, with_columns
 from reelmill.operators import catalogue
 from reelmill.operators.ordering import with_rank
-from reelmill.sources.snapshots import read_catalogue
+from reelmill.sources.catalogues import read_catalogue
 from reelmill.sources.tables import write_table
 from reelmill.sources.workspace import output_folder
 

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.functions.expressions import named
 from reelmill.operators import listings, snapshots
-from reelmill.sources.files import safe_path, write_files
+from reelmill.plans import report
+from reelmill.plans.search import SCIENCE_FICTION
+from reelmill.sources.catalogues import LoadedSnapshots, ParsedSnapshots
+from reelmill.sources.files import read_files, safe_path, write_files
 from reelmill.sources.paths import require_store
-from reelmill.sources.snapshots import open_snapshots
+from reelmill.sources.snapshots import OWN_PATH, SnapshotFolder, SnapshotTable, open_snapshots
 from reelmill.sources.tables import on_all_cores, read_table, write_table
 from reelmill.sources.workspace import materialized, output_folder
 
 _log = logging.getLogger(__name__)
 
-_OWN_PATH = safe_path(*snapshots.FILE_KEY)
-
 
 def list_snapshot_store(spark: SparkSession, data_dir: str, from_folder: bool = False) -> DataFrame:
     """List every folder's snapshots with entry number, size and time, and mark the newest."""
@@ -36,13 +37,38 @@ def load_snapshot_records(
 ) -> DataFrame:
     """Load all snapshots into the table `snapshot_records`, which keeps each record's file and position.
 
-    The table is replaced, so loading a file again adds no rows. Files that cannot be loaded are
-    named in `invalid_snapshots`, with the reason.
+    Loading a file again adds no rows, a changed file replaces its records, and the files of earlier loads stay.
+    Files that cannot be loaded are named in `invalid_snapshots`, with the reason. The catalogue jobs take the
+    output folder as their input.
     """
-    parsed = materialized(snapshots.parse_bodies(_all_snapshots(spark, data_dir, from_folder)).drop("body"))
     output = output_folder(spark, output)
-    write_table(snapshots.invalid_snapshots(parsed), output, "invalid_snapshots")
-    return write_table(snapshots.snapshot_records(parsed), output, "snapshot_records")
+    table = LoadedSnapshots(spark, output)
+    table.load(_all_snapshots(spark, data_dir, from_folder))
+    loaded = table.read()
+    write_table(snapshots.invalid_snapshots(loaded.files), output, "invalid_snapshots")
+    return loaded.records
+
+
+def analyse_snapshot_store(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    genre: str = SCIENCE_FICTION,
+    from_folder: bool = False,
+) -> DataFrame:
+    """Unite the latest version of every snapshot in one catalogue, and run the whole genre analysis over it.
+
+    The input may also be the output of `load_snapshot_records`. Replaces the table `movies`, which the catalogue
+    jobs can read, `invalid_snapshots` with the reason for each skipped file, and `genre_analysis_report.json`.
+    Returns the report's rows and a section `files` with each snapshot's number of records, null if skipped.
+    """
+    loaded = LoadedSnapshots.at(spark, data_dir)
+    parsed = loaded.latest() if loaded else ParsedSnapshots.latest_of(open_snapshots(spark, data_dir, from_folder))
+    catalogue, output = parsed.numbered(), output_folder(spark, output)
+    write_table(snapshots.invalid_snapshots(catalogue.files), output, "invalid_snapshots")
+    movies = write_table(catalogue.records, output, "movies.parquet")
+    files = report.section("files", catalogue.files, place="place", name="folder || '/' || file_name", n="records")
+    return report.export_analysis(movies, genre, f"{output}/{report.REPORT_NAME}").unionByName(files)
 
 
 def snapshot_genre_reports(
@@ -83,7 +109,7 @@ def publish_latest_snapshot(
         *named(
             records="bigint(array_size(objects))",
             local_bytes="octet_length(body)",
-            path=_OWN_PATH,
+            path=OWN_PATH,
             content="IF(problem IS NULL, body, NULL)",
         ),
     )
@@ -99,21 +125,28 @@ def publish_latest_snapshot(
 
 
 def fetch_snapshot_preview(
-    spark: SparkSession, data_dir: str, entry: int = 1, target: str | None = None, from_folder: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    entry: int = 1,
+    target: str | None = None,
+    from_folder: bool = False,
+    newest: bool = False,
 ) -> DataFrame:
-    """Fetch one entry of each folder's listing to `{target}/{folder}/{file_name}`, and preview it.
+    """Fetch one entry of each folder's listing, or its `newest`, to `{target}/{folder}/{file_name}`, and preview it.
 
     A folder that has no such entry is reported in the table `_invalid_choices` in the target. If no
     folder has it, the job fails.
     """
     source = open_snapshots(spark, data_dir, from_folder)
     target = output_folder(spark, target)
-    choices = materialized(snapshots.choose_entry(source.entries(), entry))
-    # Every listing has a first entry, so only other numbers can be out of range.
-    if entry != 1:
+    entries = source.entries()
+    choices = snapshots.newest_snapshots(entries) if newest else snapshots.choose_entry(entries, entry)
+    # Every listing has a first and a newest entry, so only other numbers can be out of range.
+    if entry != 1 and not newest:
+        choices = materialized(choices)
         _report_invalid_choices(choices, entry, target)
     chosen = materialized(source.bodies(choices))
-    write_files(chosen.select(*named(path=_OWN_PATH, content="body")), target)
+    write_files(chosen.select(*named(path=OWN_PATH, content="body")), target)
     return snapshots.preview(chosen)
 
 
@@ -121,10 +154,26 @@ def fetch_all_snapshots(
     spark: SparkSession, data_dir: str, target: str | None = None, from_folder: bool = False
 ) -> DataFrame:
     """Fetch every file to `{target}/{folder}/{file_name}`, and report each folder's successes and failures."""
-    source = open_snapshots(spark, data_dir, from_folder)
-    files = source.bodies(snapshots.latest_versions(source.entries()))
-    downloads = files.select(*snapshots.FILE_KEY, *named(path=_OWN_PATH, content="body"))
-    return snapshots.fetch_totals(write_files(downloads, output_folder(spark, target), keep_going=True))
+    return snapshots.fetch_totals(open_snapshots(spark, data_dir, from_folder).copy_to(output_folder(spark, target)))
+
+
+def mirror_snapshot_store(spark: SparkSession, data_dir: str, mirror: str | None = None) -> DataFrame:
+    """Keep a byte-exact mirror of a store's folder up to date, and preview each folder's newest snapshot from it."""
+    return refresh_mirror(SnapshotFolder(spark, data_dir), output_folder(spark, mirror))
+
+
+def refresh_mirror(source: SnapshotTable | SnapshotFolder, mirror: str) -> DataFrame:
+    """Copy the new and changed files of a source, text or not, and describe each file of the mirror.
+
+    Per file: the `action`, the copy's `size_bytes` and `sha256`, and whether it is its folder's `newest` snapshot.
+    An unreadable file has `failed`, and its earlier copy stays. The newest files are then read from the mirror,
+    and the valid ones get the columns of `snapshots.overview`.
+    """
+    copies = source.copy_to(mirror)
+    newest = read_files(snapshots.newest_snapshots(copies), mirror)
+    shown = snapshots.overview(newest.selectExpr("*", "IF(action = 'failed', NULL, content) AS body")).drop("folder")
+    described = copies.join(shown.selectExpr("true AS newest", "*"), "file_id", "left")
+    return described.fillna(False, ["newest"]).drop("file_id", "modified_at", "path")
 
 
 def parse_store_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,22 +5,24 @@ listed and read by the tasks themselves. A file is written aside and then rename
 half of it, and a task that runs twice leaves one copy.
 """
 
+import hashlib
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import groupby
-from operator import itemgetter
+from functools import cached_property, partial, reduce
+from itertools import chain, groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.functions.expressions import quoted
+from reelmill.functions.expressions import named, quoted
 from reelmill.functions.text import matches_wholly
 from reelmill.session import shuffle_partitions
 from reelmill.sources.paths import qualified, require_input, require_store
@@ -34,6 +36,10 @@ _LONGEST_NAME = 255
 _STAGING_PREFIX = "_staging-"
 _COPY_BYTES = 8 * 1024**2
 _OPENING, _SEPARATOR, _CLOSING = b"[\n", b",\n", b"\n]\n"
+_ENTRIES_PER_BATCH = 10_000
+_ENTRY = pa.schema({"path": "string", "is_file": "bool", "size_bytes": "int64", "modified_at": "timestamp[us]"})
+_COPY = pa.schema({"action": "string", "size_bytes": "int64", "sha256": "string"})
+_SLICE = pa.schema({"path": "string", "items": "int64", "bytes": "int64", "number": "int32", "staged": "string"})
 
 
 def safe_name(name: str, ordinary: str = FILE_NAME) -> str:
@@ -51,89 +57,143 @@ def safe_path(*names: str) -> str:
     return f"concat_ws('/', {', '.join(map(safe_name, names))})"
 
 
-def write_files(files: DataFrame, root: str, keep_going: bool = False) -> DataFrame:
+def write_files(files: DataFrame, root: str) -> DataFrame:
     """Write each row's `content` to its relative `path`, replacing an earlier file.
 
     Returns the other columns and `size_bytes`, which is asked of the store after the write. It is
-    null for a null content and, with `keep_going`, for a file that the store refused.
+    null for a null content.
     """
     kept = files.drop("content")
-    kept_names, tolerated = kept.columns, [OSError] if keep_going else []
+    kept_names = kept.columns
     with staged_store(files.sparkSession, root) as store:
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                sizes = [None] * batch.num_rows
-                for index, (path, content) in enumerate(zip(batch["path"].to_pylist(), batch["content"])):
-                    with suppress(*tolerated):
-                        if content.is_valid:
-                            sizes[index] = store.publish(store.stage([content.as_buffer()]), path)
+                sizes = [
+                    store.publish(store.stage([content.as_buffer()]), path) if content.is_valid else None
+                    for path, content in zip(batch["path"].to_pylist(), batch["content"])
+                ]
                 yield batch.select(kept_names).append_column("size_bytes", pa.array(sizes, pa.int64()))
 
         return materialized(files.mapInArrow(write, f"{kept.schema.toDDL()}, size_bytes BIGINT"))
 
 
+def mirror_files(files: DataFrame, root: str, origin_root: str | None = None) -> DataFrame:
+    """Give each row's relative `path` exactly the bytes of its `content`, or of its `origin` below `origin_root`.
+
+    Files are streamed and never decoded, and a copy that is already equal stays untouched. Returns the other
+    columns, the `action` (`added`, `replaced`, `kept`, or `failed` if the file cannot be read or written), and
+    `size_bytes` and `sha256` of what then lies at the path. A failure stops no other file.
+    """
+    spark, kept = files.sparkSession, files.drop("content", "origin")
+    kept_names, origins = kept.columns, origin_root and Store(qualified(spark, origin_root))
+    with staged_store(spark, root) as store:
+
+        def mirror(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if origins:
+                    readers = (partial(origins.chunks, origin) for origin in batch["origin"].to_pylist())
+                else:
+                    readers = (partial(_chunks_of, content) for content in batch["content"])
+                copies = list(map(store.mirror, batch["path"].to_pylist(), readers))
+                columns = batch.select(kept_names).columns + pa.RecordBatch.from_pylist(copies, _COPY).columns
+                yield pa.record_batch(columns, kept_names + _COPY.names)
+
+        spread = files.repartition(shuffle_partitions(spark), "path") if origins else files
+        schema = f"{kept.schema.toDDL()}, action STRING, size_bytes BIGINT, sha256 STRING"
+        return materialized(spread.mapInArrow(mirror, schema))
+
+
 def write_json_arrays(rows: DataFrame, root: str, order: Sequence[str], text: str) -> DataFrame:
     """Write one JSON array per `path`. The expression `text` gives each row's item, on a line of its own.
 
     The rows are sorted by `order` and encoded in even slices, however they are spread over the
     files. A file that spans slices is put together from their bytes, so it is never held in memory.
-    Returns `path` and `size_bytes`.
+    Returns the slices of each `path`, with their `number` in the file's order, their `items` and their `bytes`.
     """
     pieces = rows.repartitionByRange("path", *order).sortWithinPartitions("path", *order)
     pieces = pieces.selectExpr("path", f"CAST({text} AS BINARY) AS text")
     with staged_store(rows.sparkSession, root) as store:
 
         def write_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = [
-                {"path": path, "staged": store.stage(_as_array([run] for _, run in runs))}
-                for path, runs in groupby(_joined_runs(batches), itemgetter(0))
-            ]
+            number, parts = TaskContext.get().partitionId(), []
+            for path, runs in groupby(_joined_runs(batches), attrgetter("path")):
+                part = {"path": path, "items": 0, "bytes": -len(_SEPARATOR), "number": number}
+                part["staged"] = store.stage(_as_array(_tallied(runs, part)))
+                parts.append(part)
             # Only a slice's first and last file can go on in another slice.
             for whole in parts[1:-1]:
-                whole["size_bytes"] = store.publish(whole.pop("staged"), whole["path"])
-            slice_number = TaskContext.get().partitionId()
-            schema = pa.schema({"path": "string", "slice": "int32", "staged": "string", "size_bytes": "int64"})
-            yield pa.RecordBatch.from_pylist([{**part, "slice": slice_number} for part in parts], schema)
+                store.publish(whole.pop("staged"), whole["path"])
+            yield pa.RecordBatch.from_pylist(parts, _SLICE)
 
         def finish(parts: pa.Table) -> pa.Table:
-            path, size = parts["path"][0].as_py(), parts["size_bytes"][0].as_py()
-            if size is None:
-                staged = parts.sort_by("slice")["staged"].to_pylist()
-                size = store.publish(store.stage(_as_array(map(store.array_items, staged))), path)
-            return pa.table({"path": [path], "size_bytes": [size]})
-
-        parts = pieces.mapInArrow(write_slice, "path STRING, slice INT, staged STRING, size_bytes BIGINT")
+            path, staged = parts["path"][0].as_py(), parts.sort_by("number")["staged"].drop_null().to_pylist()
+            if len(staged) > 1:
+                store.publish(store.stage(_as_array(map(store.array_items, staged))), path)
+            # An earlier attempt of this task may have renamed a single part already.
+            elif staged and store.size(staged[0]) is not None:
+                store.publish(staged[0], path)
+            return parts.drop_columns("staged")
+
+        schema = "path STRING, items BIGINT, bytes BIGINT, number INT"
+        parts = pieces.mapInArrow(write_slice, f"{schema}, staged STRING")
         # These few rows stand for many bytes; a fixed count keeps Spark from merging them into one task.
         parts = parts.repartition(shuffle_partitions(rows.sparkSession), "path")
-        return materialized(parts.groupBy("path").applyInArrow(finish, "path STRING, size_bytes BIGINT"))
+        return materialized(parts.groupBy("path").applyInArrow(finish, schema))
+
+
+def array_sizes(slices: DataFrame) -> DataFrame:
+    """The `size_bytes` of each `path` that `write_json_arrays` has written."""
+    frame = len(_OPENING) + len(_CLOSING) - len(_SEPARATOR)
+    return slices.groupBy("path").agg(*named(size_bytes=f"sum(bytes + {len(_SEPARATOR)}) + {frame}"))
+
+
+def read_json_arrays(slices: DataFrame, root: str) -> DataFrame:
+    """The items of the files that `write_json_arrays` made, or of exact copies: `path`, `seq` from 1, and `text`.
+
+    Every slice is read by itself, so a large file is shared by many tasks.
+    """
+    spark = slices.sparkSession
+    store = Store(qualified(spark, root))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chain.from_iterable(batch.to_pylist() for batch in batches):
+            seq = part["first_seq"]
+            for texts in _split_items(store.chunks(part["path"], part["start"], part["start"] + part["bytes"])):
+                numbers, seq = range(seq, seq + len(texts)), seq + len(texts)
+                yield pa.record_batch({"path": [part["path"]] * len(texts), "seq": numbers, "text": texts})
+
+    so_far = "OVER (PARTITION BY path ORDER BY number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    placed = slices.selectExpr(
+        "*",
+        f"1 + coalesce(sum(items) {so_far}, 0) AS first_seq",
+        f"{len(_OPENING)} + coalesce(sum(bytes + {len(_SEPARATOR)}) {so_far}, 0) AS start",
+    )
+    spread = placed.repartition(shuffle_partitions(spark), "path", "number")
+    return spread.mapInArrow(read, "path STRING, seq BIGINT, text STRING")
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below `root`: its relative `path`, `size_bytes` and `modified_at` in UTC.
 
-    The subfolders are listed in parallel.
+    The tree is listed level by level, and the folders of a level in parallel.
     """
     require_input(spark, root)
     store = Store(qualified(spark, root))
-    schema = "path STRING, is_file BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
-    arrow_schema = pa.schema(
-        {"path": "string", "is_file": "bool", "size_bytes": "int64", "modified_at": "timestamp[us]"}
-    )
-
-    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
-        def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(batch["is_file"]).cast(arrow_schema)
-                for folder in batch["path"].filter(pc.invert(batch["is_file"])).to_pylist():
-                    yield pa.RecordBatch.from_pylist(store.entries(folder, recursive), arrow_schema)
 
-        return entries.mapInArrow(open_folders, schema)
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from chain.from_iterable(map(store.entries, batch["path"].to_pylist()))
 
-    start = spark.sql("SELECT '' AS path, false AS is_file, 0L AS size_bytes, localtimestamp() AS modified_at")
-    top = opened(start, recursive=False).where(f"NOT startswith(path, {quoted(_STAGING_PREFIX)})")
-    below = opened(top.repartition(shuffle_partitions(spark), "path"), recursive=True)
-    return materialized(below.where("is_file").drop("is_file"))
+    schema = "path STRING, is_file BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
+    is_staging = f"startswith(substring_index(path, '/', -1), {quoted(_STAGING_PREFIX)})"
+    folders, levels = spark.sql("SELECT '' AS path"), []
+    while True:
+        level = materialized(folders.mapInArrow(open_folders, schema).where(f"is_file OR NOT {is_staging}"))
+        levels.append(level.where("is_file").drop("is_file"))
+        if level.where("NOT is_file").isEmpty():
+            return reduce(DataFrame.union, levels)
+        folders = level.where("NOT is_file").select("path").repartition(shuffle_partitions(spark), "path")
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
@@ -169,10 +229,14 @@ class Store:
     def absolute(self, path: str) -> str:
         return posixpath.join(self._located[1], path)
 
+    def size(self, path: str) -> int | None:
+        """The size of a file, None if there is none."""
+        return self.files.get_file_info(self.absolute(path)).size
+
     def stage(self, chunks: Iterable[bytes]) -> str:
         """Write a new file into the staging folder and return its path."""
-        staged = self.absolute(f"{self.staging}/{uuid.uuid4().hex}")
-        with self.files.open_output_stream(staged, compression=None) as stream:
+        staged = f"{self.staging}/{uuid.uuid4().hex}"
+        with self.files.open_output_stream(self.absolute(staged), compression=None) as stream:
             for chunk in chunks:
                 stream.write(chunk)
         return staged
@@ -181,34 +245,54 @@ class Store:
         """Give a staged file its name, and return the size that the store then reports."""
         target = self.absolute(path)
         self.files.create_dir(posixpath.dirname(target))
-        self.files.move(staged, target)
-        return self.files.get_file_info(target).size
+        self.files.move(self.absolute(staged), target)
+        return self.size(path)
+
+    def mirror(self, path: str, read: Callable[[], Iterable[bytes]]) -> dict:
+        """Make the file hold the bytes that `read` gives, and describe the outcome."""
+        stored = None
+        with suppress(OSError):
+            stored = _sha256(self.chunks(path))
+        try:
+            action = "added" if stored is None else "kept" if stored == _sha256(read()) else "replaced"
+            if action != "kept":
+                self.publish(self.stage(read()), path)
+                stored = _sha256(self.chunks(path))
+        except OSError:
+            action = "failed"
+        return {"action": action, "size_bytes": stored and self.size(path), "sha256": stored}
+
+    def chunks(self, path: str, start: int = 0, stop: int | None = None) -> Iterator[bytes]:
+        """The bytes of a file, or of a range of it, in pieces of a bounded size."""
+        with self.files.open_input_file(self.absolute(path)) as source:
+            start, stop, _ = slice(start, stop).indices(source.size())
+            for offset in range(start, stop, _COPY_BYTES):
+                yield source.read_at(min(_COPY_BYTES, stop - offset), offset)
 
     def array_items(self, staged: str) -> Iterator[bytes]:
         """The bytes between the brackets of a staged array."""
-        with self.files.open_input_file(staged) as source:
-            end = source.size() - len(_CLOSING)
-            for offset in range(len(_OPENING), end, _COPY_BYTES):
-                yield source.read_at(min(_COPY_BYTES, end - offset), offset)
+        return self.chunks(staged, len(_OPENING), -len(_CLOSING))
 
     def text(self, path: str) -> str | None:
         try:
-            with self.files.open_input_stream(self.absolute(path), compression=None) as stream:
-                return stream.readall().decode("utf-8")
+            return b"".join(self.chunks(path)).decode("utf-8")
         except (OSError, UnicodeDecodeError):
             return None
 
-    def entries(self, folder: str, recursive: bool) -> list[dict]:
-        found: list[FileInfo] = self.files.get_file_info(FileSelector(self.absolute(folder), recursive=recursive))
-        return [
-            {
-                "path": posixpath.relpath(entry.path, self.absolute("")),
-                "is_file": entry.is_file,
-                "size_bytes": entry.size,
-                "modified_at": (entry.mtime_ns or 0) // 1000,
-            }
-            for entry in found
-        ]
+    def entries(self, folder: str) -> Iterator[pa.RecordBatch]:
+        """What lies directly in a folder. Whatever is not a folder counts as a file."""
+        found = self.files.get_file_info(FileSelector(self.absolute(folder)))
+        for start in range(0, len(found), _ENTRIES_PER_BATCH):
+            described = [
+                {
+                    "path": posixpath.join(folder, entry.base_name),
+                    "is_file": entry.type != FileType.Directory,
+                    "size_bytes": entry.size,
+                    "modified_at": (entry.mtime_ns or 0) // 1000,
+                }
+                for entry in found[start : start + _ENTRIES_PER_BATCH]
+            ]
+            yield pa.RecordBatch.from_pylist(described, _ENTRY)
 
 
 @contextmanager
@@ -224,13 +308,49 @@ def staged_store(spark: SparkSession, root: str) -> Iterator[Store]:
         store.files.delete_dir(staging)
 
 
-def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """Per batch, each path with the texts of its consecutive rows joined."""
+def _chunks_of(content: pa.Scalar) -> list[pa.Buffer]:
+    if not content.is_valid:
+        raise OSError("The file could not be read")
+    return [content.as_buffer()]
+
+
+def _sha256(chunks: Iterable[bytes]) -> str:
+    digest = hashlib.sha256()
+    for chunk in chunks:
+        digest.update(chunk)
+    return digest.hexdigest()
+
+
+class _Run(NamedTuple):
+    """Consecutive items of one file, joined."""
+
+    path: str
+    items: int
+    joined: pa.Buffer
+
+
+def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
     for batch in batches:
         runs, texts = pc.run_end_encode(batch["path"]), batch["text"]
         grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], texts)
-        for path, joined in zip(runs.values.to_pylist(), pc.binary_join(grouped, pa.scalar(_SEPARATOR, texts.type))):
-            yield path, joined.as_buffer()
+        joined = (each.as_buffer() for each in pc.binary_join(grouped, pa.scalar(_SEPARATOR, texts.type)))
+        yield from map(_Run, runs.values.to_pylist(), grouped.value_lengths().to_pylist(), joined)
+
+
+def _tallied(runs: Iterable[_Run], part: dict) -> Iterator[list[pa.Buffer]]:
+    for run in runs:
+        part["items"] += run.items
+        part["bytes"] += len(_SEPARATOR) + run.joined.size
+        yield [run.joined]
+
+
+def _split_items(chunks: Iterable[bytes]) -> Iterator[pa.Array]:
+    rest = b""
+    for chunk in chunks:
+        *items, rest = (rest + chunk).split(_SEPARATOR)
+        if items:
+            yield pa.array(items, pa.string())
+    yield pa.array([rest], pa.string())
 
 
 def _as_array(pieces: Iterable[Iterable[bytes]]) -> Iterator[bytes]:

@@ -1,73 +1,95 @@
-"""A Parquet table whose rows are replaced by key, for merges that must survive a stop."""
+"""A Parquet table whose rows are merged by key, for merges that must survive a stop."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.operators.ordering import top_per_group
-from reelmill.sources.paths import matching
+from reelmill.sources.paths import matching, stored_bytes
 from reelmill.sources.tables import empty_table
 
-_FULL, _CHANGES = "full", "changes"
+
+class _Version(NamedTuple):
+    """A folder that holds the changes of the versions from `since` to `number`."""
+
+    number: int
+    since: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Numbered versions under one folder; per key, readers see the row of the highest version.
+    """Numbered versions under one folder. A version holds only what changed, so a commit costs what it changes.
+
+    Readers see one row per key: that of the highest version, or what `combine` makes of all the key's rows.
+    A version counts once Spark has marked its write as successful, so a stop leaves the table as it was.
 
-    A version holds only the rows that changed, so a merge writes as much as it changes. It counts
-    once Spark has marked its write as successful, so a stop leaves the table as it was. After
-    `compact_after` versions the whole table is written once, and earlier versions are read no more.
-    One job writes at a time.
+    From `compact_after` versions on, a commit also takes in the latest ones. A version is only taken in once
+    the later ones have grown to its size, so small changes never rewrite a large table. One job writes at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame] | None = None
     compact_after: int = 16
 
     def next_version(self) -> int:
         """The number after the highest complete version; 0 for a table that does not exist yet."""
-        return max((version + 1 for version, _ in self._live_versions(None)), default=0)
+        return max((version.number + 1 for version in self._live_versions(None)), default=0)
 
-    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, keys_of: DataFrame | None = None, columns: Sequence[str] | None = None
+    ) -> DataFrame:
         """The table's rows, optionally as they were `before` a version, or only for the keys of some rows.
 
-        Where Spark finds those keys small enough to broadcast, the rest of the table is not shuffled.
+        Where Spark finds those keys small enough to broadcast, the rest of the table is not shuffled. Naming
+        `columns` keeps all others from being read and merged.
         """
         live = self._live_versions(before)
-        if not live:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, version BIGINT, holds STRING").option("basePath", self.path)
-        rows = reader.parquet(*(self._folder(*entry) for entry in live)).drop("holds")
+        rows = self._rows_of(live) if live else empty_table(self.spark, f"{self.schema}, version BIGINT")
+        if columns is not None:
+            rows = rows.select(*columns, "version")
         if keys_of is not None:
             rows = rows.join(keys_of.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        return self._latest(rows) if len(live) > 1 else rows.drop("version")
+        return self._combined(rows) if len(live) > 1 else rows.drop("version")
 
     def commit(self, changes: DataFrame, version: int) -> None:
         """Store `changes`, at most one row per key. Committing the newest version again replaces it."""
-        earlier = self._live_versions(version)
-        compact = len(earlier) >= self.compact_after
-        if compact:
-            stored = self.read(version).selectExpr("*", "0 AS version")
-            changes = self._latest(stored.unionByName(changes.selectExpr("*", "1 AS version")))
+        absorbed = self._worth_compacting(self._live_versions(version))
+        if absorbed:
+            newest = changes.selectExpr("*", f"{version:d} AS version")
+            changes = self._combined(self._rows_of(absorbed).unionByName(newest))
         writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(version, _FULL if compact or not earlier else _CHANGES), mode="overwrite")
+        writer.parquet(self._folder(_Version(version, absorbed[0].since if absorbed else version)), mode="overwrite")
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
+    def _rows_of(self, versions: Sequence[_Version]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, version BIGINT, since BIGINT").option("basePath", self.path)
+        return reader.parquet(*map(self._folder, versions)).drop("since")
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        if self.combine:
+            return self.combine(rows.drop("version"))
         return top_per_group(rows, self.keys, ["version DESC"], 1).drop("version", "place")
 
-    def _folder(self, version: int, holds: str) -> str:
-        return f"{self.path}/version={version}/holds={holds}"
-
-    def _live_versions(self, before: int | None) -> list[tuple[int, str]]:
-        """The complete versions from the last full one on."""
-        complete = []
-        for marker in matching(self.spark, f"{self.path}/version=*/holds=*/_SUCCESS"):
-            version, holds = (part.partition("=")[2] for part in marker.split("/")[-3:-1])
-            if before is None or int(version) < before:
-                complete.append((int(version), holds))
-        start = max((version for version, holds in complete if holds == _FULL), default=0)
-        return sorted(entry for entry in complete if entry[0] >= start)
+    def _folder(self, version: _Version) -> str:
+        return f"{self.path}/version={version.number}/since={version.since}"
+
+    def _worth_compacting(self, live: list[_Version]) -> list[_Version]:
+        if len(live) < self.compact_after:
+            return []
+        sizes = [stored_bytes(self.spark, self._folder(version)) for version in live]
+        return next((live[first:] for first, size in enumerate(sizes) if size <= sum(sizes[first + 1 :])), [])
+
+    def _live_versions(self, before: int | None) -> list[_Version]:
+        """The complete versions that no later one has taken in, oldest first."""
+        markers = matching(self.spark, f"{self.path}/version=*/since=*/_SUCCESS")
+        complete = (_Version(*(int(part.partition("=")[2]) for part in path.split("/")[-3:-1])) for path in markers)
+        live = []
+        for version in sorted(complete, reverse=True):
+            if before is None or version.number < before:
+                live.insert(0, version)
+                before = version.since
+        return live

@@ -26,6 +26,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below a folder."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
 def require_input(spark: SparkSession, path: str) -> None:
     """Fail before any work is done if an input is not there."""
     if not matching(spark, path):

@@ -5,27 +5,29 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmill.functions.expressions import named, quoted, struct_of, with_columns
-from reelmill.operators.snapshots import parse_bodies, snapshot_records
-from reelmill.schema import RECORD_FIELDS, TABLE_SCHEMAS, record_schema
-from reelmill.sources.files import list_files, read_files, write_json_arrays
-from reelmill.sources.paths import qualified, require_input
+from reelmill.operators.skew import broadcast_if_small
+from reelmill.operators.snapshots import FILE_KEY, IS_SNAPSHOT, latest_versions
+from reelmill.schema import RECORD_FIELDS, record_schema
+from reelmill.sources import files
+from reelmill.sources.paths import qualified
 from reelmill.sources.tables import read_table
 from reelmill.sources.workspace import materialized
 
-# Up to this many chosen ids (8 bytes each) are broadcast, so that no body has to be shuffled.
-_BROADCAST_IDS = 2_000_000
-_STRETCH_LINES = 8192
+# Where a copy of a file lies, below the folder that it was copied to.
+OWN_PATH = files.safe_path(*FILE_KEY)
+# A file of this name holds the name of its folder's only valid snapshot.
+CURRENT_MARK = "_current"
+
 _ENTRY_COLUMNS = ("file_id", "folder", "file_name", "modified_at")
 
 
 class SnapshotTable:
-    """Files kept as rows of the `snapshot_files` table."""
+    """Files kept as rows, as in the `snapshot_files` table."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._files = read_table(spark, location, "snapshot_files")
+    def __init__(self, rows: DataFrame):
+        self._files = rows
 
     def entries(self, sizes: bool = False) -> DataFrame:
         """Every version of every file, without its body but optionally with its `size_bytes`."""
@@ -36,23 +38,29 @@ class SnapshotTable:
         """The entries with their `body`: all of them, or those whose `file_id` is chosen."""
         if chosen is None:
             return self._files
-        ids = materialized(chosen.select("file_id"))
-        small = ids.offset(_BROADCAST_IDS).isEmpty()
-        return self._files.join(F.broadcast(ids) if small else ids, "file_id", "left_semi")
+        return self._files.join(broadcast_if_small(materialized(chosen.select("file_id"))), "file_id", "left_semi")
+
+    def copy_to(self, target: str) -> DataFrame:
+        """Mirror the latest version of every file. Returns the entries with the outcome of `mirror_files`."""
+        latest = self.bodies(latest_versions(self.entries()))
+        return files.mirror_files(latest.select(*_ENTRY_COLUMNS, *named(path=OWN_PATH, content="body")), target)
 
 
 class SnapshotFolder:
-    """Real files below a folder. A file's id is the hash of its path, and its time is in UTC."""
+    """Real files below a folder. A file's id is the hash of its folder and name, and its time is in UTC.
+
+    Snapshots that `mark_current` has superseded are left out.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self._root = location
         own_name = quoted(unquote(posixpath.basename(qualified(spark, location))))
-        self._files = with_columns(
-            list_files(spark, location),
-            file_id="xxhash64(path)",
+        listed = with_columns(
+            files.list_files(spark, location),
             folder=f"coalesce(nullif(regexp_extract(path, '(?s)(.*)/', 1), ''), {own_name})",
             file_name="substring_index(path, '/', -1)",
         )
+        self._files = with_columns(self._without_superseded(listed), file_id=f"xxhash64({', '.join(FILE_KEY)})")
 
     def entries(self, sizes: bool = False) -> DataFrame:
         """Every file, without its body but optionally with its `size_bytes`."""
@@ -61,51 +69,49 @@ class SnapshotFolder:
 
     def bodies(self, chosen: DataFrame | None = None) -> DataFrame:
         """The entries with their `body`: all of them, or those whose `file_id` is chosen."""
-        files = self._files if chosen is None else self._files.join(chosen.select("file_id"), "file_id", "left_semi")
-        return read_files(files, self._root).selectExpr(*_ENTRY_COLUMNS, "content AS body")
+        wanted = self._files if chosen is None else self._files.join(chosen.select("file_id"), "file_id", "left_semi")
+        return files.read_files(wanted, self._root).selectExpr(*_ENTRY_COLUMNS, "content AS body")
 
+    def copy_to(self, target: str) -> DataFrame:
+        """Mirror every file byte for byte. Returns the entries with the outcome of `mirror_files`."""
+        copies = self._files.select(*_ENTRY_COLUMNS, *named(origin="path", path=OWN_PATH))
+        return files.mirror_files(copies, target, self._root)
 
-def open_snapshots(spark: SparkSession, location: str, from_folder: bool) -> SnapshotTable | SnapshotFolder:
-    """The files below the folder `location`, or those in its `snapshot_files` table."""
-    return SnapshotFolder(spark, location) if from_folder else SnapshotTable(spark, location)
+    def _without_superseded(self, listed: DataFrame) -> DataFrame:
+        marks = listed.where(f"file_name = {quoted(CURRENT_MARK)}").select("folder", "path")
+        if marks.isEmpty():
+            return listed
+        marked = listed.join(files.read_files(marks, self._root).drop("path"), "folder", "left")
+        valid = marked.where(f"content IS NULL OR content = file_name OR NOT {IS_SNAPSHOT}")
+        return materialized(valid.drop("content"))
 
 
-def read_catalogue(spark: SparkSession, location: str) -> DataFrame:
-    """Catalogue records from the `movies` table, from JSON Lines (`*.jsonl`) or from one snapshot (`*.json`)."""
-    if not location.endswith((".json", ".jsonl")):
-        return read_table(spark, location, "movies")
-    require_input(spark, location)
-    if location.endswith(".jsonl"):
-        return spark.read.json(location, schema=TABLE_SCHEMAS["movies"], mode="FAILFAST")
-    file = materialized(
-        parse_bodies(spark.read.text(location, wholetext=True).selectExpr("0L AS file_id", "value AS body"))
-    )
-    if file.where("problem IS NULL").isEmpty():
-        raise ValueError(f"Not a JSON array of records: {location}")
-    return snapshot_records(file).selectExpr("seq AS record_id", "file_id AS snapshot_id", *RECORD_FIELDS)
+def open_snapshots(spark: SparkSession, location: str, from_folder: bool) -> SnapshotTable | SnapshotFolder:
+    """The files below the folder `location`, or those in its `snapshot_files` table."""
+    if from_folder:
+        return SnapshotFolder(spark, location)
+    return SnapshotTable(read_table(spark, location, "snapshot_files"))
 
 
 def write_snapshots(records: DataFrame, folder: str, path: str, order: Sequence[str]) -> DataFrame:
     """Write a UTF-8 JSON array per value of the expression `path`. A null field becomes an absent key.
 
-    Every record has a line of its own, so that `read_written_snapshots` can split a large file.
+    Returns the files' slices, from which `read_written_snapshots` reads them back.
     """
     record = f"to_json({struct_of(RECORD_FIELDS)}, map('ignoreNullFields', 'true'))"
-    return write_json_arrays(records.selectExpr(f"{path} AS path", *order, *RECORD_FIELDS), folder, order, record)
-
-
-def read_written_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of files made by `write_snapshots`, with `file_name` and their position `seq` from 1."""
-    text = spark.read.text(folder).where("startswith(value, '{')")
-    line = "monotonically_increasing_id() AS line"
-    lines = materialized(text.selectExpr("_metadata.file_name", "_metadata.file_block_start AS split", line, "value"))
-    # The lines of a split have consecutive ids, so one offset per stretch of them gives their positions.
-    lines, stretch = with_columns(lines, stretch=f"line DIV {_STRETCH_LINES}"), ["file_name", "split", "stretch"]
-    offsets = (
-        lines.groupBy(*stretch)
-        .agg(*named(lines="count(*)", last_line="max(line)"))
-        .selectExpr("*", "sum(lines) OVER (PARTITION BY file_name ORDER BY split, stretch) - last_line AS offset")
-    )
-    record = f"from_json(trim(TRAILING ',' FROM value), {quoted(record_schema())}, map('mode', 'FAILFAST'))"
-    placed = lines.join(offsets, stretch)
-    return placed.selectExpr("file_name", "line + offset AS seq", f"inline(array({record}))")
+    return files.write_json_arrays(records.selectExpr(f"{path} AS path", *order, *RECORD_FIELDS), folder, order, record)
+
+
+def read_written_snapshots(slices: DataFrame, folder: str) -> DataFrame:
+    """The records of the files that `write_snapshots` made, with their `path` and position `seq` from 1."""
+    record = f"from_json(text, {quoted(record_schema())}, map('mode', 'FAILFAST'))"
+    return files.read_json_arrays(slices, folder).selectExpr("path", "seq", f"inline(array({record}))")
+
+
+def mark_current(snapshots: DataFrame, root: str) -> None:
+    """Let the snapshot at each `path` replace all others in its folder, for every job that reads below `root`.
+
+    The switch is one rename per folder. The earlier files stay where they are, for whoever is still reading them.
+    """
+    beside = f"regexp_replace(path, '[^/]+$', {quoted(CURRENT_MARK)})"
+    files.write_files(snapshots.select(*named(content="substring_index(path, '/', -1)", path=beside)), root)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.schema import TABLE_SCHEMAS
-from reelmill.sources.paths import require_input
+from reelmill.sources.paths import matching, require_input
+from reelmill.sources.workspace import written
 
 BATCH_BYTES_SETTING = "spark.reelmill.streaming.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES = 16 * 1024**3
@@ -41,6 +42,20 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def replace_rows(rows: DataFrame, folder: str, name: str, keys: DataFrame) -> DataFrame:
+    """Like `write_table`, but stored rows stay unless they match one of `keys`. Returns the new rows.
+
+    The table is only touched once all that it will hold has been computed.
+    """
+    spark, path = rows.sparkSession, f"{folder}/{name}"
+    if not matching(spark, path):
+        return write_table(rows, folder, name)
+    others = spark.read.schema(rows.schema).parquet(path).join(keys, keys.columns, "left_anti")
+    rows, others = written(rows), written(others)
+    write_table(rows.unionByName(others), folder, name)
+    return rows
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, in a form that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -4,15 +4,19 @@ import os
 
 import pytest
 
-from reelmill.operators.skew import HOT_KEY_ROWS_SETTING
+from reelmill.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from reelmill.schema import TABLE_SCHEMAS
 from reelmill.session import temporary_settings
 from tests.support.awkward import awkward_tables
 from tests.support.session import local_session
 from tests.support.tables import write_tables
 
-# Any key with a few rows counts as hot, and slices stay apart, as they would in a very large table.
-HOT_KEYS = {HOT_KEY_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# As in very large tables: any key with a few rows is hot, slices stay apart, and no measured table is broadcast.
+HOT_KEYS = {
+    HOT_KEY_ROWS_SETTING: "3",
+    BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -21,8 +25,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tables_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(tables_dir):
+    return f"{tables_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(tables_dir):
+    return f"{tables_dir}/sf0.1"
 
 
 @pytest.fixture(scope="session")

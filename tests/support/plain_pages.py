@@ -331,20 +331,51 @@ def reparse_page_archive(folder):
     return list({r["url"]: pick(r, "page_id", *RECORD_FIELDS) for r in in_order if r["title"] != UNTITLED}.values())
 
 
-def crawl_to_snapshot(folder):
+def met_records(folder):
+    """The records that each run meets before its target. `seq` is None for a rejected one."""
     waiting = {(link["run_id"], link["source"], link["url"]) for link in first_sight_links(folder)}
     targets = {
         run["run_id"]: run["target_count"]
         for run in table_rows(folder, "crawl_runs")
         if run["target_count"] is not None
     }
-    saved, result = Counter(), []
+    saved = Counter()
     for record in records(folder):
         run, request = record["run_id"], (record["run_id"], record["source"], record["request_url"])
-        if request in waiting and record["title"] != UNTITLED and saved[run] < targets.get(run, 2000):
-            saved[run] += 1
-            result.append(pick(record, "run_id", "page_id", *RECORD_FIELDS, seq=saved[run]))
+        if request in waiting and saved[run] < targets.get(run, 2000):
+            saved[run] += (titled := record["title"] != UNTITLED)
+            yield pick(record, "run_id", "page_id", *RECORD_FIELDS, seq=saved[run] if titled else None)
         waiting.discard(request)
+
+
+def crawl_to_snapshot(folder):
+    return [record for record in met_records(folder) if record["seq"]]
+
+
+def crawl_to_report(folder):
+    met, result = defaultdict(list), []
+    for record in met_records(folder):
+        met[record["run_id"]].append(record)
+    for run in table_rows(folder, "crawl_runs"):
+        if run["closed_at"] is not None:
+            own, target = met[run["run_id"]], 2000 if run["target_count"] is None else run["target_count"]
+            saved = [record for record in own if record["seq"]]
+            sources = Counter(sorted(record["source"] for record in saved))
+            top = dict(Counter(genre for record in saved for genre in record["genres"] or []).most_common(15))
+            result.append(
+                dict(
+                    run_id=run["run_id"],
+                    saved=len(saved),
+                    rejected=len(own) - len(saved),
+                    close_reason="target_reached" if len(saved) >= target else "finished",
+                    genres_found=len({genre for record in own for genre in record["genres"] or []}),
+                    snapshot_name=f"movies_{len(saved)}_items_{run['closed_at']:%Y%m%d_%H%M%S}.json" if saved else None,
+                    sources=list(sources),
+                    source_records=list(sources.values()),
+                    top_genres=list(top),
+                    top_counts=list(top.values()),
+                )
+            )
     return result
 
 

@@ -151,3 +151,29 @@ def stream_snapshot_arrivals(folder):
         )
         for file in latest.values()
     ]
+
+
+def analyse_snapshot_store(folder):
+    def score(record):
+        rating = typed(record, "rating") or ""
+        return float(rating) if re.fullmatch(r"[0-9]+(\.[0-9]+)?", rating) else 0.0
+
+    files = sorted({(file["folder"], file["file_name"]): file["objects"] for file in snapshots(folder)}.items())
+    records = [record for _, objects in files for record in objects or []]
+    lists = [[genre for genre in typed(record, "genres") or [] if genre is not None] for record in records]
+    genres = Counter(genre for genres in lists for genre in genres)
+    mixes = Counter("+".join(sorted(genres)) for genres in lists if len(genres) > 1)
+    best = sorted((record for record, genres in zip(records, lists) if "科幻" in genres), key=score, reverse=True)
+    sections = {
+        "movies_count": [(None, len(records), None)],
+        "genres_found": [(None, len(genres), None)],
+        "genre_stats": [(genre, n, 100 * n / len(records)) for genre, n in genres.most_common()],
+        "genre_combinations": [(mix, n, None) for mix, n in mixes.most_common(20)],
+        "top_movies": [(typed(record, "title"), None, score(record)) for record in best[:5]],
+        "files": [("/".join(key), None if objects is None else len(objects), None) for key, objects in files],
+    }
+    return [
+        dict(section=section, place=place, name=name, n=n, value=value)
+        for section, rows in sections.items()
+        for place, (name, n, value) in enumerate(rows, 1)
+    ]

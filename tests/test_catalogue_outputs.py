@@ -7,12 +7,11 @@ import pytest
 
 from reelmill.plans import catalogue, search
 from reelmill.schema import RECORD_FIELDS
-from reelmill.session import temporary_settings
-from reelmill.sources.snapshots import read_catalogue
+from reelmill.sources.catalogues import read_catalogue
 from tests.support.compare import assert_same_rows
 from tests.support.expected import assert_expected
 from tests.support.plain_catalogue import source_of
-from tests.support.tables import files_below, table_rows
+from tests.support.tables import files_below, table_rows, write_tables
 
 
 def without_nulls(row):
@@ -31,18 +30,19 @@ def test_exported_snapshots_are_plain_json_arrays(spark, awkward_dir, tmp_path):
     catalogue.snapshot_round_trip(spark, awkward_dir, str(tmp_path))
     expected = defaultdict(list)
     for movie in sorted(table_rows(awkward_dir, "movies"), key=lambda movie: movie["record_id"]):
-        expected[f"snapshots/movies_snapshot_{movie['snapshot_id']}.json"].append(
+        expected[f"snapshots/export_000001/movies_snapshot_{movie['snapshot_id']}.json"].append(
             without_nulls({f: movie[f] for f in RECORD_FIELDS})
         )
     assert {path: json.loads(content) for path, content in files_below(tmp_path).items()} == expected
     assert all("😀".encode() in content for content in files_below(tmp_path).values())
 
 
-def test_a_file_that_is_read_in_many_splits_keeps_its_order(spark, awkward_dir):
-    with temporary_settings(
-        spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
-    ):
-        assert_expected(catalogue.snapshot_round_trip(spark, awkward_dir), "snapshot_round_trip", awkward_dir)
+def test_an_export_holds_nothing_of_earlier_ones(spark, tmp_path):
+    movies = [dict(record_id=number, snapshot_id=number % 2, title=str(number)) for number in range(3)]
+    for export, count in enumerate([2, 2, 3, 1, 0], 1):
+        data_dir = write_tables(tmp_path / str(export), movies=movies[:count])
+        assert_expected(catalogue.snapshot_round_trip(spark, data_dir, str(tmp_path)), "snapshot_round_trip", data_dir)
+        assert len(files_below(tmp_path / "snapshots" / f"export_{export:06d}")) == min(count, 2)
 
 
 def test_publishing_twice_leaves_one_exact_copy(spark, data_dir, tmp_path):

@@ -5,10 +5,13 @@ from collections import Counter
 from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
 
 from reelmill.operators.cleaning import clean_records
-from reelmill.plans import crawl, frontier, pages, store
+from reelmill.plans import crawl, frontier, pages, report, store
+from reelmill.plans.catalogue import PublicationError
 from reelmill.schema import RECORD_FIELDS
+from reelmill.sources.catalogues import read_catalogue
 from tests.support import plain_pages
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import files_below, write_tables
@@ -57,9 +60,9 @@ def test_closing_again_after_late_records_replaces_only_that_run(spark, tmp_path
     assert crawl.read_closed_run(spark, output, 1, "movies_2_items_20240310_023005.json").count() == 2
     reports = files_below(f"{output}/reports")
     assert sorted(reports) == ["run_1/closing_report.json", "run_2/closing_report.json"]
-    report = json.loads(reports["run_1/closing_report.json"])
-    assert report["source_records"] == {"site_a": 1, "unknown": 1}
-    assert report["top_genre_shares"] == [{"genre": "剧情", "occurrences": 1, "percentage": 50.0}]
+    closing = json.loads(reports["run_1/closing_report.json"])
+    assert closing["source_records"] == {"site_a": 1, "unknown": 1}
+    assert closing["top_genre_shares"] == [{"genre": "剧情", "occurrences": 1, "percentage": 50.0}]
 
 
 def test_statistics_name_rejected_genres_and_may_be_empty(spark, tmp_path):
@@ -83,7 +86,7 @@ def test_exported_runs_are_valid_snapshots_under_their_closing_names(spark, awkw
     closed = crawl.close_crawl_runs(spark, awkward_dir).where("saved > 0").collect()
     assert {(e.path, e.records) for e in exported} == {(f"run_{c.run_id}/{c.snapshot_name}", c.saved) for c in closed}
     assert {e.path: e.size_bytes for e in exported} == {
-        p: len(body) for p, body in files_below(tmp_path / "snapshots").items()
+        p: len(body) for p, body in files_below(tmp_path / "snapshots").items() if p.endswith(".json")
     }
     checked = store.validate_snapshot_files(spark, f"{tmp_path}/snapshots", from_folder=True)
     assert [row.verdict for row in checked.collect()] == ["ok"] * len(closed)
@@ -92,8 +95,9 @@ def test_exported_runs_are_valid_snapshots_under_their_closing_names(spark, awkw
 def test_cleaning_sorts_records_into_two_tables_and_is_idempotent(spark, awkward_dir, tmp_path):
     cleaned = crawl.clean_movie_records(spark, awkward_dir, str(tmp_path))
     assert_same_rows(clean_records(cleaned), rows_of(cleaned))
-    for status, accepted in (("accepted", True), ("rejected", False)):
-        assert set(pq.read_table(tmp_path / f"{status}_movies")["accepted"].to_pylist()) == {accepted}
+    for accepted in ("true", "false"):
+        titles = pq.read_table(tmp_path / "cleaned_movies" / f"accepted={accepted}")["title"].to_pylist()
+        assert {title != "未知电影" for title in titles} == {accepted == "true"}
 
 
 def test_quarantined_pages_keep_their_html(spark, awkward_dir, tmp_path):
@@ -115,3 +119,58 @@ def test_a_run_that_caught_up_has_no_pending_requests_left(spark, tmp_path):
     write_tables(data_dir, list_pages=[dict(page_id=1, run_id=1, url="http://s.example/1", http_status=200, html="")])
     frontier.resume_stopped_crawl(spark, data_dir, str(tmp_path))
     assert pq.read_table(tmp_path / "pending_requests").num_rows == 0
+
+
+def test_resuming_replaces_only_the_requests_of_the_runs_that_it_is_given(spark, tmp_path):
+    def stored_after(name, pages, *crawl_runs):
+        feed = dict(feed="f", source="site_d", url_template="{page}", first_page=1, last_page=pages, stride=1)
+        data_dir = write_tables(tmp_path / name, feeds=[feed], crawl_runs=crawl_runs, list_pages=[], detail_pages=[])
+        frontier.resume_stopped_crawl(spark, data_dir, str(tmp_path))
+        return sorted((row["run_id"], row["url"]) for row in pq.read_table(tmp_path / "pending_requests").to_pylist())
+
+    for name in ("first", "same"):
+        assert stored_after(name, 1, dict(run_id=1), dict(run_id=2)) == [(1, "1"), (2, "1")]
+    assert stored_after("smaller", 2, dict(run_id=2)) == [(1, "1"), (2, "1"), (2, "2")]
+    assert stored_after("closed", 2, dict(run_id=2, closed_at=CLOSED_AT)) == [(1, "1")]
+
+
+def test_a_run_that_is_exported_again_is_loaded_once(spark, tmp_path):
+    runs = [dict(run_id=run, closed_at=CLOSED_AT) for run in (1, 2)]
+    other, first, late = item(1, 2, "other"), item(2, 1, "first"), item(3, 1, "late")
+    for number, scraped in enumerate([[other, first], [other, first], [first, late], [first]]):
+        data_dir = write_tables(tmp_path / str(number), crawl_runs=runs, raw_movies=scraped)
+        crawl.export_closed_runs(spark, data_dir, str(tmp_path))
+        titles = [row.title for row in read_catalogue(spark, f"{tmp_path}/snapshots").collect()]
+        assert sorted(titles) == sorted({"other", *(record["title"] for record in scraped)})
+
+
+def test_from_the_crawl_through_the_store_to_the_genre_report(spark, awkward_dir, tmp_path):
+    output, root, target = (str(tmp_path / name) for name in ("output", "store", "target"))
+    crawl.crawl_to_report(spark, awkward_dir, output, root, default_target=1)
+    closing = crawl.crawl_to_report(spark, awkward_dir, output, root)
+    assert_same_rows(closing, plain_pages.crawl_to_report(awkward_dir))
+    named = {f"run_{row.run_id}": row for row in closing.collect() if row.saved}
+    listing = store.list_snapshot_store(spark, f"{root}/movie_data", from_folder=True).select("folder", "file_name")
+    assert sorted(listing.collect()) == sorted((run, row.snapshot_name) for run, row in named.items())
+    assert files_below(f"{output}/reports").keys() == {f"{run}/closing_report.json" for run in named}
+
+    store.fetch_all_snapshots(spark, f"{root}/movie_data", target, from_folder=True)
+    saved = sum(row.saved for row in named.values())
+    ids = read_catalogue(spark, target).selectExpr("count(DISTINCT record_id)", "count(DISTINCT snapshot_id)")
+    assert ids.first() == (saved, len(named)) and len(named) > 1
+    assert report.genre_analysis_report(spark, target).where("section = 'movies_count'").first().n == saved
+
+
+def test_a_snapshot_that_does_not_reach_the_store_fails_the_chain(spark, awkward_dir, tmp_path):
+    run = next(row for row in plain_pages.crawl_to_report(awkward_dir) if row["saved"])
+    (tmp_path / "movie_data" / f"run_{run['run_id']}" / run["snapshot_name"] / "in the way").mkdir(parents=True)
+    with pytest.raises(PublicationError, match=run["snapshot_name"]):
+        crawl.crawl_to_report(spark, awkward_dir, store=str(tmp_path))
+
+
+def test_a_new_recrawl_plan_replaces_the_earlier_one(spark, tmp_path):
+    seen = {"old": "2024-01-01 00:00:00", "recent": "2024-03-01 00:00:00", "never": None}
+    data_dir = write_tables(tmp_path, movies=[dict(url=url, crawl_time=time) for url, time in seen.items()])
+    for as_of, runs in [("2024-03-31", {"never": 1, "old": 1, "recent": 2}), ("2024-03-30", {"never": 1, "old": 1})]:
+        frontier.plan_recrawl(spark, data_dir, data_dir, as_of, run_size=2)
+        assert {row["url"]: row["run_no"] for row in pq.read_table(tmp_path / "recrawl_requests").to_pylist()} == runs

@@ -81,3 +81,16 @@ def test_a_later_month_extends_the_stored_sketches(spark, tmp_path):
         data_dir = write_tables(tmp_path / month, movies=[dict(url=url, crawl_time=month) for url in urls])
         growth = estimates.approx_catalogue_growth(spark, data_dir, str(tmp_path))
     assert sorted(growth.collect()) == [("unknown", "2024-01", 3, 3, 3), ("unknown", "2024-02", 2, 2, 4)]
+
+
+def test_late_repeated_and_smaller_inputs_count_every_record_once(spark, tmp_path):
+    def movie(record_id, month="2024-01", snapshot_id=1):
+        return dict(record_id=record_id, snapshot_id=snapshot_id, url=f"u{record_id}", crawl_time=month)
+
+    january, late = list(map(movie, range(100))), [movie(100, "2024-02", 2), movie(101, snapshot_id=2), movie(102)]
+    first, extended = [("2024-01", 100, 100, 100)], [("2024-01", 102, 102, 102), ("2024-02", 1, 1, 103)]
+    runs = [(january, first), (january, first), (late, extended), (january[:3], extended)]
+    for run, (movies, expected) in enumerate(runs):
+        data_dir = write_tables(tmp_path / str(run), movies=movies)
+        growth = estimates.approx_catalogue_growth(spark, data_dir, str(tmp_path))
+        assert sorted(growth.drop("source").collect()) == expected

@@ -9,7 +9,7 @@ from reelmill.operators import catalogue, labels
 from reelmill.plans.genres import genre_matrix_wide
 from reelmill.plans.report import genre_analysis_report
 from reelmill.plans.search import find_movies_by_genre
-from reelmill.sources.snapshots import read_catalogue
+from reelmill.sources.catalogues import read_catalogue
 
 RECORDS = [
     dict(title="T1", genres=["剧情", "喜剧"], rating="8.5"),
@@ -50,9 +50,9 @@ def test_a_repeated_label_adds_two_to_the_diagonal(spark, snapshot):
     assert sorted(matrix.collect()) == [("剧情", 2, 2, 2), ("喜剧", 2, 0, 0), ("科幻", 2, 0, 0)]
 
 
-def test_too_many_labels_for_columns_are_refused(spark, snapshot):
-    with pytest.raises(ValueError, match="More than 2 labels"):
-        genre_matrix_wide(spark, snapshot, widest=2)
+def test_every_label_gets_a_column_however_many_there_are(spark):
+    matrix = labels.wide_label_matrix(spark.range(2100).selectExpr("array(string(id)) AS genres"))
+    assert len(matrix.columns) == 1 + 2100
 
 
 def test_ratings_skip_what_is_empty_or_absent(movies):

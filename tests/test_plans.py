@@ -5,6 +5,9 @@ import re
 import pytest
 
 from reelmill.jobs import JOBS
+from reelmill.operators import cleaning, links, runs
+from reelmill.operators.skew import HotKeys
+from reelmill.sources.tables import read_table
 
 
 @pytest.fixture
@@ -56,3 +59,19 @@ def test_jobs_read_only_their_columns_and_shuffle_little(plan_of, name, columns,
 @pytest.mark.parametrize("name", ["top_movies_per_genre", "catalogue_preview"])
 def test_top_rows_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(name))
+
+
+def test_runs_are_cut_off_on_their_ids_and_titles_alone(spark, sample_dir, capsys):
+    scraped, crawl_runs = (read_table(spark, sample_dir, name) for name in ("raw_movies", "crawl_runs"))
+    admitted = runs.admissions(cleaning.clean_records(scraped), crawl_runs, "item_id", 10, HotKeys(["run_id"], {}))
+    admitted.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "struct<item_id:bigint,run_id:bigint,title:string>" in plan and "summary" not in plan
+    assert operators(plan, "Exchange") == 1
+
+
+def test_only_the_pages_of_stopped_runs_are_shuffled(spark, sample_dir, capsys):
+    tables = (read_table(spark, sample_dir, name) for name in ("crawl_runs", "feeds", "list_pages", "detail_pages"))
+    links.pending_requests(*tables).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("Join type: LeftSemi") == 3 and operators(plan, "Exchange") == 1

@@ -8,7 +8,15 @@ from pyspark.errors import PySparkException
 
 from reelmill.functions.expressions import named
 from reelmill.session import PARTITIONS_SETTING, shuffle_partitions, temporary_settings
-from reelmill.sources.files import safe_path, write_files, write_json_arrays
+from reelmill.sources.files import (
+    array_sizes,
+    list_files,
+    mirror_files,
+    read_json_arrays,
+    safe_path,
+    write_files,
+    write_json_arrays,
+)
 from reelmill.sources.keyed_table import KeyedTable
 from reelmill.sources.workspace import output_folder, shared_folder
 from tests.support.tables import files_below
@@ -24,22 +32,34 @@ def test_names_from_data_stay_apart_and_inside_the_root(spark, tmp_path):
     assert list(tmp_path.iterdir()) == [root]
 
 
-def test_a_refused_file_fails_the_write_unless_told_to_go_on(spark, tmp_path):
+def test_a_refused_file_fails_a_write_but_not_a_mirror(spark, tmp_path):
     (tmp_path / "taken").write_text("a file, not a folder")
     files = spark.sql("VALUES ('taken/a', 'x'), ('free/a', 'é') AS files(path, content)")
     with pytest.raises(PySparkException):
         write_files(files, str(tmp_path))
-    assert dict(write_files(files, str(tmp_path), keep_going=True).collect()) == {"taken/a": None, "free/a": 2}
+    copies = mirror_files(files, str(tmp_path)).selectExpr("path", "action = 'failed'", "size_bytes")
+    assert sorted(copies.collect()) == [("free/a", False, 2), ("taken/a", True, None)]
+
+
+def test_a_deep_tree_is_listed_without_unfinished_writes(spark, tmp_path):
+    paths = ["top", "a/b/c/deep", "a/near", "z/near"]
+    for path in [*paths, "a/_staging-1/half"]:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(path)
+    assert dict(list_files(spark, str(tmp_path)).drop("modified_at").collect()) == {path: len(path) for path in paths}
 
 
 def test_a_document_that_spans_slices_is_whole_and_in_order(spark, hot_keys, tmp_path):
     rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 'f25', 'f' || id % 50) AS path")
-    sizes = dict(write_json_arrays(rows, str(tmp_path), ["id"], "string(id)").collect())
+    slices = write_json_arrays(rows, str(tmp_path), ["id"], "string(id)")
+    sizes = dict(array_sizes(slices).collect())
     expected = {}
     for number in range(3000):
         expected.setdefault(f"f{number % 50 if number % 3 else 25}", []).append(number)
     assert {path: json.loads(content) for path, content in files_below(tmp_path).items()} == expected
     assert sizes == {path: len(content) for path, content in files_below(tmp_path).items()}
+    items = [(path, seq, str(number)) for path, numbers in expected.items() for seq, number in enumerate(numbers, 1)]
+    assert sorted(read_json_arrays(slices, str(tmp_path)).collect()) == sorted(items)
 
 
 def test_a_keyed_table_shows_the_latest_row_of_each_key_across_compactions(spark, tmp_path):
@@ -50,7 +70,18 @@ def test_a_keyed_table_shows_the_latest_row_of_each_key_across_compactions(spark
         assert dict(table.read(before=version).collect()) == expected
         expected.update(dict.fromkeys(range(version, version + 3), version))
     assert dict(table.read().collect()) == expected
-    assert all("version=4" in path for path in table.read().inputFiles())
+    assert not any("version=0" in path for path in table.read().inputFiles())
+
+
+def test_small_commits_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT, value BIGINT", ["id"])
+    table.commit(spark.range(50_000).selectExpr("id", "xxhash64(id) AS value"), 0)
+    for version in range(1, 41):
+        table.commit(spark.sql(f"SELECT {version % 30}L AS id, {version}L AS value"), version)
+    assert [path.parent.name for path in tmp_path.glob("*/since=0")] == ["version=0"]
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= table.compact_after
+    assert dict(table.read().where("id < 30").collect()) == {version % 30: version for version in range(1, 41)}
+    assert table.read().count() == 50_000
 
 
 def test_a_failed_commit_changes_nothing(spark, tmp_path):

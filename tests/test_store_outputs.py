@@ -2,11 +2,14 @@
 
 import json
 import os
+from hashlib import sha256
 
 import pytest
 
 from reelmill.plans import store
+from reelmill.sources.catalogues import read_catalogue
 from reelmill.sources.paths import StoreUnreachableError
+from reelmill.sources.snapshots import SnapshotFolder
 from tests.support.tables import files_below
 
 # From oldest to newest.
@@ -75,10 +78,35 @@ def test_fetching_completes_a_half_filled_target(spark, folder, tmp_path):
     (tmp_path / "west" / "movies_0_items_a.json").write_text("[")
     totals = store.fetch_all_snapshots(spark, folder, str(tmp_path), from_folder=True)
     east_bytes = sum(len(content) for name, content in FILES.items() if name.startswith("east/"))
-    assert sorted(totals.collect()) == [
-        ("east", 3, 3, 0, east_bytes, []), ("west", 3, 2, 1, 2, ["movies_1_items_c.json"])
-    ]
-    assert files_below(tmp_path) == only(*FILES.keys() - {"west/movies_1_items_c.json"})
+    assert sorted(totals.collect()) == [("east", 3, 3, 0, east_bytes, []), ("west", 3, 3, 0, 4, [])]
+    assert files_below(tmp_path) == FILES
+
+
+def test_a_mirror_copies_only_what_changed_and_keeps_what_cannot_be_read(spark, tmp_path):
+    origin, mirror = tmp_path / "origin" / "north", tmp_path / "mirror" / "north"
+    stored = {"same.log": "日志".encode("gbk"), "movies_1.json": b'[{"title": "new", "rating": 8}]', "added": b"\0\xff"}
+    earlier = {"same.log": stored["same.log"], "movies_1.json": b'[{"title": "old", "rating": 8}]', "lost": b"kept"}
+    for root, contents in ((origin, stored), (mirror, earlier)):
+        root.mkdir(parents=True)
+        for name, content in contents.items():
+            (root / name).write_bytes(content)
+            os.utime(root / name, (1, 1))
+    (origin / "lost").write_bytes(b"listed, but gone before it is read")
+    source = SnapshotFolder(spark, str(origin.parent))
+    (origin / "lost").unlink()
+
+    rows = {row.file_name: row for row in store.refresh_mirror(source, str(mirror.parent)).collect()}
+    assert files_below(mirror) == earlier | stored and (mirror / "same.log").stat().st_mtime == 1
+    assert [rows[name].action for name in [*stored, "lost"]] == ["kept", "replaced", "added", "failed"]
+    assert all(rows[name].sha256 == sha256(content).hexdigest() for name, content in (earlier | stored).items())
+    assert [(row.titles, row.avg_rating) for row in rows.values() if row.newest] == [(["new"], 8.0)]
+    again = store.mirror_snapshot_store(spark, str(origin.parent), str(mirror.parent))
+    assert [row.action for row in again.collect()] == ["kept"] * 3
+
+
+def test_the_newest_snapshot_needs_no_entry_number(spark, folder):
+    preview = store.fetch_snapshot_preview(spark, folder, from_folder=True, newest=True)
+    assert sorted(preview.select("folder", "title").collect()) == [("east", "B"), ("west", None)]
 
 
 def test_the_previewed_file_is_copied_unchanged(spark, folder, tmp_path):
@@ -106,6 +134,34 @@ def test_loading_again_adds_no_rows(spark, folder, tmp_path):
     assert dict(invalid.collect()) == {"movies_1_items_c.json": "unreadable", "movies_1_items_d.json": "not_json"}
 
 
+def test_loading_replaces_changed_files_and_keeps_those_of_other_folders(spark, folder, tmp_path):
+    output, later = str(tmp_path / "output"), tmp_path / "later"
+    later.mkdir()
+    store.load_snapshot_records(spark, folder, output, from_folder=True)
+    for body, records in [("[{}, {}]", 5), ("[{}, {}]", 5), ("[{}]", 4), ("[{", 3)]:
+        (later / "movies_2_items_a.json").write_text(body)
+        assert store.load_snapshot_records(spark, str(later), output, from_folder=True).count() == records
+    assert read_catalogue(spark, f"{output}/snapshot_records").count() == 3
+
+
+def test_a_glob_gives_each_file_its_own_ids_and_names_the_invalid_ones(spark, folder, caplog):
+    records = sorted(read_catalogue(spark, f"{folder}/*/movies_*.json").collect())
+    assert [(row.snapshot_id, row.title) for row in records] == [(0, "B"), (1, "甲"), (1, None)]
+    assert len({row.record_id for row in records}) == 3
+    assert "west/movies_1_items_c.json (not_json)" in caplog.text
+
+
+def test_a_folder_and_what_was_loaded_from_it_give_the_same_analysis(spark, folder, tmp_path):
+    loaded, output = str(tmp_path / "loaded"), tmp_path / "output"
+    rows = sorted(store.analyse_snapshot_store(spark, folder, str(output), from_folder=True).collect())
+    store.load_snapshot_records(spark, folder, loaded, from_folder=True)
+    assert sorted(store.analyse_snapshot_store(spark, loaded, str(output)).collect()) == rows
+    assert [row.n for row in rows if row.section == "files"] == [1, 2, 0, None, None]
+    assert json.loads((output / "genre_analysis_report.json").read_bytes())["genre_stats"] == {"a": 2, "b": 1}
+    assert read_catalogue(spark, str(output)).count() == 3
+    assert spark.read.parquet(f"{output}/invalid_snapshots").count() == 2
+
+
 def test_every_valid_snapshot_gets_a_report(spark, folder, tmp_path):
     store.snapshot_genre_reports(spark, folder, str(tmp_path), from_folder=True)
     reports = {report.pop("snapshot"): report for report in map(json.loads, files_below(tmp_path / "reports").values())}
