@@ -1 +1 @@
-"""Models that are learnt from the catalogue. Their size is set by parameters and not by the data."""
+"""Models that are learnt from the catalogue, over all its genres, terms and movies."""

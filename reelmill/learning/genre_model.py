@@ -9,30 +9,24 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.expressions import array_of
 from reelmill.functions.text import distinct_items
-from reelmill.learning.terms import SUMMARY_TERMS, commonest, term_vectorizer
+from reelmill.learning.terms import SUMMARY_TERMS, term_hasher
 
 
-def fit_genre_model(movies: DataFrame, terms: int = 4096, genres: int = 64) -> PipelineModel | None:
+def fit_genre_model(movies: DataFrame) -> PipelineModel | None:
     """Learn from the movies that have a `summary` and `genres`; None if there are none.
 
-    The model knows the commonest `terms` and suggests one of the commonest `genres`. A movie is an
-    example of each genre that it lists.
+    Every genre can be suggested and every term counts. A movie is an example of each genre that it lists.
     """
     examples = movies.selectExpr("summary", f"{distinct_items('genres')} AS genres").where("size(genres) > 0")
-    classes = commonest(examples.selectExpr("explode(genres) AS genre").groupBy("genre").count(), "genre", genres)
+    classes = sorted(genre for (genre,) in examples.selectExpr("explode(genres)").distinct().collect())
     if not classes:
         return None
-    term_counts = examples.selectExpr(f"explode({SUMMARY_TERMS}) AS term").groupBy("term").count()
-    features = [
-        SQLTransformer(statement=f"SELECT *, {SUMMARY_TERMS} AS terms FROM __THIS__"),
-        term_vectorizer(commonest(term_counts, "term", terms)),
-    ]
+    features = [SQLTransformer(statement=f"SELECT *, {SUMMARY_TERMS} AS terms FROM __THIS__"), term_hasher()]
     labelled = (
         PipelineModel(features)
         .transform(examples)
         .selectExpr("features", "explode(genres) AS genre")
         .selectExpr("features", f"array_position({array_of(classes)}, genre) - 1D AS label")
-        .where("label >= 0")
     )
     bayes = NaiveBayes(modelType="multinomial", smoothing=0.5).fit(labelled)
     return PipelineModel(

@@ -1,47 +1,110 @@
-"""Estimating a rating by ridge regression on a movie's genres, people, countries, site and film."""
+"""Estimating a rating from a movie's genres, people, countries, site and film.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF, SQLTransformer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+Films and people grow with the catalogue, so the effect of every trait is a row of a table: how far its movies
+lie from the mean, shrunken towards 0. A movie's effects are added up by kind, and a ridge regression, solved in
+closed form, weighs the kinds. It is fitted on effects that leave out the movie's own rating.
+"""
 
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmill.functions.expressions import named
 from reelmill.functions.fields import film_name, release_year, source_or_unknown
 from reelmill.functions.text import distinct_items
+from reelmill.operators.skew import join_measured
 from reelmill.schema import LIST_FIELDS
+from reelmill.sources.tables import write_table
+from reelmill.sources.workspace import written
 
 INPUT_FIELDS = (*LIST_FIELDS, "source", "title", "year", "release_date")
 
-_LISTED = ", ".join(f"transform({distinct_items(field)}, item -> '{field}:' || item)" for field in LIST_FIELDS)
-# The film is a trait too: its rating on one site says much about its rating on another.
-_SINGLE = f"array_compact(array('source:' || {source_or_unknown()}, 'film:' || {release_year()} || {film_name()}))"
+_TRAITS = {
+    # The film is a trait too: its rating on one site says much about its rating on another.
+    "film": f"array_compact(array({release_year()} || {film_name()}))",
+    "source": f"array({source_or_unknown()})",
+    **{field: distinct_items(field) for field in LIST_FIELDS},
+}
+
+
+@dataclass(frozen=True)
+class RatingModel:
+    """`effects` has, per `kind` and `trait`, its `rated` movies and their summed `excess` over the mean."""
 
+    effects: DataFrame
+    mean: float
+    lowest: float
+    highest: float
+    shrinkage: float
+    weights: list[float]
 
-def fit_rating_model(
-    movies: DataFrame, max_features: int = 2**19, shrinkage: float = 4.0, max_steps: int = 10
-) -> PipelineModel | None:
-    """Learn from the movies that have an `actual` rating; None if there are none.
+    def save(self, folder: str) -> None:
+        """Write the model as the tables `effects` and `regression`."""
+        scalars = {name: f"{getattr(self, name)!r}D" for name in ("mean", "lowest", "highest", "shrinkage")}
+        row = named(**scalars, weights=f"array({', '.join(f'{weight!r}D' for weight in self.weights)})")
+        write_table(self.effects, folder, "effects")
+        write_table(self.effects.sparkSession.sql("SELECT 1").select(*row), folder, "regression")
 
-    Traits are hashed into a few weights per movie, and `max_features` at most. Each weight is pulled
-    towards 0 as if `shrinkage` more movies with its trait had been rated as expected.
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "RatingModel":
+        return cls(spark.read.parquet(f"{folder}/effects"), *spark.read.parquet(f"{folder}/regression").first())
+
+
+def fit_rating_model(movies: DataFrame, shrinkage: float = 4.0) -> RatingModel | None:
+    """Learn from the movies, one per `url`, that have an `actual` rating; None if there are none.
+
+    Each effect is pulled towards 0 as if `shrinkage` more movies with its trait had been rated as the mean.
     """
     examples = movies.where("actual < double('Infinity')")
-    count, lowest, highest = examples.selectExpr("count(*)", "min(actual)", "max(actual)").first()
-    if not count:
+    # A decimal sum does not depend on the order of the rows.
+    figures = "double(try_avg(try_cast(actual AS DECIMAL(24, 9))))", "min(actual)", "max(actual)"
+    mean, lowest, highest = examples.selectExpr(*figures).first()
+    if lowest is None:
         return None
-    features = min(max_features, 2 ** (4 * count).bit_length())
-    stages = [
-        SQLTransformer(statement=f"SELECT *, concat({_LISTED}, {_SINGLE}) AS traits FROM __THIS__"),
-        HashingTF(inputCol="traits", outputCol="features", numFeatures=features, binary=True),
-    ]
-    ridge = LinearRegression(
-        labelCol="actual", regParam=shrinkage / count, standardization=False, solver="l-bfgs", maxIter=max_steps
-    ).fit(PipelineModel(stages).transform(examples))
-    in_range = f"SELECT *, least(greatest(prediction, {lowest!r}D), {highest!r}D) AS predicted FROM __THIS__"
-    return PipelineModel([*stages, ridge, SQLTransformer(statement=in_range)])
-
-
-def estimate_ratings(model: PipelineModel | None, movies: DataFrame) -> DataFrame:
-    """Add `predicted`, which lies within the ratings that the model learnt from; null without a model."""
+    mean = lowest if mean is None else mean
+    excess = f"(actual - {mean!r}D)"
+    totals = named(rated="count(*)", excess=f"sum({excess})")
+    effects = written(_traits_of(examples, ["actual"]).groupBy("kind", "trait").agg(*totals))
+
+    features = _features(examples, ["url", "actual"], effects, shrinkage, own_excess=excess)
+    products = (f"sum({kind} * {other})" for kind in _TRAITS for other in (*_TRAITS, excess))
+    sums = np.reshape(features.selectExpr(*products).first(), (len(_TRAITS), -1))
+    weights = np.linalg.solve(sums[:, :-1] + shrinkage * np.eye(len(_TRAITS)), sums[:, -1])
+    return RatingModel(effects, mean, lowest, highest, float(shrinkage), np.nan_to_num(weights).tolist())
+
+
+def estimate_ratings(model: RatingModel | None, movies: DataFrame) -> DataFrame:
+    """Put `predicted` in place of the input fields of movies, one per `url`; null without a model.
+
+    It lies within the ratings that the model learnt from.
+    """
+    carried = [column for column in movies.columns if column not in INPUT_FIELDS]
     if model is None:
-        return movies.selectExpr("*", "double(NULL) AS predicted")
-    return model.transform(movies).select(*movies.columns, "predicted")
+        return movies.selectExpr(*carried, "double(NULL) AS predicted")
+    total = " + ".join([f"{model.mean!r}D", *(f"{weight!r}D * {kind}" for kind, weight in zip(_TRAITS, model.weights))])
+    predicted = f"least(greatest({total}, {model.lowest!r}D), {model.highest!r}D) AS predicted"
+    return _features(movies, carried, model.effects, model.shrinkage).selectExpr(*carried, predicted)
+
+
+def _traits_of(movies: DataFrame, carried: list[str]) -> DataFrame:
+    lists = ", ".join(f"'{kind}', {traits}" for kind, traits in _TRAITS.items())
+    by_kind = movies.selectExpr(*carried, f"stack({len(_TRAITS)}, {lists}) AS (kind, traits)")
+    return by_kind.selectExpr(*carried, "kind", "explode(traits) AS trait")
+
+
+def _features(
+    movies: DataFrame, carried: list[str], effects: DataFrame, shrinkage: float, own_excess: str | None = None
+) -> DataFrame:
+    """Per movie, one column of summed effects for each kind. The better its film is known, the less the rest counts."""
+    rated, excess = ("(rated - 1)", f"(excess - {own_excess})") if own_excess else ("rated", "excess")
+    effect = f"{excess} / ({rated} + IF(kind = 'film', 1D, {float(shrinkage)!r}D))"
+    joined = join_measured(_traits_of(movies, carried), effects, ["kind", "trait"], ["url"], "left")
+    summed = joined.groupBy(*carried).agg(
+        *named(
+            **{kind: f"coalesce(sum({effect}) FILTER (WHERE kind = '{kind}'), 0D)" for kind in _TRAITS},
+            namesakes=f"coalesce(sum({rated}) FILTER (WHERE kind = 'film'), 0)",
+        )
+    )
+    damped = {kind: f"{kind} / (1 + namesakes)" for kind in _TRAITS if kind != "film"}
+    return summed.select(*carried, "film", *named(**damped))

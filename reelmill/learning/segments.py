@@ -1,7 +1,8 @@
 """Segments of movies with similar genre mixes, by k-means over their sets of genres.
 
 The centres start at the commonest genres and are ratios of whole counts. Unlike with a random
-start, the same movies give the same segments however their rows are partitioned.
+start, the same movies give the same segments however their rows are partitioned. The centres have
+one number per genre, and the set of genres is bounded.
 """
 
 import json
@@ -11,25 +12,29 @@ from pyspark.sql import DataFrame
 
 from reelmill.functions.expressions import array_of, named, quoted, with_columns
 from reelmill.functions.text import distinct_items
-from reelmill.learning.terms import commonest
 from reelmill.operators.skew import join_lookup
 from reelmill.sources.workspace import materialized
 
 
-def segment_movies(movies: DataFrame, segments: int, steps: int = 4, axes: int = 64) -> DataFrame:
+def segment_movies(movies: DataFrame, segments: int) -> DataFrame:
     """Each `url` with a genre, its `segment`, and its squared `distance` from the segment's mean.
 
-    The `axes` commonest genres decide the segment. Distances are exact, over all genres.
+    All genres count. The centres move until that brings the movies no nearer to them.
     """
     movies = materialized(movies.selectExpr("url", f"{distinct_items('genres')} AS genres")).where("size(genres) > 0")
     sets = materialized(movies.groupBy("genres").count())
-    leading = commonest(_genre_totals(sets), "genre", axes)
-    listed = array_of(leading)
-    sets = with_columns(sets, axes=f"array_remove(transform(genres, g -> int(array_position({listed}, g)) - 1), -1)")
-    centres = np.eye(segments, len(leading))
-    for _ in range(steps):
-        centres = _moved(centres, sets)
-    assigned = materialized(sets.selectExpr("genres", "count", f"{_nearest(centres)} AS segment"))
+    genres = [row.genre for row in _genre_totals(sets).orderBy(["count", "genre"], ascending=[False, True]).collect()]
+    axes = f"transform(genres, genre -> int(array_position({array_of(genres)}, genre)) - 1)"
+    sets = materialized(with_columns(sets, axes=axes))
+    centres, best_fit = np.eye(segments, len(genres)), -1.0
+    while True:
+        sums, sizes = _segment_sums(centres, sets)
+        means = sums / np.maximum(sizes, 1)[:, None]
+        # The squared distances add up to a constant minus this.
+        if (fit := (means * sums).sum()) <= best_fit:
+            break
+        centres, best_fit = means if sizes.all() else _with_new_centre(means, sizes, sets), fit
+    assigned = materialized(sets.selectExpr("genres", "count", f"{_nearest(centres)}.number AS segment"))
     return join_lookup(movies, _with_distance(assigned), ["genres"], ["url"]).select("url", "segment", "distance")
 
 
@@ -38,21 +43,29 @@ def _genre_totals(sets: DataFrame, *by: str) -> DataFrame:
 
 
 def _nearest(centres: np.ndarray) -> str:
-    """SQL for the number of the centre that is nearest to the 0/1 vector whose ones lie on `axes`."""
+    """SQL for the squared `distance` and the `number` of the centre nearest to the 0/1 vector with ones on `axes`."""
     table = json.dumps([{"norm": float(centre @ centre), "at": centre.tolist()} for centre in centres])
-    gap = "centre.norm - 2 * aggregate(axes, 0D, (total, axis) -> total + centre.at[axis])"
+    distance = "centre.norm + aggregate(axes, 0D, (total, axis) -> total + 1 - 2 * centre.at[axis]) AS distance"
     literal = f"from_json({quoted(table)}, 'ARRAY<STRUCT<norm: DOUBLE, at: ARRAY<DOUBLE>>>')"
-    return f"array_min(transform({literal}, (centre, number) -> struct({gap}, number AS number))).number"
+    return f"array_min(transform({literal}, (centre, number) -> struct({distance}, number AS number)))"
 
 
-def _moved(centres: np.ndarray, sets: DataFrame) -> np.ndarray:
-    """Each centre at the mean of its movies. Axis -1, the last column, counts a segment's movies."""
-    assigned = sets.selectExpr(f"{_nearest(centres)} AS segment", "*")
+def _segment_sums(centres: np.ndarray, sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Per centre, the summed vectors of its movies and their number, which travels as axis -1."""
+    assigned = sets.selectExpr(f"{_nearest(centres)}.number AS segment", "*")
     ones = assigned.selectExpr("segment", "explode(array_append(axes, -1)) AS axis", "count")
     sums = np.zeros((len(centres), centres.shape[1] + 1))
     for segment, axis, count in ones.groupBy("segment", "axis").sum("count").collect():
         sums[segment, axis] = count
-    return np.divide(sums[:, :-1], sums[:, -1:], out=centres.copy(), where=sums[:, -1:] > 0)
+    return sums[:, :-1], sums[:, -1]
+
+
+def _with_new_centre(means: np.ndarray, sizes: np.ndarray, sets: DataFrame) -> np.ndarray:
+    """Move the centres that have no movies onto the set of genres whose movies lie furthest from theirs in all."""
+    scored = sets.selectExpr(f"count * {_nearest(means[sizes > 0])}.distance AS loss", "axes")
+    worst, centres = scored.selectExpr("max(struct(loss, axes)).axes").first()[0], means.copy()
+    centres[np.ix_(sizes == 0, worst or [])] = 1
+    return centres
 
 
 def _with_distance(sets: DataFrame) -> DataFrame:

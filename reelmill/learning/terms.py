@@ -1,20 +1,15 @@
 """Terms of summaries. The sites write no spaces between words, so a term is a pair of letters."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF
 
 from reelmill.functions.expressions import quoted
 
 _LETTER_PAIRS = r"(?=(\p{L}\p{L}))"
+_FEATURES = 2**14
 
 SUMMARY_TERMS = f"array_distinct(regexp_extract_all(coalesce(summary, ''), {quoted(_LETTER_PAIRS)}, 1))"
 
 
-def commonest(counts: DataFrame, column: str, limit: int) -> list[str]:
-    """The `limit` values of a column with the highest `count`; ties go by code point."""
-    return [row[0] for row in counts.orderBy(["count", column], ascending=[False, True]).select(column).take(limit)]
-
-
-def term_vectorizer(vocabulary: list[str]) -> CountVectorizerModel:
-    """Turns `terms` into a vector of `features` with one place per term of the vocabulary."""
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="terms", outputCol="features")
+def term_hasher() -> HashingTF:
+    """Turns all `terms` into a vector of `features` of a fixed width, so that no vocabulary is needed."""
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)

@@ -2,135 +2,150 @@
 
 Left to itself, a topic model finds the genres again. Terms that are tied to a genre are therefore
 kept out of its vocabulary, as are terms that many summaries have, and letter pairs that only
-straddle two words.
+straddle two words. These tests alone choose the terms, and the vocabulary stays a table.
+
+A topic model also finds themes in pure noise, and they look coherent in the summaries that they were fitted to.
+So a fixed share of the films, at any size, only judges the themes. These get their theme like all others.
 """
 
-import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.expressions import array_of, named, quoted, sorted_list, with_columns
+from reelmill.functions.expressions import named, sorted_list, with_columns
 from reelmill.functions.fields import film_name
 from reelmill.functions.text import distinct_items
-from reelmill.learning.terms import SUMMARY_TERMS, commonest, term_vectorizer
+from reelmill.learning.terms import SUMMARY_TERMS, term_hasher
 from reelmill.operators.grouping import least_per_key
 from reelmill.operators.ordering import top_per_group
-from reelmill.sources.tables import empty_table
+from reelmill.operators.skew import join_measured
 from reelmill.sources.workspace import materialized
 
-_SCHEMA = """theme INT, terms ARRAY<STRING>, coherence DOUBLE, typical_titles ARRAY<STRING>, typical_urls ARRAY<STRING>,
-    movies BIGINT, main_genre STRING, main_genre_share DOUBLE"""
-
 _SHOWN_TERMS, _SHOWN_MOVIES = 10, 5
-_SMALLEST_BATCH = 500
 # A word is a pair of letters that stand together at least this many times as often as by chance.
 _WORD_LIFT = 2
 # A term is tied to a genre if it makes the genre this many times as likely, and by this much more.
 _GENRE_LIFT, _GENRE_GAIN = 1.5, 0.1
+# A theme is real if its terms meet this many times as often as by chance.
+_THEME_LIFT = 2
 # An excess counts only if it is this many standard deviations large.
 _DEVIATIONS = 4
 # A term is too common if it is in more than this share of the summaries.
 _COMMON_SHARE = 0.2
+# One film in this many is set aside to judge the themes.
+_JUDGE_ONE_IN = 4
 
 
-def find_themes(movies: DataFrame, themes: int, vocabulary_size: int = 2048, steps: int = 10) -> DataFrame:
+def find_themes(movies: DataFrame, themes: int, passes: int = 20) -> DataFrame:
     """One row per `theme`: its typical terms and movies, and how many `movies` it leads.
 
-    Two figures say whether to believe in a theme. `coherence` is how many times as often as by
-    chance its terms meet in a summary; near 1, the theme is noise. `main_genre_share` is the share
-    of its movies that list its commonest genre; near 1, that genre names it after all.
+    `coherence` is how many times as often as by chance the theme's terms meet in summaries that had no part in
+    choosing them, and `is_real` says that this is clearly more than twice. `main_genre_share` is the share of its
+    movies that list its commonest genre; near 1, that genre names it after all.
 
-    Movies with the same summary count once. Without any usable term there are no rows.
+    Movies with the same summary count once. Those without any usable term are in the row whose theme is null.
     """
     described = movies.where("summary != ''").select("summary", "url", "title", "genres")
     readings = named(title=film_name(), genres=distinct_items("genres"), terms=SUMMARY_TERMS)
     documents = materialized(least_per_key(described, ["summary"], ["url"]).select("url", *readings))
-    vocabulary = theme_vocabulary(documents, vocabulary_size)
-    if not vocabulary:
-        return empty_table(movies.sparkSession, _SCHEMA)
-
-    known = f"filter(terms, term -> term IN ({', '.join(map(quoted, vocabulary))}))"
-    vectors = materialized(term_vectorizer(vocabulary).transform(with_columns(documents, terms=known)))
-    vectors = vectors.where("size(terms) > 0")
-    total = vectors.count()
-    # Each step learns from a fresh batch; together they make at least one pass over the summaries.
-    batch_share = min(1.0, max(1 / steps, _SMALLEST_BATCH / total))
-    model = LDA(k=themes, maxIter=steps, subsamplingRate=batch_share, learningOffset=1.0, seed=0).fit(vectors)
-    terms = _typical_terms(model.topicsMatrix().toArray(), vocabulary)
-
-    mixes = model.transform(vectors).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    leading = named(theme="int(array_position(mix, array_max(mix))) - 1", weight="array_max(mix)")
-    led = materialized(mixes.select("url", "title", "genres", *leading))
+    # A film's summaries on several sites are alike, so they must fall on the same side.
+    judges = f"pmod(xxhash64(coalesce(title, url)), {_JUDGE_ONE_IN}) = 0 AS judges"
+    mentions = documents.selectExpr("url", judges, "explode(terms) AS term")
+    usable = join_measured(mentions, materialized(theme_vocabulary(documents)), ["term"], ["url"], "left_semi")
+    lists = usable.groupBy("url", "judges").agg(*named(terms="collect_list(term)")).sortWithinPartitions("url")
+    led = materialized(_with_leading_theme(materialized(term_hasher().transform(lists)), themes, passes))
+
+    assigned = materialized(documents.drop("terms").join(led.select("url", "theme", "weight"), "url", "left"))
+    terms = materialized(_typical_terms(led.where("NOT judges")))
+    listed = terms.groupBy("theme").agg(*named(terms=f"{sorted_list('struct(place, term)')}.term"))
     return (
-        _coherence(vectors, total, terms)
-        .join(_typical_movies(led), "theme", "left")
-        .join(_main_genres(led), "theme", "left")
-        .fillna(0, ["movies"])
+        _main_genres(assigned)
+        .join(listed, "theme", "left")
+        .join(_coherence(led.where("judges").select("url", "terms"), terms), "theme", "left")
+        .join(_typical_movies(assigned), "theme", "left")
+        .fillna(False, ["is_real"])
     )
 
 
-def theme_vocabulary(documents: DataFrame, size: int) -> list[str]:
-    """Of the `size` commonest words that are not too common, those that no genre explains."""
-    total, all_pairs = documents.selectExpr("count(*)", "greatest(sum(size(terms)), 1)").first()
+def theme_vocabulary(documents: DataFrame) -> DataFrame:
+    """Every `term` that is a word, is not too common, and is explained by no genre."""
+    total, all_pairs = documents.selectExpr("greatest(count(*), 1)", "greatest(sum(size(terms)), 1)").first()
     pairs = documents.selectExpr("explode(terms) AS term").groupBy("term").count()
     starts, ends = (f"sum(count) OVER (PARTITION BY {side}(term, 1))" for side in ("left", "right"))
-    words = _in_excess(pairs, f"{starts} / {all_pairs} * {ends}", _WORD_LIFT)
-    candidates = commonest(words.where(f"count <= {_COMMON_SHARE * total}"), "term", size)
-    if not candidates:
-        return []
+    words = with_columns(pairs, expected=f"{starts} / {all_pairs} * {ends}").where(_in_excess(_WORD_LIFT))
     # '' stands for every term and for every genre, which gives the margins of the table.
-    table = (
+    table = materialized(
         documents.selectExpr("genres", "explode(array_append(terms, '')) AS term")
-        .where(f"term IN ('', {', '.join(map(quoted, candidates))})")
         .selectExpr("term", "explode(array_append(genres, '')) AS genre")
         .groupBy("term", "genre")
         .count()
-        .selectExpr("*", "max(count) OVER (PARTITION BY term) AS with_term")
     )
-    tied = _in_excess(table, f"with_term / {total} * max(count) OVER (PARTITION BY genre)", _GENRE_LIFT)
-    tied = tied.where(f"count - expected >= {_GENRE_GAIN} * with_term")
-    explained = {row.term for row in tied.select("term").distinct().collect()}
-    return [term for term in candidates if term not in explained]
+    genres = table.where("term = ''").selectExpr("genre", "count AS with_genre")
+    table = join_measured(table, genres, ["genre"], ["term"])
+    table = with_columns(table, with_term="max(count) OVER (PARTITION BY term)")
+    tied = with_columns(table, expected=f"with_term / {total} * with_genre").where(
+        f"{_in_excess(_GENRE_LIFT)} AND count - expected >= {_GENRE_GAIN} * with_term"
+    )
+    return words.where(f"count <= {_COMMON_SHARE * total}").join(tied, "term", "left_anti").select("term")
+
+
+def _in_excess(lift: float) -> str:
+    return f"(count >= {lift} * expected AND count - expected >= {_DEVIATIONS} * sqrt(expected + 1))"
 
 
-def _in_excess(counts: DataFrame, expected: str, lift: float) -> DataFrame:
-    clear = f"count >= {lift} * expected AND count - expected >= {_DEVIATIONS} * sqrt(expected + 1)"
-    return with_columns(counts, expected=expected).where(clear)
+def _with_leading_theme(vectors: DataFrame, themes: int, passes: int) -> DataFrame:
+    """Fit the model, each pass on all summaries but the judges, and give every summary its `theme` and `weight`."""
+    fitted = vectors.where("NOT judges")
+    if fitted.isEmpty():
+        return with_columns(vectors.drop("features"), theme="int(NULL)", weight="double(NULL)")
+    model = LDA(k=themes, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(fitted)
+    mixes = model.transform(vectors).withColumn("mix", vector_to_array(F.col("topicDistribution")))
+    leading = named(theme="int(array_position(mix, array_max(mix))) - 1", weight="array_max(mix)")
+    return mixes.select("url", "judges", "terms", *leading)
 
 
-def _typical_terms(weights: np.ndarray, vocabulary: list[str]) -> list[list[str]]:
-    """Per theme, the terms that add most to its divergence from the average theme."""
-    shares = weights / weights.sum(axis=0)
-    scores = shares * np.log(shares / shares.mean(axis=1, keepdims=True))
-    return [[vocabulary[index] for index in np.argsort(-theme)[:_SHOWN_TERMS]] for theme in scores.T]
+def _typical_terms(led: DataFrame) -> DataFrame:
+    """Per theme, the terms that add most to its divergence from all summaries, with their `place`."""
+    counts = led.selectExpr("theme", "explode(terms) AS term").groupBy("theme", "term").count()
+    sizes = led.groupBy("theme").agg(*named(size="sum(size(terms))"))
+    shares = sizes.selectExpr("theme", "size / sum(size) OVER (PARTITION BY theme IS NULL) AS share")
+    divergence = "count * ln(count / (share * sum(count) OVER (PARTITION BY term)))"
+    scored = with_columns(counts.join(F.broadcast(shares), "theme"), divergence=divergence)
+    return top_per_group(scored, ["theme"], ["divergence DESC", "term"], _SHOWN_TERMS).select("theme", "term", "place")
 
 
-def _coherence(documents: DataFrame, total: int, terms: list[list[str]]) -> DataFrame:
-    """How often two of a theme's terms meet in the `total` documents, over how often independent terms would."""
-    by_theme = f"array({', '.join(map(array_of, terms))})"
-    by_chance = f"(pow(sum(mentions), 2) - sum(pow(mentions, 2))) / {total}"
-    return (
-        documents.selectExpr("terms", f"posexplode({by_theme}) AS (theme, typical)")
-        .selectExpr("theme", "array_intersect(terms, typical) AS found")
-        .selectExpr("theme", "size(found) - 1 AS others", "explode(found) AS term")
-        .groupBy("theme", "term")
-        .agg(*named(mentions="count(*)", meetings="sum(others)"))
-        .groupBy("theme")
-        .agg(*named(coherence=f"try_divide(sum(meetings), {by_chance})"))
-        .selectExpr("theme", f"{by_theme}[theme] AS terms", "coherence")
-    )
+def _coherence(judges: DataFrame, typical: DataFrame) -> DataFrame:
+    """How often two of a theme's terms meet, over how often they would in shuffled summaries of the same lengths.
+
+    Terms that share a letter may be halves of one word, so their meetings prove nothing.
+    """
+    crowding = judges.selectExpr("try_divide(sum(size(terms) * (size(terms) - 1D)), pow(sum(size(terms)), 2))").scalar()
+    found = judges.selectExpr("url", "explode(terms) AS term").join(F.broadcast(typical), "term")
+    tallies = "collect_list(struct(term, count))"
+
+    def pairs(counts: DataFrame, *group: str) -> DataFrame:
+        """Per theme, the summed products of the counts of two terms within a group."""
+        listed = counts.groupBy("theme", *group).agg(*named(tallies=tallies))
+        both = listed.selectExpr("*", "explode(tallies) AS a").selectExpr("*", "explode(tallies) AS b")
+        apart = both.where("a.term < b.term AND translate(a.term, b.term, '') = a.term")
+        return apart.groupBy("theme").agg(*named(count="sum(double(a.count) * b.count)"))
+
+    possible = pairs(found.groupBy("theme", "term").count())
+    expected = possible.select("theme", (possible["count"] * crowding).alias("expected"))
+    compared = expected.join(pairs(with_columns(found, count="1L"), "url"), "theme", "left").fillna(0, ["count"])
+    return compared.select("theme", *named(coherence="try_divide(count, expected)", is_real=_in_excess(_THEME_LIFT)))
 
 
-def _typical_movies(led: DataFrame) -> DataFrame:
-    best = top_per_group(led.drop("genres"), ["theme"], ["weight DESC", "url"], _SHOWN_MOVIES)
+def _typical_movies(assigned: DataFrame) -> DataFrame:
+    best = top_per_group(assigned.drop("genres"), ["theme"], ["weight DESC", "url"], _SHOWN_MOVIES)
     listed = best.groupBy("theme").agg(*named(best=sorted_list("struct(place, title, url)")))
     return listed.selectExpr("theme", "best.title AS typical_titles", "best.url AS typical_urls")
 
 
-def _main_genres(led: DataFrame) -> DataFrame:
-    counts = led.selectExpr("theme", "explode(array_append(genres, NULL)) AS genre").groupBy("theme", "genre").count()
+def _main_genres(assigned: DataFrame) -> DataFrame:
+    mentions = assigned.selectExpr("theme", "explode(array_append(genres, NULL)) AS genre")
+    counts = mentions.groupBy("theme", "genre").count()
     return counts.groupBy("theme").agg(
         *named(
             movies="max(count)",

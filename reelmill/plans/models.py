@@ -1,6 +1,5 @@
-"""Jobs that learn from the catalogue. Saved models load again with `PipelineModel.load`."""
+"""Jobs that learn from the catalogue. Saved models load again with `PipelineModel.load` and `RatingModel.load`."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.functions.expressions import with_columns
@@ -10,7 +9,7 @@ from reelmill.learning.segments import segment_movies
 from reelmill.learning.synonyms import learn_synonyms
 from reelmill.learning.themes import find_themes
 from reelmill.operators.catalogue import current_movies
-from reelmill.sources.snapshots import read_catalogue
+from reelmill.sources.catalogues import read_catalogue
 from reelmill.sources.workspace import materialized, output_folder
 
 # Every fifth movie is scored but not learnt from, so that a model can be judged on it.
@@ -22,7 +21,8 @@ def predict_movie_genres(spark: SparkSession, data_dir: str, output: str | None
     described = current_movies(read_catalogue(spark, data_dir), "summary", "genres").where("summary != ''")
     movies = materialized(with_columns(described, held_out=_HELD_OUT))
     model = genre_model.fit_genre_model(movies.where("NOT held_out"))
-    _save(model, f"{output_folder(spark, output)}/genre_model")
+    if model is not None:
+        model.write().overwrite().save(f"{output_folder(spark, output)}/genre_model")
     return genre_model.suggest_genres(model, movies).select("url", "held_out", "predicted_genre", "confidence")
 
 
@@ -31,7 +31,8 @@ def predict_movie_ratings(spark: SparkSession, data_dir: str, output: str | None
     current = current_movies(read_catalogue(spark, data_dir), *rating_model.INPUT_FIELDS, "rating")
     movies = materialized(with_columns(current, held_out=_HELD_OUT, actual=numeric_rating()))
     model = rating_model.fit_rating_model(movies.where("NOT held_out"))
-    _save(model, f"{output_folder(spark, output)}/rating_model")
+    if model is not None:
+        model.save(f"{output_folder(spark, output)}/rating_model")
     return rating_model.estimate_ratings(model, movies).select("url", "held_out", "actual", "predicted")
 
 
@@ -48,8 +49,3 @@ def genre_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_themes(spark: SparkSession, data_dir: str, themes: int = 10) -> DataFrame:
     """Discover themes in the summaries that the genres do not name, with their typical terms and movies."""
     return find_themes(current_movies(read_catalogue(spark, data_dir), "title", "summary", "genres"), themes)
-
-
-def _save(model: PipelineModel | None, path: str) -> None:
-    if model is not None:
-        model.write().overwrite().save(path)

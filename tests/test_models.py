@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from reelmill.learning.genre_model import suggest_genres
-from reelmill.learning.rating_model import estimate_ratings
+from reelmill.learning.rating_model import RatingModel, estimate_ratings
 from reelmill.plans import models
 from reelmill.schema import TABLE_SCHEMAS
 from tests.support.compare import assert_same_rows, rows_of
@@ -20,6 +20,10 @@ def is_held_out(movie):
     return movie["record_id"] % 5 == 0
 
 
+def made_up_words(count):
+    return [chr(0x4E00 + 2 * number) + chr(0x4E01 + 2 * number) for number in range(count)]
+
+
 def distances_from_mean(genre_sets):
     mean = {
         genre: count / len(genre_sets) for genre, count in Counter(g for genres in genre_sets for g in genres).items()
@@ -48,6 +52,16 @@ def test_suggested_genres_beat_the_commonest_genre(spark, data_dir, tmp_path):
         assert suggest_genres(PipelineModel.load(f"{tmp_path}/genre_model"), later).first()[1:] == rows[0][2:]
 
 
+def test_a_hundred_genres_with_their_own_words_are_all_learnt(spark, tmp_path):
+    random, words = Random(0), made_up_words(5000)
+    movies = [
+        dict(record_id=i, url=str(i), genres=[f"g{i // 20}"], summary="".join(random.sample(words[i // 20 :: 100], 20)))
+        for i in range(2000)
+    ]
+    rows = models.predict_movie_genres(spark, write_tables(tmp_path, movies=movies)).where("held_out").collect()
+    assert fmean(row.predicted_genre == f"g{int(row.url) // 20}" for row in rows) > 0.95
+
+
 def test_estimated_ratings_beat_the_mean(spark, data_dir, tmp_path):
     rows = models.predict_movie_ratings(spark, data_dir, str(tmp_path)).collect()
     assert sorted(row[:3] for row in rows) == sorted(
@@ -61,7 +75,7 @@ def test_estimated_ratings_beat_the_mean(spark, data_dir, tmp_path):
             abs(row.actual - mean) for row in judged
         )
         blank = spark.createDataFrame([dict(record_id=1)], TABLE_SCHEMAS["movies"])
-        saved = PipelineModel.load(f"{tmp_path}/rating_model")
+        saved = RatingModel.load(spark, f"{tmp_path}/rating_model")
         assert estimate_ratings(saved, blank).first().predicted == pytest.approx(mean, abs=1)
 
 
@@ -99,6 +113,13 @@ def test_segments_are_tight_and_their_distances_exact(spark, data_dir):
     assert sum(row.distance for row in rows) <= 0.85 * sum(distances_from_mean(genres.values()))
 
 
+def test_a_rare_genre_gets_its_own_segment(spark, tmp_path):
+    sets = [[f"{family}-{member}" for member in range(10)] for family in range(7)] * 20 + [["rare"]] * 3
+    movies = [dict(record_id=i, url=f"{genres[0]} {i}", genres=genres) for i, genres in enumerate(sets)]
+    rows = models.movie_segments(spark, write_tables(tmp_path, movies=movies)).collect()
+    assert len({row.segment for row in rows}) == 8 and {row.distance for row in rows} == {0}
+
+
 def test_segments_do_not_depend_on_partitioning(spark, awkward_dir, request):
     rows = sorted(models.movie_segments(spark, awkward_dir).collect())
     request.getfixturevalue("hot_keys")
@@ -111,6 +132,12 @@ def test_every_genre_maps_to_a_canonical_one_in_one_step(spark, data_dir):
     assert all(mapping[canonical] == canonical for canonical in mapping.values())
 
 
+def test_known_variants_are_mapped_and_related_genres_stay_apart(spark, large_dir):
+    mapping = dict(models.genre_synonyms(spark, large_dir).select("genre", "canonical").collect())
+    assert [mapping[label] for label in ("喜劇", "動作", "Drama")] == ["喜剧", "动作", "剧情"]
+    assert all(mapping[label] == label for label in ("音乐", "歌舞", "惊悚", "16+", "戏曲+歌舞"))
+
+
 def test_synonyms_stand_in_for_each_other_and_companions_do_not(spark, tmp_path):
     random, variants, movies = Random(0), {"喜剧": "喜劇", "剧情": "Drama"}, []
     for film in range(200):
@@ -128,25 +155,39 @@ def test_synonyms_stand_in_for_each_other_and_companions_do_not(spark, tmp_path)
     }
 
 
-def test_themes_recover_planted_topics_and_leave_out_genre_words(spark, tmp_path):
-    random, movies = Random(0), []
-    words = [chr(0x4E00 + 2 * number) + chr(0x4E01 + 2 * number) for number in range(360)]
-    topics, genre_words = [words[start : start + 40] for start in (0, 40, 80)], {"a": words[120:240], "b": words[240:]}
-    for number in range(900):
-        genre = random.choice("ab")
-        summary = random.sample(topics[number % 3], 8) + random.sample(genre_words[genre], 14)
-        movies.append(
-            dict(record_id=number, url=str(number), genres=[genre], summary="".join(random.sample(summary, 22)))
-        )
-    themes = models.summary_themes(spark, write_tables(tmp_path, movies=movies), themes=3).collect()
-    found = {int(theme.typical_urls[0]) % 3: theme for theme in themes}
-    assert len(found) == 3
-    assert all(set(theme.terms) <= set(topics[topic]) and theme.movies == 300 for topic, theme in found.items())
-    assert all(theme.coherence > 2 and theme.main_genre_share < 0.6 for theme in themes)
+def themes_of(spark, folder, topic_words, count):
+    """The themes of 1200 summaries of genre words, filler words and the words that `topic_words` picks."""
+    random, words, movies = Random(0), made_up_words(1000), []
+    for number in range(1200):
+        genre = number % 7 % 2
+        summary = [*topic_words(random, number), *random.sample(words[400 + genre : 640 : 2], 14)]
+        summary += random.sample(words[640:], random.randrange(4))
+        random.shuffle(summary)
+        movies.append(dict(record_id=number, url=str(number), genres=["ab"[genre]], summary="".join(summary)))
+    return models.summary_themes(spark, write_tables(folder, movies=movies), themes=count).collect()
+
+
+def test_themes_recover_planted_topics_even_a_rare_one_and_leave_out_genre_words(spark, tmp_path):
+    words = made_up_words(132)
+    topics = [words[start : start + 40] for start in (0, 40, 80, 120)]
+
+    def topic_of(number):
+        return 3 if number < 60 else number % 3
+
+    themes = themes_of(spark, tmp_path, lambda random, number: random.sample(topics[topic_of(number)], 8), count=10)
+    real = [(topic_of(int(theme.typical_urls[0])), theme) for theme in themes if theme.is_real and theme.movies >= 40]
+    assert {topic for topic, _ in real} == {0, 1, 2, 3}
+    assert all(set(theme.terms[:5]) <= set(topics[topic]) and theme.main_genre_share < 0.75 for topic, theme in real)
+
+
+def test_summaries_without_themes_yield_no_real_one(spark, tmp_path):
+    words = made_up_words(400)
+    themes = themes_of(spark, tmp_path, lambda random, _: random.sample(words, random.choice([3, 8, 40])), count=10)
+    assert len(themes) > 1 and not any(theme.is_real for theme in themes)
 
 
-def test_themes_share_out_the_summaries(spark, data_dir):
+def test_themes_account_for_every_summary(spark, data_dir):
     movies, themes = current(data_dir), models.summary_themes(spark, data_dir).collect()
-    assert len(themes) == (10 if len(movies) >= 500 else 0)
-    assert sum(theme.movies for theme in themes) <= len({movie["summary"] for movie in movies.values()})
+    assert {theme.theme for theme in themes} <= {None, *range(10)}
+    assert sum(theme.movies for theme in themes) == len({movie["summary"] for movie in movies.values()} - {None, ""})
     assert all(url in movies for theme in themes for url in theme.typical_urls or [])
