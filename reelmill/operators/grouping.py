@@ -9,35 +9,27 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.expressions import struct_of
 
-FORGET_AFTER_SETTING = "spark.reelmill.streaming.forgetAfter"
-
 _RANGE_BLOCK = 65_536
 
 
 def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row once, where rows with equal keys are equal throughout. Works on streams too.
+    """Each row once, where rows with equal keys are equal throughout. A stream remembers its keys for good."""
+    return rows.dropDuplicates(list(keys)) if rows.isStreaming else rows.distinct()
 
-    A stream remembers its keys for good, unless the setting names a time such as `7 days` after
-    which it may forget them. That time counts from a key's arrival, so no row is dropped as late.
-    """
-    if not rows.isStreaming:
-        return rows.distinct()
-    rows = _thinned_out(rows, list(keys))
-    horizon = rows.sparkSession.conf.get(FORGET_AFTER_SETTING, None)
-    if horizon is None:
-        return rows.dropDuplicates(list(keys))
-    stamped = rows.selectExpr("*", "current_timestamp() AS _arrived").withWatermark("_arrived", horizon)
-    return stamped.dropDuplicatesWithinWatermark(list(keys)).drop("_arrived")
 
+def thinned_out(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Keep one row per key within each Arrow batch: the greatest in `order`, where null is lowest.
 
-def _thinned_out(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop the copies within each Arrow batch. A stream's own deduplication sends them all to one task."""
+    Stateful operators have no map-side step, so without this they send all rows of a hot key to one task.
+    """
+    keys, greatest_first = list(keys), [(column, "descending") for column in order]
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
+            ordered = batch.sort_by(greatest_first) if order else batch
+            numbered = pa.table(ordered.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+            yield ordered.take(firsts["_row_min"].combine_chunks())
 
     return stream.mapInArrow(first_of_each, stream.schema)
 

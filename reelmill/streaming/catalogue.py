@@ -1,57 +1,61 @@
 """Streaming jobs that keep the catalogue current while records and files arrive late and out of order."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelmill.functions.expressions import named, struct_of
 from reelmill.functions.snapshot_json import field_value, string_value
+from reelmill.functions.text import distinct_items
 from reelmill.operators import genre_sets, snapshots
 from reelmill.operators.catalogue import BY_RECENCY
-from reelmill.operators.grouping import greatest_per_key
-from reelmill.schema import FIELDS_BESIDE_URL, RECORD_FIELDS, record_schema
+from reelmill.operators.grouping import greatest_per_key, thinned_out
+from reelmill.schema import FIELDS_BESIDE_URL, RECORD_FIELDS, TABLE_SCHEMAS, record_schema
 from reelmill.sources.keyed_table import KeyedTable
 from reelmill.sources.tables import stream_table
 from reelmill.sources.workspace import materialized, output_folder
-from reelmill.streaming.runner import for_each_batch, merge_into_table, write_batch
+from reelmill.streaming.runner import for_each_batch, write_batch
 
 _PAIR = ["genre_a", "genre_b"]
+_MOVE_SCHEMA = "genres STRING, change BIGINT"
 
 
 def stream_catalogue_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each url's newest record, whole, and its number of sightings in the table `current_movies`."""
-    record = struct_of(["record_id", "snapshot_id", *FIELDS_BESIDE_URL])
-    current = (
-        stream_table(spark, data_dir, "movies")
-        .where("url IS NOT NULL")
-        .groupBy("url")
-        .agg(*named(newest=f"max_by({record}, {struct_of(BY_RECENCY)})", sightings="count(*)"))
-        .select("url", "newest.*", "sightings")
-    )
-    stored = merge_into_table(current, output_folder(spark, output), "current_movies", ["url"])
-    return stored.select("url", "record_id", "title", "genres", "rating", "source", "crawl_time", "sightings")
+    """Keep each url's newest record, whole, and its number of sightings in the table `current_movies`.
+
+    A batch stores its own newest records and counts, and the table merges them. So the stream keeps no state,
+    and a batch reads nothing that is stored.
+    """
+    output = output_folder(spark, output)
+    schema = f"{TABLE_SCHEMAS['movies']}, sightings BIGINT"
+    table = KeyedTable(spark, f"{output}/current_movies", schema, ["url"], _newest_with_sightings)
+    movies = stream_table(spark, data_dir, "movies").where("url IS NOT NULL").selectExpr("*", "1L AS sightings")
+    for_each_batch(movies, output, "current_movies", lambda rows, batch: table.commit(table.combine(rows), batch))
+    return table.read().select("url", "record_id", "title", "genres", "rating", "source", "crawl_time", "sightings")
 
 
 def stream_genre_cooccurrence(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the genre and genre-pair counts of the current movies in the table `genre_pairs`.
 
-    When a recrawl replaces a movie's record, its old genres are withdrawn and its new ones added.
+    When a recrawl replaces a movie's record, its old genres are withdrawn and its new ones added. The stream's
+    state holds each url's genres, so a batch looks up only its own urls and stores only how the counts move.
     """
     output = output_folder(spark, output)
-    movies = stream_table(spark, data_dir, "movies").where("url IS NOT NULL").select("url", *BY_RECENCY, "genres")
-    current = KeyedTable(spark, f"{output}/current_genres", movies.schema.toDDL(), ["url"])
-    pairs = KeyedTable(spark, f"{output}/genre_pairs", "genre_a STRING, genre_b STRING, n BIGINT", _PAIR)
+    pairs = KeyedTable(spark, f"{output}/genre_pairs", "genre_a STRING, genre_b STRING, n BIGINT", _PAIR, _summed)
 
-    def update(arrived: DataFrame, batch: int) -> None:
-        newer = materialized(_newer_than_stored(arrived, current, BY_RECENCY, batch, recall=["genres"]))
-        moves = newer.selectExpr("stack(2, genres, 1, stored.genres, -1) AS (genres, change)")
-        changes = genre_sets.pair_counts(genre_sets.genre_sets(moves, weight="change")).toDF(*_PAIR, "change")
-        totals = changes.where("change != 0").join(pairs.read(before=batch), _PAIR, "left")
-        pairs.commit(totals.selectExpr(*_PAIR, "coalesce(n, 0) + change AS n"), batch)
-        current.commit(newer.drop("stored"), batch)
+    def update(moves: DataFrame, batch: int) -> None:
+        moves = moves.selectExpr("from_json(genres, 'ARRAY<STRING>') AS genres", "change")
+        pairs.commit(genre_sets.pair_counts(genre_sets.genre_sets(moves, weight="change")).where("n != 0"), batch)
 
-    for_each_batch(movies, output, "genre_pairs", update)
-    return pairs.read().where("n > 0")
+    movies = stream_table(spark, data_dir, "movies").where("url IS NOT NULL")
+    movies = movies.selectExpr("url", *BY_RECENCY, f"to_json({distinct_items('genres')}) AS genres")
+    by_url, state = thinned_out(movies, ["url"], BY_RECENCY).groupBy("url"), movies.drop("url").schema
+    moves = by_url.applyInPandasWithState(_genre_moves, _MOVE_SCHEMA, state, "update", GroupStateTimeout.NoTimeout)
+    for_each_batch(moves, output, "genre_pairs", update)
+    return pairs.read()
 
 
 def stream_snapshot_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -69,16 +73,21 @@ def stream_snapshot_arrivals(spark: SparkSession, data_dir: str, output: str | N
             *snapshots.FILE_KEY,
             *snapshots.VERSION_ORDER,
             "problem",
-            *named(urls=f"bigint(size({urls}))", movies=f"transform(objects, object -> {record})"),
+            *named(
+                records="bigint(array_size(objects))",
+                urls=f"bigint(size({urls}))",
+                movies=f"transform(objects, object -> {record})",
+            ),
         )
         parsed = materialized(parsed)
         write_batch(snapshots.invalid_snapshots(parsed), f"{output}/invalid_arrivals", batch)
         valid = parsed.where("problem IS NULL").drop("problem")
-        table.commit(_newer_than_stored(valid, table, snapshots.VERSION_ORDER, batch).drop("stored"), batch)
+        table.commit(snapshots.latest_versions(valid), batch)
 
     files = snapshots.only_snapshots(stream_table(spark, data_dir, "snapshot_files"))
     for_each_batch(files, output, "arrived_snapshots", load)
-    return table.read().selectExpr(*snapshots.FILE_KEY, "file_id", "bigint(size(movies)) AS records", "urls")
+    figures = table.read(columns=[*snapshots.FILE_KEY, *snapshots.VERSION_ORDER, "records", "urls"])
+    return figures.drop("modified_at")
 
 
 def read_arrived_records(spark: SparkSession, output: str) -> DataFrame:
@@ -88,15 +97,28 @@ def read_arrived_records(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession, output: str) -> KeyedTable:
-    schema = f"""folder STRING, file_name STRING, modified_at TIMESTAMP_NTZ, file_id BIGINT, urls BIGINT,
-        movies ARRAY<STRUCT<{record_schema()}>>"""
-    return KeyedTable(spark, f"{output}/arrived_snapshots", schema, snapshots.FILE_KEY)
-
-
-def _newer_than_stored(
-    arrived: DataFrame, table: KeyedTable, order: Sequence[str], batch: int, recall: Sequence[str] = ()
-) -> DataFrame:
-    """Per key, the batch's last row in `order` if it beats the table's, whose `recall` columns come as `stored`."""
-    stored = table.read(batch, keys_of=arrived).selectExpr(*table.keys, f"{struct_of([*order, *recall])} AS stored")
-    both = greatest_per_key(arrived, table.keys, order).join(stored, list(table.keys), "left")
-    return both.where(f"stored IS NULL OR {struct_of(order)} > {struct_of(f'stored.{column}' for column in order)}")
+    schema = f"""folder STRING, file_name STRING, modified_at TIMESTAMP_NTZ, file_id BIGINT, records BIGINT,
+        urls BIGINT, movies ARRAY<STRUCT<{record_schema()}>>"""
+    return KeyedTable(spark, f"{output}/arrived_snapshots", schema, snapshots.FILE_KEY, snapshots.latest_versions)
+
+
+def _newest_with_sightings(movies: DataFrame) -> DataFrame:
+    newest = f"max_by({struct_of(['record_id', 'snapshot_id', *FIELDS_BESIDE_URL])}, {struct_of(BY_RECENCY)})"
+    merged = movies.groupBy("url").agg(*named(newest=newest, sightings="sum(sightings)"))
+    return merged.select("url", "newest.*", "sightings")
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_PAIR).agg(*named(n="sum(n)")).where("n != 0")
+
+
+def _genre_moves(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Remember one url's newest (crawl time, record id, genres), and tell which genres it gains and loses."""
+    known = state.getOption
+    records = [tuple(record) for rows in arrivals for _, *record in rows.to_numpy()]
+    newest = max([*records, known or records[0]], key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+    state.update(newest)
+    if not known:
+        yield pd.DataFrame([(newest[2], 1)])
+    elif known[2] != newest[2]:
+        yield pd.DataFrame([(newest[2], 1), (known[2], -1)])

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.functions.expressions import quoted
+from reelmill.functions.expressions import named
 from reelmill.operators import cleaning, detail_pages, fetches, labels, links, runs
-from reelmill.operators.grouping import without_copies
+from reelmill.operators.grouping import thinned_out, without_copies
 from reelmill.operators.skew import join_lookup
 from reelmill.schema import RECORD_FIELDS
 from reelmill.sources.keyed_table import KeyedTable
+from reelmill.sources.paths import matching
 from reelmill.sources.tables import read_table, stream_table, write_table
 from reelmill.sources.workspace import materialized, output_folder
 from reelmill.streaming.runner import append_to_table, for_each_batch, merge_into_table, read_batches, write_batch
@@ -22,7 +23,7 @@ _MATCH_SCHEMA = "page_id BIGINT, url STRING, listed_at TIMESTAMP_NTZ, fetched_at
 def stream_new_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append each run's new detail addresses to the table `frontier`, once, as list pages arrive."""
     linked = links.linked_urls(links.with_links(stream_table(spark, data_dir, "list_pages")))
-    new = without_copies(linked.select(*_ADDRESS), _ADDRESS)
+    new = without_copies(thinned_out(linked.select(*_ADDRESS), _ADDRESS), _ADDRESS)
     return append_to_table(new, output_folder(spark, output), "frontier")
 
 
@@ -76,18 +77,23 @@ def stream_link_fetch_match(
     """Match discovered links with their fetches in the table `link_matches`; null if not fetched in time.
 
     An outer join of two streams needs a watermark and would lose late rows. Instead, both streams
-    are logged in `sightings`, and each batch matches anew the addresses and the period that it touches.
+    are logged in `sightings` by week. Each batch reads only the weeks that it touches, and matches its addresses anew.
     """
     output = output_folder(spark, output)
-    matches = KeyedTable(spark, f"{output}/link_matches", _MATCH_SCHEMA, ["page_id", "url"])
+    log, patience = f"{output}/sightings", f"INTERVAL {minutes:d} MINUTES"
+    matches = KeyedTable(spark, f"{output}/link_matches", _MATCH_SCHEMA, ["page_id", "url"], _earliest_fetch)
 
     def match(arrived: DataFrame, batch: int) -> None:
-        write_batch(arrived.distinct(), f"{output}/sightings", batch)
-        arrived = read_batches(spark, f"{output}/sightings/batch={batch}", _SIGHTING_SCHEMA)
-        logged = read_batches(spark, f"{output}/sightings", _SIGHTING_SCHEMA)
-        earliest, latest = arrived.selectExpr("string(min(at))", "string(max(at))").first()
-        if earliest is not None:
-            matches.commit(_rematched(logged, arrived, earliest, latest, minutes), batch)
+        arrived = materialized(arrived.distinct())
+        filed = arrived.repartitionByRange("at").selectExpr("*", f"{_week('at')} AS week", f"{batch:d} AS batch")
+        writer = filed.write.partitionBy("week", "batch").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(log, mode="overwrite")
+        # A fetch can change the links before it, and each link needs the fetches after it.
+        reach = f"explode(sequence({_week(f'at - {patience}')}, {_week(f'at + {patience}')}))"
+        touched = {f"week={week}" for (week,) in arrived.selectExpr(reach).distinct().collect()}
+        if weeks := [path for path in matching(spark, f"{log}/week=*") if path.rpartition("/")[2] in touched]:
+            logged = spark.read.schema(_SIGHTING_SCHEMA).parquet(*weeks, recursiveFileLookup=True)
+            matches.commit(_rematched(logged, arrived, minutes), batch)
 
     listed = links.linked_urls(links.with_links(stream_table(spark, data_dir, "list_pages")))
     fetched = fetches.usable_pages(stream_table(spark, data_dir, "detail_pages"))
@@ -98,13 +104,21 @@ def stream_link_fetch_match(
     return matches.read()
 
 
-def _rematched(logged: DataFrame, arrived: DataFrame, earliest: str, latest: str, minutes: int) -> DataFrame:
-    """The matches of all links that sightings between `earliest` and `latest` can have changed."""
-    patience = f"INTERVAL {minutes:d} MINUTES"
-    start, end = f"TIMESTAMP_NTZ {quoted(earliest)}", f"TIMESTAMP_NTZ {quoted(latest)}"
-    nearby = logged.where(f"at BETWEEN {start} - {patience} AND {end} + {patience}")
-    touched = join_lookup(nearby, arrived.select(*_ADDRESS).distinct(), _ADDRESS, ["at", "page_id"], "left_semi")
-    touched = materialized(touched.distinct())
-    listed = touched.where(f"page_id IS NOT NULL AND at <= {end}").withColumnRenamed("at", "listed_at")
-    fetched = touched.where("page_id IS NULL").withColumnRenamed("at", "fetched_at")
-    return links.first_fetches(listed, fetched, minutes).select("page_id", "url", "listed_at", "fetched_at")
+def _week(time: str) -> str:
+    return f"unix_date(CAST({time} AS DATE)) DIV 7"
+
+
+def _rematched(logged: DataFrame, arrived: DataFrame, minutes: int) -> DataFrame:
+    """The matches of the links that have just arrived, and of the fetched links that share an arrival's address."""
+    nearby = join_lookup(logged, arrived.select(*_ADDRESS).distinct(), _ADDRESS, ["at", "page_id"], "left_semi")
+    both = nearby.selectExpr("*", "false AS is_new").unionByName(arrived.selectExpr("*", "true AS is_new"))
+    sightings = materialized(both.groupBy(*arrived.columns).agg(*named(is_new="any(is_new)")))
+    listed = sightings.where("page_id IS NOT NULL").withColumnRenamed("at", "listed_at")
+    fetched = sightings.where("page_id IS NULL").withColumnRenamed("at", "fetched_at")
+    # An older link without a fetch here may have one in a week that was not read, so it stays as it is.
+    changed = links.first_fetches(listed, fetched, minutes).where("is_new OR fetched_at IS NOT NULL")
+    return changed.select("page_id", "url", "listed_at", "fetched_at")
+
+
+def _earliest_fetch(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("page_id", "url", "listed_at").agg(*named(fetched_at="min(fetched_at)"))

@@ -1,15 +1,16 @@
 """Streams give the batch result however their rows arrive, and wherever they are stopped."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelmill.jobs import JOBS
-from reelmill.operators.grouping import FORGET_AFTER_SETTING
 from reelmill.session import temporary_settings
 from reelmill.sources.tables import BATCH_BYTES_SETTING
 from reelmill.streaming.catalogue import read_arrived_records, stream_genre_cooccurrence, stream_snapshot_arrivals
-from reelmill.streaming.crawl import stream_new_links
+from reelmill.streaming.crawl import stream_link_fetch_match
 from tests.support import plain_snapshots
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows
@@ -63,22 +64,52 @@ def test_arrived_snapshots_hold_the_records_of_their_latest_valid_version(spark,
     assert {row.file_id for row in spark.read.parquet(f"{tmp_path}/invalid_arrivals").collect()} == invalid
 
 
-@pytest.mark.parametrize("name", ["stream_new_links", "stream_fetch_health"])
-def test_a_bounded_memory_still_knows_recent_copies_and_takes_late_rows(spark, tmp_path, name):
+def test_matching_reads_only_the_weeks_near_its_batch(spark, tmp_path):
+    def matched(listed=(), fetched=()):
+        page = dict(run_id=1, source="site_b", url="x:", http_status=200, html="<p class=pic><a href=x:film>")
+        lists = [dict(page, page_id=at.month, fetched_at=at) for at in listed]
+        details = [dict(page, request_url="x:film", fetched_at=at) for at in fetched]
+        data_dir = write_tables(tmp_path, list_pages=lists, detail_pages=details)
+        return dict(stream_link_fetch_match(spark, data_dir, data_dir).select("page_id", "fetched_at").collect())
+
+    # The log's weeks begin on Thursdays, as on 2024-06-06.
+    january, before_midnight, after_midnight = datetime(2024, 1, 1), datetime(2024, 6, 5, 23, 50), datetime(2024, 6, 6)
+    assert matched(listed=[january], fetched=[january]) == {1: january}
+    for old in (tmp_path / "sightings").rglob("*.parquet"):
+        old.write_text("spoilt for the test, so that reading it would fail")
+    assert matched(listed=[before_midnight]) == {1: january, 6: None}
+    assert matched(fetched=[after_midnight]) == {1: january, 6: after_midnight}
+    assert matched(fetched=[datetime(2024, 6, 3)]) == {1: january, 6: after_midnight}
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_catalogue_upsert", "current_movies"),
+        ("stream_genre_cooccurrence", "genre_pairs"),
+        ("stream_snapshot_arrivals", "arrived_snapshots"),
+    ],
+)
+def test_a_merging_batch_does_not_read_the_stored_table(spark, tmp_path, name, table):
     tables = awkward_tables(seed=3)
-    with temporary_settings(spark, {FORGET_AFTER_SETTING: "1 hour"}):
-        for half in range(2):
-            data_dir = write_tables(tmp_path / "tables", **{table: rows[half::2] for table, rows in tables.items()})
-            result = JOBS[name](spark, data_dir, str(tmp_path))
-    assert_expected(result, name, data_dir)
-
-
-def test_a_forgotten_address_is_emitted_again(spark, tmp_path):
-    with temporary_settings(spark, {FORGET_AFTER_SETTING: "1 millisecond"}):
-        for link in ("x:first", "x:second", "x:first"):
-            page = dict(run_id=1, source="site_b", url="x:", http_status=200, html=f"<p class=pic><a href={link}>")
-            frontier = stream_new_links(spark, write_tables(tmp_path, list_pages=[page]), str(tmp_path))
-    assert sorted(row.url for row in frontier.collect()) == ["x:first", "x:first", "x:second"]
+    for _ in range(2):
+        for stored in (tmp_path / table).rglob("*.parquet"):
+            stored.write_text("spoilt for the test, so that reading it would fail")
+        JOBS[name](spark, write_tables(tmp_path / "tables", **tables), str(tmp_path))
+    assert len(list((tmp_path / table).iterdir())) == 2
+
+
+@pytest.mark.parametrize("name", ["stream_source_counts", "stream_fetch_health", "stream_crawl_progress"])
+def test_counting_streams_stay_in_the_jvm(spark, empty_dir, monkeypatch, capsys, name):
+    def explain_and_stop(writer, _):
+        writer._df.explain()
+        raise InterruptedError
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", explain_and_stop)
+    with pytest.raises(InterruptedError):
+        JOBS[name](spark, empty_dir)
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "Arrow" not in plan
 
 
 @pytest.mark.parametrize("name", ["stream_source_counts", "actor_communities"])
