@@ -5,18 +5,23 @@ sets. Of twins, the movies of a site with equal traits, only the first few urls
 neighbour; the others just take those as theirs and stay out of the search.
 
 Candidates share a site and two people, so movies are filed in one block per pair of their people.
-A small block is compared in full. In a crowded block, with traits S:
+A small block is paired in full. For a crowded block, two costs are compared. Either it is compared in
+full, in tiles that tasks multiply out as matrices and of which they pass on only each movie's best.
+Or, with S its traits, it is split:
 
 * A neighbour that shares exactly S with a movie can only make its list if it is among the block's
   few leaders, the members with the fewest traits. So every member is compared with those alone.
 * A neighbour that shares more is found after splitting the block by one more trait, and so on
-  until the blocks are small.
+  while that is cheaper.
 * Traits are added in sorted order. Those that all members have are taken in at once, and a block
   whose members all have an earlier trait is dropped, since the block of that trait covers it.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelmill.functions.expressions import named, sorted_list, with_columns
@@ -24,11 +29,14 @@ from reelmill.functions.text import distinct_items, listed_items
 from reelmill.operators.catalogue import current_movies
 from reelmill.operators.ordering import top_per_group
 from reelmill.operators.skew import join_lookup, with_group_totals
+from reelmill.session import shuffle_partitions
 from reelmill.sources.workspace import materialized, written
 
 # A block of up to this many members is small. Splitting also ends once this few pairs are left in all.
 SMALL_BLOCK = 32
 LAST_PAIRS = 500_000
+# The members on each side of a tile. Shuffling a row costs about as much as comparing it with so many.
+TILE_SIDE = 512
 
 # People sort before genres, so the two least traits that candidates share are people.
 _PERSON, _GENRE = "1", "2"
@@ -36,14 +44,18 @@ _TWIN_KEY = ("source", "people", "genres")
 
 
 def nearest_movies(
-    movies: DataFrame, count: int, small_block: int = SMALL_BLOCK, last_pairs: int = LAST_PAIRS
+    movies: DataFrame,
+    count: int,
+    small_block: int = SMALL_BLOCK,
+    last_pairs: int = LAST_PAIRS,
+    tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """Per `url` of the current movies, its `count` best `similar_url` with their `place` and `similarity`."""
     profiles = materialized(_profiles(movies))
     # One more than there are places, because a movie is not its own neighbour.
     contenders = count + 1
     searched = materialized(top_per_group(profiles, _TWIN_KEY, ["url"], contenders))
-    scored = _scored(_candidates(searched, contenders, small_block, last_pairs), searched)
+    scored = _scored(_candidates(searched, contenders, small_block, last_pairs, tile_side), searched)
     best = top_per_group(scored, ["url"], ["similarity DESC", "similar_url"], count)
     return _further_twins(profiles, searched, count).unionByName(best)
 
@@ -58,17 +70,17 @@ def _further_twins(profiles: DataFrame, searched: DataFrame, count: int) -> Data
     )
 
 
-def _candidates(profiles: DataFrame, leaders: int, small_block: int, last_pairs: int) -> DataFrame:
+def _candidates(profiles: DataFrame, leaders: int, small_block: int, last_pairs: int, tile_side: int) -> DataFrame:
     """Pairs (`movie`, `other`) among which are all the best ones."""
     members, found = materialized(_shared(_people_pairs(profiles))), []
     while _pair_count(crowded := members.where(f"members > {small_block}")) > last_pairs:
         if not found:
             crowded = materialized(_spelled_out(crowded, profiles))
-        summaries = _block_summaries(crowded, leaders, small_block)
-        led = materialized(join_lookup(crowded, summaries, ["block"], ["movie"]))
-        found.append(led.selectExpr("movie", "explode(leaders) AS other"))
+        led = materialized(join_lookup(crowded, _block_summaries(crowded, leaders, tile_side), ["block"], ["movie"]))
         found.append(_within_blocks(members.where(f"members <= {small_block}")))
-        members = written(_shared(_split_by_one_trait(led)))
+        found.append(_best_in_tiles(led.where("NOT splits"), leaders - 1, tile_side))
+        found.append(led.where("splits").selectExpr("movie", "explode(leaders) AS other"))
+        members = written(_shared(_split_by_one_trait(led.where("splits"))))
     found.append(_within_blocks(members))
     return materialized(reduce(DataFrame.unionByName, found).where("movie != other").distinct())
 
@@ -119,26 +131,71 @@ def _spelled_out(crowded: DataFrame, profiles: DataFrame) -> DataFrame:
         "array(source, traits[first], traits[second]) AS block",
         "movie",
         "url",
+        "members",
         "size(traits) AS width",
         "array_except(traits, array(traits[first], traits[second])) AS rest",
     )
 
 
-def _block_summaries(crowded: DataFrame, leader_count: int, small_block: int) -> DataFrame:
-    """Per block that no other covers: its `leaders` and the further traits `common` to all members."""
+def _block_summaries(crowded: DataFrame, leader_count: int, tile_side: int) -> DataFrame:
+    """Per block that no other covers: its `leaders`, the further traits `common` to all, and whether it `splits`."""
+
+    def cost(size: str) -> str:
+        return f"{size} * ({size} + {tile_side:d}D)"
+
     leaders = top_per_group(crowded.drop("rest"), ["block"], ["width", "url"], leader_count)
-    leaders = leaders.groupBy("block").agg(*named(leaders="collect_list(movie)"))
-    holders = crowded.selectExpr("block", "explode(rest) AS trait").groupBy("block", "trait").count()
-    common = (
-        holders.where(f"count > {small_block}")
-        .join(crowded.groupBy("block").count(), ["block", "count"])
-        .groupBy("block")
-        .agg(*named(common="collect_list(trait)"))
+    leaders = leaders.groupBy("block").agg(*named(leaders="collect_list(movie)", whole=cost("max(members)")))
+    holders = crowded.selectExpr("*", "explode(rest) AS trait").groupBy("block", "members", "trait").count()
+    traits = holders.groupBy("block").agg(
+        *named(
+            common="collect_list(trait) FILTER (WHERE count = members)",
+            parts=f"sum({cost('count')}) FILTER (WHERE count < members AND trait > element_at(block, -1))",
+        )
+    )
+    summaries = leaders.join(traits, "block", "left").select(
+        "block", "leaders", *named(common=listed_items("common"), splits="coalesce(parts, 0) < whole")
     )
-    summaries = with_columns(leaders.join(common, "block", "left"), common=listed_items("common"))
     return materialized(summaries.where("forall(common, trait -> trait > element_at(block, -1))"))
 
 
+def _best_in_tiles(members: DataFrame, count: int, tile_side: int) -> DataFrame:
+    """Each movie's `count` best within every tile. A block is dealt into lots, and any two lots make a tile."""
+    lots = f"greatest(ceil(members / {tile_side:d}), 2)"
+    dealt = members.selectExpr("*", f"pmod(hash(movie), {lots}) AS lot", f"explode(sequence(0, {lots} - 1)) AS partner")
+    dealt = dealt.where("lot != partner").select(
+        *named(
+            tile="struct(block, least(lot, partner), greatest(lot, partner))", member="struct(url, movie, width, rest)"
+        )
+    )
+    # A tile is much work for its size; a fixed count keeps Spark from merging them into one task.
+    tiles = dealt.repartition(shuffle_partitions(members.sparkSession), "tile").groupBy("tile")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (_best_in_tile(tile.values, count) for tile in batch["members"])
+
+    listed = tiles.agg(*named(members=sorted_list("member"))).select("members")
+    return listed.mapInArrow(compare, "movie BIGINT, other BIGINT")
+
+
+def _best_in_tile(members: pa.StructArray, count: int) -> pa.RecordBatch:
+    """The members come in url order, and all share the traits that are not among their `rest`."""
+    movies, widths, rest = members.field("movie"), members.field("width").to_numpy(), members.field("rest")
+    lengths, traits = rest.value_lengths().to_numpy(), rest.flatten().dictionary_encode().indices.to_numpy()
+    repeated = np.bincount(traits)[traits] > 1
+    distinct, column = np.unique(traits[repeated], return_inverse=True)
+    holds = np.zeros((len(members), len(distinct)), np.float32)
+    holds[np.arange(len(members)).repeat(lengths)[repeated], column] = 1
+    shared = (holds @ holds.T).astype(np.int64) + (widths[0] - lengths[0])
+    similarity = shared / (np.add.outer(widths, widths) - shared)
+    np.fill_diagonal(similarity, -1)
+    best = np.empty((min(count, len(members) - 1), len(members)), np.int64)
+    for place in best:
+        similarity[np.arange(len(members)), similarity.argmax(axis=1, out=place)] = -1
+    rows = np.tile(np.arange(len(members)), len(best))
+    return pa.record_batch({"movie": movies.take(rows), "other": movies.take(best.ravel())})
+
+
 def _split_by_one_trait(led: DataFrame) -> DataFrame:
     return (
         with_columns(led, rest="array_except(rest, common)")

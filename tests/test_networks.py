@@ -3,11 +3,12 @@
 from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
 import pytest
 
 from reelmill.operators.similarity import nearest_movies
 from reelmill.plans import films, genres, people
-from reelmill.sources.snapshots import read_catalogue
+from reelmill.sources.catalogues import read_catalogue
 from tests.support import plain_catalogue
 from tests.support.compare import assert_same_rows
 from tests.support.expected import assert_expected
@@ -74,8 +75,8 @@ def test_a_star_in_every_cast_does_not_merge_the_circles(spark, tmp_path, reques
     assert sorted(people.actor_communities(spark, data_dir).collect()) == rows
 
 
-@pytest.mark.parametrize(("small_block", "last_pairs"), [(8, 0), (32, 0), (8, 5000)])
-def test_similar_movies_are_exact_in_crowded_blocks(spark, tmp_path, small_block, last_pairs):
+@pytest.mark.parametrize(("small_block", "last_pairs", "tile_side"), [(8, 0, 8), (32, 0, 512), (8, 5000, 16)])
+def test_similar_movies_are_exact_in_crowded_blocks(spark, tmp_path, small_block, last_pairs, tile_side):
     random, ensemble = Random(0), [f"e{i}" for i in range(10)]
 
     def some(prefix, choices, most):
@@ -87,12 +88,22 @@ def test_similar_movies_are_exact_in_crowded_blocks(spark, tmp_path, small_block
         dict(actors=["s1", "s2", *some("a", 12, 3), *some("z", 3, 1)], genres=some("g", 5, 3)) for _ in range(200)
     ]
     data_dir = catalogue_of(tmp_path, [*copies, *variations, *star_pair, dict(actors=ensemble, source="site_b")])
-    nearest = nearest_movies(read_catalogue(spark, data_dir), 5, small_block, last_pairs)
+    nearest = nearest_movies(read_catalogue(spark, data_dir), 5, small_block, last_pairs, tile_side)
     assert_expected(nearest, "similar_movies", data_dir)
 
 
+def test_similar_movies_are_exact_when_all_casts_come_from_one_small_pool(spark, tmp_path):
+    random = Random(0)
+    casts = [random.sample(range(30), 10) for _ in range(3000)]
+    movies = [dict(url=f"u{i:04}", actors=[f"a{actor}" for actor in cast]) for i, cast in enumerate(casts)]
+    plays = np.array([np.bincount(cast, minlength=30) for cast in casts], float)
+    best = np.argsort(20 * np.eye(3000) - plays @ plays.T, axis=1, kind="stable")[:, :5]
+    nearest = films.similar_movies(spark, catalogue_of(tmp_path, movies))
+    assert [int(row.similar_url[1:]) for row in sorted(nearest.collect())] == best.ravel().tolist()
+
+
 def test_crowded_blocks_are_exact_on_awkward_rows_with_hot_keys(spark, awkward_dir, hot_keys):
-    nearest = nearest_movies(read_catalogue(spark, awkward_dir), 5, small_block=4, last_pairs=0)
+    nearest = nearest_movies(read_catalogue(spark, awkward_dir), 5, small_block=4, last_pairs=0, tile_side=4)
     assert_expected(nearest, "similar_movies", awkward_dir)
 
 
@@ -109,5 +120,5 @@ def test_similar_movies_get_through_many_levels_of_nested_casts(spark, tmp_path)
         for n in range(3)
     ]
     data_dir = catalogue_of(tmp_path, nested)
-    nearest = nearest_movies(read_catalogue(spark, data_dir), 5, small_block=2, last_pairs=0)
+    nearest = nearest_movies(read_catalogue(spark, data_dir), 5, small_block=2, last_pairs=0, tile_side=4)
     assert_expected(nearest, "similar_movies", data_dir)
