@@ -8,12 +8,11 @@ Sources stay in a table throughout, so there may be any number of them.
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmill.functions.expressions import named, quoted, with_columns
 from reelmill.llm.words import WHITE_SPACE
 from reelmill.operators.ordering import with_rank
-from reelmill.operators.skew import fits_broadcast, join_lookup
+from reelmill.operators.skew import join_measured
 from reelmill.sources.workspace import written
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -98,6 +97,4 @@ def _copies(seed: str) -> str:
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Join each row to its source. Inside an array, a null source equals itself."""
     keyed, lookup = (with_columns(table, source_key="array(source)") for table in (rows, sources))
-    if fits_broadcast(sources):
-        return keyed.join(F.broadcast(lookup.drop("source")), "source_key").drop("source_key")
-    return join_lookup(keyed, lookup.drop("source"), ["source_key"], ["doc_id"]).drop("source_key")
+    return join_measured(keyed, lookup.drop("source"), ["source_key"], ["doc_id"]).drop("source_key")

@@ -41,7 +41,8 @@ def test_a_planted_conjunction_is_found_and_compiled(spark):
     train, test = ({name: random.random(1500) for name in ("a", "b", "no ise")} for _ in range(2))
     model = fit_rules(train, ((train["a"] > 0.6) & (train["b"] <= 0.3)).astype(int), trees=30, depth=3, penalty=2e-3)
     assert len(model.weights) <= 10
-    assert {condition.statistic for condition in max(model.weights, key=model.weights.get)} == {"a", "b"}
+    strongest = max(model.weights, key=model.weights.get)
+    assert {(name, above, round(cut, 1)) for name, above, cut in strongest} >= {("a", True, 0.6), ("b", False, 0.3)}
     scores = spark.createDataFrame(pa.table(test)).select("a", "b", model.probability()).collect()
     assert np.mean([(score >= 0.5) == (a > 0.6 and b <= 0.3) for a, b, score in scores]) > 0.98
 
