@@ -7,7 +7,7 @@ A node is a hash of its path, so a set finds its own nodes without knowing any o
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -26,7 +26,8 @@ LEVELS_PER_STEP = 4
 # A crowded node grows so many independent subtrees, which keeps the recall from fading with depth.
 SUBTREES = 2
 
-_MULTIPLIERS, _ADDENDS = chained(np.arange(2 * SIGNATURE_TOKENS, dtype=np.uint64), 1).astype(np.uint32).reshape(2, -1) | 1
+_ODD_NUMBERS = chained(np.arange(2 * SIGNATURE_TOKENS, dtype=np.uint64), 1).astype(np.uint32) | 1
+_MULTIPLIERS, _ADDENDS = _ODD_NUMBERS.reshape(2, -1)
 _SHINGLES_AT_ONCE = 1024
 # A pair at the threshold fails the comparison of signatures with at most this probability.
 _SIGNATURE_MISS = 1e-6
@@ -73,6 +74,11 @@ class PathSearch:
         """In how many nodes a member of a crowded node stands one step later, on average."""
         return SUBTREES / self.threshold**LEVELS_PER_STEP
 
+    @property
+    def branching_limit(self) -> float:
+        """The mean similarity within a node below which one more step at least halves its comparisons."""
+        return (2 * self.growth) ** (-1 / LEVELS_PER_STEP)
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes. A text of fewer words is one shingle."""
         words, size = Words.of(pc.ascii_lower(texts)), self.shingle_words
@@ -96,14 +102,16 @@ class PathSearch:
             nodes = chained(choices, signatures[rows, choices % SIGNATURE_TOKENS])
         return nodes, rows
 
-    def may_link(self, signatures: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """For each two sets, whether their sizes and signatures leave a link possible."""
-        agreeing = np.array([(signatures == signature).sum(axis=1, dtype=np.uint8) for signature in signatures])
-        least = np.searchsorted(np.cumsum(self._agreement_chances), _SIGNATURE_MISS)
-        return (agreeing >= least) & self._reach(np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes))
+    def may_link(self, ones: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+        """For each of some signatures and each of the others, whether they and the sets' sizes allow a link."""
+        agreeing = np.empty((len(ones), len(others)), np.uint8)
+        for signature, row in zip(ones, agreeing):
+            (others == signature).view(np.uint8).sum(axis=1, dtype=np.uint8, out=row)
+        sizes_fit = self._reach(np.minimum.outer(sizes, other_sizes), np.maximum.outer(sizes, other_sizes))
+        return (agreeing >= self._least_agreement) & sizes_fit
 
-    def linked(self, sets: Sequence[np.ndarray]) -> np.ndarray:
-        """For each two full sets, whether they reach the threshold. Empty sets never do."""
+    def links(self, sets: Sequence[np.ndarray]) -> np.ndarray:
+        """The pairs of row numbers whose full sets reach the threshold. Empty sets never do."""
         sizes = np.array([len(each) for each in sets])
         shingles, codes = np.unique(np.concatenate(sets), return_inverse=True)
         bounds, shared = offsets_of(sizes), np.zeros((len(sets), len(sets)), np.int64)
@@ -111,8 +119,7 @@ class PathSearch:
             present, later = np.zeros(len(shingles), bool), bounds[row + 1 :]
             present[codes[bounds[row] : later[0]]] = True
             shared[row, row + 1 :] = np.diff(offsets_of(present[codes[later[0] :]])[later - later[0]])
-        shared += shared.T
-        return (shared > 0) & self._reach(shared, np.add.outer(sizes, sizes) - shared)
+        return np.argwhere((shared > 0) & self._reach(shared, np.add.outer(sizes, sizes) - shared))
 
     def _reach(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
         return part * self._exact_threshold.denominator >= whole * self._exact_threshold.numerator
@@ -121,6 +128,10 @@ class PathSearch:
     def _exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
+    @cached_property
+    def _least_agreement(self) -> int:
+        return int(np.searchsorted(np.cumsum(self._agreement_chances), _SIGNATURE_MISS))
+
     @cached_property
     def _agreement_chances(self) -> np.ndarray:
         """For a pair at the threshold, the probability of each number of equal tokens."""
@@ -145,13 +156,13 @@ def signature_matrix(signatures: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(signatures.to_numpy(zero_copy_only=False)), TOKEN).reshape(-1, SIGNATURE_TOKENS)
 
 
-def clusters(adjacent: np.ndarray) -> Iterator[np.ndarray]:
-    """The connected groups among the rows that have a neighbour in a symmetric matrix."""
-    waiting = adjacent.any(axis=1)
-    while waiting.any():
-        reached = frontier = np.arange(len(adjacent)) == waiting.argmax()
-        while frontier.any():
-            frontier = adjacent[frontier].any(axis=0) & ~reached
-            reached = reached | frontier
-        waiting &= ~reached
-        yield np.flatnonzero(reached)
+def star_links(pairs: np.ndarray) -> np.ndarray:
+    """The same connected groups as the pairs form, as one link from every id to the least of its group."""
+    ids, ends = np.unique(pairs, return_inverse=True)
+    ends, root = ends.reshape(-1, 2), np.arange(len(ids))
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    return np.column_stack([ids, ids[root]])[ids != ids[root]]

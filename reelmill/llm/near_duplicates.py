@@ -1,18 +1,19 @@
 """Groups of near-duplicate documents, by a chosen-path set similarity join (see `chosen_paths`).
 
 1. Documents with the same shingle set become one class, so exact copies cost one row.
-2. The classes descend independent trees. In every node, members are first compared with one pivot. This joins a
-   large group of near copies with one comparison each, and a node whose members are all joined is finished.
-3. A node with many members outside its largest group branches again, as long as that lowers the work.
-4. The other nodes are compared exhaustively, in tiles of a bounded size: first by signature, then on the
-   full sets. A tile returns links that span its groups, never all pairs.
-
-Only ids and signatures go through the trees. Texts are fetched for the documents that need confirming.
+2. The classes descend independent trees. Those that keep meeting the same pivot are dealt into overlapping blocks,
+   and each block is compared. This joins a crowd of near copies at a cost that is linear in its size.
+3. A node whose members are all joined is finished. A crowded node of dissimilar members branches again.
+4. The other nodes are compared exhaustively by signature, in tiles of a bounded size. What may be linked is
+   confirmed on the full sets, once per pair of blocks, in however many trees it was met.
+
+Only ids and signatures go through the trees, and texts are fetched for the documents that need confirming.
+A comparison returns links that span its groups, never all pairs.
 """
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,23 @@ from pyspark.sql import DataFrame
 
 from reelmill.functions.expressions import named, with_columns
 from reelmill.llm.arrays import offsets_of, portions, row_sums
-from reelmill.llm.chosen_paths import SUBTREES, PathSearch, clusters, signature_matrix, signature_of
+from reelmill.llm.chosen_paths import SUBTREES, PathSearch, signature_matrix, signature_of, star_links
 from reelmill.llm.words import PORTION_BYTES, in_portions, texts_of
 from reelmill.operators.components import component_roots
 from reelmill.operators.ordering import top_per_group
-from reelmill.operators.skew import HotKeys, broadcast_if_small, join_lookup
-from reelmill.sources.tables import empty_table, on_all_cores
+from reelmill.operators.skew import HotKeys, broadcast_if_small, fits_broadcast, join_lookup
+from reelmill.session import shuffle_partitions
+from reelmill.sources.tables import on_all_cores
 from reelmill.sources.workspace import written
 
 DEFAULT_SEARCH = PathSearch()
 
+# From so many tokens of the signature, one bit each tells how alike the members of a node are.
+_PROBES = 16
+# Signatures are small, so a side of their tiles holds so many leaves.
+_LEAVES_PER_SIDE = 4
+_LINKS_PER_TASK = 1_000_000
+
 
 def near_duplicate_groups(documents: DataFrame, search: PathSearch = DEFAULT_SEARCH, leaf_size: int = 250) -> DataFrame:
     """One row per input row: `doc_id`, `n_shingles`, `component_id` and whether the document is `kept`.
@@ -94,19 +102,22 @@ def _sketches(texts: DataFrame, search: PathSearch) -> DataFrame:
 
 def _linked_classes(classes: DataFrame, texts: DataFrame, search: PathSearch, leaf_size: int) -> DataFrame:
     """Every class (`node`) that is linked to a lesser one, with the least as its `root`."""
-    roots, leaves = empty_table(classes.sparkSession, "node BIGINT, root BIGINT"), []
-    crowded, trees = with_columns(classes, node="0L", pairs="double('inf')"), search.trees
-    for step in count():
-        members = _shared_nodes(written(_descend(crowded, search, trees)), step)
-        roots = _joined(roots, _pivot_pairs(members, trees), texts, search)
-        unfinished = written(_unfinished_nodes(_with_component(members.drop("pivot"), roots)))
-        branches = f"outsiders > {leaf_size:d} AND pairs * {search.growth!r}D < parent_pairs"
+    members = _shared_nodes(written(_descend(with_columns(classes, node="0L"), search, search.trees)))
+    blocks = written(_blocks(members, search.trees, leaf_size))
+    roots = _components(_confirmed(blocks.selectExpr("explode(blocks) AS tile", "id"), texts, search))
+    labelled = _with_component(classes, roots).join(blocks, "id", "left")
+    classes = written(labelled.selectExpr(*classes.columns, "component", "coalesce(blocks[0], xxhash64(id)) AS block"))
+
+    probed = classes.selectExpr("id", "component", f"substring(signature, 1, {2 * _PROBES}) AS probe")
+    branches, leaves = f"outsiders > {leaf_size:d} AND similarity < {search.branching_limit!r}D", []
+    while True:
+        unfinished = written(_unfinished_nodes(members.select("node", "id").join(probed, "id")))
         leaves.append(unfinished.where(f"NOT ({branches})"))
         if unfinished.where(branches).isEmpty():
             break
-        crowded, trees = unfinished.where(branches).join(classes, "id"), SUBTREES
-    tiles = _tiles(reduce(DataFrame.union, leaves).join(classes, "id"), leaf_size)
-    return _joined(roots, _suspects(tiles, search), texts, search)
+        members = written(_descend(unfinished.where(branches).join(classes, "id"), search, SUBTREES))
+    tiles = _tiles(reduce(DataFrame.union, leaves).join(classes, "id"), _LEAVES_PER_SIDE * leaf_size)
+    return _components(_confirmed(_suspects(tiles, search), texts, search).union(roots))
 
 
 def _descend(members: DataFrame, search: PathSearch, trees: int) -> DataFrame:
@@ -114,27 +125,35 @@ def _descend(members: DataFrame, search: PathSearch, trees: int) -> DataFrame:
         for batch in batches:
             parents = batch["node"].to_numpy().view(np.uint64)
             nodes, rows = search.descend(parents, signature_matrix(batch["signature"]), trees)
-            yield pa.record_batch(
-                {"node": nodes.view(np.int64), "id": batch["id"].take(rows), "parent_pairs": batch["pairs"].take(rows)}
-            )
+            yield pa.record_batch({"node": nodes.view(np.int64), "id": batch["id"].take(rows)})
+
+    return members.select("node", "id", "signature").mapInArrow(descend, "node BIGINT, id BIGINT")
 
-    chosen = members.select("node", "id", "pairs", "signature")
-    return chosen.mapInArrow(descend, "node BIGINT, id BIGINT, parent_pairs DOUBLE")
 
+def _shared_nodes(members: DataFrame) -> DataFrame:
+    """The members of nodes that have several, with their number and the node's `pivot`: the least hash of an id."""
+    nodes = members.groupBy("node").agg(*named(members="count(*)", pivot="min(xxhash64(id))"))
+    return written(_with_node(members, written(nodes.where("members > 1")), "members"))
 
-def _shared_nodes(members: DataFrame, step: int) -> DataFrame:
-    """The members of nodes that have several, with their node's `pivot`. Every step favours other pivots."""
-    nodes = members.groupBy("node").agg(*named(members="count(*)", pivot=f"min_by(id, xxhash64(id, {step}))"))
-    nodes = written(nodes.where("members > 1"))
-    hot = HotKeys.among(nodes, ["node"], "members")
-    return written(hot.join(members, broadcast_if_small(nodes.drop("members")), ["id"]))
 
+def _with_node(members: DataFrame, nodes: DataFrame, size: str) -> DataFrame:
+    if fits_broadcast(nodes):
+        return members.join(nodes.hint("broadcast"), "node")
+    return HotKeys.among(nodes, ["node"], size).join(members, nodes, ["id"])
 
-def _pivot_pairs(members: DataFrame, trees: int) -> DataFrame:
-    """Each member with the pivot that it meets most often. A pair at the threshold meets about once per tree."""
-    meetings = members.where("id != pivot").groupBy("id", "pivot").count().where(f"count >= {trees} / 4")
-    likeliest = meetings.groupBy("id").agg(*named(pivot="max_by(pivot, struct(count, pivot))"))
-    return likeliest.selectExpr("array(id, pivot) AS ids")
+
+def _blocks(members: DataFrame, trees: int, block_size: int) -> DataFrame:
+    """For each `id` that meets some pivots often, one or two `blocks` of others that do.
+
+    A pair at the threshold meets about once per tree. The followers of a pivot are dealt into as many blocks as its
+    largest node needs, by two different hashes, so that the blocks of one crowd overlap.
+    """
+    meetings = members.groupBy("id", "pivot").agg(*named(times="count(*)", crowd="max(members)"))
+    lots = f"bigint(pow(2, ceil(log2(ceil(crowd / {block_size:d}))))) AS lots"
+    often = meetings.where(f"times >= {trees} / 4").selectExpr("id", f"struct(pivot, {lots}) AS met")
+    chosen = often.groupBy("id").agg(*named(first="min(met)", last="max(met)"))
+    blocks = ", ".join(f"xxhash64({met}, pmod(hash(id, '{met}'), {met}.lots))" for met in ("first", "last"))
+    return chosen.selectExpr("id", f"array_distinct(array({blocks})) AS blocks")
 
 
 def _with_component(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -145,76 +164,100 @@ def _with_component(members: DataFrame, roots: DataFrame) -> DataFrame:
 def _unfinished_nodes(members: DataFrame) -> DataFrame:
     """The members of nodes with `outsiders` besides the `insiders` of their `largest` component.
 
-    `pairs` is about the number of comparisons that the node still needs.
+    `similarity` estimates the mean over the pairs from different components. With each probed bit as a sign, the
+    product of two members' signs is their similarity on average, and a squared sum of signs adds up all products.
     """
-    shares = members.groupBy("node", "component").count()
+    signs = {f"sign_{n}": f"sum(crc32(substring(probe, {2 * n + 1}, 2)) % 2 * 2 - 1D)" for n in range(_PROBES)}
+    shares = members.groupBy("node", "component").agg(*named(count="count(*)", **signs))
+
+    def across(column: str) -> str:
+        return f"(pow(sum({column}), 2) - sum(pow({column}, 2)))"
+
     nodes = shares.groupBy("node").agg(
         *named(
-            largest="max_by(component, struct(count, component))",
+            largest="max_by(component, count + pmod(hash(component), 65536) / 65536)",
             insiders="max(count)",
             outsiders="sum(count) - max(count)",
+            similarity=f"try_divide({' + '.join(map(across, signs))}, {_PROBES} * {across('count')})",
         )
     )
-    nodes = written(with_columns(nodes.where("outsiders > 0"), pairs="outsiders * (insiders + outsiders / 2)"))
-    return HotKeys.among(nodes, ["node"], "insiders + outsiders").join(members, broadcast_if_small(nodes), ["id"])
+    return _with_node(members.select("node", "id"), written(nodes.where("outsiders > 0")), "insiders + outsiders")
 
 
-def _tiles(leaves: DataFrame, leaf_size: int) -> DataFrame:
+def _tiles(leaves: DataFrame, side: int) -> DataFrame:
     """The `members` of each tile. A small node is one tile.
 
-    A larger node's outsiders and insiders are cut into blocks, and a tile is a block of outsiders with any other block.
+    A larger node's outsiders and insiders are dealt into lots, and a tile is a lot of outsiders with any other lot.
     """
-    outer, inner = f"ceil(outsiders / {leaf_size:d})", f"ceil(insiders / {leaf_size:d})"
-    block = f"IF(component = largest, {outer} + pmod(hash(id), {inner}), pmod(hash(id), {outer})) AS block"
-    partner = f"explode(sequence(0, {outer} - 1 + IF(component = largest, 0, {inner}))) AS partner"
-    dealt = leaves.selectExpr("*", block, partner).where("block != partner")
-    tiles = dealt.groupBy("node", *named(first="least(block, partner)", second="greatest(block, partner)"))
-    return tiles.agg(*named(members="collect_list(struct(id, component, size, signature))")).select("members")
+    outer, inner = f"ceil(outsiders / {side:d})", f"ceil(insiders / {side:d})"
+    lot = f"IF(inside, {outer} + pmod(hash(id), {inner}), pmod(hash(id), {outer})) AS lot"
+    partner = f"explode(sequence(0, {outer} - 1 + IF(inside, 0, {inner}))) AS partner"
+    dealt = with_columns(leaves, inside="component = largest").selectExpr("*", lot, partner).where("lot != partner")
+    tiles = dealt.groupBy("node", *named(first="least(lot, partner)", second="greatest(lot, partner)"))
+    member = "struct(id, component, inside, block, size, signature)"
+    return tiles.agg(*named(members=f"collect_list({member})")).select("members")
 
 
 def _suspects(tiles: DataFrame, search: PathSearch) -> DataFrame:
-    """The `ids` of each cluster in a tile whose signatures suggest links between different components."""
+    """Each `id` whose signature suggests a link to another component, with the two blocks concerned as its `tile`."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members, found = batch["members"].flatten(), []
-            ids, components, sizes = (members.field(name).to_numpy() for name in ("id", "component", "size"))
+            members, found = batch["members"].flatten(), [np.empty((2, 0), np.int64)]
+            blocks, components, sizes = (members.field(name).to_numpy() for name in ("block", "component", "size"))
+            inside = members.field("inside").to_numpy(zero_copy_only=False)
             signatures = signature_matrix(members.field("signature"))
             for start, stop in pairwise(offsets_of(batch["members"].value_lengths().to_numpy())):
-                tile = slice(start, stop)
-                apart = np.not_equal.outer(components[tile], components[tile])
-                possible = apart & search.may_link(signatures[tile], sizes[tile])
-                found.extend(np.unique(ids[tile][rows]) for rows in clusters(possible))
-            yield pa.record_batch({"ids": pa.array(found, pa.list_(pa.int64()))})
-
-    return tiles.mapInArrow(compare, "ids ARRAY<BIGINT>").distinct()
-
-
-def _joined(roots: DataFrame, suspects: DataFrame, texts: DataFrame, search: PathSearch) -> DataFrame:
-    """The components after adding the links that the full sets confirm within each list of `ids`."""
-    wanted = written(suspects.selectExpr("xxhash64(ids) AS cluster", "explode(ids) AS doc_id"))
-    if wanted.isEmpty():
-        return roots
-    needed = texts.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi")
-    fetched = join_lookup(wanted, needed.hint("merge"), ["doc_id"], ["cluster"])
-    gathered = fetched.groupBy("cluster").agg(*named(members="collect_list(struct(doc_id, text))"))
+                tile, outsiders = slice(start, stop), start + np.flatnonzero(~inside[start:stop])
+                possible = search.may_link(signatures[outsiders], sizes[outsiders], signatures[tile], sizes[tile])
+                one, other = np.nonzero(possible & np.not_equal.outer(components[outsiders], components[tile]))
+                if len(one):
+                    names, block = np.unique(blocks[tile], return_inverse=True)
+                    meets, one = np.zeros((stop - start, len(names)), bool), outsiders[one] - start
+                    meets[one, block[other]] = meets[other, block[one]] = True
+                    member, met = np.nonzero(meets)
+                    found.append(np.array([start + member, names[met]]))
+            rows, partners = np.concatenate(found, axis=1)
+            yield pa.record_batch({"id": members.field("id").take(rows), "block": blocks[rows], "partner": partners})
+
+    met = tiles.mapInArrow(compare, "id BIGINT, block BIGINT, partner BIGINT")
+    return written(met.selectExpr("xxhash64(least(block, partner), greatest(block, partner)) AS tile", "id").distinct())
+
+
+def _confirmed(wanted: DataFrame, texts: DataFrame, search: PathSearch) -> DataFrame:
+    """Links (`a`, `b`) that span the groups which the full sets form among the ids of each `tile`."""
+    texts = texts.withColumnRenamed("doc_id", "id")
+    if fits_broadcast(wanted):
+        fetched = texts.join(wanted.hint("broadcast"), "id")
+    else:
+        fetched = join_lookup(wanted, texts, ["id"], ["tile"])
+    # A tile is much work for its size; a fixed count keeps Spark from merging them into few tasks.
+    tiles = fetched.repartition(shuffle_partitions(texts.sparkSession), "tile").groupBy("tile")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch["members"]
+            lists, counts = batch["members"], batch["members"].value_lengths().to_numpy()
             text_bytes = pc.binary_length(lists.flatten().field("text")).to_numpy()
-            for rows in portions(row_sums(text_bytes, lists.value_lengths().to_numpy()), PORTION_BYTES):
-                links = np.array(list(_spanning_links(lists[rows], search)), np.int64).reshape(-1, 2)
-                yield pa.record_batch({"a": links[:, 0], "b": links[:, 1]})
+            for rows in portions(row_sums(text_bytes, counts), PORTION_BYTES):
+                members = lists[rows].flatten()
+                sets = search.shingle_sets(members.field("text"))
+                pairs = [start + search.links(sets[start:stop]) for start, stop in pairwise(offsets_of(counts[rows]))]
+                yield _as_batch(star_links(members.field("id").to_numpy()[np.concatenate(pairs)]))
+
+    gathered = tiles.agg(*named(members="collect_list(struct(id, text))")).where("size(members) > 1")
+    return written(gathered.select("members").mapInArrow(confirm, "a BIGINT, b BIGINT"))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """Like `component_roots`. Each task first joins up a bounded share of the links, which saves most steps."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = [np.column_stack(batch.columns) for batch in batches]
+        yield _as_batch(star_links(np.concatenate([np.empty((0, 2), np.int64), *pairs])))
 
-    links = gathered.select("members").mapInArrow(confirm, "a BIGINT, b BIGINT")
-    return component_roots(written(links).union(roots))
+    shares = links.repartition(1 + links.count() // _LINKS_PER_TASK)
+    return component_roots(shares.mapInArrow(contract, "a BIGINT, b BIGINT"))
 
 
-def _spanning_links(lists: pa.ListArray, search: PathSearch) -> Iterator[tuple[int, int]]:
-    members = lists.flatten()
-    ids, sets = members.field("doc_id").to_numpy(), search.shingle_sets(members.field("text"))
-    for start, stop in pairwise(offsets_of(lists.value_lengths().to_numpy())):
-        for rows in clusters(search.linked(sets[start:stop])):
-            least, *others = np.sort(ids[start + rows])
-            yield from ((other, least) for other in others)
+def _as_batch(links: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"a": links[:, 0], "b": links[:, 1]})
