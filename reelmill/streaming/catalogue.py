@@ -119,6 +119,6 @@ def _genre_moves(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState)
     newest = max([*records, known or records[0]], key=lambda r: (r[0] is not None, r[0] or "", r[1]))
     state.update(newest)
     if not known:
-        yield pd.DataFrame([(newest[2], 1)])
+        yield pd.DataFrame({"genres": [newest[2]], "change": [1]})
     elif known[2] != newest[2]:
-        yield pd.DataFrame([(newest[2], 1), (known[2], -1)])
+        yield pd.DataFrame({"genres": [newest[2], known[2]], "change": [1, -1]})
