@@ -89,7 +89,7 @@ def estimate_ratings(model: RatingModel | None, movies: DataFrame) -> DataFrame:
 
 def _traits_of(movies: DataFrame, carried: list[str]) -> DataFrame:
     lists = ", ".join(f"'{kind}', {traits}" for kind, traits in _TRAITS.items())
-    by_kind = movies.selectExpr(*carried, f"stack({len(_TRAITS)}, {lists}) AS (kind, traits)")
+    by_kind = movies.selectExpr(*carried, f"explode(map({lists})) AS (kind, traits)")
     return by_kind.selectExpr(*carried, "kind", "explode(traits) AS trait")
 
 

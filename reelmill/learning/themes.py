@@ -99,7 +99,10 @@ def _with_leading_theme(vectors: DataFrame, themes: int, passes: int) -> DataFra
     fitted = vectors.where("NOT judges")
     if fitted.isEmpty():
         return with_columns(vectors.drop("features"), theme="int(NULL)", weight="double(NULL)")
-    model = LDA(k=themes, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(fitted)
+    # With whole batches and next to no decay, every pass is a full step of variational Bayes.
+    full_steps = dict(maxIter=passes, subsamplingRate=1.0, learningDecay=1e-9)
+    priors = dict(topicConcentration=0.01, optimizeDocConcentration=False)
+    model = LDA(k=themes, seed=0, **full_steps, **priors).fit(fitted)
     mixes = model.transform(vectors).withColumn("mix", vector_to_array(F.col("topicDistribution")))
     leading = named(theme="int(array_position(mix, array_max(mix))) - 1", weight="array_max(mix)")
     return mixes.select("url", "judges", "terms", *leading)
@@ -118,23 +121,25 @@ def _typical_terms(led: DataFrame) -> DataFrame:
 def _coherence(judges: DataFrame, typical: DataFrame) -> DataFrame:
     """How often two of a theme's terms meet, over how often they would in shuffled summaries of the same lengths.
 
-    Terms that share a letter may be halves of one word, so their meetings prove nothing.
+    A meeting counts less in a long summary. Terms that share a letter may be halves of one word, so their
+    meetings prove nothing.
     """
-    crowding = judges.selectExpr("try_divide(sum(size(terms) * (size(terms) - 1D)), pow(sum(size(terms)), 2))").scalar()
-    found = judges.selectExpr("url", "explode(terms) AS term").join(F.broadcast(typical), "term")
-    tallies = "collect_list(struct(term, count))"
+    mentions = judges.where("size(terms) > 1").selectExpr("url", "size(terms) - 1 AS others", "explode(terms) AS term")
+    found = mentions.join(F.broadcast(typical), "term")
 
-    def pairs(counts: DataFrame, *group: str) -> DataFrame:
-        """Per theme, the summed products of the counts of two terms within a group."""
-        listed = counts.groupBy("theme", *group).agg(*named(tallies=tallies))
+    def pairs(*group: str) -> DataFrame:
+        """Within each group, the pairs `a` and `b` of a theme's terms with their counts."""
+        counts = found.groupBy("theme", *group, "term").count()
+        listed = counts.groupBy("theme", *group).agg(*named(tallies="collect_list(struct(term, count))"))
         both = listed.selectExpr("*", "explode(tallies) AS a").selectExpr("*", "explode(tallies) AS b")
-        apart = both.where("a.term < b.term AND translate(a.term, b.term, '') = a.term")
-        return apart.groupBy("theme").agg(*named(count="sum(double(a.count) * b.count)"))
-
-    possible = pairs(found.groupBy("theme", "term").count())
-    expected = possible.select("theme", (possible["count"] * crowding).alias("expected"))
-    compared = expected.join(pairs(with_columns(found, count="1L"), "url"), "theme", "left").fillna(0, ["count"])
-    return compared.select("theme", *named(coherence="try_divide(count, expected)", is_real=_in_excess(_THEME_LIFT)))
+        return both.where("a.term < b.term AND translate(a.term, b.term, '') = a.term")
+
+    possible = pairs().groupBy("theme").agg(*named(possible="sum(double(a.count) * b.count)"))
+    met = pairs("url", "others").groupBy("theme").agg(*named(count="count(*)", weighed="sum(1 / others)"))
+    compared = possible.join(met, "theme", "left").withColumn("mentions", mentions.selectExpr("count(*)").scalar())
+    compared = with_columns(compared, coherence="coalesce(weighed, 0) * mentions / possible")
+    compared = with_columns(compared, expected="try_divide(count, coherence)")
+    return compared.select("theme", "coherence", *named(is_real=_in_excess(_THEME_LIFT)))
 
 
 def _typical_movies(assigned: DataFrame) -> DataFrame:

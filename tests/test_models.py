@@ -135,7 +135,7 @@ def test_every_genre_maps_to_a_canonical_one_in_one_step(spark, data_dir):
 def test_known_variants_are_mapped_and_related_genres_stay_apart(spark, large_dir):
     mapping = dict(models.genre_synonyms(spark, large_dir).select("genre", "canonical").collect())
     assert [mapping[label] for label in ("喜劇", "動作", "Drama")] == ["喜剧", "动作", "剧情"]
-    assert all(mapping[label] == label for label in ("音乐", "歌舞", "惊悚", "16+", "戏曲+歌舞"))
+    assert all(mapping[label] == label for label in ("音乐", "歌舞", "惊悚", "恐怖", "科幻", "奇幻"))
 
 
 def test_synonyms_stand_in_for_each_other_and_companions_do_not(spark, tmp_path):
