@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from reelmill.functions.expressions import named
 from reelmill.operators.skew import join_lookup, with_group_totals
-from reelmill.sources.workspace import materialized, written
+from reelmill.sources.workspace import materialized, passing_steps, written
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -16,7 +16,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     links = materialized(links.distinct())
     while not _only_stars(links):
-        links = written(_small_star(materialized(_large_star(links))))
+        with passing_steps(edges.sparkSession):
+            links = materialized(_small_star(written(_large_star(links))))
     return links
 
 

@@ -30,7 +30,7 @@ from reelmill.operators.catalogue import current_movies
 from reelmill.operators.ordering import top_per_group
 from reelmill.operators.skew import join_lookup, with_group_totals
 from reelmill.session import shuffle_partitions
-from reelmill.sources.workspace import materialized, written
+from reelmill.sources.workspace import materialized, passing_steps, written
 
 # A block of up to this many members is small. Splitting also ends once this few pairs are left in all.
 SMALL_BLOCK = 32
@@ -55,7 +55,9 @@ def nearest_movies(
     # One more than there are places, because a movie is not its own neighbour.
     contenders = count + 1
     searched = materialized(top_per_group(profiles, _TWIN_KEY, ["url"], contenders))
-    scored = _scored(_candidates(searched, contenders, small_block, last_pairs, tile_side), searched)
+    with passing_steps(movies.sparkSession):
+        candidates = _candidates(searched, contenders, small_block, last_pairs, tile_side)
+    scored = _scored(candidates, searched)
     best = top_per_group(scored, ["url"], ["similarity DESC", "similar_url"], count)
     return _further_twins(profiles, searched, count).unionByName(best)
 

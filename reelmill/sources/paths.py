@@ -1,5 +1,9 @@
 """Questions about single paths, answered by the file systems that the session is configured with."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
@@ -47,3 +51,15 @@ def require_store(spark: SparkSession, path: str) -> None:
         raise StoreUnreachableError(f"The store cannot be reached: {path}") from error
     if not reachable:
         raise StoreUnreachableError(f"The store cannot be reached: {path}")
+
+
+@contextmanager
+def new_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a random name, and remove that folder again afterwards."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    require_store(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system, located = _locate(spark, folder)
+        file_system.delete(located, True)

@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.session import is_local, temporary_settings
+from reelmill.sources.paths import new_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +49,22 @@ def written(rows: DataFrame) -> DataFrame:
     that led to the table as soon as it is written.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/reelmill-steps/{uuid.uuid4().hex}"
+    path = f"{_steps_folder.get() or _all_steps(spark)}/{uuid.uuid4().hex}"
     with temporary_settings(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[None]:
+    """Tables that are `written` inside the block last only until its end. A result must be `materialized`."""
+    with new_folder(spark, _all_steps(spark)) as folder:
+        token = _steps_folder.set(folder)
+        try:
+            yield
+        finally:
+            _steps_folder.reset(token)
+
+
+def _all_steps(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/reelmill-steps"
