@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from reelmill.jobs import JOBS
@@ -13,12 +13,12 @@ from reelmill.plans.catalogue import PublicationError
 from reelmill.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job, then show or save its result. Returns the exit status."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs).parse_args(arguments))
     job, master, result_path, shown = (options.pop(name) for name in ("job", "master", "save_result", "show"))
     try:
-        result = JOBS[job](build_session(master), **options)
+        result = jobs[job](build_session(master), **options)
     except (OSError, ValueError, PublicationError) as error:
         print(f"reelmill {job}: {error}", file=sys.stderr)
         return 1
@@ -37,10 +37,10 @@ def read_specification(path: str) -> Specification:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelmill", description="Film catalogue jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of input tables, or the job's one input")

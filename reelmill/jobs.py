@@ -4,6 +4,7 @@ import inspect
 from collections.abc import Callable
 from importlib.resources import files
 from string import Template
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -27,14 +28,20 @@ from reelmill.streaming import crawl as crawl_streams
 _MODULES = (frontier, pages, crawl, store, catalogue, genres, report, search, people, films, estimates, models)
 _STREAMING_MODULES = (crawl_streams, catalogue_streams)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (*_MODULES, *_STREAMING_MODULES)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of some modules by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_of(*_MODULES, *_STREAMING_MODULES)
 
 
 def equivalent_sql(job: Callable[..., DataFrame]) -> str | None:
