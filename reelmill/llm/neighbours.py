@@ -150,7 +150,9 @@ def worth_reranking(
     likeliest = np.argpartition(estimates, -tried, axis=1)[:, -tried:]
     scores = _exact_scores(queries, np.arange(len(queries)).repeat(tried), vectors, likeliest.ravel())
     bar = np.sort(scores.reshape(likeliest.shape), axis=1)[:, [-count]]
-    return upper_bounds >= bar - 1e-9 * np.abs(bar)
+    worthy = upper_bounds >= bar - 1e-9 * np.abs(bar)
+    np.put_along_axis(worthy, likeliest, True, axis=1)
+    return worthy
 
 
 def _exact_scores(queries: np.ndarray, query: np.ndarray, vectors: np.ndarray, row: np.ndarray) -> np.ndarray:
