@@ -6,6 +6,7 @@ the columns that they were given. An empty table passes through every stage.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.cli import main
 from reelmill.llm.decontamination import without_leaks
 from reelmill.llm.language import fit_languages, in_known_languages
 from reelmill.llm.mixing import document_sizes, mix_documents, plan_mix
@@ -59,3 +60,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for _, stage in selections:
         docs = written(stage(spark, docs, sf_dir))
     return written(export(spark, docs, sf_dir, output))
+
+
+def prepare_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Filter, deduplicate, decontaminate and mix the documents, and write them as packed token ids."""
+    return run(spark, data_dir, output)
+
+
+if __name__ == "__main__":
+    raise SystemExit(main(jobs={"prepare_corpus": prepare_corpus}))
