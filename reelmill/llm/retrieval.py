@@ -89,12 +89,13 @@ class BlockMaxIndex:
             # The pivot is the first entry at which the maxima of the cursors up to it reach the threshold.
             maxima = np.bincount(visit * BLOCK_ENTRIES + slot, self.block_maxima[term_block], visits * BLOCK_ENTRIES)
             pivot = (maxima.reshape(visits, BLOCK_ENTRIES).cumsum(axis=1) < threshold).sum(axis=1)[visit]
-            visit, term_block, cursor, wanted, behind = (
-                each[pivot < BLOCK_ENTRIES] for each in (visit, term_block, cursor, posting - slot + pivot, slot < pivot)
-            )
+            hopeful = pivot < BLOCK_ENTRIES
+            visit, term_block, cursor = visit[hopeful], term_block[hopeful], cursor[hopeful]
+            wanted, behind = (posting - slot + pivot)[hopeful], (slot < pivot)[hopeful]
             cursor[behind] = np.searchsorted(self.postings, wanted[behind])
             on_pivot = self.postings.take(cursor, mode="clip") == wanted
-            scores, entries = np.bincount(visit[on_pivot], self.weights[cursor[on_pivot]], visits), np.zeros(visits, int)
+            scores = np.bincount(visit[on_pivot], self.weights[cursor[on_pivot]], visits)
+            entries = np.zeros(visits, np.int64)
             entries[visit] = wanted % self.width
             found = np.flatnonzero(scores >= threshold)
             yield Hits(found, entries[found], scores[found])

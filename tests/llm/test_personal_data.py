@@ -39,7 +39,7 @@ DISGUISED = [
     ("phone", "+vier neun drei null fünf fünf fünf null eins"),
     ("phone", "＋1 (202) 555-0142"),
 ]
-HARMLESS = "Look at example.org at one or two. Le point un est sur 3 dot 5, plus two cats [at] home, v1.2.3 or 999.1.1.1"
+HARMLESS = "Look at example.org at one or two. Le point un est sur 3 dot 5, plus two cats [at] home, v1.2.3, 999.1.1.1"
 
 
 def assert_plain_spans(spark, data_dir):
@@ -94,7 +94,7 @@ def test_texts_without_identifiers_stay_as_they_are(spark, rows):
 
 
 def test_long_runs_take_linear_time(spark):
-    runs = ["a" * 300_000, "7" * 300_000, "1." * 3 + "0" * 9000 + "999", "+1" + " " * 300_000, "one " * 50_000, "a@" * 99_999]
-    text = " ; ".join(runs)
+    runs = ["a" * 300_000, "7" * 300_000, "1." * 3 + "0" * 9000 + "999", "+1" + " " * 300_000]
+    text = " ; ".join([*runs, "one " * 50_000, "a@" * 99_999])
     (row,) = find_personal_data(documents(spark, [(1, f"{text} x@y.example")])).collect()
     assert row.redacted == f"{text} [EMAIL]"

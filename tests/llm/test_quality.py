@@ -28,7 +28,8 @@ def test_held_out_labels_are_predicted_and_never_learnt_from(spark, sample_dir,
     assert [row.doc_id for row in rows] == sorted(row["doc_id"] for row in table_rows(sample_dir, "documents"))
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.5) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        judged = [row for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in judged]) > 0.9
     assert "Python" not in plan_of(result)
 
     write_table(tmp_path, "labels", labels(spark, [(i, label ^ is_held_out(i)) for i, label in truth.items()]))
