@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 from string import Template
 from types import ModuleType
 
@@ -49,7 +50,7 @@ def equivalent_sql(job: Callable[..., DataFrame]) -> str | None:
 
     It lies in the `sql` folder beside the job's module. `$name` in it stands for `plans/sql/shared/name.sql`.
     """
-    file = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     if not file.is_file():
         return None
     shared = (files("reelmill.plans") / "sql" / "shared").iterdir()

@@ -75,7 +75,8 @@ def crawl_to_report(
     _require_equal(files.join(returned.groupBy("run_id").count(), "run_id", "left"), "count", "records", "records")
 
     met = returned.union(admitted.where("NOT accepted").select(*returned.columns))
-    reports = _write_closing_reports(runs.closing_reports(met, closed, default_target), output)
+    reports = materialized(runs.closing_reports(met, closed, default_target))
+    _write_closing_reports(reports, output)
     return reports.selectExpr(
         "run_id",
         "saved",
@@ -101,11 +102,12 @@ def close_crawl_runs(
     """
     closed, admitted = _closed_runs(spark, data_dir, default_target)
     output = output_folder(spark, output)
-    reports = _write_closing_reports(runs.closing_reports(admitted, closed, default_target), output)
+    reports = materialized(runs.closing_reports(admitted, closed, default_target))
     saved = admitted.where("accepted").select("run_id", "seq", *RECORD_FIELDS)
     saved = join_measured(saved, reports.select("run_id", "snapshot_name"), ["run_id"], ["seq"])
     writer = saved.write.partitionBy("run_id").option("partitionOverwriteMode", "dynamic")
     writer.json(f"{output}/closed_runs", mode="overwrite")
+    _write_closing_reports(reports, output)
     return reports.drop("source_records", "top_genre_shares")
 
 
@@ -205,11 +207,9 @@ def _require_equal(files: DataFrame, found: str, expected: str, unit: str) -> No
         raise PublicationError(f"{wrong.path} has {wrong.found or 0} {unit}, not {wrong.wanted}")
 
 
-def _write_closing_reports(reports: DataFrame, output: str) -> DataFrame:
-    reports = materialized(reports)
+def _write_closing_reports(reports: DataFrame, output: str) -> None:
     document = named(path=_in_run_folder("'closing_report.json'"), content="to_json(struct(*))")
     write_files(reports.where("saved > 0").select(*document), f"{output}/reports")
-    return reports
 
 
 def _write_genre_statistics(statistics: DataFrame, output: str) -> None:

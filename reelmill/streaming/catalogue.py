@@ -1,6 +1,5 @@
 """Streaming jobs that keep the catalogue current while records and files arrive late and out of order."""
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -12,7 +11,7 @@ from reelmill.functions.snapshot_json import field_value, string_value
 from reelmill.functions.text import distinct_items
 from reelmill.operators import genre_sets, snapshots
 from reelmill.operators.catalogue import BY_RECENCY
-from reelmill.operators.grouping import greatest_per_key, thinned_out
+from reelmill.operators.grouping import thinned_out
 from reelmill.schema import FIELDS_BESIDE_URL, RECORD_FIELDS, TABLE_SCHEMAS, record_schema
 from reelmill.sources.keyed_table import KeyedTable
 from reelmill.sources.tables import stream_table
