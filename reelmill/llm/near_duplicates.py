@@ -30,7 +30,7 @@ from reelmill.operators.ordering import top_per_group
 from reelmill.operators.skew import HotKeys, broadcast_if_small, fits_broadcast, join_lookup
 from reelmill.session import shuffle_partitions
 from reelmill.sources.tables import on_all_cores
-from reelmill.sources.workspace import written
+from reelmill.sources.workspace import materialized, passing_steps, written
 
 DEFAULT_SEARCH = PathSearch()
 
@@ -54,7 +54,8 @@ def near_duplicate_groups(documents: DataFrame, search: PathSearch = DEFAULT_SEA
     classes = written(
         classes.agg(*named(id="min(doc_id)", copies="count(*)", size="min(n_shingles)", signature="min(signature)"))
     )
-    roots = _linked_classes(classes.select("id", "size", "signature"), texts, search, leaf_size)
+    with passing_steps(documents.sparkSession):
+        roots = _linked_classes(classes.select("id", "size", "signature"), texts, search, leaf_size)
     grouped = _with_component(classes.select("digest", "id", "copies"), roots).where("copies > 1 OR component != id")
     labelled = HotKeys.among(classes, ["digest"], "copies").join(
         sketches.where("digest IS NOT NULL"), grouped.select("digest", "component"), ["doc_id"], "left"
@@ -66,9 +67,10 @@ def near_duplicate_groups(documents: DataFrame, search: PathSearch = DEFAULT_SEA
 
 def without_near_duplicates(documents: DataFrame, search: PathSearch = DEFAULT_SEARCH) -> DataFrame:
     """The kept document of each group, with all its columns. Of rows that share its id, the least text stays."""
-    groups = near_duplicate_groups(documents, search).where("doc_id IS NOT NULL")
-    verdicts = groups.groupBy("doc_id").agg(*named(kept="every(kept)", repeated="count(*) > 1"))
-    affected = written(verdicts.where("repeated OR NOT kept"))
+    with passing_steps(documents.sparkSession):
+        groups = near_duplicate_groups(documents, search).where("doc_id IS NOT NULL")
+        verdicts = groups.groupBy("doc_id").agg(*named(kept="every(kept)", repeated="count(*) > 1"))
+        affected = materialized(verdicts.where("repeated OR NOT kept"))
 
     def matching(ids: DataFrame, how: str) -> DataFrame:
         return documents.join(broadcast_if_small(ids), documents["doc_id"] == ids["doc_id"], how)
@@ -199,29 +201,36 @@ def _tiles(leaves: DataFrame, side: int) -> DataFrame:
 
 
 def _suspects(tiles: DataFrame, search: PathSearch) -> DataFrame:
-    """Each `id` whose signature suggests a link to another component, with the two blocks concerned as its `tile`."""
+    """For each two blocks between which signatures suggest a link, a `tile` with the `id`s of both that may link.
+
+    A task names each such member and each such pair of blocks just once, and the two lists are joined afterwards.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members, found = batch["members"].flatten(), [np.empty((2, 0), np.int64)]
-            blocks, components, sizes = (members.field(name).to_numpy() for name in ("block", "component", "size"))
-            inside = members.field("inside").to_numpy(zero_copy_only=False)
+            members, suspected, neighbours = batch["members"].flatten(), set(), set()
+            ids, blocks, components, sizes, inside = (
+                members.field(name).to_numpy(zero_copy_only=False)
+                for name in ("id", "block", "component", "size", "inside")
+            )
             signatures = signature_matrix(members.field("signature"))
             for start, stop in pairwise(offsets_of(batch["members"].value_lengths().to_numpy())):
                 tile, outsiders = slice(start, stop), start + np.flatnonzero(~inside[start:stop])
                 possible = search.may_link(signatures[outsiders], sizes[outsiders], signatures[tile], sizes[tile])
-                one, other = np.nonzero(possible & np.not_equal.outer(components[outsiders], components[tile]))
-                if len(one):
-                    names, block = np.unique(blocks[tile], return_inverse=True)
-                    meets, one = np.zeros((stop - start, len(names)), bool), outsiders[one] - start
-                    meets[one, block[other]] = meets[other, block[one]] = True
-                    member, met = np.nonzero(meets)
-                    found.append(np.array([start + member, names[met]]))
-            rows, partners = np.concatenate(found, axis=1)
-            yield pa.record_batch({"id": members.field("id").take(rows), "block": blocks[rows], "partner": partners})
-
-    met = tiles.mapInArrow(compare, "id BIGINT, block BIGINT, partner BIGINT")
-    return written(met.selectExpr("xxhash64(least(block, partner), greatest(block, partner)) AS tile", "id").distinct())
+                possible &= np.not_equal.outer(components[outsiders], components[tile])
+                for block in set(blocks[outsiders[possible.any(axis=1)]].tolist()):
+                    own = blocks[outsiders] == block
+                    partners = start + np.flatnonzero(possible[own].any(axis=0))
+                    neighbours.update((block, partner) for partner in set(blocks[partners].tolist()))
+                    suspected.update(partners.tolist(), outsiders[own][possible[own].any(axis=1)].tolist())
+            found = [{"block": block, "id": member} for block, member in {(blocks[r], ids[r]) for r in suspected}]
+            found += [{"block": min(pair), "partner": max(pair)} for pair in neighbours]
+            yield pa.RecordBatch.from_pylist(found, pa.schema(dict.fromkeys(["block", "id", "partner"], "int64")))
+
+    met = written(tiles.mapInArrow(compare, "block BIGINT, id BIGINT, partner BIGINT").distinct())
+    sides = "xxhash64(block, partner) AS tile", "explode(array_distinct(array(block, partner))) AS block"
+    pairs = met.where("partner IS NOT NULL").selectExpr(*sides)
+    return written(pairs.join(met.where("id IS NOT NULL"), "block").select("tile", "id"))
 
 
 def _confirmed(wanted: DataFrame, texts: DataFrame, search: PathSearch) -> DataFrame:
