@@ -17,6 +17,8 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024**2
 
 # How many rows of a key that is just hot the sample should catch.
 _SAMPLED_ROWS = 500
+# What a narrow row takes in a file.
+_ROW_BYTES = 64
 # Pieces land in tasks by hash, so several small ones per task balance better than one large one.
 PIECES_PER_TASK = 4
 
@@ -30,8 +32,11 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Look for hot keys in a sample of the rows."""
-        fraction = min(1.0, _SAMPLED_ROWS / _hot_key_rows(rows.sparkSession))
+        """Look for hot keys in a sample of the rows, unless Spark knows them all to be a small job for one task."""
+        hot_rows = _hot_key_rows(rows.sparkSession)
+        if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < hot_rows * _ROW_BYTES:
+            return cls(keys, {})
+        fraction = min(1.0, _SAMPLED_ROWS / hot_rows)
         sampled = rows.select(*keys).sample(fraction=fraction, seed=0)
         return cls.among(sampled.groupBy(*keys).count(), keys, f"count / {fraction!r}D")
 
