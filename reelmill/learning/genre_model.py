@@ -2,14 +2,14 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, SQLTransformer
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.expressions import array_of
 from reelmill.functions.text import distinct_items
-from reelmill.learning.terms import SUMMARY_TERMS, term_hasher
+from reelmill.learning.terms import SUMMARY_TERMS, TERM_FEATURES
 
 
 def fit_genre_model(movies: DataFrame) -> PipelineModel | None:
@@ -21,7 +21,10 @@ def fit_genre_model(movies: DataFrame) -> PipelineModel | None:
     classes = sorted(genre for (genre,) in examples.selectExpr("explode(genres)").distinct().collect())
     if not classes:
         return None
-    features = [SQLTransformer(statement=f"SELECT *, {SUMMARY_TERMS} AS terms FROM __THIS__"), term_hasher()]
+    features = [
+        SQLTransformer(statement=f"SELECT *, {SUMMARY_TERMS} AS terms FROM __THIS__"),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_FEATURES, binary=True),
+    ]
     labelled = (
         PipelineModel(features)
         .transform(examples)

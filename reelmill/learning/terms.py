@@ -1,15 +1,9 @@
 """Terms of summaries. The sites write no spaces between words, so a term is a pair of letters."""
 
-from pyspark.ml.feature import HashingTF
-
 from reelmill.functions.expressions import quoted
 
 _LETTER_PAIRS = r"(?=(\p{L}\p{L}))"
-_FEATURES = 2**14
 
 SUMMARY_TERMS = f"array_distinct(regexp_extract_all(coalesce(summary, ''), {quoted(_LETTER_PAIRS)}, 1))"
-
-
-def term_hasher() -> HashingTF:
-    """Turns all `terms` into a vector of `features` of a fixed width, so that no vocabulary is needed."""
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
+# Models hash every term into so many features, and so need no vocabulary.
+TERM_FEATURES = 2**14

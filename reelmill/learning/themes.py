@@ -1,4 +1,4 @@
-"""Themes in the summaries that the genres do not name, by latent Dirichlet allocation.
+"""Themes in the summaries that the genres do not name, as factors of the terms that occur together.
 
 Left to itself, a topic model finds the genres again. Terms that are tied to a genre are therefore
 kept out of its vocabulary, as are terms that many summaries have, and letter pairs that only
@@ -8,15 +8,14 @@ A topic model also finds themes in pure noise, and they look coherent in the sum
 So a fixed share of the films, at any size, only judges the themes. These get their theme like all others.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.expressions import named, sorted_list, with_columns
 from reelmill.functions.fields import film_name
 from reelmill.functions.text import distinct_items
-from reelmill.learning.terms import SUMMARY_TERMS, term_hasher
+from reelmill.learning.factors import factor_scores, fit_factors
+from reelmill.learning.terms import SUMMARY_TERMS, TERM_FEATURES
 from reelmill.operators.grouping import least_per_key
 from reelmill.operators.ordering import top_per_group
 from reelmill.operators.skew import join_measured
@@ -37,7 +36,7 @@ _COMMON_SHARE = 0.2
 _JUDGE_ONE_IN = 4
 
 
-def find_themes(movies: DataFrame, themes: int, passes: int = 20) -> DataFrame:
+def find_themes(movies: DataFrame, themes: int) -> DataFrame:
     """One row per `theme`: its typical terms and movies, and how many `movies` it leads.
 
     `coherence` is how many times as often as by chance the theme's terms meet in summaries that had no part in
@@ -53,8 +52,11 @@ def find_themes(movies: DataFrame, themes: int, passes: int = 20) -> DataFrame:
     judges = f"pmod(xxhash64(coalesce(title, url)), {_JUDGE_ONE_IN}) = 0 AS judges"
     mentions = documents.selectExpr("url", judges, "explode(terms) AS term")
     usable = join_measured(mentions, materialized(theme_vocabulary(documents)), ["term"], ["url"], "left_semi")
-    lists = usable.groupBy("url", "judges").agg(*named(terms="collect_list(term)")).sortWithinPartitions("url")
-    led = materialized(_with_leading_theme(materialized(term_hasher().transform(lists)), themes, passes))
+    features = f"collect_list(pmod(hash(term), {TERM_FEATURES}))"
+    lists = materialized(usable.groupBy("url", "judges").agg(*named(terms="collect_list(term)", features=features)))
+    scored = lists.withColumn("scores", factor_scores(fit_factors(lists.where("NOT judges"), TERM_FEATURES, themes)))
+    leading = named(theme="int(array_position(scores, array_max(scores))) - 1", weight="array_max(scores)")
+    led = materialized(scored.select("url", "judges", "terms", *leading))
 
     assigned = materialized(documents.drop("terms").join(led.select("url", "theme", "weight"), "url", "left"))
     terms = materialized(_typical_terms(led.where("NOT judges")))
@@ -94,20 +96,6 @@ def _in_excess(lift: float) -> str:
     return f"(count >= {lift} * expected AND count - expected >= {_DEVIATIONS} * sqrt(expected + 1))"
 
 
-def _with_leading_theme(vectors: DataFrame, themes: int, passes: int) -> DataFrame:
-    """Fit the model, each pass on all summaries but the judges, and give every summary its `theme` and `weight`."""
-    fitted = vectors.where("NOT judges")
-    if fitted.isEmpty():
-        return with_columns(vectors.drop("features"), theme="int(NULL)", weight="double(NULL)")
-    # With whole batches and next to no decay, every pass is a full step of variational Bayes.
-    full_steps = dict(maxIter=passes, subsamplingRate=1.0, learningDecay=1e-9)
-    priors = dict(topicConcentration=0.01, optimizeDocConcentration=False)
-    model = LDA(k=themes, seed=0, **full_steps, **priors).fit(fitted)
-    mixes = model.transform(vectors).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    leading = named(theme="int(array_position(mix, array_max(mix))) - 1", weight="array_max(mix)")
-    return mixes.select("url", "judges", "terms", *leading)
-
-
 def _typical_terms(led: DataFrame) -> DataFrame:
     """Per theme, the terms that add most to its divergence from all summaries, with their `place`."""
     counts = led.selectExpr("theme", "explode(terms) AS term").groupBy("theme", "term").count()

@@ -175,15 +175,15 @@ def test_themes_recover_planted_topics_even_a_rare_one_and_leave_out_genre_words
         return 3 if number < 60 else number % 3
 
     themes = themes_of(spark, tmp_path, lambda random, number: random.sample(topics[topic_of(number)], 8), count=10)
-    real = [(topic_of(int(theme.typical_urls[0])), theme) for theme in themes if theme.is_real and theme.movies >= 40]
-    assert {topic for topic, _ in real} == {0, 1, 2, 3}
-    assert all(set(theme.terms[:5]) <= set(topics[topic]) and theme.main_genre_share < 0.75 for topic, theme in real)
+    real = {topic_of(int(theme.typical_urls[0])): theme for theme in themes if theme.is_real}
+    assert {topic: theme.movies for topic, theme in real.items()} == {0: 380, 1: 380, 2: 380, 3: 60}
+    assert all(set(theme.terms) <= set(topics[topic]) and theme.main_genre_share < 0.7 for topic, theme in real.items())
 
 
 def test_summaries_without_themes_yield_no_real_one(spark, tmp_path):
     words = made_up_words(400)
     themes = themes_of(spark, tmp_path, lambda random, _: random.sample(words, random.choice([3, 8, 40])), count=10)
-    assert len(themes) > 1 and not any(theme.is_real for theme in themes)
+    assert sum(theme.theme is not None for theme in themes) > 0 and not any(theme.is_real for theme in themes)
 
 
 def test_themes_account_for_every_summary(spark, data_dir):
