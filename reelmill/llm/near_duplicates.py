@@ -11,6 +11,7 @@ Only ids and signatures go through the trees, and texts are fetched for the docu
 A comparison returns links that span its groups, never all pairs.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from itertools import pairwise
@@ -118,7 +119,8 @@ def _linked_classes(classes: DataFrame, texts: DataFrame, search: PathSearch, le
         if unfinished.where(branches).isEmpty():
             break
         members = written(_descend(unfinished.where(branches).join(classes, "id"), search, SUBTREES))
-    tiles = _tiles(reduce(DataFrame.union, leaves).join(classes, "id"), _LEAVES_PER_SIDE * leaf_size)
+    compared = _with_crowd_blocks(reduce(DataFrame.union, leaves), classes, search, leaf_size)
+    tiles = _tiles(compared, _LEAVES_PER_SIDE * leaf_size)
     return _components(_confirmed(_suspects(tiles, search), texts, search).union(roots))
 
 
@@ -151,13 +153,18 @@ def _blocks(members: DataFrame, trees: int, block_size: int) -> DataFrame:
     largest node needs, by two different hashes, so that the blocks of one crowd overlap.
     """
     meetings = members.groupBy("id", "pivot").agg(*named(times="count(*)", crowd="max(members)"))
-    lots = f"bigint(pow(2, ceil(log2(ceil(crowd / {block_size:d}))))) AS lots"
-    often = meetings.where(f"times >= {trees} / 4").selectExpr("id", f"struct(pivot, {lots}) AS met")
+    often = meetings.where(f"times >= {trees} / 4")
+    often = often.selectExpr("id", f"struct(pivot, {_lots('crowd', block_size)} AS lots) AS met")
     chosen = often.groupBy("id").agg(*named(first="min(met)", last="max(met)"))
     blocks = ", ".join(f"xxhash64({met}, pmod(hash(id, '{met}'), {met}.lots))" for met in ("first", "last"))
     return chosen.selectExpr("id", f"array_distinct(array({blocks})) AS blocks")
 
 
+def _lots(members: str, block_size: int) -> str:
+    """SQL for how many blocks so many members need, as a power of two so that similar numbers agree on it."""
+    return f"bigint(pow(2, ceil(log2(ceil({members} / {block_size:d})))))"
+
+
 def _with_component(members: DataFrame, roots: DataFrame) -> DataFrame:
     joined = members.join(roots.selectExpr("node AS id", "root"), "id", "left")
     return with_columns(joined, component="coalesce(root, id)").drop("root")
@@ -177,7 +184,7 @@ def _unfinished_nodes(members: DataFrame) -> DataFrame:
 
     nodes = shares.groupBy("node").agg(
         *named(
-            largest="max_by(component, count + pmod(hash(component), 65536) / 65536)",
+            largest="max_by(component, count)",
             insiders="max(count)",
             outsiders="sum(count) - max(count)",
             similarity=f"try_divide({' + '.join(map(across, signs))}, {_PROBES} * {across('count')})",
@@ -186,6 +193,18 @@ def _unfinished_nodes(members: DataFrame) -> DataFrame:
     return _with_node(members.select("node", "id"), written(nodes.where("outsiders > 0")), "insiders + outsiders")
 
 
+def _with_crowd_blocks(leaves: DataFrame, classes: DataFrame, search: PathSearch, block_size: int) -> DataFrame:
+    """Join the leaves to their classes. A crowd of similar texts gets new blocks, named after its main component.
+
+    Its members have followed many different pivots, and a text is fetched once for each block that it may link to.
+    """
+    crowds = with_columns(leaves, crowd="insiders + outsiders")
+    crowds = crowds.where(f"crowd > {block_size:d} / 4 AND similarity >= {search.branching_limit!r}D")
+    lots = _lots("crowd", block_size)
+    dealt = crowds.groupBy("id").agg(*named(anew=f"max_by(xxhash64(largest, {lots}, pmod(hash(id), {lots})), crowd)"))
+    return with_columns(leaves.join(classes, "id").join(dealt, "id", "left"), block="coalesce(anew, block)")
+
+
 def _tiles(leaves: DataFrame, side: int) -> DataFrame:
     """The `members` of each tile. A small node is one tile.
 
@@ -201,36 +220,40 @@ def _tiles(leaves: DataFrame, side: int) -> DataFrame:
 
 
 def _suspects(tiles: DataFrame, search: PathSearch) -> DataFrame:
-    """For each two blocks between which signatures suggest a link, a `tile` with the `id`s of both that may link.
+    """For each two blocks between which signatures suggest links, a `tile` with the `id`s at the ends of those.
 
-    A task names each such member and each such pair of blocks just once, and the two lists are joined afterwards.
+    A crowd is met again in every tree, so a batch sums up what it has found in one row per pair of blocks.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members, suspected, neighbours = batch["members"].flatten(), set(), set()
-            ids, blocks, components, sizes, inside = (
-                members.field(name).to_numpy(zero_copy_only=False)
-                for name in ("id", "block", "component", "size", "inside")
-            )
-            signatures = signature_matrix(members.field("signature"))
-            for start, stop in pairwise(offsets_of(batch["members"].value_lengths().to_numpy())):
-                tile, outsiders = slice(start, stop), start + np.flatnonzero(~inside[start:stop])
-                possible = search.may_link(signatures[outsiders], sizes[outsiders], signatures[tile], sizes[tile])
-                possible &= np.not_equal.outer(components[outsiders], components[tile])
-                for block in set(blocks[outsiders[possible.any(axis=1)]].tolist()):
-                    own = blocks[outsiders] == block
-                    partners = start + np.flatnonzero(possible[own].any(axis=0))
-                    neighbours.update((block, partner) for partner in set(blocks[partners].tolist()))
-                    suspected.update(partners.tolist(), outsiders[own][possible[own].any(axis=1)].tolist())
-            found = [{"block": block, "id": member} for block, member in {(blocks[r], ids[r]) for r in suspected}]
-            found += [{"block": min(pair), "partner": max(pair)} for pair in neighbours]
-            yield pa.RecordBatch.from_pylist(found, pa.schema(dict.fromkeys(["block", "id", "partner"], "int64")))
-
-    met = written(tiles.mapInArrow(compare, "block BIGINT, id BIGINT, partner BIGINT").distinct())
-    sides = "xxhash64(block, partner) AS tile", "explode(array_distinct(array(block, partner))) AS block"
-    pairs = met.where("partner IS NOT NULL").selectExpr(*sides)
-    return written(pairs.join(met.where("id IS NOT NULL"), "block").select("tile", "id"))
+            suspected = defaultdict(set)
+            for blocks, ids in _plausible_links(batch["members"], search):
+                suspected[blocks].update(ids.tolist())
+            columns = (pa.array(map(sorted, each), pa.list_(pa.int64())) for each in (suspected, suspected.values()))
+            yield pa.record_batch(list(columns), ["blocks", "ids"])
+
+    found = tiles.mapInArrow(compare, "blocks ARRAY<BIGINT>, ids ARRAY<BIGINT>")
+    united = found.groupBy("blocks").agg(*named(ids="array_distinct(flatten(collect_list(ids)))"))
+    return written(united.selectExpr("xxhash64(blocks) AS tile", "explode(ids) AS id"))
+
+
+def _plausible_links(tiles: pa.ListArray, search: PathSearch) -> Iterator[tuple[frozenset[int], np.ndarray]]:
+    """One or two blocks, and those of their members between which a link may join two components."""
+    members, fields = tiles.flatten(), ("id", "block", "component", "size", "inside")
+    ids, blocks, components, sizes, inside = (members.field(name).to_numpy(zero_copy_only=False) for name in fields)
+    signatures = signature_matrix(members.field("signature"))
+    for start, stop in pairwise(offsets_of(tiles.value_lengths().to_numpy())):
+        tile, outsiders = slice(start, stop), start + np.flatnonzero(~inside[start:stop])
+        possible = search.may_link(signatures[outsiders], sizes[outsiders], signatures[tile], sizes[tile])
+        possible &= components[outsiders, None] != components[tile]
+        for block in set(blocks[outsiders[possible.any(axis=1)]].tolist()):
+            own = blocks[outsiders] == block
+            links, reached = possible[own], possible[own].any(axis=0)
+            for partner in set(blocks[tile][reached].tolist()):
+                ends = reached & (blocks[tile] == partner)
+                origins = outsiders[own][links[:, ends].any(axis=1)]
+                yield frozenset([block, partner]), np.concatenate([ids[origins], ids[tile][ends]])
 
 
 def _confirmed(wanted: DataFrame, texts: DataFrame, search: PathSearch) -> DataFrame:
