@@ -19,15 +19,20 @@ _PRIOR_FREQUENCY = 10
 
 
 def fit_factors(rows: DataFrame, width: int, factors: int, passes: int = 8) -> np.ndarray:
-    """The loadings of `width` features on each factor, from rows with a non-empty list of `features`."""
-    scale = 1 / np.sqrt(_times_cooccurrence(rows, np.ones((width, 1))) + _PRIOR_FREQUENCY)
+    """The loadings of `width` features on each factor, from rows with a non-empty list of `features`.
+
+    They are 0 on average, so that what all rows have in common speaks for no factor.
+    """
+    frequency = _times_cooccurrence(rows, np.ones((width, 1)))
+    scale = 1 / np.sqrt(frequency + _PRIOR_FREQUENCY)
     image = np.random.default_rng(0).standard_normal((width, factors + _SPARE_VECTORS))
     for _ in range(passes):
         basis = np.linalg.qr(image)[0]
         image = scale * _times_cooccurrence(rows, scale * basis)
     loadings = _varimax(image @ np.linalg.eigh(basis.T @ image)[1][:, -factors:])
     loadings *= np.where((loadings**3).sum(axis=0) < 0, -1, 1)
-    return loadings[:, np.argsort(-np.square(loadings).sum(axis=0))]
+    loadings = scale * loadings[:, np.argsort(-np.square(loadings).sum(axis=0))]
+    return loadings - frequency.T @ loadings / max(frequency.sum(), 1)
 
 
 def factor_scores(loadings: np.ndarray) -> Column:

@@ -183,7 +183,7 @@ def test_themes_recover_planted_topics_even_a_rare_one_and_leave_out_genre_words
 def test_summaries_without_themes_yield_no_real_one(spark, tmp_path):
     words = made_up_words(400)
     themes = themes_of(spark, tmp_path, lambda random, _: random.sample(words, random.choice([3, 8, 40])), count=10)
-    assert sum(theme.theme is not None for theme in themes) > 0 and not any(theme.is_real for theme in themes)
+    assert len(themes) >= 5 and not any(theme.is_real for theme in themes)
 
 
 def test_themes_account_for_every_summary(spark, data_dir):
@@ -191,3 +191,4 @@ def test_themes_account_for_every_summary(spark, data_dir):
     assert {theme.theme for theme in themes} <= {None, *range(10)}
     assert sum(theme.movies for theme in themes) == len({movie["summary"] for movie in movies.values()} - {None, ""})
     assert all(url in movies for theme in themes for url in theme.typical_urls or [])
+    assert len(movies) < 500 or len(themes) >= 5 and not any(theme.is_real for theme in themes)
