@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from reelmill.llm.arrays import as_lists, counted, from_lists, offsets_of, owners
 from reelmill.llm.words import ROW_BYTES, WHOLE_TEXT, in_portions, text_portions
-from reelmill.operators.ordering import top_per_group
 from reelmill.operators.skew import broadcast_if_small
 from reelmill.sources.tables import on_all_cores
 from reelmill.sources.workspace import written
@@ -192,9 +191,10 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, count: int) -> DataFrame:
-    """Per language, the `count` different texts with the least hashes. Only the hashes are ranked."""
+    """Each language's texts are dealt by hash into `count` lots, and the least hash of each lot is taken."""
     drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    chosen = written(top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], count).drop("place"))
+    lots = drawn.groupBy("lang", F.pmod("draw", F.lit(count)).alias("lot"))
+    chosen = written(lots.agg(F.min("draw").alias("draw")).drop("lot"))
     return drawn.join(broadcast_if_small(chosen), ["lang", "draw"], "left_semi").dropDuplicates(["lang", "draw"])
 
 
