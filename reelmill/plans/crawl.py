@@ -1,6 +1,7 @@
 """Jobs that turn what a crawl run fetched or scraped into its snapshot and statistics."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmill.functions.expressions import named, quoted, with_columns
 from reelmill.operators import cleaning, detail_pages, links, runs
@@ -10,11 +11,15 @@ from reelmill.operators.skew import HotKeys, join_measured
 from reelmill.operators.snapshots import snapshot_name
 from reelmill.plans.catalogue import PublicationError
 from reelmill.schema import RECORD_FIELDS, record_schema
+from reelmill.session import shuffle_partitions
 from reelmill.sources.files import array_sizes, mirror_files, write_files
 from reelmill.sources.paths import require_store
 from reelmill.sources.snapshots import mark_current, read_written_snapshots, write_snapshots
 from reelmill.sources.tables import on_all_cores, read_table, write_table
-from reelmill.sources.workspace import materialized, output_folder, written
+from reelmill.sources.workspace import materialized, output_folder, together, written
+
+_REQUEST = ("run_id", "source", "url")
+_RECORDS_PER_PART = 100_000
 
 
 def crawl_to_snapshot(
@@ -38,8 +43,12 @@ def crawl_to_snapshot(
     output = output_folder(spark, output)
     admitted = _crawled(crawl_runs, listed, fetched, output, default_target, "left")
     saved = admitted.where("accepted").select("run_id", "seq", "page_id", *RECORD_FIELDS)
-    write_snapshots(saved, f"{output}/snapshots", _in_run_folder("concat('movies_run_', run_id, '.json')"), ["seq"])
-    _write_genre_statistics(runs.genre_statistics(admitted), output)
+    path = _in_run_folder("concat('movies_run_', run_id, '.json')")
+    together(
+        spark,
+        lambda: write_snapshots(saved, f"{output}/snapshots", path, ["seq"]),
+        lambda: _write_genre_statistics(runs.genre_statistics(admitted), output),
+    )
     return saved
 
 
@@ -75,8 +84,7 @@ def crawl_to_report(
     _require_equal(files.join(returned.groupBy("run_id").count(), "run_id", "left"), "count", "records", "records")
 
     met = returned.union(admitted.where("NOT accepted").select(*returned.columns))
-    reports = materialized(runs.closing_reports(met, closed, default_target))
-    _write_closing_reports(reports, output)
+    reports = _write_closing_reports(runs.closing_reports(met, closed, default_target), output)
     return reports.selectExpr(
         "run_id",
         "saved",
@@ -102,12 +110,11 @@ def close_crawl_runs(
     """
     closed, admitted = _closed_runs(spark, data_dir, default_target)
     output = output_folder(spark, output)
-    reports = materialized(runs.closing_reports(admitted, closed, default_target))
-    saved = admitted.where("accepted").select("run_id", "seq", *RECORD_FIELDS)
-    saved = join_measured(saved, reports.select("run_id", "snapshot_name"), ["run_id"], ["seq"])
-    writer = saved.write.partitionBy("run_id").option("partitionOverwriteMode", "dynamic")
-    writer.json(f"{output}/closed_runs", mode="overwrite")
-    _write_closing_reports(reports, output)
+    reports, _ = together(
+        spark,
+        lambda: _write_closing_reports(runs.closing_reports(admitted, closed, default_target), output),
+        lambda: _write_closed_runs(admitted.where("accepted"), closed, output),
+    )
     return reports.drop("source_records", "top_genre_shares")
 
 
@@ -156,20 +163,31 @@ def _crawled(
     crawl_runs: DataFrame, listed: DataFrame, fetched: DataFrame, output: str, default_target: int, how: str
 ) -> DataFrame:
     """The records that the runs admit from their pages. Writes `set_aside_pages` on the way."""
+    spark = fetched.sparkSession
+
     # Pages are parsed where they are read. Which ones count is then decided on their ids alone.
-    judged = with_columns(detail_pages.with_reason(detail_pages.with_record(on_all_cores(fetched))), usable=USABLE)
-    judged = written(judged.select("page_id", "run_id", "request_url", *RECORD_FIELDS, "usable", "reason"))
-    set_aside = judged.where("reason IS NOT NULL").select("page_id", "run_id", "source", "url", "reason").distinct()
-    write_table(set_aside, output, "set_aside_pages")
+    def parse() -> DataFrame:
+        pages = with_columns(detail_pages.with_reason(detail_pages.with_record(on_all_cores(fetched))), usable=USABLE)
+        return written(pages.select("page_id", "run_id", "request_url", *RECORD_FIELDS, "usable", "reason"))
+
+    judged, requests, hot = together(
+        spark,
+        parse,
+        lambda: materialized(links.first_sightings(links.with_links(on_all_cores(listed))).select(*_REQUEST)),
+        lambda: HotKeys.of(fetched, ["run_id"]),
+    )
+
+    def admit() -> DataFrame:
+        records = with_columns(judged.where("usable"), accepted="reason IS NULL").drop("usable", "reason")
+        verdicts = records.select("run_id", "source", "request_url", "page_id", "accepted")
+        # Spark's size estimate does not count exploded links, and could make it broadcast them.
+        answers = detail_pages.answers_to(requests.hint("merge"), verdicts)
+        met = runs.admissions(written(answers) if hot else answers, crawl_runs, "page_id", default_target, hot, how)
+        return written(runs.admitted_records(records.drop("request_url"), met, "page_id"))
 
-    records = with_columns(judged.where("usable"), accepted="reason IS NULL").drop("usable", "reason")
-    requests = links.first_sightings(links.with_links(on_all_cores(listed)))
-    verdicts = records.select("run_id", "source", "request_url", "page_id", "accepted")
-    answers = detail_pages.answers_to(requests, verdicts)
-    if hot := HotKeys.of(fetched, ["run_id"]):
-        answers = written(answers)
-    admitted = runs.admissions(answers, crawl_runs, "page_id", default_target, hot, how)
-    return written(runs.admitted_records(records.drop("request_url"), admitted, "page_id"))
+    set_aside = judged.where("reason IS NOT NULL").select("page_id", "run_id", "source", "url", "reason").distinct()
+    admitted, _ = together(spark, admit, lambda: write_table(set_aside, output, "set_aside_pages"))
+    return admitted
 
 
 def _closed_runs(spark: SparkSession, data_dir: str, default_target: int) -> tuple[DataFrame, DataFrame]:
@@ -186,9 +204,8 @@ def _admitted_items(scraped: DataFrame, crawl_runs: DataFrame, default_target: i
 
 def _export(admitted: DataFrame, closed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write each run's snapshot under its closing name. Returns the files, and their slices."""
-    saved, path = admitted.where("accepted"), _in_run_folder(snapshot_name("records", "closed_at"))
-    counts = saved.groupBy("run_id").agg(*named(records="count(*)")).join(closed, "run_id")
-    files = materialized(counts.selectExpr("run_id", f"{path} AS path", "records"))
+    saved, path = admitted.where("accepted"), _in_run_folder("snapshot_name")
+    files = _snapshot_names(saved, closed).selectExpr("run_id", f"{path} AS path", "records")
     slices = write_snapshots(join_measured(saved, files, ["run_id"], ["seq"]), folder, "path", ["seq"])
     mark_current(files, folder)
     return files.join(array_sizes(slices), "path").select(*files.columns, "size_bytes"), slices
@@ -207,9 +224,25 @@ def _require_equal(files: DataFrame, found: str, expected: str, unit: str) -> No
         raise PublicationError(f"{wrong.path} has {wrong.found or 0} {unit}, not {wrong.wanted}")
 
 
-def _write_closing_reports(reports: DataFrame, output: str) -> None:
+def _write_closed_runs(saved: DataFrame, closed: DataFrame, output: str) -> None:
+    names = _snapshot_names(saved, closed).drop("records")
+    records = join_measured(saved.select("run_id", "seq", *RECORD_FIELDS), names, ["run_id"], ["seq"])
+    # An ordinary run becomes one file, and a huge one is shared by many tasks.
+    part = F.expr(f"seq DIV {_RECORDS_PER_PART}")
+    writer = records.repartition(shuffle_partitions(saved.sparkSession), "run_id", part).write.partitionBy("run_id")
+    writer.option("partitionOverwriteMode", "dynamic").json(f"{output}/closed_runs", mode="overwrite")
+
+
+def _snapshot_names(saved: DataFrame, closed: DataFrame) -> DataFrame:
+    counts = saved.groupBy("run_id").agg(*named(records="count(*)")).join(closed, "run_id")
+    return materialized(counts.select("run_id", "records", *named(snapshot_name=snapshot_name("records", "closed_at"))))
+
+
+def _write_closing_reports(reports: DataFrame, output: str) -> DataFrame:
+    reports = materialized(reports)
     document = named(path=_in_run_folder("'closing_report.json'"), content="to_json(struct(*))")
     write_files(reports.where("saved > 0").select(*document), f"{output}/reports")
+    return reports
 
 
 def _write_genre_statistics(statistics: DataFrame, output: str) -> None:

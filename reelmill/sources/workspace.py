@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.session import is_local, temporary_settings
@@ -55,6 +57,15 @@ def written(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, so that each uses the cores that the others leave idle."""
+    # Set once for all, because steps that overlap would restore each other's setting.
+    with temporary_settings(spark, _RELEASE_SHUFFLES), ThreadPoolExecutor(len(steps)) as pool:
+        shared_folder(spark)
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 @contextmanager
 def passing_steps(spark: SparkSession) -> Iterator[None]:
     """Tables that are `written` inside the block last only until its end. A result must be `materialized`."""
