@@ -17,19 +17,14 @@ def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.dropDuplicates(list(keys)) if rows.isStreaming else rows.distinct()
 
 
-def thinned_out(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Keep one row per key within each Arrow batch: the greatest in `order`, where null is lowest.
-
-    Stateful operators have no map-side step, so without this they send all rows of a hot key to one task.
-    """
-    keys, greatest_first = list(keys), [(column, "descending") for column in order]
+def thinned_out(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the copies within each Arrow batch. A stream's own deduplication sends all of a hot key to one task."""
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ordered = batch.sort_by(greatest_first) if order else batch
-            numbered = pa.table(ordered.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield ordered.take(firsts["_row_min"].combine_chunks())
+            numbered = pa.table(batch.select(list(keys))).append_column("_row", [np.arange(batch.num_rows)])
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
 
     return stream.mapInArrow(first_of_each, stream.schema)
 

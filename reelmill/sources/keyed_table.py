@@ -62,6 +62,8 @@ class KeyedTable:
         if absorbed:
             newest = changes.selectExpr("*", f"{version:d} AS version")
             changes = self._combined(self._rows_of(absorbed).unionByName(newest))
+        # Sorted files let a reader skip the pages that a filter on the first key rules out.
+        changes = changes.sortWithinPartitions(self.keys[0])
         writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(_Version(version, absorbed[0].since if absorbed else version)), mode="overwrite")
 

@@ -1,17 +1,12 @@
 """Streaming jobs that keep the catalogue current while records and files arrive late and out of order."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelmill.functions.expressions import named, struct_of
 from reelmill.functions.snapshot_json import field_value, string_value
-from reelmill.functions.text import distinct_items
 from reelmill.operators import genre_sets, snapshots
 from reelmill.operators.catalogue import BY_RECENCY
-from reelmill.operators.grouping import thinned_out
+from reelmill.operators.grouping import greatest_per_key
 from reelmill.schema import FIELDS_BESIDE_URL, RECORD_FIELDS, TABLE_SCHEMAS, record_schema
 from reelmill.sources.keyed_table import KeyedTable
 from reelmill.sources.tables import stream_table
@@ -19,7 +14,7 @@ from reelmill.sources.workspace import materialized, output_folder
 from reelmill.streaming.runner import for_each_batch, write_batch
 
 _PAIR = ["genre_a", "genre_b"]
-_MOVE_SCHEMA = "genres STRING, change BIGINT"
+_LOTS = 4096
 
 
 def stream_catalogue_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -39,21 +34,22 @@ def stream_catalogue_upsert(spark: SparkSession, data_dir: str, output: str | No
 def stream_genre_cooccurrence(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the genre and genre-pair counts of the current movies in the table `genre_pairs`.
 
-    When a recrawl replaces a movie's record, its old genres are withdrawn and its new ones added. The stream's
-    state holds each url's genres, so a batch looks up only its own urls and stores only how the counts move.
+    When a recrawl replaces a movie's record, its old genres are withdrawn and its new ones added. A batch stores
+    only how the counts move. The old genres lie sorted by a hash lot, so a small batch skips most of their pages.
     """
     output = output_folder(spark, output)
+    movies = stream_table(spark, data_dir, "movies").where("url IS NOT NULL")
+    movies = movies.selectExpr(f"pmod(xxhash64(url), {_LOTS}) AS lot", "url", *BY_RECENCY, "genres")
+    current = KeyedTable(spark, f"{output}/current_genres", movies.schema.toNullable().toDDL(), ["lot", "url"])
     pairs = KeyedTable(spark, f"{output}/genre_pairs", "genre_a STRING, genre_b STRING, n BIGINT", _PAIR, _summed)
 
-    def update(moves: DataFrame, batch: int) -> None:
-        moves = moves.selectExpr("from_json(genres, 'ARRAY<STRING>') AS genres", "change")
+    def update(arrived: DataFrame, batch: int) -> None:
+        newer = materialized(_newer_than_stored(arrived, current, batch))
+        moves = newer.selectExpr("stack(2, genres, 1, stored.genres, -1) AS (genres, change)")
         pairs.commit(genre_sets.pair_counts(genre_sets.genre_sets(moves, weight="change")).where("n != 0"), batch)
+        current.commit(newer.drop("stored"), batch)
 
-    movies = stream_table(spark, data_dir, "movies").where("url IS NOT NULL")
-    movies = movies.selectExpr("url", *BY_RECENCY, f"to_json({distinct_items('genres')}) AS genres")
-    by_url, state = thinned_out(movies, ["url"], BY_RECENCY).groupBy("url"), movies.drop("url").schema
-    moves = by_url.applyInPandasWithState(_genre_moves, _MOVE_SCHEMA, state, "update", GroupStateTimeout.NoTimeout)
-    for_each_batch(moves, output, "genre_pairs", update)
+    for_each_batch(movies, output, "genre_pairs", update)
     return pairs.read()
 
 
@@ -111,13 +107,11 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*_PAIR).agg(*named(n="sum(n)")).where("n != 0")
 
 
-def _genre_moves(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Remember one url's newest (crawl time, record id, genres), and tell which genres it gains and loses."""
-    known = state.getOption
-    records = [tuple(record) for rows in arrivals for _, *record in rows.to_numpy()]
-    newest = max([*records, known or records[0]], key=lambda r: (r[0] is not None, r[0] or "", r[1]))
-    state.update(newest)
-    if not known:
-        yield pd.DataFrame({"genres": [newest[2]], "change": [1]})
-    elif known[2] != newest[2]:
-        yield pd.DataFrame({"genres": [newest[2], known[2]], "change": [1, -1]})
+def _newer_than_stored(arrived: DataFrame, table: KeyedTable, batch: int) -> DataFrame:
+    """Per url, the batch's newest record if it beats the table's, which comes along as `stored`."""
+    newest = materialized(greatest_per_key(arrived, table.keys, BY_RECENCY))
+    lots = ", ".join(f"{lot}L" for (lot,) in newest.select("lot").distinct().collect())
+    known = table.read(batch, keys_of=newest).where(f"lot IN ({lots or 'NULL'})")
+    stored = known.selectExpr(*table.keys, f"struct({struct_of(BY_RECENCY)} AS recency, genres) AS stored")
+    both = newest.join(stored, list(table.keys), "left")
+    return both.where(f"stored IS NULL OR {struct_of(BY_RECENCY)} > stored.recency")
