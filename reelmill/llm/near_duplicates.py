@@ -8,6 +8,7 @@
    confirmed on the full sets, once per pair of blocks, in however many trees it was met.
 
 Only ids and signatures go through the trees, and texts are fetched for the documents that need confirming.
+A long text takes several `places` of its block, so that a task holds about as many words whatever their texts.
 A comparison returns links that span its groups, never all pairs.
 """
 
@@ -40,6 +41,9 @@ _PROBES = 16
 # Signatures are small, so a side of their tiles holds so many leaves.
 _LEAVES_PER_SIDE = 4
 _LINKS_PER_TASK = 1_000_000
+_SHINGLES_PER_PLACE = 4096
+# A block has room for so many texts of any length. With fewer, the blocks of a crowd would seldom overlap.
+_FEWEST_TEXTS = 8
 
 
 def near_duplicate_groups(documents: DataFrame, search: PathSearch = DEFAULT_SEARCH, leaf_size: int = 250) -> DataFrame:
@@ -105,13 +109,15 @@ def _sketches(texts: DataFrame, search: PathSearch) -> DataFrame:
 
 def _linked_classes(classes: DataFrame, texts: DataFrame, search: PathSearch, leaf_size: int) -> DataFrame:
     """Every class (`node`) that is linked to a lesser one, with the least as its `root`."""
+    places = f"int(ceil(least(size / {_SHINGLES_PER_PLACE}, {leaf_size:d} / {_FEWEST_TEXTS})))"
+    classes = with_columns(classes, places=places)
     members = _shared_nodes(written(_descend(with_columns(classes, node="0L"), search, search.trees)))
     blocks = written(_blocks(members, search.trees, leaf_size))
     roots = _components(_confirmed(blocks.selectExpr("explode(blocks) AS tile", "id"), texts, search))
     labelled = _with_component(classes, roots).join(blocks, "id", "left")
     classes = written(labelled.selectExpr(*classes.columns, "component", "coalesce(blocks[0], xxhash64(id)) AS block"))
 
-    probed = classes.selectExpr("id", "component", f"substring(signature, 1, {2 * _PROBES}) AS probe")
+    probed = classes.selectExpr("id", "component", "places", f"substring(signature, 1, {2 * _PROBES}) AS probe")
     branches, leaves = f"outsiders > {leaf_size:d} AND similarity < {search.branching_limit!r}D", []
     while True:
         unfinished = written(_unfinished_nodes(members.select("node", "id").join(probed, "id")))
@@ -129,15 +135,15 @@ def _descend(members: DataFrame, search: PathSearch, trees: int) -> DataFrame:
         for batch in batches:
             parents = batch["node"].to_numpy().view(np.uint64)
             nodes, rows = search.descend(parents, signature_matrix(batch["signature"]), trees)
-            yield pa.record_batch({"node": nodes.view(np.int64), "id": batch["id"].take(rows)})
+            yield batch.select(["id", "places"]).take(rows).append_column("node", pa.array(nodes.view(np.int64)))
 
-    return members.select("node", "id", "signature").mapInArrow(descend, "node BIGINT, id BIGINT")
+    return members.select("id", "places", "node", "signature").mapInArrow(descend, "id BIGINT, places INT, node BIGINT")
 
 
 def _shared_nodes(members: DataFrame) -> DataFrame:
-    """The members of nodes that have several, with their number and the node's `pivot`: the least hash of an id."""
-    nodes = members.groupBy("node").agg(*named(members="count(*)", pivot="min(xxhash64(id))"))
-    return written(_with_node(members, written(nodes.where("members > 1")), "members"))
+    """The members of nodes that have several. A node's `crowd` adds up their places; its `pivot` is one of them."""
+    nodes = members.groupBy("node").agg(*named(members="count(*)", crowd="sum(places)", pivot="min(xxhash64(id))"))
+    return written(_with_node(members.drop("places"), written(nodes.where("members > 1")), "members"))
 
 
 def _with_node(members: DataFrame, nodes: DataFrame, size: str) -> DataFrame:
@@ -152,7 +158,7 @@ def _blocks(members: DataFrame, trees: int, block_size: int) -> DataFrame:
     A pair at the threshold meets about once per tree. The followers of a pivot are dealt into as many blocks as its
     largest node needs, by two different hashes, so that the blocks of one crowd overlap.
     """
-    meetings = members.groupBy("id", "pivot").agg(*named(times="count(*)", crowd="max(members)"))
+    meetings = members.groupBy("id", "pivot").agg(*named(times="count(*)", crowd="max(crowd)"))
     often = meetings.where(f"times >= {trees} / 4")
     often = often.selectExpr("id", f"struct(pivot, {_lots('crowd', block_size)} AS lots) AS met")
     chosen = often.groupBy("id").agg(*named(first="min(met)", last="max(met)"))
@@ -160,9 +166,9 @@ def _blocks(members: DataFrame, trees: int, block_size: int) -> DataFrame:
     return chosen.selectExpr("id", f"array_distinct(array({blocks})) AS blocks")
 
 
-def _lots(members: str, block_size: int) -> str:
-    """SQL for how many blocks so many members need, as a power of two so that similar numbers agree on it."""
-    return f"bigint(pow(2, ceil(log2(ceil({members} / {block_size:d})))))"
+def _lots(places: str, block_size: int) -> str:
+    """SQL for how many blocks so many places need, as a power of two so that similar numbers agree on it."""
+    return f"bigint(pow(2, ceil(log2(ceil({places} / {block_size:d})))))"
 
 
 def _with_component(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -177,7 +183,7 @@ def _unfinished_nodes(members: DataFrame) -> DataFrame:
     product of two members' signs is their similarity on average, and a squared sum of signs adds up all products.
     """
     signs = {f"sign_{n}": f"sum(crc32(substring(probe, {2 * n + 1}, 2)) % 2 * 2 - 1D)" for n in range(_PROBES)}
-    shares = members.groupBy("node", "component").agg(*named(count="count(*)", **signs))
+    shares = members.groupBy("node", "component").agg(*named(count="count(*)", places="sum(places)", **signs))
 
     def across(column: str) -> str:
         return f"(pow(sum({column}), 2) - sum(pow({column}, 2)))"
@@ -187,6 +193,7 @@ def _unfinished_nodes(members: DataFrame) -> DataFrame:
             largest="max_by(component, count)",
             insiders="max(count)",
             outsiders="sum(count) - max(count)",
+            crowd="sum(places)",
             similarity=f"try_divide({' + '.join(map(across, signs))}, {_PROBES} * {across('count')})",
         )
     )
@@ -198,8 +205,7 @@ def _with_crowd_blocks(leaves: DataFrame, classes: DataFrame, search: PathSearch
 
     Its members have followed many different pivots, and a text is fetched once for each block that it may link to.
     """
-    crowds = with_columns(leaves, crowd="insiders + outsiders")
-    crowds = crowds.where(f"crowd > {block_size:d} / 4 AND similarity >= {search.branching_limit!r}D")
+    crowds = leaves.where(f"crowd > {block_size:d} / 4 AND similarity >= {search.branching_limit!r}D")
     lots = _lots("crowd", block_size)
     dealt = crowds.groupBy("id").agg(*named(anew=f"max_by(xxhash64(largest, {lots}, pmod(hash(id), {lots})), crowd)"))
     return with_columns(leaves.join(classes, "id").join(dealt, "id", "left"), block="coalesce(anew, block)")

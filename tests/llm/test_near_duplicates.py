@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from reelmill.jobs import equivalent_sql
+from reelmill.llm import near_duplicates
 from reelmill.llm.chosen_paths import SUBTREES, PathSearch, signature_matrix, signature_of
 from reelmill.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from reelmill.llm.queries import near_duplicate_documents
@@ -44,6 +45,20 @@ def test_crowds_chains_and_pairs_at_the_threshold_have_the_exact_groups(spark, t
     assert_same_rows(groups, exact_groups(write_table(tmp_path, "documents", table)))
 
 
+def test_a_crowd_of_long_texts_is_confirmed_a_few_at_a_time(spark, monkeypatch):
+    random, confirmed, tile_sizes = Random(0), near_duplicates._confirmed, []
+
+    def watched(wanted, *arguments):
+        tile_sizes.extend(size for _, size in wanted.groupBy("tile").count().collect())
+        return confirmed(wanted, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", watched)
+    rows = [(number, " ".join(edited(random, numbered("w", 30_000), 20))) for number in range(64)]
+    groups = near_duplicate_groups(documents(spark, rows), leaf_size=64)
+    assert [row.component_id for row in groups.collect()] == [0] * len(rows)
+    assert max(tile_sizes) <= len(rows) / 3
+
+
 ODD_ROWS = [
     (1, None),
     (2, ""),
