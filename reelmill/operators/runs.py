@@ -25,29 +25,33 @@ def admissions(
     """Which records each run meets, in `order`, until it has accepted its target: `run_id`, the order and `seq`.
 
     Rejected records among them stay, because their genres belong to the run's vocabulary. `seq` numbers the
-    accepted ones from 1. Only the ids and the verdict are sorted, and only the `hot` runs in slices. An inner
-    join (`how`) leaves out the runs that `runs` lacks.
+    accepted ones from 1, and `row_id` names one of each record's copies. Only the ids and the verdict are sorted,
+    and only the `hot` runs in slices. An inner join (`how`) leaves out the runs that `runs` lacks.
     """
-    verdicts = candidates.select("run_id", order, "accepted")
+    verdicts = candidates.select("run_id", order, "accepted", "row_id")
 
     def counted(rows: DataFrame, split: HotKeys) -> DataFrame:
         # An ordinary run is brought into one task once, for dropping copies and for counting.
-        once = (rows if split else rows.repartition("run_id")).distinct()
+        copies = (rows if split else rows.repartition("run_id")).groupBy("run_id", order, "accepted")
+        once = copies.agg(*named(row_id="min(row_id)"))
         numbered = with_running(once, split, [order], earlier=before("sum", "int(accepted)"))
         return split.join(numbered, runs.select("run_id", "target_count"), [order], how)
 
     met = hot.apply_apart(verdicts, counted).where(f"earlier < coalesce(target_count, {default_target:d})")
-    return met.selectExpr("run_id", order, "IF(accepted, earlier + 1, NULL) AS seq")
+    return met.selectExpr("run_id", order, "row_id", "IF(accepted, earlier + 1, NULL) AS seq")
 
 
 def admitted_records(records: DataFrame, admitted: DataFrame, order: str) -> DataFrame:
-    """The whole record for each row of `admissions`, once. Records past their run's cut-off are never shuffled."""
-    admitted, key = written(admitted), ["run_id", order]
+    """The whole record for each row of `admissions`.
+
+    If the admissions are few, no record is shuffled. Otherwise only those before their run's cut-off are.
+    """
+    admitted, key = written(admitted), ["run_id", order, "row_id"]
     if fits_broadcast(admitted):
-        return records.join(F.broadcast(admitted), key).distinct()
+        return records.join(F.broadcast(admitted), key).drop("row_id")
     cut_offs = written(admitted.groupBy("run_id").agg(*named(cut_off=f"max({order})")))
     survivors = join_measured(records, cut_offs, ["run_id"], [order]).where(f"{order} <= cut_off")
-    return survivors.drop("cut_off").join(admitted, key).distinct()
+    return survivors.join(admitted, key).drop("cut_off", "row_id")
 
 
 def run_genres(admitted: DataFrame) -> DataFrame:

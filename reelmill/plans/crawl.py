@@ -15,7 +15,7 @@ from reelmill.session import shuffle_partitions
 from reelmill.sources.files import array_sizes, mirror_files, write_files
 from reelmill.sources.paths import require_store
 from reelmill.sources.snapshots import mark_current, read_written_snapshots, write_snapshots
-from reelmill.sources.tables import on_all_cores, read_table, write_table
+from reelmill.sources.tables import on_all_cores, read_table, with_row_id, write_table
 from reelmill.sources.workspace import materialized, output_folder, together, written
 
 _REQUEST = ("run_id", "source", "url")
@@ -134,8 +134,8 @@ def crawl_genre_statistics(
     spark: SparkSession, data_dir: str, output: str | None = None, default_target: int = runs.DEFAULT_TARGET
 ) -> DataFrame:
     """Count each run's saved movies per genre that it met, into `statistics/run_N/genre_statistics.json`."""
-    scraped = read_table(spark, data_dir, "raw_movies").select("item_id", "run_id", "title", "genres")
-    admitted = _admitted_items(scraped, read_table(spark, data_dir, "crawl_runs"), default_target, "left")
+    scraped, crawl_runs = (read_table(spark, data_dir, name) for name in ("raw_movies", "crawl_runs"))
+    admitted = _admitted_items(scraped, crawl_runs, default_target, "left")
     statistics = materialized(runs.genre_statistics(admitted))
     _write_genre_statistics(statistics, output_folder(spark, output))
     return statistics.selectExpr("run_id", "explode(counts) AS (genre, records)")
@@ -178,8 +178,9 @@ def _crawled(
     )
 
     def admit() -> DataFrame:
-        records = with_columns(judged.where("usable"), accepted="reason IS NULL").drop("usable", "reason")
-        verdicts = records.select("run_id", "source", "request_url", "page_id", "accepted")
+        usable = with_row_id(judged).where("usable")
+        records = usable.selectExpr("* EXCEPT (usable, reason)", "reason IS NULL AS accepted")
+        verdicts = records.select("run_id", "source", "request_url", "page_id", "accepted", "row_id")
         # Spark's size estimate does not count exploded links, and could make it broadcast them.
         answers = detail_pages.answers_to(requests.hint("merge"), verdicts)
         met = runs.admissions(written(answers) if hot else answers, crawl_runs, "page_id", default_target, hot, how)
@@ -197,7 +198,7 @@ def _closed_runs(spark: SparkSession, data_dir: str, default_target: int) -> tup
 
 
 def _admitted_items(scraped: DataFrame, crawl_runs: DataFrame, default_target: int, how: str) -> DataFrame:
-    hot = HotKeys.of(scraped, ["run_id"])
+    hot, scraped = HotKeys.of(scraped, ["run_id"]), with_row_id(scraped)
     admitted = runs.admissions(cleaning.clean_records(scraped), crawl_runs, "item_id", default_target, hot, how)
     return cleaning.clean_records(runs.admitted_records(scraped, admitted, "item_id"))
 

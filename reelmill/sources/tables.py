@@ -25,6 +25,11 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
+def with_row_id(stored: DataFrame) -> DataFrame:
+    """Add a `row_id` to a Parquet table: a hash of each row's file and position, which tells equal rows apart."""
+    return stored.selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS row_id")
+
+
 def stream_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """One of the input tables as a stream of its files, in batches of a bounded size."""
     path = table_path(location, name)

@@ -7,7 +7,7 @@ import pytest
 from reelmill.jobs import JOBS
 from reelmill.operators import cleaning, links, runs
 from reelmill.operators.skew import HotKeys
-from reelmill.sources.tables import read_table
+from reelmill.sources.tables import read_table, with_row_id
 
 
 @pytest.fixture
@@ -61,15 +61,33 @@ def test_top_rows_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(name))
 
 
-def test_runs_are_cut_off_on_their_ids_and_titles_alone(spark, sample_dir, capsys):
-    scraped, crawl_runs = (read_table(spark, sample_dir, name) for name in ("raw_movies", "crawl_runs"))
-    admitted = runs.admissions(cleaning.clean_records(scraped), crawl_runs, "item_id", 10, HotKeys(["run_id"], {}))
+@pytest.fixture
+def scraped(spark, sample_dir):
+    return with_row_id(read_table(spark, sample_dir, "raw_movies"))
+
+
+@pytest.fixture
+def admitted(spark, sample_dir, scraped):
+    crawl_runs = read_table(spark, sample_dir, "crawl_runs")
+    return runs.admissions(cleaning.clean_records(scraped), crawl_runs, "item_id", 10, HotKeys(["run_id"], {}))
+
+
+def test_runs_are_cut_off_on_their_ids_and_titles_alone(admitted, capsys):
     admitted.explain("formatted")
     plan = capsys.readouterr().out
-    assert "struct<item_id:bigint,run_id:bigint,title:string>" in plan and "summary" not in plan
+    (read,) = re.findall("ReadSchema: struct<(item_id.*)>", plan)
+    # Spark's own column for a row's position begins with an underscore.
+    assert re.findall(r"\b([a-z]\w*):", read) == ["item_id", "run_id", "title"] and "summary" not in plan
     assert operators(plan, "Exchange") == 1
 
 
+def test_few_admitted_records_are_picked_once_without_a_shuffle(scraped, admitted, capsys):
+    records = runs.admitted_records(scraped, admitted, "item_id")
+    records.explain("formatted")
+    assert operators(capsys.readouterr().out, "Exchange") == 0
+    assert records.count() == admitted.count() < scraped.join(admitted.select("item_id"), "item_id").count()
+
+
 def test_only_the_pages_of_stopped_runs_are_shuffled(spark, sample_dir, capsys):
     tables = (read_table(spark, sample_dir, name) for name in ("crawl_runs", "feeds", "list_pages", "detail_pages"))
     links.pending_requests(*tables).explain("formatted")
