@@ -3,7 +3,8 @@
 1. Documents with the same shingle set become one class, so exact copies cost one row.
 2. The classes descend independent trees. Those that keep meeting the same pivot are dealt into overlapping blocks,
    and each block is compared. This joins a crowd of near copies at a cost that is linear in its size.
-3. A node whose members are all joined is finished. A crowded node of dissimilar members branches again.
+3. A node whose members are all joined is finished. A crowded node of dissimilar members branches again. One of
+   similar members, such as the pages of a template, loses those whose private shingles rule out any link.
 4. The other nodes are compared exhaustively by signature, in tiles of a bounded size. What may be linked is
    confirmed on the full sets, once per pair of blocks, in however many trees it was met.
 
@@ -24,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from reelmill.functions.expressions import named, with_columns
-from reelmill.llm.arrays import offsets_of, portions, row_sums
+from reelmill.llm.arrays import as_lists, offsets_of, portions, row_sums
 from reelmill.llm.chosen_paths import SUBTREES, PathSearch, signature_matrix, signature_of, star_links
 from reelmill.llm.words import PORTION_BYTES, in_portions, texts_of
 from reelmill.operators.components import component_roots
@@ -44,6 +45,8 @@ _LINKS_PER_TASK = 1_000_000
 _SHINGLES_PER_PLACE = 4096
 # A block has room for so many texts of any length. With fewer, the blocks of a crowd would seldom overlap.
 _FEWEST_TEXTS = 8
+# Counting the holders of a text's shingles costs about as much as comparing it with so many leaves.
+_LEAVES_PER_COUNT = 8
 
 
 def near_duplicate_groups(documents: DataFrame, search: PathSearch = DEFAULT_SEARCH, leaf_size: int = 250) -> DataFrame:
@@ -60,7 +63,7 @@ def near_duplicate_groups(documents: DataFrame, search: PathSearch = DEFAULT_SEA
         classes.agg(*named(id="min(doc_id)", copies="count(*)", size="min(n_shingles)", signature="min(signature)"))
     )
     with passing_steps(documents.sparkSession):
-        roots = _linked_classes(classes.select("id", "size", "signature"), texts, search, leaf_size)
+        roots = _linked_classes(classes.drop("copies"), texts, search, leaf_size)
     grouped = _with_component(classes.select("digest", "id", "copies"), roots).where("copies > 1 OR component != id")
     labelled = HotKeys.among(classes, ["digest"], "copies").join(
         sketches.where("digest IS NOT NULL"), grouped.select("digest", "component"), ["doc_id"], "left"
@@ -110,14 +113,14 @@ def _sketches(texts: DataFrame, search: PathSearch) -> DataFrame:
 def _linked_classes(classes: DataFrame, texts: DataFrame, search: PathSearch, leaf_size: int) -> DataFrame:
     """Every class (`node`) that is linked to a lesser one, with the least as its `root`."""
     places = f"int(ceil(least(size / {_SHINGLES_PER_PLACE}, {leaf_size:d} / {_FEWEST_TEXTS})))"
-    classes = with_columns(classes, places=places)
+    classes = with_columns(classes, places=places, holder="xxhash64(digest)").drop("digest")
     members = _shared_nodes(written(_descend(with_columns(classes, node="0L"), search, search.trees)))
     blocks = written(_blocks(members, search.trees, leaf_size))
     roots = _components(_confirmed(blocks.selectExpr("explode(blocks) AS tile", "id"), texts, search))
     labelled = _with_component(classes, roots).join(blocks, "id", "left")
     classes = written(labelled.selectExpr(*classes.columns, "component", "coalesce(blocks[0], xxhash64(id)) AS block"))
 
-    probed = classes.selectExpr("id", "component", "places", f"substring(signature, 1, {2 * _PROBES}) AS probe")
+    probed = with_columns(classes, probe=f"substring(signature, 1, {2 * _PROBES})").drop("signature", "block")
     branches, leaves = f"outsiders > {leaf_size:d} AND similarity < {search.branching_limit!r}D", []
     while True:
         unfinished = written(_unfinished_nodes(members.select("node", "id").join(probed, "id")))
@@ -125,8 +128,11 @@ def _linked_classes(classes: DataFrame, texts: DataFrame, search: PathSearch, le
         if unfinished.where(branches).isEmpty():
             break
         members = written(_descend(unfinished.where(branches).join(classes, "id"), search, SUBTREES))
-    compared = _with_crowd_blocks(reduce(DataFrame.union, leaves), classes, search, leaf_size)
-    tiles = _tiles(compared, _LEAVES_PER_SIDE * leaf_size)
+    leaves, crowded = reduce(DataFrame.union, leaves), f"outsiders > {_LEAVES_PER_COUNT * leaf_size:d}"
+    if not leaves.where(crowded).isEmpty():
+        hopeful = written(_able_to_link(leaves.where(crowded), probed, texts, search))
+        leaves = leaves.where(f"NOT {crowded}").unionByName(written(_unfinished_nodes(hopeful)))
+    tiles = _tiles(_with_crowd_blocks(leaves, classes, search, leaf_size), _LEAVES_PER_SIDE * leaf_size)
     return _components(_confirmed(_suspects(tiles, search), texts, search).union(roots))
 
 
@@ -183,7 +189,8 @@ def _unfinished_nodes(members: DataFrame) -> DataFrame:
     product of two members' signs is their similarity on average, and a squared sum of signs adds up all products.
     """
     signs = {f"sign_{n}": f"sum(crc32(substring(probe, {2 * n + 1}, 2)) % 2 * 2 - 1D)" for n in range(_PROBES)}
-    shares = members.groupBy("node", "component").agg(*named(count="count(*)", places="sum(places)", **signs))
+    totals = named(count="count(*)", places="sum(places)", smallest="min(size)", **signs)
+    shares = members.groupBy("node", "component").agg(*totals)
 
     def across(column: str) -> str:
         return f"(pow(sum({column}), 2) - sum(pow({column}, 2)))"
@@ -194,12 +201,40 @@ def _unfinished_nodes(members: DataFrame) -> DataFrame:
             insiders="max(count)",
             outsiders="sum(count) - max(count)",
             crowd="sum(places)",
+            smallest="min(smallest)",
             similarity=f"try_divide({' + '.join(map(across, signs))}, {_PROBES} * {across('count')})",
         )
     )
     return _with_node(members.select("node", "id"), written(nodes.where("outsiders > 0")), "insiders + outsiders")
 
 
+def _able_to_link(leaves: DataFrame, classes: DataFrame, texts: DataFrame, search: PathSearch) -> DataFrame:
+    """The members that may reach the threshold with another of their leaf, joined to their classes.
+
+    At best a set shares all but its `private` shingles, and with a set that is the `smallest` of the leaf.
+    """
+    wanted = written(leaves.selectExpr("id AS doc_id").distinct())
+    private = _private_shingles(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi"), search)
+    bounded = with_columns(classes.join(private, "holder", "left"), shared="size - coalesce(private, 0)")
+    members = leaves.select("node", "id", "smallest").join(bounded, "id")
+    return members.where(f"shared / (size + greatest(smallest - shared, 0)) >= {search.threshold - 1e-6!r}D")
+
+
+def _private_shingles(texts: DataFrame, search: PathSearch) -> DataFrame:
+    """Per set (`holder`), the number of its shingles that none of the other texts' sets has, if there are any."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(batches):
+            sets = search.shingle_sets(batch["text"])
+            shingles = as_lists(np.concatenate(sets).view(np.int64), [len(each) for each in sets])
+            yield pa.record_batch({"digest": list(map(xxhash.xxh3_128_digest, sets)), "shingles": shingles})
+
+    sets = texts.mapInArrow(shingle, "digest BINARY, shingles ARRAY<BIGINT>")
+    held = sets.selectExpr("xxhash64(digest) AS holder", "explode(shingles) AS shingle")
+    holders = held.groupBy("shingle").agg(*named(holder="min(holder)", shared="min(holder) != max(holder)"))
+    return written(holders.where("NOT shared").groupBy("holder").agg(*named(private="count(*)")))
+
+
 def _with_crowd_blocks(leaves: DataFrame, classes: DataFrame, search: PathSearch, block_size: int) -> DataFrame:
     """Join the leaves to their classes. A crowd of similar texts gets new blocks, named after its main component.
 

@@ -45,14 +45,33 @@ def test_crowds_chains_and_pairs_at_the_threshold_have_the_exact_groups(spark, t
     assert_same_rows(groups, exact_groups(write_table(tmp_path, "documents", table)))
 
 
-def test_a_crowd_of_long_texts_is_confirmed_a_few_at_a_time(spark, monkeypatch):
-    random, confirmed, tile_sizes = Random(0), near_duplicates._confirmed, []
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """Fills up with the number of texts in each tile that is confirmed."""
+    confirmed, sizes = near_duplicates._confirmed, []
 
     def watched(wanted, *arguments):
-        tile_sizes.extend(size for _, size in wanted.groupBy("tile").count().collect())
+        sizes.extend(size for _, size in wanted.groupBy("tile").count().collect())
         return confirmed(wanted, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", watched)
+    return sizes
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, tmp_path, tile_sizes):
+    # Beside 100 shared shingles, 25 private ones in a pair are just few enough for a link.
+    own_words = [2] + [23] * 10 + [24] * 1000
+    texts = [numbered("template", 103) + numbered(f"own{i}-", count) for i, count in enumerate(own_words)]
+    texts += [words + ["more"] for words in texts[-10:]]
+    table = documents(spark, list(enumerate(map(" ".join, texts))))
+    groups = near_duplicate_groups(table, PathSearch(shingle_words=4), leaf_size=10)
+    assert_same_rows(groups, exact_groups(write_table(tmp_path, "documents", table)))
+    assert groups.where("NOT kept").count() == 20
+    assert sum(tile_sizes) < 5 * len(texts)
+
+
+def test_a_crowd_of_long_texts_is_confirmed_a_few_at_a_time(spark, tile_sizes):
+    random = Random(0)
     rows = [(number, " ".join(edited(random, numbered("w", 30_000), 20))) for number in range(64)]
     groups = near_duplicate_groups(documents(spark, rows), leaf_size=64)
     assert [row.component_id for row in groups.collect()] == [0] * len(rows)
