@@ -1,9 +1,9 @@
 """Finding the test items of a benchmark in training documents.
 
-The items are indexed for BM25 (see `retrieval`). Every document is cut into half-overlapping passages, and each
-passage retrieves all items above a score. A long item is indexed in pieces of half a passage, so that a copy of
-any piece lies wholly in some passage. BM25 ignores word order, so each retrieved item is then verified: how much
-of its question, and of its answer, stands in the document as runs of words?
+Questions and answers are indexed for BM25 as separate entries (see `retrieval`). A document searches with those of
+its words that lie in a run which some item has too, since no others count towards a leak. An entry's threshold is
+the least score that a leak can have, so retrieval loses none. BM25 ignores word order, so each retrieved item is
+then verified: how much of its question, and of its answer, stands in the document as runs of words?
 
 Texts are compared as lower-case runs of letters and digits; a Chinese or Japanese character is a word of its own.
 The documents are scanned where they lie and never shuffled.
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from reelmill.functions.expressions import named
-from reelmill.llm.arrays import as_lists, chained, counted, offsets_of, owners, ranges
+from reelmill.llm.arrays import as_lists, chained, counted, offsets_of, owners, portions, ranges, row_sums
 from reelmill.llm.retrieval import BlockMaxIndex
 from reelmill.llm.words import Words, in_portions, split_words, texts_of
 from reelmill.operators.skew import broadcast_if_small
@@ -32,32 +32,37 @@ _LEAK_FIELDS = pa.schema(
     {"doc_id": "int64", "item_id": "int64", "bm25": "double", "question_overlap": "double", "answer_overlap": "double"}
 )
 _UNKNOWN = -1
+_LOW_HALF = 0xFFFFFFFF
+_WORDS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """When an item counts as leaked.
 
-    A passage retrieves an item with `min_score` of the item's own BM25 score. A word of the item is covered if it
-    lies in `run_words` consecutive words that the document has too; a shorter question or answer must be there
-    whole. The item has leaked if `min_overlap` of its question is covered, or half as much of its question
-    along with `min_overlap` of its answer.
+    A word of the item is covered if it lies in `run_words` consecutive words that the document has too, anywhere;
+    a shorter question or answer must be there whole. The item has leaked if `min_overlap` of its question is
+    covered, or half as much of its question along with `min_overlap` of its answer. Passages of `passage_words`
+    only give a leak its score.
     """
 
     passage_words: int = 128
-    min_score: float = 0.5
     run_words: int = 4
     min_overlap: float = 0.6
 
     def __post_init__(self):
-        if self.passage_words < 2 or self.run_words < 1 or not 1e-6 < self.min_score <= 1:
-            raise ValueError("Needs passages of two words, runs of one word and 0 < min_score <= 1")
+        if self.passage_words < 2 or self.run_words < 1 or not 0 < self.min_overlap <= 1:
+            raise ValueError("Needs passages of two words, runs of one word and 0 < min_overlap <= 1")
 
     def leaked(self, question: float | None, answer: float | None) -> bool:
         """The verdict on two overlaps, of which one may be None for a part without words."""
         answered = answer is not None and answer >= self.min_overlap
         return answered if question is None else question >= self.min_overlap / (1 + answered)
 
+    def least_overlap(self, has_both_parts: np.ndarray) -> np.ndarray:
+        """The least overlap that `leaked` accepts for the first of an item's parts that has words."""
+        return self.min_overlap / (1 + has_both_parts)
+
 
 DEFAULT_RULES = LeakRules()
 
@@ -93,46 +98,88 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules =
     return documents.join(broadcast_if_small(leaking), documents["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")
 
 
+@dataclass(frozen=True)
+class _WordRuns:
+    """The runs of consecutive words in some parts. `starting` has, for each word, the run that starts there."""
+
+    bounds: np.ndarray
+    run_lengths: np.ndarray
+    hashes: np.ndarray
+    starting: np.ndarray
+
+    @classmethod
+    def of(cls, terms: np.ndarray, sizes: np.ndarray, run_words: int) -> "_WordRuns":
+        run_lengths, part, starts, hashes = np.minimum(sizes, run_words), owners(sizes), [], []
+        for length, at, found in _runs_within(terms, part, run_lengths):
+            wanted = run_lengths[part[at]] == length
+            starts.append(at[wanted])
+            hashes.append(found[wanted])
+        distinct, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
+        starting = np.full(len(terms), _UNKNOWN, np.int32)
+        starting[np.concatenate(starts)] = numbers
+        return cls(offsets_of(sizes), run_lengths, distinct, starting)
+
+    def shared_with(self, terms: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The runs that some texts have too, and the terms in them. Both are sorted sets of `text << 32 | number`."""
+        text, runs, covered = owners(lengths), [], np.zeros(len(terms), bool)
+        for length, at, hashes in _runs_within(terms, text, self.run_lengths):
+            shared = _is_in(hashes, self.hashes)
+            runs.append(text[at[shared]] << 32 | self.hashes.searchsorted(hashes[shared]))
+            covered[at[shared, None] + np.arange(length)] = True
+        return counted(np.concatenate(runs))[0], counted(text[covered] << 32 | terms[covered])[0]
+
+    def coverage(self, shared: np.ndarray, texts: np.ndarray, parts: np.ndarray) -> np.ndarray:
+        """For pairs of a text and a part, the share of the part's words in `shared` runs; NaN if it has none."""
+        sizes = self.bounds[parts + 1] - self.bounds[parts]
+        pair, run = owners(sizes), self.starting[ranges(self.bounds[parts], sizes)]
+        starts, covered = np.flatnonzero(_is_in(texts[pair] << 32 | run, shared)), np.zeros(len(pair), bool)
+        covered[ranges(starts, self.run_lengths[parts[pair[starts]]])] = True
+        return row_sums(covered, sizes) / np.where(sizes, sizes, np.nan)
+
+
 @dataclass(frozen=True)
 class _LeakFinder:
-    """One shard of the benchmark. Item `i` has its question and answer at `terms[bounds[2 * i : 2 * i + 3]]`."""
+    """One shard of the benchmark. Item `i` has the parts `2 * i` and `2 * i + 1`: its question and its answer."""
 
     rules: LeakRules
     item_ids: list[int | None]
     vocabulary: pa.Array
     terms: np.ndarray
-    bounds: np.ndarray
+    weights: np.ndarray
+    runs: _WordRuns
     index: BlockMaxIndex
-    item_of_entry: np.ndarray
+    part_of_entry: np.ndarray
+    least_overlaps: np.ndarray
+    thresholds: np.ndarray
 
     @classmethod
     def of(cls, items: pa.Table, rules: LeakRules) -> "_LeakFinder | None":
         """Index the items, unless none has a word."""
-        parts = pa.array([item[part] or "" for item in items.to_pylist() for part in ("question", "answer")], "string")
-        terms, lengths = split_words(_normalized(parts))
-        if not len(terms):
+        words, sizes = _parts_of(items)
+        if not len(words):
             return None
-        encoded, bounds = terms.dictionary_encode(), offsets_of(lengths)
-        terms, sizes = encoded.indices.to_numpy(), np.diff(bounds[::2])
-        bounds[1::2] -= items["answer"].is_null().to_numpy() * (sizes // 4)
-        pieces = -(-sizes // (rules.passage_words // 2))
-        item, number = owners(pieces), ranges(0, pieces)
-        index = BlockMaxIndex.of(terms, (sizes[item] + number) // pieces[item])
-        return cls(rules, items["item_id"].to_pylist(), encoded.dictionary, terms, bounds, index, item)
+        encoded, parts = words.dictionary_encode(), np.flatnonzero(sizes)
+        vocabulary, terms, lengths = encoded.dictionary, encoded.indices.to_numpy(), sizes[parts]
+        index = BlockMaxIndex.of(terms, lengths)
+        shares, has_both_parts = index.word_shares(terms, lengths), sizes[parts ^ 1] > 0
+        overlaps = rules.least_overlap(has_both_parts)
+        thresholds = _least_scores(shares, lengths, overlaps)
+        # An answer never leaks without its question, so one entry per item is enough to retrieve it.
+        thresholds[has_both_parts & (parts % 2 == 1)] = np.inf
+        weights, runs = shares * np.repeat(index.own_scores, lengths), _WordRuns.of(terms, sizes, rules.run_words)
+        item_ids = items["item_id"].to_pylist()
+        return cls(rules, item_ids, vocabulary, terms, weights, runs, index, parts, overlaps, thresholds)
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):
             terms, lengths = self._terms_of(batch["text"])
             offsets, leaks = offsets_of(lengths), []
-            for row, scores in self._retrieve(terms, lengths).items():
-                document = _WordRuns(terms[offsets[row] : offsets[row + 1]])
-                for item, score in scores.items():
-                    start, middle, end = self.bounds[2 * item : 2 * item + 3]
-                    parts = self.terms[start:middle], self.terms[middle:end]
-                    overlaps = [document.coverage(part, self.rules.run_words) for part in parts]
-                    if self.rules.leaked(*overlaps):
-                        leak = batch["doc_id"][row].as_py(), self.item_ids[item], min(score, 1.0), *overlaps
-                        leaks.append(dict(zip(_LEAK_FIELDS.names, leak)))
+            shared_runs, shared_terms = self.runs.shared_with(terms, lengths)
+            for rows, entries in self._retrieve(shared_terms, len(lengths)):
+                for row, item, overlaps in self._verify(shared_runs, rows, entries):
+                    score = self._best_passage(terms[offsets[row] : offsets[row + 1]], item)
+                    leak = batch["doc_id"][row].as_py(), self.item_ids[item], score, *overlaps
+                    leaks.append(dict(zip(_LEAK_FIELDS.names, leak)))
             yield pa.RecordBatch.from_pylist(leaks, _LEAK_FIELDS)
 
     def _terms_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -141,38 +188,65 @@ class _LeakFinder:
         numbers = pc.index_in(terms.cast(pa.string()), self.vocabulary).fill_null(_UNKNOWN)
         return words.replaced(as_lists(numbers, lengths))
 
-    def _retrieve(self, terms: np.ndarray, lengths: np.ndarray) -> dict[int, dict[int, float]]:
-        """For each text that retrieves any item, the best score of each."""
-        stride = self.rules.passage_words // 2
-        passages = np.maximum((lengths - 1) // stride, 1)
-        text, skipped = owners(passages), stride * ranges(0, passages)
-        sizes = np.minimum(lengths[text] - skipped, 2 * stride)
-        held = terms[ranges(offsets_of(lengths)[text] + skipped, sizes)]
-        distinct, _ = counted((owners(sizes) << 32 | held)[held != _UNKNOWN])
-        queries = distinct & 0xFFFFFFFF, np.bincount(distinct >> 32, minlength=len(sizes))
-        best: dict[int, dict[int, float]] = {}
-        for passage, entry, scores in self.index.search(*queries, self.rules.min_score):
-            for row, item, score in zip(text[passage].tolist(), self.item_of_entry[entry].tolist(), scores.tolist()):
-                found = best.setdefault(row, {})
-                found[item] = max(score, found.get(item, 0.0))
-        return best
-
-
-class _WordRuns:
-    """The runs of consecutive words in one document."""
-
-    def __init__(self, terms: np.ndarray):
-        self._terms, self._by_length = terms, {}
-
-    def coverage(self, part: np.ndarray, run_words: int) -> float | None:
-        """The share of the part's words that lie in a run which the document has too."""
-        if not (length := min(run_words, len(part))):
-            return None
-        if length not in self._by_length:
-            self._by_length[length] = np.sort(_run_hashes(self._terms, length))
-        known, wanted = self._by_length[length], _run_hashes(part, length)
-        shared = known.searchsorted(wanted, "right") > known.searchsorted(wanted)
-        return np.count_nonzero(np.convolve(shared, np.ones(length))) / len(part)
+    def _retrieve(self, shared_terms: np.ndarray, texts: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of a text and an entry that may be a leak, in portions of a bounded number of words."""
+        queries = shared_terms & _LOW_HALF, np.bincount(shared_terms >> 32, minlength=texts)
+        item_sizes = np.diff(self.runs.bounds[::2])[self.part_of_entry // 2]
+        for rows, entries, _ in self.index.search(*queries, self.thresholds):
+            for pairs in portions(item_sizes[entries], _WORDS_AT_ONCE):
+                yield rows[pairs], entries[pairs]
+
+    def _verify(self, shared: np.ndarray, rows: np.ndarray, entries: np.ndarray) -> Iterator[tuple[int, int, list]]:
+        """The text, the item and both overlaps of those retrieved pairs that are leaks."""
+        parts = self.part_of_entry[entries]
+        enough = self.runs.coverage(shared, rows, parts) >= self.least_overlaps[entries]
+        rows, items = rows[enough], parts[enough] // 2
+        questions, answers = (self.runs.coverage(shared, rows, 2 * items + side).tolist() for side in (0, 1))
+        for row, item, *shares in zip(rows.tolist(), items.tolist(), questions, answers):
+            overlaps = [None if math.isnan(share) else share for share in shares]
+            if self.rules.leaked(*overlaps):
+                yield row, item, overlaps
+
+    def _best_passage(self, document: np.ndarray, item: int) -> float:
+        """The greatest share of the item's own BM25 score that a passage reaches.
+
+        Passages overlap by half and are at least twice as long as the item, so a copy lies wholly in one.
+        """
+        start, end = self.runs.bounds[[2 * item, 2 * item + 2]]
+        terms, numbers = np.unique(self.terms[start:end], return_inverse=True)
+        weights, at = np.bincount(numbers, self.weights[start:end]), np.flatnonzero(_is_in(document, terms))
+        halves = at // max(self.rules.passage_words // 2, end - start) << 32 | terms.searchsorted(document[at])
+        held, _ = counted(np.concatenate([halves, halves + (1 << 32)]))
+        passage, gained = held >> 32, weights[held & _LOW_HALF]
+        return math.fsum(gained[passage == np.bincount(passage, gained).argmax()]) / math.fsum(weights)
+
+
+def _parts_of(items: pa.Table | pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """The terms of each item's question and answer in turn, as a ragged array. A null answer is the last quarter."""
+    parts = pa.array([item[part] or "" for item in items.to_pylist() for part in ("question", "answer")], "string")
+    terms, lengths = split_words(_normalized(parts))
+    bounds = offsets_of(lengths)
+    bounds[1::2] -= np.asarray(items["answer"].is_null()) * (np.diff(bounds[::2]) // 4)
+    return terms, np.diff(bounds)
+
+
+def _least_scores(shares: np.ndarray, lengths: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
+    """What each entry scores at least if its words are covered to the given overlap: the sum of its lightest."""
+    entry = owners(lengths)
+    needed = ranges(0, lengths) / lengths[entry] < overlaps[entry]
+    return np.bincount(entry, shares[np.lexsort((shares, entry))] * needed)
+
+
+def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    return ordered.take(ordered.searchsorted(values), mode="clip") == values
+
+
+def _runs_within(terms: np.ndarray, row: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+    """Each distinct length, with the starts and hashes of the runs that long which lie within one row."""
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        hashes = _run_hashes(terms, length)
+        starts = np.flatnonzero(row[: len(hashes)] == row[length - 1 :])
+        yield length, starts, hashes[starts]
 
 
 def _run_hashes(terms: np.ndarray, length: int) -> np.ndarray:

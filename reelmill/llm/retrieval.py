@@ -2,8 +2,8 @@
 
 See Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). Blocks are ranges of entry
 numbers, the same for all terms, so the bound of a block is a plain sum and whole blocks are skipped at once.
-Within the remaining blocks, WAND moves cursors from pivot to pivot. The threshold is fixed, so the searches do not
-depend on each other and many take each step together, as array operations.
+Within the remaining blocks, WAND moves cursors from pivot to pivot. Each entry's threshold is fixed, so the searches
+do not depend on each other and many take each step together, as array operations.
 
 Weights are divided by the score that an entry gives to itself: a query that holds all its terms scores 1.
 """
@@ -39,6 +39,7 @@ class BlockMaxIndex:
     width: int
     postings: np.ndarray
     weights: np.ndarray
+    own_scores: np.ndarray
     term_blocks: np.ndarray
     block_numbers: np.ndarray
     block_maxima: np.ndarray
@@ -54,41 +55,55 @@ class BlockMaxIndex:
         rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths[entry] / lengths.mean())
         weights = rarity * frequency * (SATURATION + 1) / (frequency + damping)
-        weights /= np.bincount(entry, weights)[entry]
+        own_scores = np.bincount(entry, weights)
+        weights /= own_scores[entry]
         starts, _ = runs(postings // BLOCK_ENTRIES)
         return cls(
             width,
             postings,
             weights,
+            own_scores,
             term_blocks=offsets_of(np.bincount(term[starts])),
             block_numbers=entry[starts] // BLOCK_ENTRIES,
             block_maxima=np.maximum.reduceat(weights, starts),
             block_starts=np.append(starts, len(postings)),
         )
 
-    def search(self, terms: np.ndarray, lengths: np.ndarray, threshold: float) -> Iterator[Hits]:
-        """Every entry that scores at least `threshold`, for queries given as a ragged array of distinct terms."""
-        threshold, blocks, offsets = threshold - _ROUNDING, self.width // BLOCK_ENTRIES, offsets_of(lengths)
-        block_counts = np.diff(self.term_blocks)[terms]
+    def word_shares(self, terms: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each word of the indexed entries, its share of the entry's score. Equal words split their weight."""
+        posting = self.postings.searchsorted(terms.astype(np.int64) * self.width + owners(lengths))
+        return self.weights[posting] / np.bincount(posting)[posting]
+
+    def search(self, terms: np.ndarray, lengths: np.ndarray, threshold: float | np.ndarray) -> Iterator[Hits]:
+        """Every entry that scores at least `threshold`, for queries given as a ragged array of distinct terms.
+
+        The threshold is positive, and either one for all entries or one for each.
+        """
+        blocks, offsets = self.width // BLOCK_ENTRIES, offsets_of(lengths)
+        needed = np.full((blocks, BLOCK_ENTRIES), np.inf)
+        needed.flat[: len(self.own_scores)] = threshold * (1 - _ROUNDING)
+        least, block_counts = needed.min(axis=1), np.diff(self.term_blocks)[terms]
         for rows in portions(row_sums(block_counts, lengths) + blocks, _BOUNDS_AT_ONCE):
             own = slice(offsets[rows.start], offsets[rows.stop])
             term_block = ranges(self.term_blocks[terms[own]], block_counts[own])
             # A visit is one query looking at one block.
             visit = np.repeat(owners(lengths[rows]) * blocks, block_counts[own]) + self.block_numbers[term_block]
-            is_live = np.bincount(visit, self.block_maxima[term_block]) >= threshold
+            bounds = np.bincount(visit, self.block_maxima[term_block], (rows.stop - rows.start) * blocks)
+            is_live = (bounds.reshape(-1, blocks) >= least).ravel()
             live, cursors = np.flatnonzero(is_live), np.flatnonzero(is_live[visit])
-            for hits in self._wand(np.searchsorted(live, visit[cursors]), term_block[cursors], len(live), threshold):
+            for hits in self._wand(np.searchsorted(live, visit[cursors]), term_block[cursors], needed[live % blocks]):
                 yield hits._replace(queries=rows.start + live[hits.queries] // blocks)
 
-    def _wand(self, visit: np.ndarray, term_block: np.ndarray, visits: int, threshold: float) -> Iterator[Hits]:
-        """Walk the live blocks, with one cursor for each term of a visit."""
-        cursor = self.block_starts[term_block]
+    def _wand(self, visit: np.ndarray, term_block: np.ndarray, needed: np.ndarray) -> Iterator[Hits]:
+        """Walk the live blocks, with one cursor for each term of a visit. `needed` has each visit's thresholds."""
+        cursor, visits = self.block_starts[term_block], len(needed)
         while len(cursor):
             posting = self.postings[cursor]
             slot = posting % BLOCK_ENTRIES
-            # The pivot is the first entry at which the maxima of the cursors up to it reach the threshold.
+            # The pivot is the first entry at which the maxima of the cursors up to it reach its threshold.
             maxima = np.bincount(visit * BLOCK_ENTRIES + slot, self.block_maxima[term_block], visits * BLOCK_ENTRIES)
-            pivot = (maxima.reshape(visits, BLOCK_ENTRIES).cumsum(axis=1) < threshold).sum(axis=1)[visit]
+            too_low = maxima.reshape(visits, BLOCK_ENTRIES).cumsum(axis=1) < needed
+            pivot = too_low.cumprod(axis=1).sum(axis=1)[visit]
             hopeful = pivot < BLOCK_ENTRIES
             visit, term_block, cursor = visit[hopeful], term_block[hopeful], cursor[hopeful]
             wanted, behind = (posting - slot + pivot)[hopeful], (slot < pivot)[hopeful]
@@ -97,7 +112,7 @@ class BlockMaxIndex:
             scores = np.bincount(visit[on_pivot], self.weights[cursor[on_pivot]], visits)
             entries = np.zeros(visits, np.int64)
             entries[visit] = wanted % self.width
-            found = np.flatnonzero(scores >= threshold)
+            found = np.flatnonzero(scores >= needed[np.arange(visits), entries % BLOCK_ENTRIES])
             yield Hits(found, entries[found], scores[found])
             cursor += on_pivot
             in_block = cursor < self.block_starts[term_block + 1]

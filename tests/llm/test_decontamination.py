@@ -1,12 +1,13 @@
 """Block-max WAND against exhaustive BM25, and leaks that the tests plant. The test items are made up."""
 
+import math
 import re
 from random import Random
 
 import numpy as np
 import pytest
 
-from reelmill.llm.decontamination import find_leaks, without_leaks
+from reelmill.llm.decontamination import DEFAULT_RULES, LeakRules, find_leaks, without_leaks
 from reelmill.llm.queries import benchmark_leaks
 from reelmill.llm.retrieval import BlockMaxIndex
 from tests.llm.corpus import documents, frame, numbered
@@ -21,7 +22,32 @@ def ragged(rows):
     return np.concatenate(rows), np.array([len(row) for row in rows])
 
 
-@pytest.mark.parametrize("threshold", [0.05, 0.3, 0.6, 1.0])
+def questions_and_answers(spark, items):
+    rows = [(number, " ".join(question), " ".join(answer)) for number, (question, answer) in enumerate(items)]
+    return frame(spark, {"item_id": "int64", "question": "string", "answer": "string"}, rows, [])
+
+
+def documents_of(spark, texts):
+    return documents(spark, list(enumerate(map(" ".join, texts))))
+
+
+def leaks_of_all_pairs(texts, items, rules=DEFAULT_RULES):
+    def runs(words, length):
+        return [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
+
+    def overlap(size, wanted, held):
+        covered = {at + step for at, run in enumerate(wanted) if run in held for step in range(len(run))}
+        return len(covered) / size if size else None
+
+    items = [[(len(part), runs(part, min(len(part), rules.run_words))) for part in item] for item in items]
+    for doc_id, text in enumerate(texts):
+        held = {run for length in range(1, rules.run_words + 1) for run in runs(text, length)}
+        for item_id, item in enumerate(items):
+            if rules.leaked(*(overlaps := [overlap(*part, held) for part in item])):
+                yield doc_id, item_id, *overlaps
+
+
+@pytest.mark.parametrize("threshold", [0.05, 0.3, 0.6, 1.0, np.resize([0.6, 0.05, np.inf, 1.0, 0.3], 203)])
 def test_wand_retrieves_exactly_what_exhaustive_scoring_does(threshold):
     random = np.random.default_rng(0)
     entries = [random.zipf(1.2, random.integers(1, 30)) % 300 for _ in range(202)] + [np.arange(300)]
@@ -78,6 +104,42 @@ def test_question_and_answer_are_verified_in_word_order(spark):
     }
 
 
+def test_partial_copies_leak_as_if_every_pair_were_verified(spark, large_dir):
+    wholes = [re.findall(r"\w+", row["text"].casefold()) for row in table_rows(large_dir, "benchmark")]
+    items = [(words[: -(len(words) // 4)], words[-(len(words) // 4) :]) for words in wholes]
+    texts = [words[: (len(words) + 1) // 2] for words in wholes]
+    texts += [question[: math.ceil(0.6 * len(question))] for question, _ in items]
+    texts += [question[: math.ceil(0.3 * len(question))] + ["so"] + answer for question, answer in items]
+    table = benchmark(spark, list(enumerate(map(" ".join, wholes))))
+    found = sorted(find_leaks(documents_of(spark, texts), table).drop("bm25").collect())
+    expected = list(leaks_of_all_pairs(texts, items))
+    assert len(found) == len(expected) > 2 * len(items)
+    assert found == expected
+
+
+def test_a_short_question_and_a_question_spread_over_passages_leak(spark):
+    short, long = numbered("short", 6), numbered("long", 40)
+    spread = [word for at in range(0, 24, 4) for word in long[at : at + 4] + numbered("pad", 300)]
+    items = questions_and_answers(spark, [(short, numbered("a", 55)), (long, numbered("b", 10))])
+    kept = without_leaks(documents_of(spark, [short, spread, long[:23]]), items)
+    assert [row.doc_id for row in kept.collect()] == [2]
+
+
+@pytest.mark.parametrize("rules", [DEFAULT_RULES, LeakRules(run_words=1, min_overlap=1), LeakRules(8, run_words=3)])
+def test_repeated_words_and_tiny_parts_leak_as_if_every_pair_were_verified(spark, rules):
+    random = Random(0)
+
+    def words(*sizes):
+        return random.choices(numbered("w", 8), [8, 4, 2, 2, 1, 1, 1, 1], k=random.choice(sizes))
+
+    items = [(words(0, 1, 3, 5, 10, 20, 150), words(0, 1, 2, 5, 40)) for _ in range(61)]
+    texts = [words(0, 2, 7, 30, 400) for _ in range(150)]
+    leaks = find_leaks(documents_of(spark, texts), questions_and_answers(spark, items), rules)
+    found, expected = sorted(leaks.drop("bm25").collect()), list(leaks_of_all_pairs(texts, items, rules))
+    assert len(found) == len(expected) > 0
+    assert found == expected
+
+
 def test_odd_rows_stay_unless_they_leak(spark):
     item = "Wie groß ist der Käse? 三个月亮"
     items = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "?!"), (None, "an item without any id")])
