@@ -10,9 +10,9 @@ The documents are scanned where they lie and never shuffled.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from reelmill.functions.expressions import named
 from reelmill.llm.arrays import as_lists, chained, counted, offsets_of, owners, portions, ranges, row_sums
-from reelmill.llm.retrieval import BlockMaxIndex
+from reelmill.llm.retrieval import BlockMaxIndex, Statistics
 from reelmill.llm.words import Words, in_portions, split_words, texts_of
 from reelmill.operators.skew import broadcast_if_small
 from reelmill.sources.tables import empty_table, on_all_cores
@@ -78,7 +78,8 @@ def find_leaks(
     repeated items count once.
 
     An index goes to every task, so it holds about `index_bytes` of text at most. A larger benchmark is cut into
-    shards, each with its own index and term statistics, and the documents are scanned once per shard.
+    shards, and the documents are scanned once per shard. All shards use the term statistics of the whole benchmark,
+    so their number does not change the result.
     """
     parts = ("text", "NULL") if "text" in benchmark.columns else ("question", "coalesce(answer, '')")
     question, answer = f"make_valid_utf8(coalesce({parts[0]}, ''))", f"make_valid_utf8(string({parts[1]}))"
@@ -86,8 +87,11 @@ def find_leaks(
     size = items.selectExpr("sum(8 + octet_length(concat_ws('', question, answer)))").first()[0] or 0
     texts, shards = on_all_cores(texts_of(documents)), math.ceil(size / index_bytes)
     found = [empty_table(documents.sparkSession, _LEAKS)]
+    items = items.selectExpr("*", f"pmod(hash(*), {max(shards, 1)}) AS shard")
+    counts = _TermCounts.of(items) if shards > 1 else None
     for shard in range(shards):
-        if finder := _LeakFinder.of(items.where(f"pmod(hash(*), {shards}) = {shard}").toArrow(), rules):
+        statistics = partial(counts.statistics, shard) if counts else None
+        if finder := _LeakFinder.of(items.where(f"shard = {shard}").toArrow(), rules, statistics):
             found.append(written(texts.mapInArrow(finder.scan, _LEAKS)))
     return reduce(DataFrame.union, found)
 
@@ -98,6 +102,33 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules =
     return documents.join(broadcast_if_small(leaking), documents["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")
 
 
+@dataclass(frozen=True)
+class _TermCounts:
+    """The entries and words of a whole benchmark, and per `term` its number of `holders` and their `shards`."""
+
+    entries: int
+    words: int
+    terms: DataFrame
+
+    @classmethod
+    def of(cls, items: DataFrame) -> "_TermCounts":
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                terms, sizes = _parts_of(batch)
+                yield pa.record_batch({"shard": batch["shard"].to_numpy().repeat(2), "terms": as_lists(terms, sizes)})
+
+        entries = written(items.mapInArrow(split, "shard INT, terms ARRAY<STRING>").where("size(terms) > 0"))
+        held = entries.selectExpr("shard", "explode(array_distinct(terms)) AS term")
+        terms = held.groupBy("term").agg(*named(holders="count(*)", shards="collect_set(shard)"))
+        return cls(*entries.selectExpr("count(*)", "coalesce(sum(size(terms)), 0)").first(), written(terms))
+
+    def statistics(self, shard: int, vocabulary: pa.Array) -> Statistics:
+        """What one shard's index needs. Only that shard's terms are fetched."""
+        own = self.terms.where(f"array_contains(shards, {shard})").select("term", "holders").toArrow()
+        places = pc.index_in(vocabulary, own["term"].combine_chunks().cast(vocabulary.type))
+        return Statistics(self.entries, self.words / self.entries, own["holders"].take(places).to_numpy())
+
+
 @dataclass(frozen=True)
 class _WordRuns:
     """The runs of consecutive words in some parts. `starting` has, for each word, the run that starts there."""
@@ -153,14 +184,16 @@ class _LeakFinder:
     thresholds: np.ndarray
 
     @classmethod
-    def of(cls, items: pa.Table, rules: LeakRules) -> "_LeakFinder | None":
-        """Index the items, unless none has a word."""
+    def of(
+        cls, items: pa.Table, rules: LeakRules, statistics: Callable[[pa.Array], Statistics] | None
+    ) -> "_LeakFinder | None":
+        """Index the items, unless none has a word. Without `statistics` for their terms, they are the only shard."""
         words, sizes = _parts_of(items)
         if not len(words):
             return None
         encoded, parts = words.dictionary_encode(), np.flatnonzero(sizes)
         vocabulary, terms, lengths = encoded.dictionary, encoded.indices.to_numpy(), sizes[parts]
-        index = BlockMaxIndex.of(terms, lengths)
+        index = BlockMaxIndex.of(terms, lengths, statistics(vocabulary) if statistics else None)
         shares, has_both_parts = index.word_shares(terms, lengths), sizes[parts ^ 1] > 0
         overlaps = rules.least_overlap(has_both_parts)
         thresholds = _least_scores(shares, lengths, overlaps)

@@ -32,6 +32,14 @@ class Hits(NamedTuple):
     scores: np.ndarray
 
 
+class Statistics(NamedTuple):
+    """A collection's number of entries, their mean length, and for each term how many of them hold it."""
+
+    entries: int
+    mean_length: float
+    holders: np.ndarray
+
+
 @dataclass(frozen=True)
 class BlockMaxIndex:
     """Postings, sorted as `term * width + entry`, and for each term the blocks in which it has any."""
@@ -46,14 +54,17 @@ class BlockMaxIndex:
     block_starts: np.ndarray
 
     @classmethod
-    def of(cls, terms: np.ndarray, lengths: np.ndarray) -> "BlockMaxIndex":
-        """Index entries that are given as a ragged array of term numbers. None may be empty."""
+    def of(cls, terms: np.ndarray, lengths: np.ndarray, whole: Statistics | None = None) -> "BlockMaxIndex":
+        """Index entries that are given as a ragged array of term numbers. None may be empty.
+
+        If they are only a part of a collection, they are weighted by the statistics of the `whole`.
+        """
         width = len(lengths) + -len(lengths) % BLOCK_ENTRIES
         postings, frequency = counted(terms.astype(np.int64) * width + owners(lengths))
         term, entry = np.divmod(postings, width)
-        holders = np.bincount(term)[term]
-        rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths[entry] / lengths.mean())
+        entries, mean_length, holders = whole or Statistics(len(lengths), lengths.mean(), np.bincount(term))
+        rarity = np.log1p((entries - holders + 0.5) / (holders + 0.5))[term]
+        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths[entry] / mean_length)
         weights = rarity * frequency * (SATURATION + 1) / (frequency + damping)
         own_scores = np.bincount(entry, weights)
         weights /= own_scores[entry]

@@ -140,6 +140,17 @@ def test_repeated_words_and_tiny_parts_leak_as_if_every_pair_were_verified(spark
     assert found == expected
 
 
+def test_scores_do_not_depend_on_the_number_of_shards(spark):
+    random, common = Random(0), numbered("common", 12)
+    items = [(random.sample(common, 6) + numbered(f"q{n}x", 2 + n), random.choices(common, k=n)) for n in range(20)]
+    texts = documents_of(spark, [question[:-1] for question, _ in items])
+    table = questions_and_answers(spark, [*items, ([], ["?!"])])
+    whole, sharded = (sorted(find_leaks(texts, table, index_bytes=size).collect()) for size in (2**20, 1500))
+    assert [row[:2] for row in sharded] == [row[:2] for row in whole] == [(n, n) for n in range(20)]
+    assert max(abs(one.bm25 - other.bm25) for one, other in zip(whole, sharded)) < 1e-12
+    assert all(0 < row.bm25 < 1 for row in whole)
+
+
 def test_odd_rows_stay_unless_they_leak(spark):
     item = "Wie groß ist der Käse? 三个月亮"
     items = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "?!"), (None, "an item without any id")])
