@@ -28,9 +28,9 @@ from reelmill.functions.expressions import named, sorted_list, with_columns
 from reelmill.functions.text import distinct_items, listed_items
 from reelmill.operators.catalogue import current_movies
 from reelmill.operators.ordering import top_per_group
-from reelmill.operators.skew import join_lookup, with_group_totals
+from reelmill.operators.skew import HotKeys, join_lookup, with_group_totals
 from reelmill.session import shuffle_partitions
-from reelmill.sources.workspace import materialized, passing_steps, written
+from reelmill.sources.workspace import materialized, materialized_in_place, passing_steps, written
 
 # A block of up to this many members is small. Splitting also ends once this few pairs are left in all.
 SMALL_BLOCK = 32
@@ -51,27 +51,38 @@ def nearest_movies(
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """Per `url` of the current movies, its `count` best `similar_url` with their `place` and `similarity`."""
-    profiles = materialized(_profiles(movies))
+    # Profiles are wide, so the other side of each join comes to them: by url for the twins, then by id.
+    profiles = materialized_in_place(_profiles(movies))
     # One more than there are places, because a movie is not its own neighbour.
     contenders = count + 1
-    searched = materialized(top_per_group(profiles, _TWIN_KEY, ["url"], contenders))
+    twins = materialized(_further_twins(profiles, contenders))
+    searched = profiles.join(twins.hint("merge"), "url", "left_anti")
+    searched = materialized_in_place(searched.repartition("movie").sortWithinPartitions("movie"))
     with passing_steps(movies.sparkSession):
         candidates = _candidates(searched, contenders, small_block, last_pairs, tile_side)
     scored = _scored(candidates, searched)
     best = top_per_group(scored, ["url"], ["similarity DESC", "similar_url"], count)
-    return _further_twins(profiles, searched, count).unionByName(best)
-
-
-def _further_twins(profiles: DataFrame, searched: DataFrame, count: int) -> DataFrame:
-    first_urls = searched.groupBy(*_TWIN_KEY).agg(*named(urls=sorted_list("url")))
-    twins = join_lookup(profiles, first_urls.where(f"size(urls) > {count}"), _TWIN_KEY, ["url"])
     return (
-        twins.where("url > array_max(urls)")
-        .selectExpr("url", f"posexplode(slice(urls, 1, {count})) AS (position, similar_url)")
+        twins.selectExpr("url", f"posexplode(slice(urls, 1, {count})) AS (position, similar_url)")
         .selectExpr("url", "position + 1 AS place", "similar_url", "1D AS similarity")
+        .unionByName(best)
     )
 
 
+def _further_twins(profiles: DataFrame, contenders: int) -> DataFrame:
+    """Every `url` that comes after so many twins, with the `urls` of those.
+
+    Only profiles whose hash is that frequent are compared. A collision only adds to them.
+    """
+    hashed = profiles.selectExpr("url", f"xxhash64({', '.join(_TWIN_KEY)}) AS digest")
+    frequent = with_group_totals(hashed, ["digest"], ["url"], copies="count(*)").where(f"copies > {contenders}")
+    suspects = materialized(profiles.join(frequent.hint("merge"), "url", "left_semi"))
+    first = top_per_group(suspects, _TWIN_KEY, ["url"], contenders)
+    first_urls = first.groupBy(*_TWIN_KEY).agg(*named(urls=sorted_list("url")))
+    twins = join_lookup(suspects, first_urls, _TWIN_KEY, ["url"])
+    return twins.where("url > array_max(urls)").select("url", "urls")
+
+
 def _candidates(profiles: DataFrame, leaders: int, small_block: int, last_pairs: int, tile_side: int) -> DataFrame:
     """Pairs (`movie`, `other`) among which are all the best ones."""
     members, found = materialized(_shared(_people_pairs(profiles))), []
@@ -210,14 +221,16 @@ def _split_by_one_trait(led: DataFrame) -> DataFrame:
 def _scored(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     others = profiles.selectExpr("movie AS other", "struct(url, source, people, genres) AS its")
     # Spark's size estimate does not count exploded rows, and could make it broadcast the pairs.
-    both = join_lookup(pairs, others.hint("merge"), ["other"], ["movie"]).join(profiles.hint("merge"), "movie")
+    with_other = join_lookup(pairs, others.hint("merge"), ["other"], ["movie"])
+    both = HotKeys.of(pairs, ["movie"]).join(with_other, profiles.hint("merge"), ["other"])
+    # People are shared only within a site. As a second join key, the site would make Spark move the profiles.
     overlaps = with_columns(
         both,
-        shared_people="size(array_intersect(people, its.people))",
+        shared_people="IF(source = its.source, size(array_intersect(people, its.people)), 0)",
         shared_genres="size(array_intersect(genres, its.genres))",
         listed="size(people) + size(genres) + size(its.people) + size(its.genres)",
     )
-    return overlaps.where("source = its.source AND shared_people >= 2").selectExpr(
+    return overlaps.where("shared_people >= 2").selectExpr(
         "url",
         "its.url AS similar_url",
         "(shared_people + shared_genres) / (listed - shared_people - shared_genres) AS similarity",

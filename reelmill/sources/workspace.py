@@ -10,7 +10,7 @@ from contextvars import ContextVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.session import is_local, temporary_settings
+from reelmill.session import PARTITIONS_SETTING, is_local, shuffle_partitions, temporary_settings
 from reelmill.sources.paths import new_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -43,6 +43,17 @@ def materialized(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialized_in_place(rows: DataFrame) -> DataFrame:
+    """Like `materialized`, but a later join on the key that the rows are partitioned by does not move them.
+
+    A checkpoint remembers its partitioning and order only if its plan is not adaptive.
+    """
+    spark = rows.sparkSession
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", PARTITIONS_SETTING: str(shuffle_partitions(spark))}
+    with temporary_settings(spark, fixed_plan):
+        return materialized(rows)
+
+
 def written(rows: DataFrame) -> DataFrame:
     """Like `materialized`, but through a Parquet table, whose real size Spark then plans with.
 

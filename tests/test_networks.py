@@ -122,3 +122,22 @@ def test_similar_movies_get_through_many_levels_of_nested_casts(spark, tmp_path)
     data_dir = catalogue_of(tmp_path, nested)
     nearest = nearest_movies(read_catalogue(spark, data_dir), 5, small_block=2, last_pairs=0, tile_side=4)
     assert_expected(nearest, "similar_movies", data_dir)
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_similar_movies_tell_twins_apart_by_url_whatever_their_ids(spark, tmp_path, request, hot):
+    if hot:
+        request.getfixturevalue("hot_keys")
+    twins = [dict(url=f"t{n}-{i}", actors=[f"a{n}", "b", "b", "", None]) for n in (5, 6, 7, 9) for i in range(n)]
+    odd = [
+        dict(url="t9-without-id", record_id=None, actors=["b"], directors=["a9"], genres=[]),
+        dict(url="t9-with-repeated-id", record_id=100, actors=["a9", "b"]),
+        dict(url="no-twin", record_id=100, actors=["x", "y"]),
+        *[dict(url="twice", record_id=101, actors=["x", "y", "z"])] * 2,
+        dict(url=None, actors=["a9", "b"]),
+        dict(source=None, actors=["a9", "b"]),
+        dict(source="site_b", actors=["a9", "b"]),
+        dict(actors=None),
+    ]
+    data_dir = catalogue_of(tmp_path, [*twins, *odd])
+    assert_expected(films.similar_movies(spark, data_dir), "similar_movies", data_dir)

@@ -23,6 +23,11 @@ def operators(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+def shuffled_columns(plan):
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 @pytest.mark.parametrize(
     "name", ["parse_site_a_pages", "selector_drift", "first_sight_links", "unseen_links", "extract_list_links"]
 )
@@ -61,6 +66,11 @@ def test_top_rows_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(name))
 
 
+def test_similar_movies_are_scored_where_their_profiles_lie(plan_of):
+    shuffles = shuffled_columns(plan_of("similar_movies"))
+    assert len(shuffles) == 3 and not any("people" in columns for columns in shuffles)
+
+
 @pytest.fixture
 def scraped(spark, sample_dir):
     return with_row_id(read_table(spark, sample_dir, "raw_movies"))
