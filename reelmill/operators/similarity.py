@@ -84,7 +84,7 @@ def _further_twins(profiles: DataFrame, contenders: int) -> DataFrame:
 
 
 def _candidates(profiles: DataFrame, leaders: int, small_block: int, last_pairs: int, tile_side: int) -> DataFrame:
-    """Pairs (`movie`, `other`) among which are all the best ones."""
+    """Pairs (`movie`, `other`) among which are all the best ones. A `mutual` pair also stands for its reverse."""
     members, found = materialized(_shared(_people_pairs(profiles))), []
     while _pair_count(crowded := members.where(f"members > {small_block}")) > last_pairs:
         if not found:
@@ -95,7 +95,17 @@ def _candidates(profiles: DataFrame, leaders: int, small_block: int, last_pairs:
         found.append(led.where("splits").selectExpr("movie", "explode(leaders) AS other"))
         members = written(_shared(_split_by_one_trait(led.where("splits"))))
     found.append(_within_blocks(members))
-    return materialized(reduce(DataFrame.unionByName, found).where("movie != other").distinct())
+    return materialized(_once_per_pair(reduce(DataFrame.unionByName, found).where("movie != other")))
+
+
+def _once_per_pair(pairs: DataFrame) -> DataFrame:
+    """One row for any two movies, which is `mutual` if they come in both orders and else keeps its order."""
+    orders = pairs.groupBy(*named(low="least(movie, other)", high="greatest(movie, other)")).agg(
+        *named(rising="bool_or(movie < other)", falling="bool_or(movie > other)")
+    )
+    return orders.select(
+        *named(movie="IF(rising, low, high)", other="IF(rising, high, low)", mutual="rising AND falling")
+    )
 
 
 def _pair_count(members: DataFrame) -> float:
@@ -219,6 +229,7 @@ def _split_by_one_trait(led: DataFrame) -> DataFrame:
 
 
 def _scored(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Similarity is symmetric, so a mutual pair moves one profile and gives its score to both movies."""
     others = profiles.selectExpr("movie AS other", "struct(url, source, people, genres) AS its")
     # Spark's size estimate does not count exploded rows, and could make it broadcast the pairs.
     with_other = join_lookup(pairs, others.hint("merge"), ["other"], ["movie"])
@@ -230,8 +241,10 @@ def _scored(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         shared_genres="size(array_intersect(genres, its.genres))",
         listed="size(people) + size(genres) + size(its.people) + size(its.genres)",
     )
-    return overlaps.where("shared_people >= 2").selectExpr(
-        "url",
-        "its.url AS similar_url",
-        "(shared_people + shared_genres) / (listed - shared_people - shared_genres) AS similarity",
+    scores = with_columns(
+        overlaps.where("shared_people >= 2"),
+        similarity="(shared_people + shared_genres) / (listed - shared_people - shared_genres)",
+    )
+    return scores.selectExpr("*", "explode(IF(mutual, array(false, true), array(false))) AS reversed").selectExpr(
+        "IF(reversed, its.url, url) AS url", "IF(reversed, url, its.url) AS similar_url", "similarity"
     )

@@ -141,3 +141,21 @@ def test_similar_movies_tell_twins_apart_by_url_whatever_their_ids(spark, tmp_pa
     ]
     data_dir = catalogue_of(tmp_path, [*twins, *odd])
     assert_expected(films.similar_movies(spark, data_dir), "similar_movies", data_dir)
+
+
+@pytest.mark.parametrize("last_pairs", [0, 10_000])
+def test_similar_movies_need_not_choose_each_other(spark, tmp_path, last_pairs):
+    # Every larger cast prefers the bare duos, whose ids lie in the middle, and the duos prefer each other.
+    larger = [dict(actors=["s1", "s2", f"a{i}", f"z{i}"], genres=[None, ""]) for i in range(20)]
+    duos = [dict(actors=["s2", None], directors=["s1", "s1", ""], genres=[f"g{i}"]) for i in range(7)]
+    odd = [
+        dict(url="repeated-id-1", record_id=100, actors=["p", "q"]),
+        dict(url="repeated-id-2", record_id=100, actors=["x", "y"]),
+        *[dict(url="twice", record_id=101, actors=["p", "q", "x", "y"])] * 2,
+        dict(url=None, actors=["s1", "s2"]),
+        dict(source=None, actors=["s1", "s2"]),
+        dict(actors=[]),
+    ]
+    data_dir = catalogue_of(tmp_path, [*larger[:10], *duos, *larger[10:], *odd])
+    nearest = nearest_movies(read_catalogue(spark, data_dir), 5, small_block=4, last_pairs=last_pairs)
+    assert_expected(nearest, "similar_movies", data_dir)

@@ -19,6 +19,25 @@ def plan_of(spark, sample_dir, capsys):
     return explained
 
 
+@pytest.fixture
+def steps_of(spark, sample_dir, capsys, monkeypatch):
+    """The tables that a job checkpoints on its way, each with the plan that made it."""
+    frame = type(spark.range(0))
+    checkpoint, steps = frame.checkpoint, []
+
+    def recorded(rows):
+        rows.explain("formatted")
+        steps.append((checkpoint(rows), capsys.readouterr().out))
+        return steps[-1][0]
+
+    def taken(name):
+        JOBS[name](spark, sample_dir)
+        return steps
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    return taken
+
+
 def operators(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
@@ -71,6 +90,12 @@ def test_similar_movies_are_scored_where_their_profiles_lie(plan_of):
     assert len(shuffles) == 3 and not any("people" in columns for columns in shuffles)
 
 
+def test_two_similar_movies_are_scored_once_for_both(steps_of):
+    (candidates,) = (rows for rows, _ in steps_of("similar_movies") if "other" in rows.columns)
+    pairs = [frozenset((row.movie, row.other)) for row in candidates.collect()]
+    assert len(pairs) == len(set(pairs)) > 0
+
+
 @pytest.fixture
 def scraped(spark, sample_dir):
     return with_row_id(read_table(spark, sample_dir, "raw_movies"))
