@@ -4,6 +4,9 @@ A movie is a set of traits, its people and its genres, and similarity is the Jac
 sets. Of twins, the movies of a site with equal traits, only the first few urls can be anyone's
 neighbour; the others just take those as theirs and stay out of the search.
 
+The search knows people by numbers, one for each name on each site. Someone with a single movie is
+never shared, and only counts towards that movie's `width`, the number of its traits.
+
 Candidates share a site and two people, so movies are filed in one block per pair of their people.
 A small block is paired in full. For a crowded block, two costs are compared. Either it is compared in
 full, in tiles that tasks multiply out as matrices and of which they pass on only each movie's best.
@@ -17,12 +20,13 @@ Or, with S its traits, it is split:
   whose members all have an earlier trait is dropped, since the block of that trait covers it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmill.functions.expressions import named, sorted_list, with_columns
 from reelmill.functions.text import distinct_items, listed_items
@@ -41,6 +45,7 @@ TILE_SIDE = 512
 # People sort before genres, so the two least traits that candidates share are people.
 _PERSON, _GENRE = "1", "2"
 _TWIN_KEY = ("source", "people", "genres")
+_PERSON_KEY = ("person", "source")
 
 
 def nearest_movies(
@@ -56,8 +61,8 @@ def nearest_movies(
     # One more than there are places, because a movie is not its own neighbour.
     contenders = count + 1
     twins = materialized(_further_twins(profiles, contenders))
-    searched = profiles.join(twins.hint("merge"), "url", "left_anti")
-    searched = materialized_in_place(searched.repartition("movie").sortWithinPartitions("movie"))
+    searched = profiles.join(twins.hint("merge"), "url", "left_anti").where("record_id IS NOT NULL")
+    searched = materialized_in_place(_with_numbered_people(searched))
     with passing_steps(movies.sparkSession):
         candidates = _candidates(searched, contenders, small_block, last_pairs, tile_side)
     scored = _scored(candidates, searched)
@@ -83,18 +88,42 @@ def _further_twins(profiles: DataFrame, contenders: int) -> DataFrame:
     return twins.where("url > array_max(urls)").select("url", "urls")
 
 
+def _with_numbered_people(profiles: DataFrame) -> DataFrame:
+    """The profiles that have two or more `people` whom other movies list too, with the numbers of those people."""
+    credits = profiles.selectExpr("movie", "source", "explode(people) AS person")
+    shared = HotKeys.of(credits, _PERSON_KEY).apply_apart(credits, _numbered_credits).where("movies > 1")
+    casts = shared.groupBy("movie").agg(*named(people=sorted_list("number"))).where("size(people) >= 2")
+    unnamed = profiles.selectExpr("movie", "record_id", "url", "genres", "size(people) + size(genres) AS width")
+    return unnamed.join(casts.hint("merge"), "movie")
+
+
+def _numbered_credits(credits: DataFrame, stars: HotKeys) -> DataFrame:
+    """Add each person's count of `movies` and a `number` of their own, which is negative only for stars."""
+    if stars:
+        # There is at most one star per shuffle partition, so their table stays small and their credits need not move.
+        people = credits.groupBy(*_PERSON_KEY).agg(*named(movies="count(*)"))
+        people = materialized(with_columns(people, number="-1 - monotonically_increasing_id()"))
+        return credits.join(F.broadcast(people), list(_PERSON_KEY))
+    # Ahead of the shuffle the credits come in a checkpoint's fixed order, so a repeated task numbers them alike.
+    numbered = with_columns(credits, number="monotonically_increasing_id()")
+    person = f"OVER (PARTITION BY {', '.join(_PERSON_KEY)})"
+    return with_columns(numbered, movies=f"count(*) {person}", number=f"min(number) {person}")
+
+
 def _candidates(profiles: DataFrame, leaders: int, small_block: int, last_pairs: int, tile_side: int) -> DataFrame:
     """Pairs (`movie`, `other`) among which are all the best ones. A `mutual` pair also stands for its reverse."""
-    members, found = materialized(_shared(_people_pairs(profiles))), []
+    block = ["first", "second"]
+    members, found = materialized(_shared(_people_pairs(profiles), block)), []
     while _pair_count(crowded := members.where(f"members > {small_block}")) > last_pairs:
         if not found:
             crowded = materialized(_spelled_out(crowded, profiles))
         led = materialized(join_lookup(crowded, _block_summaries(crowded, leaders, tile_side), ["block"], ["movie"]))
-        found.append(_within_blocks(members.where(f"members <= {small_block}")))
+        found.append(_within_blocks(members.where(f"members <= {small_block}"), block))
         found.append(_best_in_tiles(led.where("NOT splits"), leaders - 1, tile_side))
         found.append(led.where("splits").selectExpr("movie", "explode(leaders) AS other"))
-        members = written(_shared(_split_by_one_trait(led.where("splits"))))
-    found.append(_within_blocks(members))
+        block = ["block"]
+        members = written(_shared(_split_by_one_trait(led.where("splits")), block))
+    found.append(_within_blocks(members, block))
     return materialized(_once_per_pair(reduce(DataFrame.unionByName, found).where("movie != other")))
 
 
@@ -115,30 +144,27 @@ def _pair_count(members: DataFrame) -> float:
 def _profiles(movies: DataFrame) -> DataFrame:
     people = distinct_items(f"concat({listed_items('actors')}, {listed_items('directors')})")
     current = current_movies(movies, "source", "actors", "directors", "genres")
-    profiles = current.select(
-        "url", "source", *named(movie="record_id", people=people, genres=distinct_items("genres"))
-    )
-    return profiles.where("source IS NOT NULL AND size(people) >= 2")
+    profiles = current.select("url", "source", "record_id", *named(people=people, genres=distinct_items("genres")))
+    profiles = profiles.where("source IS NOT NULL AND size(people) >= 2")
+    # Credits are gathered by `movie`, where a repeated record id would merge two casts.
+    return with_columns(profiles, movie="monotonically_increasing_id()")
 
 
 def _people_pairs(profiles: DataFrame) -> DataFrame:
-    """The first blocks go by a hash, which keeps this largest shuffle narrow. A collision only adds candidates."""
-    return (
-        profiles.selectExpr("*", "explode(sequence(1, size(people) - 1)) AS second")
-        .selectExpr("*", "explode(sequence(0, second - 1)) AS first")
-        .selectExpr("xxhash64(source, people[first], people[second]) AS block", "movie", "first", "second")
-    )
+    """The members of the first blocks, each of which goes by a `first` and a `second` person."""
+    firsts = profiles.selectExpr("movie", "people", "posexplode(people) AS (position, first)")
+    return firsts.selectExpr("movie", "first", "explode(slice(people, position + 2, size(people))) AS second")
 
 
-def _shared(members: DataFrame) -> DataFrame:
+def _shared(members: DataFrame, block: Sequence[str]) -> DataFrame:
     """The rows of the blocks that have several `members`."""
-    return with_group_totals(members, ["block"], ["movie"], members="count(*)").where("members > 1")
+    return with_group_totals(members, block, ["movie"], members="count(*)").where("members > 1")
 
 
-def _within_blocks(members: DataFrame) -> DataFrame:
+def _within_blocks(members: DataFrame, block: Sequence[str]) -> DataFrame:
     """The pairs within blocks whose size the caller has bounded. Blocks with the same members count once."""
     return (
-        members.groupBy("block")
+        members.groupBy(*block)
         .agg(*named(movies=sorted_list("movie")))
         .select("movies")
         .distinct()
@@ -148,15 +174,11 @@ def _within_blocks(members: DataFrame) -> DataFrame:
 
 
 def _spelled_out(crowded: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Name crowded blocks by their site and traits, and give each member the `rest` of its traits."""
+    """Name crowded blocks by their traits. Each member has so many `shared` traits and the `rest` of its own."""
+    block = f"sort_array(array('{_PERSON}' || first, '{_PERSON}' || second))"
     traits = f"concat(transform(people, p -> '{_PERSON}' || p), transform(genres, g -> '{_GENRE}' || g))"
-    return with_columns(crowded.join(profiles.hint("merge"), "movie"), traits=traits).selectExpr(
-        "array(source, traits[first], traits[second]) AS block",
-        "movie",
-        "url",
-        "members",
-        "size(traits) AS width",
-        "array_except(traits, array(traits[first], traits[second])) AS rest",
+    return with_columns(crowded.join(profiles.hint("merge"), "movie"), block=block).selectExpr(
+        "block", "movie", "url", "members", "width", "2 AS shared", f"array_except({traits}, block) AS rest"
     )
 
 
@@ -187,7 +209,8 @@ def _best_in_tiles(members: DataFrame, count: int, tile_side: int) -> DataFrame:
     dealt = members.selectExpr("*", f"pmod(hash(movie), {lots}) AS lot", f"explode(sequence(0, {lots} - 1)) AS partner")
     dealt = dealt.where("lot != partner").select(
         *named(
-            tile="struct(block, least(lot, partner), greatest(lot, partner))", member="struct(url, movie, width, rest)"
+            tile="struct(block, least(lot, partner), greatest(lot, partner))",
+            member="struct(url, movie, width, shared, rest)",
         )
     )
     # A tile is much work for its size; a fixed count keeps Spark from merging them into one task.
@@ -202,14 +225,14 @@ def _best_in_tiles(members: DataFrame, count: int, tile_side: int) -> DataFrame:
 
 
 def _best_in_tile(members: pa.StructArray, count: int) -> pa.RecordBatch:
-    """The members come in url order, and all share the traits that are not among their `rest`."""
+    """The members come in url order, and all have the same `shared` traits beside their `rest`."""
     movies, widths, rest = members.field("movie"), members.field("width").to_numpy(), members.field("rest")
     lengths, traits = rest.value_lengths().to_numpy(), rest.flatten().dictionary_encode().indices.to_numpy()
     repeated = np.bincount(traits)[traits] > 1
     distinct, column = np.unique(traits[repeated], return_inverse=True)
     holds = np.zeros((len(members), len(distinct)), np.float32)
     holds[np.arange(len(members)).repeat(lengths)[repeated], column] = 1
-    shared = (holds @ holds.T).astype(np.int64) + (widths[0] - lengths[0])
+    shared = (holds @ holds.T).astype(np.int64) + members.field("shared")[0].as_py()
     similarity = shared / (np.add.outer(widths, widths) - shared)
     np.fill_diagonal(similarity, -1)
     best = np.empty((min(count, len(members) - 1), len(members)), np.int64)
@@ -220,29 +243,31 @@ def _best_in_tile(members: pa.StructArray, count: int) -> pa.RecordBatch:
 
 
 def _split_by_one_trait(led: DataFrame) -> DataFrame:
+    split = named(
+        block="array_append(block, trait)", shared="shared + size(common) + 1", rest="array_remove(rest, trait)"
+    )
     return (
         with_columns(led, rest="array_except(rest, common)")
         .selectExpr("*", "explode_outer(rest) AS trait")
         .where("trait > element_at(block, -1)")
-        .selectExpr("array_append(block, trait) AS block", "movie", "url", "width", "array_remove(rest, trait) AS rest")
+        .select("movie", "url", "width", *split)
     )
 
 
 def _scored(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Similarity is symmetric, so a mutual pair moves one profile and gives its score to both movies."""
-    others = profiles.selectExpr("movie AS other", "struct(url, source, people, genres) AS its")
+    others = profiles.selectExpr("movie AS other", "struct(url, record_id, width, people, genres) AS its")
     # Spark's size estimate does not count exploded rows, and could make it broadcast the pairs.
     with_other = join_lookup(pairs, others.hint("merge"), ["other"], ["movie"])
     both = HotKeys.of(pairs, ["movie"]).join(with_other, profiles.hint("merge"), ["other"])
-    # People are shared only within a site. As a second join key, the site would make Spark move the profiles.
     overlaps = with_columns(
         both,
-        shared_people="IF(source = its.source, size(array_intersect(people, its.people)), 0)",
+        shared_people="size(array_intersect(people, its.people))",
         shared_genres="size(array_intersect(genres, its.genres))",
-        listed="size(people) + size(genres) + size(its.people) + size(its.genres)",
+        listed="width + its.width",
     )
     scores = with_columns(
-        overlaps.where("shared_people >= 2"),
+        overlaps.where("record_id != its.record_id"),
         similarity="(shared_people + shared_genres) / (listed - shared_people - shared_genres)",
     )
     return scores.selectExpr("*", "explode(IF(mutual, array(false, true), array(false))) AS reversed").selectExpr(

@@ -159,3 +159,35 @@ def test_similar_movies_need_not_choose_each_other(spark, tmp_path, last_pairs):
     data_dir = catalogue_of(tmp_path, [*larger[:10], *duos, *larger[10:], *odd])
     nearest = nearest_movies(read_catalogue(spark, data_dir), 5, small_block=4, last_pairs=last_pairs)
     assert_expected(nearest, "similar_movies", data_dir)
+
+
+@pytest.mark.parametrize(("hot", "last_pairs", "tile_side"), [(False, 10**6, 512), (False, 0, 4), (True, 0, 512)])
+def test_similar_movies_count_the_people_whom_no_other_movie_lists(
+    spark, tmp_path, request, hot, last_pairs, tile_side
+):
+    if hot:
+        request.getfixturevalue("hot_keys")
+    random = Random(0)
+    movies = [
+        dict(
+            actors=["s1", "s2", *(f"a{n}" for n in random.sample(range(6), 2)), "", None],
+            directors=[f"guest{i}-{n}" for n in range(random.randint(0, 6))],
+            genres=[f"g{n}" for n in random.sample(range(5), random.randint(0, 4))],
+        )
+        for i in range(90)
+    ]
+    namesakes = [dict(source=source, actors=["s1", "guest1-0", "guest2-0"]) for source in ("site_b", "site_b", None)]
+    data_dir = catalogue_of(tmp_path, [*movies, *namesakes, dict(actors=["s1", "alone"]), dict(actors=None)])
+    nearest = nearest_movies(read_catalogue(spark, data_dir), 5, 8, last_pairs, tile_side)
+    assert_expected(nearest, "similar_movies", data_dir)
+
+
+def test_similar_movies_need_different_record_ids(spark, tmp_path):
+    movies = [
+        dict(url="a", record_id=100, actors=["p", "q"]),
+        dict(url="b", record_id=100, actors=["p", "q", "x", "y"]),
+        dict(url="c", record_id=101, actors=["p", "q"]),
+        dict(url="d", record_id=None, actors=["p", "q", "x", "y"]),
+    ]
+    nearest = films.similar_movies(spark, catalogue_of(tmp_path, movies))
+    assert sorted(nearest.collect()) == [("a", 1, "c", 1), ("b", 1, "c", 0.5), ("c", 1, "a", 1), ("c", 2, "b", 0.5)]

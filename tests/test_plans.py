@@ -96,6 +96,15 @@ def test_two_similar_movies_are_scored_once_for_both(steps_of):
     assert len(pairs) == len(set(pairs)) > 0
 
 
+def test_similar_movies_are_searched_by_the_numbers_of_recurring_people(steps_of):
+    steps = steps_of("similar_movies")
+    searched = [rows for rows, _ in steps if "people" in rows.columns][-1]
+    assert dict(searched.dtypes)["people"] == "array<bigint>"
+    assert not searched.where("size(people) + size(genres) < width").isEmpty()
+    (filing,) = (plan for rows, plan in steps if "members" in rows.columns)
+    assert shuffled_columns(filing) == [{"movie", "first", "second"}]
+
+
 @pytest.fixture
 def scraped(spark, sample_dir):
     return with_row_id(read_table(spark, sample_dir, "raw_movies"))
