@@ -92,7 +92,7 @@ def _with_numbered_people(profiles: DataFrame) -> DataFrame:
     """The profiles that have two or more `people` whom other movies list too, with the numbers of those people."""
     credits = profiles.selectExpr("movie", "source", "explode(people) AS person")
     shared = HotKeys.of(credits, _PERSON_KEY).apply_apart(credits, _numbered_credits).where("movies > 1")
-    casts = shared.groupBy("movie").agg(*named(people=sorted_list("number"))).where("size(people) >= 2")
+    casts = _listed(shared, ["movie"], "number", "people").where("size(people) >= 2")
     unnamed = profiles.selectExpr("movie", "record_id", "url", "genres", "size(people) + size(genres) AS width")
     return unnamed.join(casts.hint("merge"), "movie")
 
@@ -113,7 +113,7 @@ def _numbered_credits(credits: DataFrame, stars: HotKeys) -> DataFrame:
 def _candidates(profiles: DataFrame, leaders: int, small_block: int, last_pairs: int, tile_side: int) -> DataFrame:
     """Pairs (`movie`, `other`) among which are all the best ones. A `mutual` pair also stands for its reverse."""
     block = ["first", "second"]
-    members, found = materialized(_shared(_people_pairs(profiles), block)), []
+    members, found = materialized_in_place(_shared(_people_pairs(profiles), block)), []
     while _pair_count(crowded := members.where(f"members > {small_block}")) > last_pairs:
         if not found:
             crowded = materialized(_spelled_out(crowded, profiles))
@@ -164,8 +164,7 @@ def _shared(members: DataFrame, block: Sequence[str]) -> DataFrame:
 def _within_blocks(members: DataFrame, block: Sequence[str]) -> DataFrame:
     """The pairs within blocks whose size the caller has bounded. Blocks with the same members count once."""
     return (
-        members.groupBy(*block)
-        .agg(*named(movies=sorted_list("movie")))
+        _listed(members, block, "movie", "movies")
         .select("movies")
         .distinct()
         .selectExpr("movies", "explode(movies) AS movie")
@@ -173,6 +172,15 @@ def _within_blocks(members: DataFrame, block: Sequence[str]) -> DataFrame:
     )
 
 
+def _listed(rows: DataFrame, group: Sequence[str], item: str, name: str) -> DataFrame:
+    """One row per small group, with the sorted list of its items, which must all differ.
+
+    A window works on rows as they lie sorted for a join or in a checkpoint. An aggregate would sort them twice more.
+    """
+    listed = with_columns(rows, items=f"collect_list({item}) OVER (PARTITION BY {', '.join(group)})")
+    return listed.where(f"{item} = items[0]").selectExpr(*group, f"sort_array(items) AS {name}")
+
+
 def _spelled_out(crowded: DataFrame, profiles: DataFrame) -> DataFrame:
     """Name crowded blocks by their traits. Each member has so many `shared` traits and the `rest` of its own."""
     block = f"sort_array(array('{_PERSON}' || first, '{_PERSON}' || second))"

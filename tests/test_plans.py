@@ -105,6 +105,12 @@ def test_similar_movies_are_searched_by_the_numbers_of_recurring_people(steps_of
     assert shuffled_columns(filing) == [{"movie", "first", "second"}]
 
 
+def test_blocks_of_similar_movies_are_listed_where_they_lie(steps_of):
+    (pairing,) = (plan for rows, plan in steps_of("similar_movies") if "other" in rows.columns)
+    assert operators(pairing, "Exchange") == 2
+    assert operators(pairing, "Sort") == operators(pairing, "ObjectHashAggregate") == 0
+
+
 @pytest.fixture
 def scraped(spark, sample_dir):
     return with_row_id(read_table(spark, sample_dir, "raw_movies"))
