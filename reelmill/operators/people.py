people_profiles: sum up each person in one aggregation

Symptom: On 0.06 GB of movies the job wrote and read 137 MB of shuffle, more than twice its input.
Evidence: To find the main genre it shuffled 1.69 million rows by role, person and genre (58 MB), each with all the totals, and then 0.70 million again by role and person (30 MB).
Fix: Group by role and person once and take the main genre with the built-in deterministic mode. Totals are still combined on the map side, so a star sends one row per task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 284 -> 308 s, shuffle 1.42 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 373 -> 143 MB; at 6 GB of input CPU 953 -> 719 s, shuffle 9.30 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 579 -> 218 MB; with hot keys, at 1 GB of input CPU 245 -> 262 s, shuffle 1.43 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 373 -> 143 MB.

@@ -1,6 +1,7 @@
 """Actors and directors: their work, and who plays with whom. Equal names are one person."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmill.functions.expressions import named
 from reelmill.functions.fields import film_name, numeric_rating, release_year
@@ -14,27 +15,23 @@ def profiles(movies: DataFrame) -> DataFrame:
     facts = current.select(
         *named(
             credits=f"map('director', {distinct_items('directors')}, 'actor', {distinct_items('actors')})",
-            genres=f"array_append({distinct_items('genres')}, NULL)",
+            genres=distinct_items("genres"),
             year=release_year(),
             rating=numeric_rating(),
         )
     )
-    # Under the null genre every movie counts once, so one pass gives the totals and the genre counts.
-    by_genre = (
+    mentions = (
         facts.selectExpr("*", "explode_outer(credits) AS (role, people)")
         .selectExpr("*", "explode(people) AS person")
-        .selectExpr("*", "explode_outer(genres) AS genre")
-        .groupBy("role", "person", "genre")
-        .agg(*named(n="count(*)", first_year="min(year)", last_year="max(year)", rating="avg(rating)"))
+        .selectExpr("*", "posexplode_outer(genres) AS (position, genre)")
     )
-    return by_genre.groupBy("role", "person").agg(
-        *named(
-            n="max(n)",
-            first_year="min(first_year)",
-            last_year="max(last_year)",
-            main_genre="min_by(genre, struct(genre IS NULL, -n, genre))",
-            avg_rating="max(IF(genre IS NULL, rating, NULL))",
-        )
+    # A credit has a row for each of its movie's genres, or a single one without a position.
+    once_per_movie = "FILTER (WHERE coalesce(position, 0) = 0)"
+    return mentions.groupBy("role", "person").agg(
+        *named(n=f"count(*) {once_per_movie}", first_year="min(year)", last_year="max(year)"),
+        # Of equally frequent genres, a deterministic mode takes the least.
+        F.mode("genre", deterministic=True).alias("main_genre"),
+        *named(avg_rating=f"avg(rating) {once_per_movie}"),
     )
 
 

@@ -191,3 +191,24 @@ def test_similar_movies_need_different_record_ids(spark, tmp_path):
     ]
     nearest = films.similar_movies(spark, catalogue_of(tmp_path, movies))
     assert sorted(nearest.collect()) == [("a", 1, "c", 1), ("b", 1, "c", 0.5), ("c", 1, "a", 1), ("c", 2, "b", 0.5)]
+
+
+def test_profiles_count_a_movie_once_however_many_genres_it_has(spark, tmp_path):
+    movies = [
+        dict(actors=["a", "a", "", None], directors=["a"], genres=["z", "y", "x", "x", "", None], rating="9"),
+        dict(actors=["a"], genres=["z"], rating="3", year="1999"),
+        dict(actors=["a", "b"], genres=None, rating="NaN", year=None),
+        dict(actors=["a", "b"], genres=[], year=None),
+        dict(actors=["a"], genres=[None, ""], rating="6", year=None, release_date="2021-05-01"),
+        # By code point the full-width letter comes first, in UTF-16 the emoji.
+        *[dict(url="twice", record_id=100, actors=["c"], genres=["🎬", "Ｚ"])] * 2,
+        dict(url="repeated-id", record_id=100, actors=["c"]),
+        dict(url=None, actors=["a"], genres=["x"]),
+        dict(actors=None, directors=[], genres=["x"]),
+    ]
+    assert sorted(people.people_profiles(spark, catalogue_of(tmp_path, movies)).collect()) == [
+        ("actor", "a", 5, 1999, 2021, "z", 6.0),
+        ("actor", "b", 2, None, None, None, None),
+        ("actor", "c", 2, 2020, 2020, "Ｚ", None),
+        ("director", "a", 1, 2020, 2020, "x", 9.0),
+    ]

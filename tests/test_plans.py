@@ -111,6 +111,11 @@ def test_blocks_of_similar_movies_are_listed_where_they_lie(steps_of):
     assert operators(pairing, "Sort") == operators(pairing, "ObjectHashAggregate") == 0
 
 
+def test_people_are_summed_up_before_their_only_shuffle(plan_of):
+    by_url, by_person = shuffled_columns(plan_of("people_profiles"))
+    assert "url" in by_url and {"role", "person", "count"} <= by_person and "genre" not in by_person
+
+
 @pytest.fixture
 def scraped(spark, sample_dir):
     return with_row_id(read_table(spark, sample_dir, "raw_movies"))
