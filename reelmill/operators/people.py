actor_cooccurrence: form pairs where they are counted

Symptom: On 0.06 GB of movies the job wrote and read 95 MB of shuffle, one and a half times its input.
Evidence: The distinct count moved every pair of actors twice: 1.05 million rows with the film's name (42 MB), then 1.02 million without it (35 MB).
Fix: Shuffle each cast member once with the list of later members, then pair them and count the names in one sort. Stars, found in a checkpoint of the distinct casts, keep the count that spreads their pairs over all tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 192 -> 194 s, shuffle 1.04 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 584 -> 484 s, shuffle 6.36 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 646 -> 403 MB; with hot keys, at 1 GB of input CPU 220 -> 215 s, shuffle 1.25 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -7,6 +7,8 @@ from reelmill.functions.expressions import named
 from reelmill.functions.fields import film_name, numeric_rating, release_year
 from reelmill.functions.text import distinct_items
 from reelmill.operators.catalogue import current_movies
+from reelmill.operators.skew import HotKeys
+from reelmill.sources.workspace import materialized
 
 
 def profiles(movies: DataFrame) -> DataFrame:
@@ -39,17 +41,35 @@ def frequent_partners(movies: DataFrame, min_films: int) -> DataFrame:
     """The pairs of actors who share a cast under at least `min_films` film names.
 
     Recrawls of a film collapse to one cast before its members are paired, so the work follows the
-    size of a cast and not the popularity of a film or a star.
+    size of a cast and not the popularity of a film or a star. Each member is shuffled once with the
+    list of the `later` ones, and the pairs are formed where they are counted.
     """
     billed = movies.where("size(actors) > 1").select(*named(name=film_name(), members=distinct_items("actors")))
-    return (
-        billed.distinct()
-        .where("name != ''")
+    partners = (
+        materialized(billed.distinct().where("name != ''"))
         .selectExpr("*", "posexplode_outer(members) AS (position, actor_a)")
-        .selectExpr("name", "actor_a", "explode(slice(members, position + 2, size(members))) AS actor_b")
-        .groupBy("actor_a", "actor_b")
-        .agg(*named(films="count(DISTINCT name)"))
-        .where(f"films >= {min_films:d}")
+        .where("position + 1 < size(members)")
+        .selectExpr("name", "actor_a", "slice(members, position + 2, size(members)) AS later")
+    )
+    stars = HotKeys.of(_pairs(partners), ["actor_a"])
+    return stars.apply_apart(partners, _films_per_pair).where(f"films >= {min_films:d}")
+
+
+def _pairs(partners: DataFrame) -> DataFrame:
+    return partners.selectExpr("name", "actor_a", "explode(later) AS actor_b")
+
+
+def _films_per_pair(partners: DataFrame, stars: HotKeys) -> DataFrame:
+    """Count each pair's distinct names in its first actor's task. A star's pairs are spread over all tasks."""
+    if stars:
+        return _pairs(partners).groupBy("actor_a", "actor_b").agg(*named(films="count(DISTINCT name)"))
+    # Ranking the names takes one sort, where a distinct count would keep four hash tables in the same task.
+    by_name = "OVER (PARTITION BY actor_a, actor_b ORDER BY name)"
+    return (
+        _pairs(partners.repartition("actor_a"))
+        .select("*", *named(films=f"bigint(dense_rank() {by_name})", next_name=f"lead(name) {by_name}"))
+        .where("next_name IS NULL")
+        .select("actor_a", "actor_b", "films")
     )
 
 

@@ -212,3 +212,23 @@ def test_profiles_count_a_movie_once_however_many_genres_it_has(spark, tmp_path)
         ("actor", "c", 2, 2020, 2020, "Ｚ", None),
         ("director", "a", 1, 2020, 2020, "x", 9.0),
     ]
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_partners_count_a_name_once_however_its_casts_differ(spark, tmp_path, request, hot):
+    if hot:
+        request.getfixturevalue("hot_keys")
+    movies = [
+        dict(title="one", actors=["b", "a", "a", "", None]),
+        dict(title="one", actors=["a", "b", "c"]),
+        dict(title="2019《one》HD", actors=["d", "c", "a"], source="site_c"),
+        dict(title="one", actors=["c", "d"]),
+        *[dict(title="two", url="twice", record_id=100, actors=["a", "b"])] * 2,
+        dict(title="three", url=None, record_id=100, actors=["a", "b", "c", "d"]),
+        *[dict(title=title, actors=["a", "b"]) for title in (None, "", "《》")],
+        *[dict(title="four", actors=actors) for actors in (None, [], ["a"], ["a", "a"], ["", None])],
+    ]
+    data_dir = catalogue_of(tmp_path, movies)
+    repeated = [("a", "b", 3), ("a", "c", 2), ("a", "d", 2), ("b", "c", 2), ("c", "d", 2)]
+    assert sorted(people.actor_cooccurrence(spark, data_dir).collect()) == repeated
+    assert sorted(people.actor_cooccurrence(spark, data_dir, 1).collect()) == sorted([*repeated, ("b", "d", 1)])

@@ -116,6 +116,16 @@ def test_people_are_summed_up_before_their_only_shuffle(plan_of):
     assert "url" in by_url and {"role", "person", "count"} <= by_person and "genre" not in by_person
 
 
+def test_actors_are_paired_only_after_the_last_shuffle(plan_of):
+    assert shuffled_columns(plan_of("actor_cooccurrence")) == [{"name", "actor_a", "later"}]
+
+
+def test_the_pairs_of_stars_are_spread_by_both_actors(plan_of, hot_keys):
+    plan = plan_of("actor_cooccurrence")
+    assert re.search(r"hashpartitioning\(actor_a#\d+, actor_b#\d+, name#", plan)
+    assert operators(plan, "Union") == 1
+
+
 @pytest.fixture
 def scraped(spark, sample_dir):
     return with_row_id(read_table(spark, sample_dir, "raw_movies"))
