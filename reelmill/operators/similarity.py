@@ -124,7 +124,8 @@ def _candidates(profiles: DataFrame, leaders: int, small_block: int, last_pairs:
         block = ["block"]
         members = written(_shared(_split_by_one_trait(led.where("splits")), block))
     found.append(_within_blocks(members, block))
-    return materialized(_once_per_pair(reduce(DataFrame.unionByName, found).where("movie != other")))
+    # Lists are small beside the pairs that they make, so an adaptive plan would merge them into a few large tasks.
+    return materialized_in_place(_once_per_pair(reduce(DataFrame.unionByName, found).where("movie != other")))
 
 
 def _once_per_pair(pairs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from reelmill.jobs import JOBS
 from reelmill.operators import cleaning, links, runs
 from reelmill.operators.skew import HotKeys
+from reelmill.session import shuffle_partitions
 from reelmill.sources.tables import read_table, with_row_id
 
 
@@ -111,6 +112,11 @@ def test_blocks_of_similar_movies_are_listed_where_they_lie(steps_of):
     assert operators(pairing, "Sort") == operators(pairing, "ObjectHashAggregate") == 0
 
 
+def test_similar_movies_are_paired_in_all_partitions(spark, steps_of):
+    (candidates,) = (rows for rows, _ in steps_of("similar_movies") if "other" in rows.columns)
+    assert candidates.rdd.getNumPartitions() == shuffle_partitions(spark)
+
+
 def test_people_are_summed_up_before_their_only_shuffle(plan_of):
     by_url, by_person = shuffled_columns(plan_of("people_profiles"))
     assert "url" in by_url and {"role", "person", "count"} <= by_person and "genre" not in by_person
